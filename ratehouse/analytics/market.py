@@ -50,7 +50,7 @@ def rate_calendar(quotes: DataFrame, first: date, last: date) -> DataFrame:
     )
     return (
         spans.where("stands_from <= stands_to")
-        .withColumn("day", F.expr("explode(sequence(unix_date(stands_from), unix_date(stands_to)))"))
+        .withColumn("day", F.explode(F.sequence(*map(F.unix_date, ["stands_from", "stands_to"]))))
         .selectExpr(
             *SERIES,
             "date_from_unix_date(day) AS fecha",
@@ -86,7 +86,8 @@ def time_weighted_rates(quotes: DataFrame) -> DataFrame:
 def rolling_stats(quotes: DataFrame, days: int = 7) -> DataFrame:
     """Moving average and volatility of each series' closes, and how far it is below its peak."""
     series = series_days()
-    recent, so_far = series.rangeBetween(1 - days, 0), series.rowsBetween(Window.unboundedPreceding, 0)
+    recent = series.rangeBetween(1 - days, 0)
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
     close = F.col("close_venta")
     log_return = F.log(close / F.lag(close).over(series))
     return (
@@ -202,7 +203,7 @@ def gap_to_official(quotes: DataFrame) -> DataFrame:
 
 
 def convert_amounts(events: DataFrame, quotes: DataFrame, currency: str = "USD") -> DataFrame:
-    """Each event's ``value`` in local money, at the official and the parallel rate of its ``ts``."""
+    """Each event's ``value`` in local money, at the official and parallel rates of its ``ts``."""
     houses = (OFFICIAL, PARALLEL)
     house, price = F.col("casa"), F.col("venta")
     rated = asof_join(

@@ -4,17 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.times import offset_minutes, written_time
-from ratehouse.operators.flatten import declared_fields, flatten_records, record_members
+from ratehouse.operators.flatten import (
+    declared_fields,
+    flatten_records,
+    record_members,
+    record_shapes,
+)
 from ratehouse.operators.records import json_records
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, each feed sent each field with each JSON type."""
-    members = record_members(json_records(responses, "feed", "run_at"), "feed", "run_at")
-    return members.groupBy("feed", F.array_join("path", ".").alias("field_path"), "json_type").agg(
-        F.count("*").alias("occurrences"),
-        F.min("run_at").alias("first_run_at"),
-        F.max("run_at").alias("last_run_at"),
+    shapes = record_shapes(
+        json_records(responses, "feed", "run_at"),
+        "feed",
+        alike=F.count("*"),
+        first=F.min("run_at"),
+        last=F.max("run_at"),
+    )
+    return (
+        record_members(shapes)
+        .groupBy("feed", F.array_join("path", ".").alias("field_path"), "json_type")
+        .agg(
+            F.sum("alike").alias("occurrences"),
+            F.min("first").alias("first_run_at"),
+            F.max("last").alias("last_run_at"),
+        )
     )
 
 
@@ -27,7 +42,7 @@ def update_time_texts(responses: DataFrame) -> DataFrame:
 
 def utc_update_times(responses: DataFrame) -> DataFrame:
     """Each well-formed update time as written and in UTC. One without an offset is taken as UTC."""
-    text = F.col("fechaActualizacion")
+    text, ahead = F.col("fechaActualizacion"), F.zeroifnull("offset_minutes")
     return (
         update_time_texts(responses)
         .select(
@@ -36,6 +51,6 @@ def utc_update_times(responses: DataFrame) -> DataFrame:
             written_time(text).alias("written_at"),
             offset_minutes(text).alias("offset_minutes"),
         )
-        .withColumn("utc_at", F.timestamp_add("MINUTE", -F.zeroifnull("offset_minutes"), "written_at"))
+        .withColumn("utc_at", F.timestamp_add("MINUTE", -ahead, "written_at"))
         .withColumn("date_differs", F.to_date("written_at") != F.to_date("utc_at"))
     )

@@ -37,7 +37,7 @@ def backlog(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def daily_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Requests, successes, attempts and the exact 95th percentile latency per host, feed and day."""
+    """Requests, successes, attempts and exact 95th percentile latency per host, feed and day."""
     group = ["base_url", "feed", "run_date"]
     sent = requests.select("request_id", "base_url", "feed", F.to_date("run_at").alias("run_date"))
     attempts = responses.select("response_id", "request_id", "elapsed_ms", answered().alias("ok"))

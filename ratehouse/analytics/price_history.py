@@ -53,11 +53,14 @@ def restate(history: VersionedTable, quotes: DataFrame, late: DataFrame) -> Data
     ``quotes`` is all of bronze, the late quotes included. Only their series are rebuilt.
     """
     affected = materialize(placed(late).select(*SERIES).distinct(), "late-series")
-    rebuilt = price_versions(lookup_join(quotes, affected, SERIES, "left_semi"))
-    rebuilt = materialize(rebuilt, "rebuilt-versions")
-    stored = history.read()
-    history.replace(lookup_join(stored, affected, SERIES, "left_anti").unionByName(rebuilt))
-    return version_changes(lookup_join(stored, affected, SERIES, "left_semi"), rebuilt)
+
+    def of_affected(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, affected, SERIES, "left_semi")
+
+    before = history.read()
+    untouched = lookup_join(before, affected, SERIES, "left_anti")
+    after = history.replace(untouched.unionByName(price_versions(of_affected(quotes)))).read()
+    return version_changes(of_affected(before), of_affected(after))
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def standard_names(quotes: DataFrame) -> DataFrame:
 
 
 def price_outliers(quotes: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The sell prices more than ``factor`` away from the exact median of their currency and date."""
+    """The sell prices off by more than ``factor`` from the median of their currency and date."""
     market = ["moneda", "fecha"]
     prices = quotes.where(present(*market) & is_price("venta"))
     medians = order_statistics(prices, market, "venta", median_venta=median)

@@ -1,7 +1,7 @@
 """The views of bronze quotes that reports and models start from.
 
 A *series* is an exact pair of house and currency, ordered by update time and then by arrival. Polls
-repeat quotes and sources correct them, so an *update* is a series' last quote under one update time.
+repeat quotes and sources correct them, so an *update* is a series' last quote under one time.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -42,7 +42,7 @@ def timelines(quotes: DataFrame, *values: str) -> OrderedGroups:
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:
-    """Each series' last real sell price, ``close_venta``, on every date ``fecha`` that it has one."""
+    """Each series' last real sell price, ``close_venta``, on every date ``fecha`` with one."""
     day = F.to_date(UPDATED_AT).alias("fecha")
     rows = priced(quotes).select(*SERIES, day, *QUOTE_ORDER, F.col("venta").alias("close_venta"))
     return latest_per_key(rows, [*SERIES, "fecha"], QUOTE_ORDER).drop(*QUOTE_ORDER)

@@ -20,6 +20,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -21,6 +21,7 @@ from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.schemas import LISTING, PRICES, RATE, SERIES, STAGING, TEXT_LIMITS, UPDATED_AT
 from ratehouse.sources.files import Journal
+from ratehouse.sources.http import Transport, as_first_attempts, fetch, http_get
 from ratehouse.sources.jdbc import Database, DatabaseTable
 from ratehouse.sources.lake import empty_frame
 from ratehouse.sources.versioned import VersionedTable
@@ -50,6 +51,10 @@ def tail_sizes(feeds: Mapping[str, Feed]) -> dict[str, int]:
     return {name: feed.tail_rows for name, feed in feeds.items()}
 
 
+def _load_id(load_at: datetime) -> str:
+    return f"{load_at:%Y%m%dT%H%M%S%f}"
+
+
 class Etl(ABC):
     """The lake and warehouse under one storage ``root``.
 
@@ -74,9 +79,21 @@ class Etl(ABC):
         self._journal = Journal(spark, f"{root}/_runs")
         self.bronze = bronze
 
+    def poll(
+        self, requests: DataFrame, run_at: datetime, transport: Transport = http_get, **options
+    ) -> dict[str, list[str]]:
+        """Send a run's requests, store the raw responses, and ``run`` on them.
+
+        A run that is started again uses the stored responses. ``options`` are those of ``fetch``.
+        """
+        raw = VersionedTable(self._spark, f"{self._root}/raw/{_load_id(run_at)}")
+        if not raw.version:
+            raw.replace(as_first_attempts(fetch(requests, transport, **options)))
+        return self.run(raw.read(), run_at)
+
     def run(self, responses: DataFrame, load_at: datetime) -> dict[str, list[str]]:
-        """Load one run's responses. Return the feeds whose merge was cancelled, with the reasons."""
-        load_id = f"{load_at:%Y%m%dT%H%M%S%f}"
+        """Load one run's responses. Return the feeds whose merge was cancelled, and why."""
+        load_id = _load_id(load_at)
         if load_id not in self._state["runs"]:
             self.bronze.ingest(responses, load_id)
             quotes = self._refresh_silver(load_id)
@@ -90,6 +107,10 @@ class Etl(ABC):
             )
         return self._state["runs"][load_id]
 
+    def quarantined(self, load_at: datetime) -> DataFrame:
+        """The responses and records that one run could not use."""
+        return self.bronze.read_quarantine().where(F.col("load_id") == _load_id(load_at))
+
     def dimension(self, feed: str) -> Dimension:
         """The warehouse table of one feed."""
         tracked = self._feeds.get(feed, Feed()).tracked

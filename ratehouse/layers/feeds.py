@@ -7,7 +7,7 @@ from ratehouse.sources.lake import read_dataset, replace_partitions
 
 def store_by_feed(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the feeds, or their partitions, that occur in ``rows``; return all that is stored."""
-    replace_partitions(rows, path, ["feed", *partition_by])
+    replace_partitions(rows, path, ["feed", *partition_by], gather=bool(partition_by))
     return restore_feed(read_dataset(rows.sparkSession, path, rows.schema)).select(*rows.columns)
 
 

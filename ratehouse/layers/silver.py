@@ -29,7 +29,7 @@ def full_history(bronze: DataFrame, arrival: Sequence[str] = ("quote_id",)) -> D
 
 
 def latest_quotes(bronze: DataFrame) -> DataFrame:
-    """The most recently updated quote of each feed and series. Quotes without a series give none."""
+    """The most recently updated quote of each feed and series, leaving out quotes without one."""
     numbered = _numbered(clean(bronze, *QUOTE_ORDER), ["quote_id"]).where(present(*SERIES))
     return conform(latest_per_key(numbered, ["feed", *SERIES], QUOTE_ORDER), _BY_FEED)
 

@@ -1,4 +1,4 @@
-"""The warehouse layer: stored type 1 and type 2 tables, loaded through a validated staging table."""
+"""The warehouse layer: type 1 and type 2 tables, loaded through a validated staging table."""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -60,7 +60,7 @@ class Dimension:
         return self.table.read()
 
     def load(self, batch: DataFrame, load_at: datetime) -> None:
-        """Stage a batch and merge it. An invalid one raises ``ConstraintError`` and merges nothing."""
+        """Stage a batch and merge it. An invalid one raises ``ConstraintError`` instead."""
         if load_at in _loads(self.table):
             return
         stage = self.staging.replace(conform(batch, self._staging_schema)).read()

@@ -34,7 +34,7 @@ _PRIOR_QUOTES = 10
 
 
 class _Measure(NamedTuple):
-    """Only values from ``low`` to ``high`` teach what is normal, so errors don't hide themselves."""
+    """Only values from ``low`` to ``high`` teach what is normal, so errors cannot hide."""
 
     low: float
     high: float

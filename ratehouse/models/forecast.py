@@ -1,8 +1,9 @@
 """Forecasts of a series' next close.
 
-Rates are close to a random walk, so the forecast is the last close, moved by part of what the
-currency's market has done since. How large a part, and how wide the interval must be, is learned
-separately for short and long silences.
+Rates are close to a random walk and houses ignore small moves of the market, so the last close is
+hard to beat. The exception is a series that stayed silent through a large move, such as a
+devaluation: its next close catches up. The model learns how much of such a move to add, and how
+wide the interval must be after that and after quiet silences of different lengths.
 """
 
 import math
@@ -19,23 +20,24 @@ from ratehouse.operators.quantiles import median, order_statistics, percentile,
 from ratehouse.schemas import SERIES
 from ratehouse.sources.scratch import materialize
 
-# Silences of 1, 2-3, 4-7, 8-15 and more days are fitted apart, if each has enough examples.
-_HORIZONS = 5
+# Cases 0 to 3 are quiet silences of 1, 2-3, 4-7 and more days; the last is a missed large move.
+_MISSED_MOVE = 4
+_CATCH_UP_SHARES = [0.0, 0.25, 0.5, 0.75, 1.0]
 _MIN_EXAMPLES = 30
-_CATCH_UP_SHARES = (0.0, 0.5, 1.0)
 
-# A price that halves or doubles overnight is a slipped decimal point, not a market move.
+# Moves are logarithms. One that halves or doubles a price overnight is a slipped decimal point.
+_LARGE_MOVE = 0.05
 _LARGEST_REAL_MOVE = math.log(2)
 
 
-class HorizonFit(NamedTuple):
+class CaseFit(NamedTuple):
     """The share of the market's move to add, and the interval's half-width as a logarithm."""
 
     catch_up: float
     half_width: float
 
 
-_UNTRAINED = HorizonFit(catch_up=0.0, half_width=0.015)
+_UNTRAINED = CaseFit(catch_up=0.0, half_width=0.015)
 
 
 def backtest(quotes: DataFrame, train_before: date, coverage: int = 80) -> DataFrame:
@@ -56,55 +58,50 @@ def close_examples(quotes: DataFrame) -> DataFrame:
             "silence": F.datediff("fecha", "since"),
         }
     )
-
-    # The market's daily move is the mean overnight move, drawn towards 0 where few series closed.
-    overnight = F.when(F.expr(f"silence = 1 AND abs(move) < {_LARGEST_REAL_MOVE}"), F.col("move"))
-    calendar = Window.partitionBy("moneda").orderBy("fecha")
-    market = (
-        steps.groupBy("moneda", "fecha")
-        .agg((F.zeroifnull(F.sum(overnight)) / (F.count(overnight) + 1)).alias("daily"))
-        .withColumn("closing", F.sum("daily").over(calendar))
-        .withColumn("opening", F.lag("closing", 1, 0.0).over(calendar))
-    )
-    now = market.select("moneda", "fecha", "opening")
+    market = _market_index(steps)
+    steps = lookup_join(steps, market.select("moneda", "fecha", "opening"), ["moneda", "fecha"])
     then = market.selectExpr("moneda", "fecha AS since", "closing")
-    return lookup_join(lookup_join(steps, now, ["moneda", "fecha"]), then, ["moneda", "since"]).select(
+
+    market_move = F.col("opening") - F.col("closing")
+    quiet_case = F.least(F.length(F.bin("silence")), F.lit(_MISSED_MOVE)) - 1
+    case = F.when(F.abs(market_move) > _LARGE_MOVE, _MISSED_MOVE).otherwise(quiet_case)
+    return lookup_join(steps, then, ["moneda", "since"]).select(
         *SERIES,
         "fecha",
         "close_venta",
         "previous_venta",
         "move",
-        F.expr("opening - closing AS market_move"),
-        F.expr(f"least(length(bin(silence)), {_HORIZONS}) - 1 AS horizon"),
+        market_move.alias("market_move"),
+        case.alias("case_no"),
     )
 
 
-def fit(examples: DataFrame, coverage: int = 80) -> list[HorizonFit]:
-    """Per horizon, the share with the least median error and the width that covers its errors.
+def fit(examples: DataFrame, coverage: int = 80) -> list[CaseFit]:
+    """Per case, the share with the least median error and the width that covers its errors.
 
-    A horizon with too few examples takes the fit of the next shorter one.
+    A case with too few examples takes the fit of the one before it.
     """
-    errors = examples.withColumn("share", F.explode(F.lit(list(_CATCH_UP_SHARES)))).withColumn(
+    shares = F.when(F.col("case_no") == _MISSED_MOVE, F.lit(_CATCH_UP_SHARES))
+    errors = examples.withColumn("share", F.explode(shares.otherwise(F.lit([0.0])))).withColumn(
         "error", F.expr("ceil(abs(move - share * market_move) * 1e5) / 1e5")
     )
-    trials = order_statistics(
-        errors, ["horizon", "share"], "error", n=value_count, usual=median, wide=percentile(coverage)
-    )
+    statistics = {"n": value_count, "usual": median, "wide": percentile(coverage)}
     best = (
-        trials.where(F.col("n") >= _MIN_EXAMPLES)
-        .groupBy("horizon")
-        .agg(F.min(F.struct("usual", "share", "wide")).alias("trial"))
+        order_statistics(errors, ["case_no", "share"], "error", **statistics)
+        .where(F.col("n") >= _MIN_EXAMPLES)
+        .groupBy("case_no")
+        .agg(F.min(F.struct("usual", "share", "wide")))
     )
-    learned = {row.horizon: HorizonFit(row.trial.share, row.trial.wide) for row in best.collect()}
+    learned = {case: CaseFit(trial.share, trial.wide) for case, trial in best.collect()}
     fits = []
-    for horizon in range(_HORIZONS):
-        fits.append(learned.get(horizon, fits[-1] if fits else _UNTRAINED))
+    for case in range(_MISSED_MOVE + 1):
+        fits.append(learned.get(case, fits[-1] if fits else _UNTRAINED))
     return fits
 
 
-def predict(examples: DataFrame, fits: list[HorizonFit]) -> DataFrame:
+def predict(examples: DataFrame, fits: list[CaseFit]) -> DataFrame:
     """The forecast and its interval for each example."""
-    catch_up, half_width = (F.get(F.lit(list(values)), "horizon") for values in zip(*fits))
+    catch_up, half_width = (F.get(F.lit(list(values)), "case_no") for values in zip(*fits))
     expected = catch_up * F.col("market_move")
 
     def price(move: Column) -> Column:
@@ -120,3 +117,18 @@ def predict(examples: DataFrame, fits: list[HorizonFit]) -> DataFrame:
         price(expected - half_width).alias("low_venta"),
         price(expected + half_width).alias("high_venta"),
     )
+
+
+def _market_index(steps: DataFrame) -> DataFrame:
+    """Each currency's level at the ``opening`` and ``closing`` of a date, as a logarithm.
+
+    A day adds the mean overnight move of the currency's series, drawn towards 0 if they are few.
+    """
+    overnight = F.when(F.expr(f"silence = 1 AND abs(move) < {_LARGEST_REAL_MOVE}"), F.col("move"))
+    calendar = Window.partitionBy("moneda").orderBy("fecha")
+    return (
+        steps.groupBy("moneda", "fecha")
+        .agg((F.zeroifnull(F.sum(overnight)) / (F.count(overnight) + 1)).alias("daily"))
+        .withColumn("closing", F.sum("daily").over(calendar))
+        .withColumn("opening", F.lag("closing", 1, 0.0).over(calendar))
+    )

@@ -1,12 +1,12 @@
 """How houses price against the market and against the official rate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.quotes import daily_closes
 from ratehouse.operators.joins import lookup_join
 from ratehouse.schemas import OFFICIAL, SERIES
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import cached, materialize
 
 _MARKET = ("moneda", "fecha")
 
@@ -16,24 +16,25 @@ def house_markups(quotes: DataFrame, iterations: int = 10) -> DataFrame:
 
     A close's logarithm is modelled as the level of its currency and day plus its house's markup.
     Starting from no markup, levels and markups are fitted in turn, each as a mean given the other.
+    The closes are shuffled once, by house, which has at most one per currency and day. After that
+    only the levels move, and Spark broadcasts them if their stored size allows.
     """
-    closes = materialize(
-        daily_closes(quotes).select("casa", *_MARKET, F.log("close_venta").alias("y")), "closes"
-    )
-    markups = closes.groupBy("casa").agg(F.count("*").alias("closes"), F.lit(0.0).alias("markup"))
-    for _ in range(iterations):
-        levels = (
-            lookup_join(closes, markups, ["casa"])
-            .groupBy(*_MARKET)
-            .agg(F.expr("avg(y - markup) AS level"))
-        )
-        markups = materialize(
-            lookup_join(closes, levels, _MARKET)
-            .groupBy("casa")
-            .agg(F.count("*").alias("closes"), F.expr("avg(y - level) AS markup")),
-            "markups",
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    logs = daily_closes(quotes).select("casa", *_MARKET, F.log("close_venta").alias("y"))
+    markup = F.expr("avg(y - level)")
+    with cached(logs.repartition("casa").sortWithinPartitions("casa")) as closes:
+        without_markups = closes
+        for _ in range(iterations):
+            levels = without_markups.groupBy(*_MARKET).agg(F.avg("y").alias("level"))
+            levelled = lookup_join(closes, materialize(levels, "levels"), _MARKET)
+            without_markups = levelled.withColumn(
+                "y", F.col("y") - markup.over(Window.partitionBy("casa"))
+            )
+        houses = levelled.groupBy("casa").agg(
+            F.count("*").alias("closes"), F.exp(markup).alias("markup_factor")
         )
-    return markups.select("casa", "closes", F.exp("markup").alias("markup_factor"))
+        return materialize(houses, "markups")
 
 
 def official_pass_through(quotes: DataFrame, min_days: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
-    return rows.select(*map(quoted, columns))
+    return rows.selectExpr(*map(quoted, columns))
 
 
 def fill_missing(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -37,9 +37,8 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the columns of a schema by name and cast them to its types."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return project(rows, schema.names).select(
-        *(F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    casts = (f"cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
+    return project(rows, schema.names).selectExpr(*casts).toDF(*schema.names)
 
 
 def stamp(rows: DataFrame, name: str, load_at: datetime) -> DataFrame:

@@ -2,14 +2,23 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of passes grows with the logarithm of the longest chain, and the edges never multiply.
+Between passes each task also settles the links that it happens to hold, which saves most passes.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators.joins import lookup_join
 from ratehouse.sources.scratch import materialize
 
+# How many Arrow batches of links a task holds in memory at a time.
+_BATCHES_AT_A_TIME = 200
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each ``node`` to its ``root``, the lowest node it is connected to. Roots get no row."""
@@ -19,12 +28,29 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while True:
-        links = materialize(links, "links")
+        links = materialize(_settle_within_tasks(links), "links")
         if _only_stars(links):
             return links.withColumnRenamed("other", "root")
         links = _small_star(_large_star(links))
 
 
+def _settle_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace the links that a task holds by stars that connect the same nodes."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_A_TIME)):
+            nodes, ends = np.unique(np.concatenate(chunk.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaves = nodes[root] != nodes
+            yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=chunk.schema)
+
+    return links.mapInArrow(settle, links.schema)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
@@ -43,7 +69,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     around = _with_lowest_neighbour(links)
-    return around.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
+    moved = around.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+    return moved.distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

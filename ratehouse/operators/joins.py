@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.columns import present, quoted
+from ratehouse.functions.columns import named, present, quoted
 from ratehouse.operators.ordered import OrderedGroups, last_known
 
 _ROUTE = "_route"
@@ -21,12 +21,13 @@ def lookup_join(
     Joining on the keys' hash as well gives the join shuffles of its own, so that always applies.
     """
     types = rows.schema
-    route = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+    alike = (f"try_cast({quoted(key)} AS {types[key].dataType.simpleString()})" for key in keys)
+    route = F.expr(f"xxhash64({', '.join(alike)})")
     joined = rows.withColumn(_ROUTE, route).join(
         lookup.withColumn(_ROUTE, route), [_ROUTE, *keys], how
     )
     added = [name for name in joined.columns if name != _ROUTE and name not in types.names]
-    return joined.select(*map(quoted, [*types.names, *added]))
+    return joined.selectExpr(*map(quoted, [*types.names, *added]))
 
 
 def asof_join(
@@ -53,9 +54,8 @@ def asof_join(
             F.col(identifier).alias("_id"),
         ]
 
-    known = history.where(present(*keys, since[0])).select(
-        *keys, *placed(0, *since), *(value.alias(name) for name, value in values.items())
-    )
+    known = history.where(present(*keys, since[0]))
+    known = known.select(*keys, *placed(0, *since), *named(values))
     timeline = rows.select("*", *placed(1, *at)).unionByName(known, allowMissingColumns=True)
     return (
         OrderedGroups.of(timeline, keys, ["_time", "_side", "_id"])

@@ -9,12 +9,15 @@ and the result is the same wherever they fall. If no group is oversized, the pla
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ratehouse.functions.columns import ColumnOrName, all_of, as_column
+from ratehouse.functions.columns import ColumnOrName, all_of, as_column, quoted
 from ratehouse.session import shuffle_width
 
 # Groups up to this many rows are never cut, however small the table is.
@@ -25,7 +28,7 @@ _DEFAULT_WHOLE_GROUP_ROWS = 80_000
 _SAMPLES_PER_SHARE = 128
 _SLICES_PER_SHARE = 4
 
-_SLICE, _IS_CUT, _CUTS, _PLACE = "_slice", "_is_cut", "_cuts", "_place"
+_SLICE, _FIRST_SLICE, _TASK, _CUTS = "_slice", "_first_slice", "_task", "_cuts"
 
 
 @dataclass(frozen=True)
@@ -141,6 +144,7 @@ class OrderedGroups:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _sliced: bool
+    _shuffled: bool = False
 
     @classmethod
     def of(
@@ -163,7 +167,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(_SLICE, _IS_CUT)
+        return self._rows.drop(_SLICE, _FIRST_SLICE, _TASK)
 
     def where(self, condition: Column | str) -> Self:
         """Keep some rows. Later window columns see only those."""
@@ -178,26 +182,33 @@ class OrderedGroups:
         rows, groups = self._rows, self._keys
         carried = dict.fromkeys(columns, F.lit(None))
         if self._sliced:
-            slices = (*groups, _SLICE)
-            rows = _attach(rows.repartition(*slices), self._carried(columns), slices)
+            if not self._shuffled:
+                rows = rows.repartitionById(shuffle_width(rows.sparkSession), _TASK)
+            rows = rows.join(F.broadcast(self._carried(columns)), _SLICE, "left")
             carried = {name: F.col(_carried_name(name)) for name in columns}
-            # With the flag among the window's keys, the next step's summary skips whole groups.
-            groups = (*slices, _IS_CUT)
+            # The last two follow from the others. Naming them lets Spark reuse the shuffle, and
+            # lets the next step's summary skip the whole groups before sorting.
+            groups = (_SLICE, *groups, _TASK, _FIRST_SLICE)
         window = Window.partitionBy(*groups).orderBy(*self._order)
         results = {name: column.finish(window, carried[name]) for name, column in columns.items()}
-        return replace(self, _rows=rows.withColumns(results).drop(*map(_carried_name, columns)))
+        rows = rows.withColumns(results).drop(*map(_carried_name, columns))
+        return replace(self, _rows=rows, _shuffled=True)
 
     def _carried(self, columns: dict[str, WindowColumn]) -> DataFrame:
         """One row per slice of a cut group, with what the slice needs from its neighbours."""
         named = {_carried_name(name): column for name, column in columns.items()}
         place = F.struct(*self._order)
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        return (
-            self._rows.where(_IS_CUT)
-            .groupBy(_SLICE, *self._keys)
-            .agg(*(column.summarize(place).alias(name) for name, column in named.items()))
-            .withColumns({name: column.carry(F.col(name), slices) for name, column in named.items()})
+        summaries = (
+            self._rows.where(F.isnotnull(_FIRST_SLICE))
+            .groupBy(_SLICE)
+            .agg(
+                F.max(_FIRST_SLICE).alias(_FIRST_SLICE),
+                *(column.summarize(place).alias(name) for name, column in named.items()),
+            )
         )
+        slices = Window.partitionBy(_FIRST_SLICE).orderBy(_SLICE)
+        carried = [column.carry(F.col(name), slices).alias(name) for name, column in named.items()]
+        return summaries.select(_SLICE, *carried)
 
 
 def _carried_name(name: str) -> str:
@@ -207,50 +218,57 @@ def _carried_name(name: str) -> str:
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int] | None:
-    """The sorted cut points of each oversized group, and the most that one group has.
+    """The large groups' sorted cut points and first slice numbers, and the most cuts of one group.
 
-    A group is oversized if it exceeds one task's fair share of the rows. So the sample and the
-    number of cuts are fixed multiples of the shuffle width, whatever the size of the data.
+    Nothing is cut unless some group exceeds one task's fair share of the rows. The sample and the
+    number of slices are fixed multiples of the shuffle width, whatever the size of the data.
     """
     spark = rows.sparkSession
     total = rows.count()
     floor = int(spark.conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
-    share = max(floor, total // shuffle_width(spark), 1)
+    share = max(floor, total // shuffle_width(spark), _SLICES_PER_SHARE)
     if total <= share:
         return None
 
     samples = min(_SAMPLES_PER_SHARE, share)
-    group = Window.partitionBy(*keys).orderBy(_PLACE)
     cuts = (
-        rows.select(*keys, F.struct(*order).alias(_PLACE))
+        rows.select(*keys, *order)
         .sample(samples / share, seed=0)
-        .withColumns({"_n": F.row_number().over(group), "_size": F.count("*").over(_whole(group))})
-        .where(f"_size > {samples} AND _n % {max(samples // _SLICES_PER_SHARE, 1)} = 0")
+        .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(f"_n % {samples // _SLICES_PER_SHARE} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(_PLACE)).alias(_CUTS))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
     )
     fetched = cuts.toArrow()
-    most = max(map(len, fetched[_CUTS]), default=0)
-    return (spark.createDataFrame(fetched, cuts.schema), most) if most else None
+    counts = [len(points) for points in fetched[_CUTS]]
+    if max(counts, default=0) < _SLICES_PER_SHARE:
+        return None
+    firsts = accumulate((count + 1 for count in counts[:-1]), initial=1)
+    numbered = fetched.append_column(_FIRST_SLICE, pa.array(firsts, pa.int32()))
+    schema = StructType([*cuts.schema, StructField(_FIRST_SLICE, IntegerType())])
+    return spark.createDataFrame(numbered, schema), max(counts)
 
 
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
 ) -> DataFrame:
-    """Give each row the number of its group's cuts that precede it, by binary search."""
-    rows = _attach(rows, cuts, keys) if keys else rows.withColumn(_CUTS, cuts.scalar())
-    rows = rows.withColumns({_IS_CUT: F.isnotnull(_CUTS), _SLICE: F.lit(0)})
-    place, passed = F.struct(*order), F.col(_SLICE)
+    """Find each row's slice by binary search, 0 for a whole group, and deal the slices to tasks."""
+    if keys:
+        renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
+        same = all_of(F.equal_null(key, other) for key, other in renamed.items())
+        cuts = F.broadcast(cuts.withColumnsRenamed(renamed))
+        rows = rows.join(cuts, same, "left").drop(*renamed.values())
+    else:
+        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    place = f"struct({', '.join(map(quoted, order))})"
     for bit in reversed(range(most.bit_length())):
-        further = passed + 2**bit
-        reached = F.try_element_at(_CUTS, further) < place
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-    return rows.drop(_CUTS)
-
-
-def _attach(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of at most one row per slice, treating null as a key like any other."""
-    renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same = all_of(F.equal_null(key, other) for key, other in renamed.items())
-    joined = rows.join(F.broadcast(small.withColumnsRenamed(renamed)), same, "left")
-    return joined.drop(*renamed.values())
+        further = f"{_SLICE} + {2**bit}"
+        step = f"if(try_element_at({_CUTS}, {further}) < {place}, {further}, {_SLICE})"
+        rows = rows.withColumn(_SLICE, F.expr(step))
+
+    number = F.col(_FIRST_SLICE) + F.col(_SLICE)
+    turn = F.coalesce(number, F.hash(*keys)) if keys else number
+    task = F.pmod(turn, shuffle_width(rows.sparkSession))
+    return rows.withColumns({_SLICE: F.zeroifnull(number), _TASK: task}).drop(_CUTS)

@@ -198,7 +198,7 @@ class Type2:
         ``ends`` holds current versions with the moment ``_ends`` at which each is closed, if it is.
         """
         currents = ends.select(*self.keys, "_ends", F.isnull("_ends").alias("_stays"))
-        closed = history.where(~F.col(self.current)).select(*self.keys, F.lit(False).alias("_stays"))
+        closed = history.where(~F.col(self.current)).selectExpr(*self.keys, "false AS _stays")
         stored = (
             currents.unionByName(closed, allowMissingColumns=True)
             .groupBy(*self.keys)
@@ -219,7 +219,8 @@ class Type2:
             opens = ~too_early & (last.isNull() | self._differ(offer, last))
             return F.when(opens, F.array_append(chain, offer)).otherwise(chain)
 
-        links = vacant.withColumn("_chain", F.aggregate("_offers", F.slice("_offers", 1, 0), extend))
+        no_links = F.slice("_offers", 1, 0)
+        links = vacant.withColumn("_chain", F.aggregate("_offers", no_links, extend))
         start = F.expr("if(is_first AND _index = 0, _link._date, date(_link.load_at))")
         end = F.expr("date(get(_chain, _index + 1).load_at)")
         return links.select("*", F.posexplode("_chain").alias("_index", "_link")).select(

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.columns import quoted
+from ratehouse.functions.columns import named, quoted
 from ratehouse.functions.times import wall_clock
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.ordered import OrderedGroups, max_before
@@ -25,17 +25,14 @@ def latest_per_key(
     # Spark sorts to aggregate a struct, and a leading hash spares that sort most text comparisons.
     return (
         rows.groupBy(F.xxhash64(*keys), *keys)
-        .agg(
-            F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
+        .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), *named(totals))
         .select(*keys, "_latest.*", *totals)
         .select(*map(quoted, rows.columns), *totals)
     )
 
 
 def tail_n(rows: DataFrame, n: int, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The last ``n`` rows, overall or of each group. Every task passes on only its own last ``n``."""
+    """The last ``n`` rows, overall or per group. Each task passes on only its own last ``n``."""
     newest_first = [F.desc(name) for name in order]
     if not per:
         return rows.orderBy(*newest_first).limit(n).orderBy(*order)

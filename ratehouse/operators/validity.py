@@ -106,5 +106,6 @@ def days_in_force(
         )
         .withColumn("day_bits", F.col("_covered").bitwiseAND(F.bitwise_not(taken)))
         .where("day_bits != 0")
-        .select(*table.keys, "month_start", value, "day_bits", F.bit_count("day_bits").alias("days"))
+        .select(*table.keys, "month_start", value, "day_bits")
+        .withColumn("days", F.bit_count("day_bits"))
     )

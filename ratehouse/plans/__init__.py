@@ -4,5 +4,5 @@ Every job is called as ``job(spark, data_dir)``. Jobs that store something also
 folder to write under. Given the same ``out`` again, they continue from what is stored there;
 without one, they start afresh in a new folder under ``spark.checkpoint.dir``.
 
-A module ``name_sql`` states the results of module ``name`` in DuckDB SQL. The tests compare the two.
+A module ``name_sql`` states the results of module ``name`` in DuckDB SQL; the tests compare them.
 """

@@ -1,6 +1,6 @@
 """Common table expressions that the jobs' DuckDB SQL shares."""
 
-# ``judged``: each distinct response with the reason it is unusable. ``records``: the others' records.
+# ``sifted``: each distinct response, with a reason if it is unusable. ``records``: the usable part.
 RECORDS = """
 parsed AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body
@@ -10,7 +10,7 @@ listed AS (
     SELECT *, CASE WHEN json_type(body) = 'ARRAY' THEN body -> '$[*]' ELSE [body] END AS items
     FROM parsed
 ),
-judged AS (
+sifted AS (
     SELECT *, CASE
         WHEN error_text IS NOT NULL OR http_status IS NULL THEN 'connection'
         WHEN http_status >= 400 THEN 'http_status'
@@ -21,7 +21,7 @@ judged AS (
 ),
 records AS (
     SELECT response_id, feed, run_at, unnest(range(len(items)))::INT AS pos, unnest(items) AS record
-    FROM judged WHERE reason IS NULL
+    FROM sifted WHERE reason IS NULL
 )"""
 
 

@@ -61,7 +61,7 @@ def scd1_scd2_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def tangled_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that shared a series at some time, and so must be rebuilt together."""
     groups = integrity.tangled_keys(read_table(spark, data_dir, "rates_scd2"), "id", SERIES)
-    return groups.withColumnsRenamed({"group_keys": "group_ids", "group_identities": "group_series"})
+    return groups.toDF("id", "group_id", "group_ids", "group_series")
 
 
 def scd2_repair_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

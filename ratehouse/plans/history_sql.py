@@ -180,7 +180,7 @@ snapshots AS (
     GROUP BY 1, 2, 3
 ),
 carried AS (
-    SELECT (SELECT min(run_date) FROM snapshots later WHERE later.run_date > s.run_date) AS run_date,
+    SELECT (SELECT min(run_date) FROM snapshots t WHERE t.run_date > s.run_date) AS run_date,
            casa, moneda, venta
     FROM snapshots s
 )

@@ -52,8 +52,8 @@ FROM pieces WHERE micros > 0 GROUP BY 1, 2, 3
 ROLLING_RATE_STATS = f"""
 WITH {CLOSES},
 moves AS (
-    SELECT *, ln(close_venta / lag(close_venta) OVER (PARTITION BY casa, moneda ORDER BY fecha)) AS r
-    FROM closes
+    SELECT *, ln(close_venta / lag(close_venta) OVER series) AS r
+    FROM closes WINDOW series AS (PARTITION BY casa, moneda ORDER BY fecha)
 )
 SELECT casa, moneda, fecha, close_venta, count(*) OVER recent AS closes_7d,
        avg(close_venta) OVER recent AS avg_7d, sqrt(avg(r * r) OVER recent) AS volatility_7d,

@@ -1,6 +1,7 @@
-"""What the models with a closed form return, in DuckDB SQL."""
+"""What the model jobs return, as far as it is exact, in DuckDB SQL."""
 
-from ratehouse.plans.common_sql import CLOSES
+from ratehouse.plans.common_sql import CLOSES, PRICED
+from ratehouse.plans.market_sql import UPDATES
 
 HOUSE_MARKUPS = f"""
 WITH RECURSIVE {CLOSES},
@@ -29,3 +30,41 @@ SELECT casa, moneda, count(*) AS paired_days, regr_slope(y, x) AS elasticity,
 FROM pairs GROUP BY 1, 2
 HAVING count(*) >= 10 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1
 """
+
+# The rows of the learned models, without the columns that they predict.
+
+HELD_OUT_CLOSES = f"""
+WITH {CLOSES}
+SELECT *, lag(close_venta) OVER (PARTITION BY casa, moneda ORDER BY fecha) AS previous_venta
+FROM closes QUALIFY fecha >= '2024-02-15' AND previous_venta IS NOT NULL
+"""
+
+HELD_OUT_UPDATES = f"""
+WITH {UPDATES}
+SELECT quote_id, casa, moneda,
+       venta != lag(venta) OVER (PARTITION BY casa, moneda ORDER BY fecha_actualizacion) AS changed
+FROM updates QUALIFY fecha_actualizacion >= '2024-02-15' AND changed IS NOT NULL
+"""
+
+BUY_PRICES_TO_ESTIMATE = """
+SELECT quote_id, casa, moneda, venta, if(isnan(compra), NULL, compra) AS known_compra
+FROM bronze_quotes
+WHERE casa IS NOT NULL AND moneda IS NOT NULL AND isfinite(venta) AND venta > 0
+  AND (known_compra IS NULL OR isfinite(compra) AND compra > 0 AND run_at >= '2024-02-15')
+"""
+
+SERIES_STYLES = f"""
+WITH {PRICED},
+kept AS (
+    FROM priced WHERE compra > 0 AND compra <= venta
+    QUALIFY quote_id = max(quote_id) OVER (PARTITION BY casa, moneda, fecha_actualizacion)
+),
+steps AS (
+    SELECT *, venta != lag(venta) OVER (PARTITION BY casa, moneda ORDER BY fecha_actualizacion)
+                  AS changed
+    FROM kept
+)
+SELECT casa, moneda, median((venta - compra) / venta) AS median_spread,
+       avg(changed::INT) AS change_share
+FROM steps GROUP BY 1, 2 HAVING count(*) >= 10
+"""

@@ -9,7 +9,7 @@ from ratehouse.operators import records
 from ratehouse.operators.flatten import declared_fields, flatten_records
 from ratehouse.schemas import RECORD, UPDATED_AT
 from ratehouse.sources.http import Transport, fetch, play_back, with_recorded_replies
-from ratehouse.sources.lake import read_table
+from ratehouse.sources.lake import read_dataset, read_table, replace_partitions
 from ratehouse.sources.scratch import output_folder
 from ratehouse.sources.versioned import publish
 
@@ -37,11 +37,11 @@ def fetch_failures(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Store usable and rejected responses in separate folders, and list why each was rejected."""
     responses = records.distinct_responses(read_table(spark, data_dir, "api_responses"))
     outcome = F.when(F.isnull("reason"), "usable").otherwise("rejected")
-    judged = records.decode(responses).drop("records").withColumn("outcome", outcome)
-    stored = publish(judged, output_folder(spark, out, "judged_responses"), ["outcome"])
-    return stored.where("outcome = 'rejected'").select(
-        "response_id", "request_id", "feed", "attempt", "http_status", "reason"
-    )
+    sifted = records.decode(responses).drop("records").withColumn("outcome", outcome)
+    path = output_folder(spark, out, "sifted_responses")
+    replace_partitions(sifted, path, ["outcome"], gather=False)
+    rejected = read_dataset(spark, path, sifted.schema).where("outcome = 'rejected'")
+    return rejected.select("response_id", "request_id", "feed", "attempt", "http_status", "reason")
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ FROM requests LEFT JOIN answers USING (request_id)
 FETCH_FAILURES = f"""
 WITH {RECORDS}
 SELECT response_id, request_id, feed, attempt, http_status, reason
-FROM judged WHERE reason IS NOT NULL
+FROM sifted WHERE reason IS NOT NULL
 """
 
 REFETCH_BACKLOG = f"""
@@ -32,7 +32,7 @@ WITH {RECORDS}
 SELECT request_id, q.feed, q.run_at, base_url, endpoint, count(response_id) AS attempts,
        last(http_status ORDER BY attempt, response_id) AS last_status,
        last(received_at ORDER BY attempt, response_id) AS last_received_at
-FROM api_requests q LEFT JOIN judged USING (request_id)
+FROM api_requests q LEFT JOIN sifted USING (request_id)
 GROUP BY 1, 2, 3, 4, 5
 HAVING count(response_id) FILTER (reason IS NULL) = 0
 """

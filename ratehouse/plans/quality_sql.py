@@ -88,3 +88,23 @@ SELECT casa, moneda, count(*) AS quotes_estimate, (sum(count(*)) OVER ())::BIGIN
 FROM bronze_quotes WHERE casa IS NOT NULL AND moneda IS NOT NULL
 GROUP BY casa, moneda QUALIFY 100 * quotes_estimate >= total_quotes
 """
+
+# What the two sketches estimate.
+
+EXACT_DISTINCT_UPDATES = f"""
+WITH {PRICED}
+SELECT feed, grain, date_trunc(grain, run_at)::DATE AS period_start, count(*) AS quotes,
+       count(DISTINCT (casa, moneda)) AS series,
+       count(DISTINCT (casa, moneda, fecha_actualizacion)) AS updates
+FROM (SELECT *, unnest(['day', 'month']) AS grain FROM placed)
+GROUP BY 1, 2, 3
+"""
+
+SORTED_SPREADS = """
+SELECT moneda, date_trunc('month', fecha)::DATE AS month_start,
+       list_sort(list((venta - compra) / venta)) AS spreads
+FROM bronze_quotes
+WHERE moneda IS NOT NULL AND fecha IS NOT NULL
+  AND isfinite(venta) AND compra > 0 AND compra <= venta
+GROUP BY 1, 2
+"""

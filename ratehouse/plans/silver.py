@@ -13,7 +13,7 @@ from ratehouse.sources.versioned import publish
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Lay bronze out by date, then keep each feed's last quotes, cleaned and numbered, as silver."""
+    """Lay bronze out by date, then store each feed's last quotes, cleaned and numbered."""
     quotes = read_table(spark, data_dir, "bronze_quotes")
     bronze = store_by_feed(quotes, output_folder(spark, out, "bronze"), "fecha")
     last = silver.last_quotes(bronze, tail_sizes(FEEDS))
@@ -23,7 +23,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, out: str | None = None)
 def bronze_to_silver_latest(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Keep every series' newest quote in each feed as silver; quarantine quotes without a series."""
+    """Store every series' newest quote in each feed, and quarantine quotes without a series."""
     bronze = read_table(spark, data_dir, "bronze_quotes")
     latest = silver.latest_quotes(bronze)
     publish(bronze.where(~present(*SERIES)), output_folder(spark, out, "quarantine"))

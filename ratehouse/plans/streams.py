@@ -38,8 +38,8 @@ def poll_live_endpoints(
 def stream_ingest_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode arriving responses into bronze, each record exactly once."""
     job = BronzeIngest(spark, output_folder(spark, out, "lake"))
-    bronze = job.drain(_arrivals(spark, data_dir, "api_responses")).read()
-    return bronze.select("response_id", "pos", "feed", *SERIES, *PRICES, UPDATED_AT, "fecha", "hora")
+    rows = job.drain(_arrivals(spark, data_dir, "api_responses")).read()
+    return rows.select("response_id", "pos", "feed", *SERIES, *PRICES, UPDATED_AT, "fecha", "hora")
 
 
 def stream_overdue_requests(

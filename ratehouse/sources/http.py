@@ -4,20 +4,21 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratehouse.functions.text import request_url
 from ratehouse.operators.selection import latest_per_key
+from ratehouse.schemas import REQUESTS
 
 # The functions below travel with their tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,6 +74,18 @@ def with_recorded_replies(requests: DataFrame, responses: DataFrame) -> DataFram
     return requests.join(last, "request_id", "left")
 
 
+def requests_for(
+    spark: SparkSession, base_url: str, endpoints: Mapping[str, str], run_at: datetime
+) -> DataFrame:
+    """One run's requests, given each feed's endpoint. Ids count up from the run's microsecond."""
+    first_id = (run_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    rows = [
+        (request_id, run_at, feed, base_url, endpoint, None)
+        for request_id, (feed, endpoint) in enumerate(endpoints.items(), first_id)
+    ]
+    return spark.createDataFrame(rows, REQUESTS)
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport = http_get,

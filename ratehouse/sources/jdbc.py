@@ -19,7 +19,7 @@ from ratehouse.operators.cleaning import conform
 from ratehouse.operators.constraints import Constraints
 from ratehouse.sources.scratch import is_local
 
-# Settings that name the database: ``url``, ``schema``, and any connection property, such as ``user``.
+# Settings that name the database: ``url``, ``schema`` and connection properties such as ``user``.
 SETTINGS_PREFIX = "spark.ratehouse.jdbc."
 
 # The standard SQL type of each Spark type other than text.
@@ -46,7 +46,7 @@ class Database:
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
-        """The database named by the session's ``spark.ratehouse.jdbc.*`` settings, or else embedded."""
+        """The database that the ``spark.ratehouse.jdbc.*`` settings name, or an embedded one."""
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratehouse.session import default_setting
+from ratehouse.session import default_settings
 from ratehouse.sources.files import exists
 
 Schema = StructType | str
 
 # A partitioned write costs more per file than per byte, so even a small one deserves every core.
-_SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8KB")
+_SMALLEST_WRITE_TASK = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,23 +42,25 @@ def read_dataset(spark: SparkSession, path: str, schema: Schema | None = None) -
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], gather: bool = True
+) -> None:
     """Replace the partitions that occur in ``rows``. All others keep their files."""
-    write_partitions(rows, path, partition_by, "overwrite")
+    write_partitions(rows, path, partition_by, "overwrite", gather)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, gather: bool = True
+) -> None:
     """Write one subfolder per partition value.
 
-    Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+    With ``gather``, a shuffle brings a small partition into one file and splits a large one over
+    many tasks. Turn it off where there are only a few partitions, which every task can write to.
     """
     if not partition_by:
         raise ValueError("name at least one partition column")
-    with default_setting(rows.sparkSession, *_SMALLEST_WRITE_TASK):
-        (
-            rows.hint("rebalance", *partition_by)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+    if gather:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    with default_settings(rows.sparkSession, _SMALLEST_WRITE_TASK):
+        writer.partitionBy(*partition_by).parquet(path)

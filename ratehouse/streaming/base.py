@@ -6,14 +6,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratehouse.session import default_setting, shuffle_width
+from ratehouse.session import default_settings, shuffle_width
 from ratehouse.sources.versioned import VersionedTable
 
 # No job drops late rows, so state only grows. RocksDB keeps it on disk instead of on the heap.
-_STATE_STORE = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
 
@@ -49,7 +52,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with default_setting(self.spark, *_STATE_STORE):
+        with default_settings(self.spark, _STATE_STORE):
             return writer.trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> Self:
@@ -85,7 +88,8 @@ class TableJob(StreamJob):
         """Apply a batch to the table in one commit, with ``batch_id`` as a note."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+        writer = self._prepare(stream).writeStream
+        return writer.outputMode(self.output_mode).foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.notes.get("batch_id", -1):

@@ -11,7 +11,7 @@ from ratehouse.functions.columns import present
 from ratehouse.functions.times import wall_clock
 from ratehouse.layers.bronze import UNUSABLE_TIME, Bronze
 from ratehouse.operators.joins import lookup_join
-from ratehouse.operators.records import answered, distinct_responses
+from ratehouse.operators.records import answered
 from ratehouse.schemas import RESPONSES
 from ratehouse.sources.http import Transport, as_first_attempts, fetch, http_get
 from ratehouse.sources.lake import read_dataset
@@ -40,12 +40,16 @@ class Poller(StreamJob):
         return dated.writeStream.format("parquet").partitionBy("run_date").option("path", self.path)
 
 
-class BronzeIngest(StreamJob):
+class BronzeIngest(TableJob):
     """Decodes arriving responses into bronze, each once, however late a copy of it comes.
 
-    Only response ids are kept as state. Each batch is one bronze load, so repeating it is harmless.
+    The table is the ledger of responses landed so far. A copy has the run of its original, so only
+    the ledger from a batch's oldest run on is read. Each batch is one bronze load, which is safe to
+    repeat, and enters the ledger afterwards.
     """
 
+    schema = "response_id bigint, run_at timestamp_ntz"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.bronze = Bronze(spark, root, quarantine_if=UNUSABLE_TIME)
@@ -53,10 +57,14 @@ class BronzeIngest(StreamJob):
     def read(self) -> DataFrame:
         return self.bronze.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return distinct_responses(stream).writeStream.foreachBatch(
-            lambda batch, batch_id: self.bronze.ingest(batch, f"batch-{batch_id}")
-        )
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("request_id", "attempt", "received_at", "elapsed_ms")
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        landed = self.table.read().where(F.col("run_at") >= batch.agg(F.min("run_at")).scalar())
+        fresh = lookup_join(batch, landed, ["response_id"], "left_anti")
+        self.bronze.ingest(fresh, f"batch-{batch_id}")
+        self.table.append(fresh.select(*landed.columns).distinct(), batch_id=batch_id)
 
 
 def traffic(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ class OverdueRequests(TableJob):
     """Reports, once, each request that got no successful response within ``allowed`` of its run.
 
     Unanswered requests, and responses that came ahead of their request, wait in the table's open
-    rows. A request can only be called overdue when no timely response may still be on its way: after
+    rows. A request is overdue only when no timely response can still be on its way: after
     ``finish``, or, if the logs are known to lag by at most ``max_lag``, once they are that far past
     its deadline. A join of the two streams would instead drop late rows and miss the last requests.
     """

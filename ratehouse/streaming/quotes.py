@@ -23,7 +23,12 @@ from ratehouse.streaming.base import StreamJob, TableJob
 
 
 class DistinctUpdates(StreamJob):
-    """Appends each combination of series, update time and prices to a folder, once."""
+    """Appends each combination of series, update time and prices to a folder, once.
+
+    ``dropDuplicates`` would shuffle every copy of an update to one task, whereas an aggregate
+    combines them first. Its state is the start time of the first and of the last batch that held
+    the update, so the update is new while the two are the same.
+    """
 
     _SCHEMA = f"casa string, moneda string, {UPDATED_AT} timestamp_ntz, compra double, venta double"
 
@@ -32,13 +37,22 @@ class DistinctUpdates(StreamJob):
         self.path = f"{root}/updates"
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.path, self._SCHEMA)
+        return read_dataset(self.spark, self.path, self._SCHEMA).drop("batch_id")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = fill_missing(placed(stream), PRICE_FILL).select(*SERIES, UPDATED_AT, *PRICES)
-        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
-        updates = updates.withColumns({name: F.col(name) + 0.0 for name in PRICES})
-        return updates.dropDuplicates().writeStream.format("parquet").option("path", self.path)
+        first_sightings = (
+            fill_missing(placed(stream), PRICE_FILL)
+            .withColumn("batch_start", F.current_timestamp())
+            .groupBy(*SERIES, UPDATED_AT, *PRICES)
+            .agg(F.expr("min(batch_start) = max(batch_start) AS is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+        return first_sightings.writeStream.outputMode("update").foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(numbered, self.path, ["batch_id"], gather=False)
 
 
 class HourlyCandles(TableJob):

@@ -1,13 +1,37 @@
-"""Comparing results, and looking into plans."""
+"""Building inputs, comparing results and looking into plans."""
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratehouse.schemas import RESPONSES
+
+
+def responses(
+    spark: SparkSession, *payloads: object, feed: str = "blue", first_id: int = 0
+) -> DataFrame:
+    """A response log with one successful answer per payload; dicts and lists are sent as JSON."""
+    polled = datetime(2024, 3, 1)
+    texts = [json.dumps(body) if isinstance(body, dict | list) else body for body in payloads]
+    rows = [
+        (number, number, 1, feed, polled, polled, 10, 200, None, text)
+        for number, text in enumerate(texts, first_id)
+    ]
+    return spark.createDataFrame(rows, RESPONSES)
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """Rows that can be counted, but raise an error when the column is read."""
+    broken = F.when(F.isnotnull(column), F.raise_error("disk full")).otherwise(F.col(column))
+    return rows.withColumn(column, broken)
 
 
 def run_sql(sql: str, data_dir: str, **extra: pa.Table) -> pa.Table:
@@ -82,7 +106,7 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float cannot reorder rows."""
     exact = [(value is not None, value) if type(value) is not float else (True,) for value in row]
-    floats = [(True, 0) if value != value else (False, value) for value in row if type(value) is float]
+    floats = [(True, 0) if math.isnan(x) else (False, x) for x in row if type(x) is float]
     return exact, floats
 
 
