@@ -202,15 +202,20 @@ def gap_to_official(quotes: DataFrame) -> DataFrame:
     ).withColumn("gap_ratio", F.col("venta") / F.col("oficial_venta"))
 
 
-def convert_amounts(events: DataFrame, quotes: DataFrame, currency: str = "USD") -> DataFrame:
-    """Each event's ``value`` in local money, at the official and parallel rates of its ``ts``."""
+def convert_amounts(
+    events: DataFrame, quotes: DataFrame, currency: str = "USD", spread_by: str = "event_id"
+) -> DataFrame:
+    """Add each event's ``value`` in local money, at the official and parallel rates of its ``ts``.
+
+    Events that share a time are spread over tasks by the integer column ``spread_by``.
+    """
     houses = (OFFICIAL, PARALLEL)
     house, price = F.col("casa"), F.col("venta")
     rated = asof_join(
-        events.select("event_id", "ts", "value", F.lit(currency).alias("moneda")),
+        events.withColumn("moneda", F.lit(currency)),
         priced(quotes).where(house.isin(*houses) & (F.col("moneda") == currency)),
         ["moneda"],
-        at=("ts", "event_id"),
+        at=("ts", spread_by),
         since=QUOTE_ORDER,
         values={f"{name}_venta": F.when(house == name, price) for name in houses},
     )

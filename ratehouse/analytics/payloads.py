@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.columns import computed_once, present
 from ratehouse.functions.times import offset_minutes, written_time
 from ratehouse.operators.flatten import (
     declared_fields,
@@ -33,24 +34,21 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
-def update_time_texts(responses: DataFrame) -> DataFrame:
-    """The ``fechaActualizacion`` of every record in which it is a well-formed time."""
+def update_times(responses: DataFrame) -> DataFrame:
+    """Each record's ``fechaActualizacion`` that is well-formed, and the time ``written_at``."""
     records = json_records(responses, "response_id")
     texts = flatten_records(records, declared_fields("fechaActualizacion string")).drop("record")
-    return texts.where(written_time("fechaActualizacion").isNotNull())
+    written = computed_once(written_time("fechaActualizacion"))
+    return texts.withColumn("written_at", written).where(present("written_at"))
 
 
 def utc_update_times(responses: DataFrame) -> DataFrame:
     """Each well-formed update time as written and in UTC. One without an offset is taken as UTC."""
-    text, ahead = F.col("fechaActualizacion"), F.zeroifnull("offset_minutes")
+    ahead = F.zeroifnull("offset_minutes")
     return (
-        update_time_texts(responses)
-        .select(
-            "response_id",
-            "pos",
-            written_time(text).alias("written_at"),
-            offset_minutes(text).alias("offset_minutes"),
-        )
+        update_times(responses)
+        .withColumn("offset_minutes", offset_minutes("fechaActualizacion"))
         .withColumn("utc_at", F.timestamp_add("MINUTE", -ahead, "written_at"))
         .withColumn("date_differs", F.to_date("written_at") != F.to_date("utc_at"))
+        .drop("fechaActualizacion")
     )

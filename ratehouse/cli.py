@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from ratehouse.layers.etl import KeyedEtl, PositionalEtl
+from ratehouse.operators.cleaning import stamp
 from ratehouse.plans.catalog import all_jobs
 from ratehouse.session import build_session
 from ratehouse.sources import http
@@ -59,7 +60,8 @@ def _poll(spark: SparkSession, options: argparse.Namespace) -> int:
         raise SystemExit(f"--export needs the setting {SETTINGS_PREFIX}url")
     etl = (PositionalEtl if options.positional else KeyedEtl)(spark, options.root)
     run_at = options.at or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    requests = http.requests_for(spark, options.base_url, dict(options.endpoints), run_at)
+    run = stamp(spark.range(1, numPartitions=1), "run_at", run_at)
+    requests = http.requests_of_runs(run, options.base_url, dict(options.endpoints))
     cancelled = etl.poll(requests, run_at, http.http_get, timeout=options.timeout)
     if options.export:
         etl.export(Database.of(spark))

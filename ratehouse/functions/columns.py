@@ -25,6 +25,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, for ``withColumn``, behind a generator that later filters cannot pass.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    repeats an expensive one, such as parsing, for every mention.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import ColumnOrName, as_column
 
+EPOCH = date(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 

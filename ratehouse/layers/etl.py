@@ -21,7 +21,7 @@ from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.schemas import LISTING, PRICES, RATE, SERIES, STAGING, TEXT_LIMITS, UPDATED_AT
 from ratehouse.sources.files import Journal
-from ratehouse.sources.http import Transport, as_first_attempts, fetch, http_get
+from ratehouse.sources.http import Transport, fetch, http_get
 from ratehouse.sources.jdbc import Database, DatabaseTable
 from ratehouse.sources.lake import empty_frame
 from ratehouse.sources.versioned import VersionedTable
@@ -88,7 +88,7 @@ class Etl(ABC):
         """
         raw = VersionedTable(self._spark, f"{self._root}/raw/{_load_id(run_at)}")
         if not raw.version:
-            raw.replace(as_first_attempts(fetch(requests, transport, **options)))
+            raw.replace(fetch(requests, transport, **options))
         return self.run(raw.read(), run_at)
 
     def run(self, responses: DataFrame, load_at: datetime) -> dict[str, list[str]]:

@@ -33,7 +33,8 @@ def series_styles(quotes: DataFrame, min_updates: int = 10) -> DataFrame:
 def segment(styles: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
     """Add each series' ``segment``, by k-means on standardized features.
 
-    K-means can settle on a poor split, so the best of several starts is kept.
+    K-means can settle on a poor split, so the best of several starts is kept. Segments are numbered
+    from the narrowest spread to the widest, so that a number keeps its meaning from run to run.
     """
     styles = materialize(styles, "styles")
     moments = styles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
@@ -48,4 +49,6 @@ def segment(styles: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
     kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3)
     models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).drop("features").withColumn("segment", F.get(ranks, "segment"))

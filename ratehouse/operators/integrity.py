@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import all_labels, present
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.joins import lookup_join
+from ratehouse.operators.numbering import surrogate_keys
 from ratehouse.operators.ordered import OrderedGroups, following, group_max, last_known, previous
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import latest_per_key
+from ratehouse.operators.validity import attach_versions
 from ratehouse.sources.scratch import materialize
 
 
@@ -94,6 +96,33 @@ def rekey(rows: DataFrame, table: Type1, new_keys: Sequence[str]) -> Migration:
     return Migration(survivors, key_map)
 
 
+def rekey_history(history: DataFrame, table: Type2, new_keys: Sequence[str]) -> DataFrame:
+    """Move a type 2 table to other keys, under which its versions may overlap or repeat.
+
+    On every date the new table gives the tracked values that ``attach_versions`` finds in the old
+    one. Its versions don't overlap, and each has the attributes of the old version that began it.
+    The winner can change only where a version starts or ends, so only those dates are looked up.
+    """
+    attributes = [name for name in table.attributes if name not in new_keys]
+    edges = history.select(*new_keys, F.explode(F.array(table.valid_from, table.valid_to)))
+    edges = edges.toDF(*new_keys, "_day").where(present(*new_keys, "_day")).distinct()
+    winners = attach_versions(
+        edges, history, table, new_keys, "_day", {name: name for name in attributes}
+    )
+    calendar = Window.partitionBy(*new_keys).orderBy("_day")
+    state = F.when(F.isnotnull(table.surrogate), F.struct(*table.tracked))
+    versions = (
+        winners.withColumn("_turns", ~state.eqNullSafe(F.lag(state).over(calendar)))
+        .where("_turns")
+        .withColumn(table.valid_to, F.lead("_day").over(calendar))
+        .where(state.isNotNull())
+        .select(*new_keys, *attributes, F.col("_day").alias(table.valid_from), table.valid_to)
+        .withColumn(table.current, F.isnull(table.valid_to))
+    )
+    keyed = surrogate_keys(versions, table.surrogate, [table.valid_from, *new_keys])
+    return keyed.select(table.surrogate, *versions.columns)
+
+
 def tangled_keys(history: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Group the keys that ever stood for the same ``identity``, directly or through other keys.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.columns import first_label
+from ratehouse.functions.columns import computed_once, first_label
 
 
 def answered() -> Column:
@@ -45,9 +45,8 @@ def decode(responses: DataFrame) -> DataFrame:
         }
     )
     records = F.when(lone_object, F.array(body("variant"))).otherwise(body("array<variant>"))
-    # Filters are not pushed through a generator, which keeps them from parsing the payload again.
     return (
-        responses.withColumn("_json", F.explode(F.array(parsed)))
+        responses.withColumn("_json", computed_once(parsed))
         .withColumn("reason", reason)
         .withColumn("records", F.when(F.isnull("reason"), records))
         .drop("_json")

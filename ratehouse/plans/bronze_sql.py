@@ -10,6 +10,20 @@ WHERE fecha_actualizacion IS NOT NULL
    OR coalesce(json_type(record, '$.fechaActualizacion'), 'NULL') = 'NULL'
 """
 
+INGEST_OUTCOMES_DAILY = f"""
+WITH {DECODED},
+outcomes AS (
+    SELECT feed, run_at, reason AS outcome FROM sifted WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT feed, run_at,
+           CASE WHEN fecha_actualizacion IS NOT NULL THEN 'landed'
+                WHEN json_type(record, '$.fechaActualizacion') != 'NULL' THEN 'malformed_time'
+                ELSE 'missing_time' END
+    FROM decoded
+)
+SELECT feed, run_at::DATE AS run_date, outcome, count(*) AS items FROM outcomes GROUP BY 1, 2, 3
+"""
+
 BRONZE_SCHEMA_EVOLUTION = f"""
 WITH {DECODED}
 SELECT response_id, pos, if(run_at < '2024-03-06', 1, 2) AS load_no, casa, moneda, venta, variacion

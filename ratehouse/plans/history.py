@@ -75,12 +75,19 @@ def scd1_rekey_by_series(spark: SparkSession, data_dir: str, out: str | None = N
     """Store the type 1 table with one row per series, and a map from old ids to those kept."""
     rates, has_series = read_table(spark, data_dir, "rates_scd1"), present(*SERIES)
     migration = integrity.rekey(rates.where(has_series), CURRENT_RATES, SERIES)
-    publish(rates.where(~has_series), output_folder(spark, out, "quarantine"))
+    publish(rates.where(~has_series), output_folder(spark, out, "rates_without_series"))
     publish(migration.key_map, output_folder(spark, out, "id_map"))
     columns = [*SERIES, "id", *PRICES, "fecha", "hora", CURRENT_RATES.loaded_at, "merged_ids"]
     return publish(migration.table.select(*columns), output_folder(spark, out, "rekeyed"))
 
 
+def scd2_rekey_by_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the type 2 table as one timeline per series, however many ids the series has had."""
+    history = read_table(spark, data_dir, "rates_scd2")
+    rekeyed = integrity.rekey_history(history, RATE_HISTORY, SERIES)
+    return publish(rekeyed, output_folder(spark, out, "rekeyed_history"))
+
+
 def scd2_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rebuild every series' price history from bronze, with exact validity times."""
     history = price_history.backfill(read_table(spark, data_dir, "bronze_quotes"))

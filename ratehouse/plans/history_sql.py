@@ -133,6 +133,32 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+SCD2_REKEY_BY_SERIES = """
+WITH days AS (
+    SELECT casa, moneda, unnest(generate_series(
+        min(fecha_inicio), max(greatest(fecha_inicio, fecha_fin)), INTERVAL 1 DAY
+    ))::DATE AS d
+    FROM rates_scd2 GROUP BY casa, moneda
+),
+daily AS (
+    SELECT days.*, id_scd2 IS NOT NULL AS covered, compra, venta
+    FROM days LEFT JOIN rates_scd2 v ON v.casa = days.casa AND v.moneda = days.moneda
+        AND fecha_inicio <= d AND d < coalesce(fecha_fin, DATE 'infinity')
+    QUALIFY row_number() OVER (PARTITION BY days.casa, days.moneda, d ORDER BY id_scd2 DESC) = 1
+),
+stretches AS (
+    SELECT *, lead(d) OVER (PARTITION BY casa, moneda ORDER BY d) AS fecha_fin
+    FROM (
+        FROM daily WINDOW by_day AS (PARTITION BY casa, moneda ORDER BY d)
+        QUALIFY covered IS DISTINCT FROM lag(covered) OVER by_day
+             OR venta IS DISTINCT FROM lag(venta) OVER by_day
+    )
+)
+SELECT row_number() OVER (ORDER BY d, casa, moneda) AS id_scd2, casa, moneda, compra, venta,
+       d AS fecha_inicio, fecha_fin, fecha_fin IS NULL AS es_actual
+FROM stretches WHERE covered
+"""
+
 
 def _versions(condition: str) -> str:
     """The price versions of the usable quotes that meet a condition."""

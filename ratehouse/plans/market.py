@@ -64,5 +64,8 @@ def gap_to_official(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_amounts_asof(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
     """Value the events' amounts in local money at the official and the parallel rate."""
+    # Events can be exact copies, which only their place in the file tells apart.
     events = read_table(spark, data_dir, "events")
-    return market.convert_amounts(events, read_table(spark, data_dir, "bronze_quotes"), currency)
+    events = events.select("event_id", "ts", "value", "_metadata.row_index")
+    quotes = read_table(spark, data_dir, "bronze_quotes")
+    return market.convert_amounts(events, quotes, currency, "row_index").drop("row_index")

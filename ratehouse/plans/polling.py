@@ -87,7 +87,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each well-formed update time beside the wall clock that it is read as."""
-    texts = payloads.update_time_texts(read_table(spark, data_dir, "api_responses"))
+    texts = payloads.update_times(read_table(spark, data_dir, "api_responses")).drop("written_at")
     return texts.withColumn(UPDATED_AT, times.parse_timestamp("fechaActualizacion"))
 
 

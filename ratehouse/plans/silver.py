@@ -26,8 +26,8 @@ def bronze_to_silver_latest(
     """Store every series' newest quote in each feed, and quarantine quotes without a series."""
     bronze = read_table(spark, data_dir, "bronze_quotes")
     latest = silver.latest_quotes(bronze)
-    publish(bronze.where(~present(*SERIES)), output_folder(spark, out, "quarantine"))
-    return store_by_feed(latest, output_folder(spark, out, "silver"))
+    publish(bronze.where(~present(*SERIES)), output_folder(spark, out, "quotes_without_series"))
+    return store_by_feed(latest, output_folder(spark, out, "silver_latest"))
 
 
 def silver_full_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

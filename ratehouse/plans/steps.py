@@ -41,7 +41,8 @@ def parquet_scan_partitioned(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Store the quotes by date and take stock of each folder, whose name gives back the date."""
-    quotes, path = read_table(spark, data_dir, "bronze_quotes"), output_folder(spark, out, "bronze")
+    quotes = read_table(spark, data_dir, "bronze_quotes")
+    path = output_folder(spark, out, "bronze_by_date")
     replace_partitions(quotes, path, ["fecha"])
     return (
         read_dataset(spark, path, quotes.schema)

@@ -28,16 +28,20 @@ def poll_live_endpoints(
     """Send the requests queued since the last call, and land the raw responses by run date.
 
     By default the response log answers in place of the network; pass ``http_get`` to go live.
+    To keep polling at an interval instead of returning, use ``Poller.start``.
     """
     requests = _arrivals(spark, data_dir, "api_requests")
     if transport is play_back:
         requests = with_recorded_replies(requests, read_table(spark, data_dir, "api_responses"))
-    return Poller(spark, output_folder(spark, out, "polling"), transport).drain(requests).read()
+    landed = Poller(spark, output_folder(spark, out, "polling"), transport).drain(requests).read()
+    return landed.select(
+        "run_date", "run_at", "request_id", "feed", "url", "http_status", "error_text", "payload"
+    )
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode arriving responses into bronze, each record exactly once."""
-    job = BronzeIngest(spark, output_folder(spark, out, "lake"))
+    job = BronzeIngest(spark, output_folder(spark, out, "streamed_lake"))
     rows = job.drain(_arrivals(spark, data_dir, "api_responses")).read()
     return rows.select("response_id", "pos", "feed", *SERIES, *PRICES, UPDATED_AT, "fecha", "hora")
 

@@ -1,6 +1,12 @@
 """What the streaming jobs have produced once they have caught up, in DuckDB SQL."""
 
 from ratehouse.plans.common_sql import DECODED, FILLED, PRICED
+from ratehouse.plans.polling_sql import REST_FETCH
+
+POLL_LIVE_ENDPOINTS = f"""
+SELECT run_at::DATE AS run_date, run_at, fetched.*
+FROM ({REST_FETCH}) fetched JOIN api_requests USING (request_id)
+"""
 
 STREAM_INGEST_BRONZE = f"""
 WITH {DECODED}

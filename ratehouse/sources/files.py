@@ -23,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the highest is in force.
 

@@ -6,27 +6,28 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratehouse.functions.text import request_url
+from ratehouse.functions.times import EPOCH, micros_between, wall_clock
 from ratehouse.operators.selection import latest_per_key
-from ratehouse.schemas import REQUESTS
+from ratehouse.schemas import REQUESTS, RESPONSES
 
 # The functions below travel with their tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCHED = """
-    request_id bigint, feed string, run_at timestamp_ntz, url string, received_at timestamp_ntz,
-    elapsed_ms int, http_status int, error_text string, payload string
-"""
+FETCHED = f"{RESPONSES}, url string"
+
+# A response's id is its request's id followed by the attempt's number in this many bits.
+_ATTEMPT_BITS = 10
 
 # The most replies that a task holds in memory before handing them to Spark.
 _REPLIES_PER_BATCH = 512
@@ -74,16 +75,17 @@ def with_recorded_replies(requests: DataFrame, responses: DataFrame) -> DataFram
     return requests.join(last, "request_id", "left")
 
 
-def requests_for(
-    spark: SparkSession, base_url: str, endpoints: Mapping[str, str], run_at: datetime
-) -> DataFrame:
-    """One run's requests, given each feed's endpoint. Ids count up from the run's microsecond."""
-    first_id = (run_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    rows = [
-        (request_id, run_at, feed, base_url, endpoint, None)
-        for request_id, (feed, endpoint) in enumerate(endpoints.items(), first_id)
-    ]
-    return spark.createDataFrame(rows, REQUESTS)
+def requests_of_runs(runs: DataFrame, base_url: str, endpoints: Mapping[str, str]) -> DataFrame:
+    """One request per ``run_at`` and feed's endpoint. Ids count up from the run's microsecond."""
+    paths = F.map_from_arrays(F.lit(list(endpoints)), F.lit(list(endpoints.values())))
+    return runs.select("run_at", F.posexplode(paths).alias("number", "feed", "endpoint")).select(
+        (micros_between(wall_clock(EPOCH), "run_at") + F.col("number")).alias("request_id"),
+        "run_at",
+        "feed",
+        F.lit(base_url).alias("base_url"),
+        "endpoint",
+        F.lit(None).cast(StructType.fromDDL(REQUESTS)["params"].dataType).alias("params"),
+    )
 
 
 def fetch(
@@ -98,6 +100,7 @@ def fetch(
 
     At most ``tasks * threads`` calls are in flight; without ``tasks``, the partitions of the
     requests decide. Every action sends the requests again, so store the result before using it.
+    Requests from a backlog carry their earlier ``attempts``, and so get new response ids.
     """
     schema = StructType.fromDDL(FETCHED)
     arrow_schema = to_arrow_schema(schema)
@@ -122,12 +125,15 @@ def fetch(
                     replies = pool.map(send, batch.slice(start, _REPLIES_PER_BATCH).to_pylist())
                     yield pa.RecordBatch.from_pylist(list(replies), arrow_schema)
 
-    addressed = requests.withColumn("url", request_url("base_url", "endpoint", "params"))
+    earlier = F.col("attempts") if "attempts" in requests.columns else F.lit(0)
+    attempt = (F.zeroifnull(earlier) + 1).cast("int")
+    addressed = requests.withColumns(
+        {
+            "url": request_url("base_url", "endpoint", "params"),
+            "attempt": attempt,
+            "response_id": F.shiftleft("request_id", _ATTEMPT_BITS).bitwiseOR(attempt),
+        }
+    )
     if tasks:
         addressed = addressed.repartition(tasks, "request_id")
     return addressed.drop("base_url", "endpoint", "params").mapInArrow(send_all, schema)
-
-
-def as_first_attempts(fetched: DataFrame) -> DataFrame:
-    """Fetched rows as entries of the response log. A first attempt shares its request's id."""
-    return fetched.selectExpr("request_id AS response_id", "1 AS attempt", "*")

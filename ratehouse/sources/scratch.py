@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.sources.files import remove_at_exit
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -38,9 +40,13 @@ def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder. This cuts their lineage and measures their size."""
+    """Compute rows once into the shared folder, where they stay until the application ends.
+
+    This cuts their lineage, and gives Spark their true size for choosing joins.
+    """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """Streams on the way in: polling, decoding, and watching for requests that go unanswered."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from typing import Self
 
@@ -8,18 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratehouse.functions.columns import present
-from ratehouse.functions.times import wall_clock
+from ratehouse.functions.times import EPOCH, wall_clock
 from ratehouse.layers.bronze import UNUSABLE_TIME, Bronze
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.records import answered
-from ratehouse.schemas import RESPONSES
-from ratehouse.sources.http import Transport, as_first_attempts, fetch, http_get
+from ratehouse.sources.http import FETCHED, Transport, fetch, http_get, requests_of_runs
 from ratehouse.sources.lake import read_dataset
 from ratehouse.streaming.base import StreamJob, TableJob
 
 
+def recurring_requests(
+    spark: SparkSession, base_url: str, endpoints: Mapping[str, str]
+) -> DataFrame:
+    """A stream with one run of requests, given each feed's endpoint, every time it is triggered."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    now = F.unix_micros(F.current_timestamp())
+    runs = ticks.select(F.timestamp_add("MICROSECOND", now, wall_clock(EPOCH)).alias("run_at"))
+    return requests_of_runs(runs, base_url, endpoints)
+
+
 class Poller(StreamJob):
-    """Sends requests as they are queued, and lands the raw responses by the date of their run.
+    """Sends a stream of queued or recurring requests, and lands the raw responses by run date.
 
     A batch that was cut short is sent again, but its responses become visible only once.
     """
@@ -32,10 +42,10 @@ class Poller(StreamJob):
         self._options = options
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.path, f"{RESPONSES}, url string, run_date date")
+        return read_dataset(self.spark, self.path, f"{FETCHED}, run_date date")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        responses = as_first_attempts(fetch(stream, self._transport, **self._options))
+        responses = fetch(stream, self._transport, **self._options)
         dated = responses.withColumn("run_date", F.to_date("run_at"))
         return dated.writeStream.format("parquet").partitionBy("run_date").option("path", self.path)
 
@@ -43,12 +53,12 @@ class Poller(StreamJob):
 class BronzeIngest(TableJob):
     """Decodes arriving responses into bronze, each once, however late a copy of it comes.
 
-    The table is the ledger of responses landed so far. A copy has the run of its original, so only
-    the ledger from a batch's oldest run on is read. Each batch is one bronze load, which is safe to
-    repeat, and enters the ledger afterwards.
+    The table is the ledger of responses landed so far, of which a batch reads only the part from
+    its own lowest id on. Each batch is one bronze load, which is safe to repeat, and enters the
+    ledger afterwards.
     """
 
-    schema = "response_id bigint, run_at timestamp_ntz"
+    schema = "response_id bigint"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -61,10 +71,11 @@ class BronzeIngest(TableJob):
         return stream.drop("request_id", "attempt", "received_at", "elapsed_ms")
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.table.read().where(F.col("run_at") >= batch.agg(F.min("run_at")).scalar())
+        lowest = batch.agg(F.min("response_id")).scalar()
+        landed = self.table.read().where(F.col("response_id") >= lowest)
         fresh = lookup_join(batch, landed, ["response_id"], "left_anti")
         self.bronze.ingest(fresh, f"batch-{batch_id}")
-        self.table.append(fresh.select(*landed.columns).distinct(), batch_id=batch_id)
+        self.table.append(fresh.select("response_id").distinct(), batch_id=batch_id)
 
 
 def traffic(requests: DataFrame, responses: DataFrame) -> DataFrame:

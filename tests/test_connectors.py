@@ -11,10 +11,12 @@ from email import message_from_string
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from ratehouse.analytics.polling import backlog
 from ratehouse.layers.warehouse import STAGING_CONSTRAINTS, stage_in_database
+from ratehouse.operators.cleaning import stamp
 from ratehouse.operators.constraints import ConstraintError, Constraints
 from ratehouse.schemas import STAGING
-from ratehouse.sources.http import Reply, fetch, http_get, requests_for
+from ratehouse.sources.http import Reply, fetch, http_get, requests_of_runs
 from ratehouse.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
 from ratehouse.sources.lake import read_table
 from tests.helpers import assert_rows, settings
@@ -22,20 +24,25 @@ from tests.helpers import assert_rows, settings
 URL = "https://rates.example/v2"
 
 
-def test_a_failed_call_becomes_a_row_and_the_timeout_is_passed_on(spark):
+def test_a_failed_call_becomes_a_row_and_can_be_sent_again(spark):
     def transport(request, timeout):
         if request["feed"] == "down":
             raise ConnectionResetError
-        return Reply(200, None, f"{timeout}")
+        assert timeout == 2.5
+        return Reply(200, None, "{}")
 
-    endpoints = {"up": "/a", "down": "b"}
-    requests = requests_for(spark, f"{URL}/", endpoints, datetime(2024, 3, 1))
+    run = stamp(spark.range(1), "run_at", datetime(2024, 3, 1))
+    requests = requests_of_runs(run, f"{URL}/", {"up": "/a", "down": "b"})
     fetched = fetch(requests, transport, timeout=2.5, tasks=2)
     assert_rows(
         fetched.select("url", "http_status", "error_text", "payload"),
-        [(f"{URL}/a", 200, None, "2.5"), (f"{URL}/b", None, "ConnectionResetError", None)],
+        [(f"{URL}/a", 200, None, "{}"), (f"{URL}/b", None, "ConnectionResetError", None)],
     )
 
+    retried = fetch(backlog(requests, fetched), transport)
+    assert_rows(retried.select("feed", "attempt"), [("down", 2)])
+    assert fetched.union(retried).select("response_id").distinct().count() == 3
+
 
 def test_the_network_transport_decodes_by_the_declared_charset(monkeypatch):
     def urlopen(request, timeout):

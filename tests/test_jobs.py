@@ -50,13 +50,12 @@ def test_job(checks, name):
     checks[name].result()
 
 
-def test_only_estimates_and_timings_lack_sql():
+def test_only_estimates_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_distinct_updates",
         "approx_spread_quantiles",
         "forecast_next_close",
         "impute_buy_price",
-        "poll_live_endpoints",
         "predict_price_change",
         "quote_anomaly_scores",
         "series_segments",

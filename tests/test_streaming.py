@@ -1,6 +1,6 @@
 """Streams give the same result however their input is delivered, stopped and redelivered."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from ratehouse.plans import polling_sql, streams, streams_sql
+from ratehouse.plans import streams, streams_sql
 from ratehouse.schemas import REQUESTS, RESPONSES
+from ratehouse.sources.http import Reply
 from ratehouse.streaming.base import read_arrivals
-from ratehouse.streaming.ingest import OverdueRequests, traffic
+from ratehouse.streaming.ingest import OverdueRequests, Poller, recurring_requests, traffic
 from ratehouse.streaming.quotes import CurrentRates
 from tests import awkward
 from tests.helpers import assert_matches_sql, data_files
@@ -91,8 +93,23 @@ def test_polling_sends_each_queued_request_once(spark, tmp_path):
     for part in in_any_order("api_requests"):
         deliver(inbox, "api_requests", part)
         landed = streams.poll_live_endpoints(spark, str(inbox), str(tmp_path / "out"))
-    answers = landed.select("request_id", "feed", "url", "http_status", "error_text", "payload")
-    assert_matches_sql(answers, polling_sql.REST_FETCH, str(inbox))
+    assert_matches_sql(landed, streams_sql.POLL_LIVE_ENDPOINTS, str(inbox))
+
+
+def test_recurring_requests_poll_every_endpoint_at_each_trigger(spark, tmp_path):
+    poller = Poller(spark, str(tmp_path), lambda request, timeout: Reply(200, None, "{}"))
+    requests = recurring_requests(spark, "https://rates.example", {"blue": "b", "oficial": "o"})
+    query = poller.start(requests, every="1 second")
+    try:
+        while len(query.recentProgress) < 2:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+
+    runs = poller.read().groupBy("run_at").agg(F.count_distinct("response_id")).collect()
+    now = datetime.now(UTC).replace(tzinfo=None)
+    assert len(runs) >= 2
+    assert all(sent == 2 and abs(now - run_at) < timedelta(minutes=30) for run_at, sent in runs)
 
 
 def watch(spark, tmp_path: Path, requests: pa.Table, responses: pa.Table, **options):
