@@ -85,23 +85,24 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def daily_changes(listing: DataFrame) -> DataFrame:
-    """The series that were added, removed or repriced from one polling day to the next."""
-    shown = fill_missing(listing.where(present(*SERIES)), PRICE_FILL).select(
-        *SERIES, F.to_date("run_at").alias("day"), "run_at", "quote_id", "venta"
+def daily_changes(quotes: DataFrame) -> DataFrame:
+    """The series that a feed added, removed or repriced from one polling day to its next."""
+    shown = fill_missing(quotes.where(present(*SERIES)), PRICE_FILL).select(
+        "feed", *SERIES, F.to_date("run_at").alias("day"), "run_at", "quote_id", "venta"
     )
-    snapshots = latest_per_key(shown, [*SERIES, "day"], ["run_at", "quote_id"])
-    # One row per polling day, so the calendar bounds both this window and the broadcast.
-    calendar = Window.orderBy("day")
-    days = shown.select("day").distinct()
+    snapshots = latest_per_key(shown, ["feed", *SERIES, "day"], ["run_at", "quote_id"])
+    # Both windows see at most one row per day.
+    calendar = Window.partitionBy("feed").orderBy("day")
+    series = Window.partitionBy(*SERIES, "feed").orderBy("day")
+    days = materialize(shown.select("feed", "day").distinct(), "polling-days")
     days = days.withColumns(
         {"day_before": F.lag("day").over(calendar), "day_after": F.lead("day").over(calendar)}
     )
 
-    series, price = Window.partitionBy(*SERIES).orderBy("day"), F.col("venta")
+    price = F.col("venta")
     was_listed = F.lag("day").over(series) == F.col("day_before")
     stays_listed = F.lead("day").over(series).eqNullSafe(F.col("day_after"))
-    steps = snapshots.join(F.broadcast(days), "day").withColumns(
+    steps = lookup_join(snapshots, days, ["feed", "day"]).withColumns(
         {
             "venta_before": F.when(was_listed, F.lag(price).over(series)),
             "removed_on": F.when(~stays_listed, F.col("day_after")),
@@ -117,7 +118,7 @@ def daily_changes(listing: DataFrame) -> DataFrame:
         }
     )
     return (
-        steps.selectExpr(*SERIES, entry_and_exit)
-        .select("run_date", *SERIES, change.alias("change_type"), "old_venta", "new_venta")
+        steps.selectExpr("feed", *SERIES, entry_and_exit)
+        .select("feed", "run_date", *SERIES, change.alias("change_type"), "old_venta", "new_venta")
         .where(present("run_date", "change_type"))
     )

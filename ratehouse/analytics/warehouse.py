@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import first_label, present
@@ -10,7 +10,7 @@ from ratehouse.functions.prices import is_price
 from ratehouse.layers.warehouse import RATE_HISTORY
 from ratehouse.operators.constraints import Constraints
 from ratehouse.operators.joins import lookup_join
-from ratehouse.operators.ordered import OrderedGroups, previous, sum_before
+from ratehouse.operators.ordered import OrderedGroups, previous
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.operators.validity import days_in_force
 from ratehouse.schemas import SERIES
@@ -33,15 +33,16 @@ def load_outcomes(target: DataFrame, batches: DataFrame, constraints: Constraint
         .agg(F.count("*").alias("inserted"))
     )
     loads = verdicts.join(insertions, "load_at", "left").fillna({"inserted": 0})
-    loads = OrderedGroups.of(loads, [], ["load_at"], sized_by=verdicts)
     stored = target.agg(F.count("*")).scalar()
-    return loads.add(earlier=sum_before("inserted")).rows.select(
+    # This window sees one row per batch.
+    inserted_so_far = F.sum("inserted").over(Window.orderBy("load_at"))
+    return loads.select(
         "load_at",
         "accepted",
         "batch_rows",
         "inserted",
         F.expr("if(accepted, batch_rows - inserted, 0) AS updated"),
-        (stored + F.col("earlier") + F.col("inserted")).alias("table_rows"),
+        (stored + inserted_so_far).alias("table_rows"),
     )
 
 

@@ -6,8 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
+Schema = StructType | str
 
 
 def quoted(name: str) -> str:
@@ -20,6 +22,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_struct(schema: Schema) -> StructType:
+    """The schema itself, or the one that a DDL string describes."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name, for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

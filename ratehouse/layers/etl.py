@@ -2,24 +2,25 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.layers import silver
-from ratehouse.layers.bronze import LONG_TEXT, UNUSABLE_TIME, Bronze, missing
+from ratehouse.layers.bronze import Bronze
 from ratehouse.layers.feeds import restore_feed, store_by_feed
+from ratehouse.layers.quarantine import LONG_TEXT, UNUSABLE_TIME, missing
 from ratehouse.layers.warehouse import Dimension
 from ratehouse.operators.constraints import ConstraintError, Constraints
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.schemas import LISTING, PRICES, RATE, SERIES, STAGING, TEXT_LIMITS, UPDATED_AT
+from ratehouse.session import side_by_side
 from ratehouse.sources.files import Journal
 from ratehouse.sources.http import Transport, fetch, http_get
 from ratehouse.sources.jdbc import Database, DatabaseTable
@@ -27,7 +28,6 @@ from ratehouse.sources.lake import empty_frame
 from ratehouse.sources.versioned import VersionedTable
 
 _ARRIVAL = ("response_id", "pos")
-_CONCURRENT_MERGES = 4
 
 
 @dataclass(frozen=True)
@@ -164,10 +164,8 @@ class Etl(ABC):
                 return rejection.reasons
             return []
 
-        inherit = inheritable_thread_target(self._spark)
-        with ThreadPoolExecutor(_CONCURRENT_MERGES) as pool:
-            merges = {feed: pool.submit(inherit(merge_feed), feed) for feed in feeds}
-        return {feed: merge.result() for feed, merge in merges.items() if merge.result()}
+        outcomes = side_by_side(self._spark, *(partial(merge_feed, feed) for feed in feeds))
+        return {feed: reasons for feed, reasons in zip(feeds, outcomes) if reasons}
 
 
 class KeyedEtl(Etl):

@@ -22,6 +22,7 @@ from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.ordered import group_max, group_sum, last_known, position, previous
 from ratehouse.operators.quantiles import median, order_statistics
 from ratehouse.schemas import SERIES, UPDATED_AT
+from ratehouse.sources.scratch import materialize
 
 # The score of what cannot be right at all, such as a negative price or an update after its poll.
 IMPOSSIBLE = 100.0
@@ -53,7 +54,7 @@ def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Score each quote that has a series, and name a ``suspicion`` from ``threshold`` up."""
     quotes = quotes.where(present(*SERIES))
     measured = _measure(quotes)
-    rows = lookup_join(measured, _profiles(measured), SERIES)
+    rows = lookup_join(measured, materialize(_profiles(measured), "profiles"), SERIES)
     rows = lookup_join(rows, _frozen_scores(quotes), [*SERIES, UPDATED_AT], "left")
 
     impossible = {
@@ -93,6 +94,7 @@ def _measure(quotes: DataFrame) -> DataFrame:
         {"day": F.to_date(F.coalesce(moment, "run_at")), "level": F.rint(sell * 1000) / 1000}
     )
     market = order_statistics(rows, ["moneda", "day"], "level", market=median)
+    market = materialize(market, "market-levels")
     return lookup_join(rows, market, ["moneda", "day"], "left").withColumns(
         {
             "price": sell - F.col("market"),

@@ -5,9 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratehouse.functions.columns import quoted
+from ratehouse.functions.columns import Schema, as_struct, quoted
 from ratehouse.functions.times import wall_clock
 
 
@@ -33,12 +32,16 @@ def add_date_hour(rows: DataFrame, time: str, date: str = "fecha", hour: str = "
     return rows.withColumns({date: F.to_date(time), hour: F.hour(time)})
 
 
-def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the columns of a schema by name and cast them to its types."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    casts = (f"cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
-    return project(rows, schema.names).selectExpr(*casts).toDF(*schema.names)
+    schema = as_struct(schema)
+    rows = project(rows, schema.names)
+    casts = {
+        wanted.name: F.col(quoted(wanted.name)).cast(wanted.dataType)
+        for found, wanted in zip(rows.schema, schema)
+        if found.dataType != wanted.dataType
+    }
+    return rows.withColumns(casts)
 
 
 def stamp(rows: DataFrame, name: str, load_at: datetime) -> DataFrame:

@@ -55,7 +55,7 @@ def repair(history: DataFrame, table: Type2) -> Migration:
     """
     key, tracked = F.col(table.surrogate), F.struct(*table.tracked)
     kept_key = f"kept_{table.surrogate}"
-    versions = (
+    groups = (
         OrderedGroups.of(history, table.keys, [table.surrogate])
         .add(
             _before=previous(tracked),
@@ -63,8 +63,8 @@ def repair(history: DataFrame, table: Type2) -> Migration:
             _had_current=group_max(table.current),
         )
         .add(**{kept_key: last_known(F.when(~tracked.eqNullSafe(F.col("_before")), key))})
-        .rows
     )
+    versions = materialize(groups.rows.drop("_before"), "versions")
     stretches = versions.groupBy(*table.keys, kept_key).agg(
         F.min_by(F.struct(*table.attributes, table.valid_from), key).alias("_kept"),
         F.max_by("_next", key).alias("_next"),

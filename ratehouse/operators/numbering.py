@@ -1,7 +1,9 @@
 """Gap-free row numbers and surrogate keys."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,35 @@ def sequence_id(
     rows: DataFrame, name: str, order: Sequence[str], per: Sequence[str] = ()
 ) -> DataFrame:
     """Number rows from 1 without gaps in the given order, overall or within each ``per`` group."""
+    if not per:
+        return surrogate_keys(rows, name, order)
     return OrderedGroups.of(rows, per, order).add(**{name: position()}).rows
 
 
 def surrogate_keys(
     rows: DataFrame, name: str, order: Sequence[str], after: Column | int = 0
 ) -> DataFrame:
-    """Give new rows the keys that follow ``after``, as a database sequence would.
+    """Give rows the consecutive keys that follow ``after``, as a database sequence would.
 
-    The keys depend only on ``order``, so a retried task or a repeated run assigns the same ones.
-    The rows are stored first, because numbering reads them several times.
+    The rows are sorted in parallel and stored. A key is then a row's place in its file plus the
+    sizes of the files before, so a retried task or a repeated run assigns the same one. Only the
+    sizes, one per task of the sort, are collected and broadcast.
     """
-    numbered = sequence_id(materialize(rows, "new-rows"), name, order)
-    return numbered.withColumn(name, F.col(name) + after)
+    stored = materialize(rows.orderBy(*order), "sorted-rows").selectExpr(
+        "*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"
+    )
+    sizes = dict(stored.groupBy("_file").count().collect())
+    # Spark names a file ``part-<task number>-...``, and the sort's tasks hold ascending ranges.
+    files = sorted(sizes, key=lambda file: (int(file.split("-")[1]), file))
+    firsts = accumulate((sizes[file] for file in files), initial=1)
+    offsets = rows.sparkSession.createDataFrame(
+        pa.table({"_file": files, "_first": list(firsts)[:-1]}), "_file string, _first bigint"
+    )
+    return (
+        stored.join(F.broadcast(offsets), "_file")
+        .withColumn(name, F.col("_first") + F.col("_index") + after)
+        .drop("_file", "_first", "_index")
+    )
 
 
 def highest_key(rows: DataFrame, name: str) -> Column:

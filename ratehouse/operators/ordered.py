@@ -19,10 +19,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratehouse.functions.columns import ColumnOrName, all_of, as_column, quoted
 from ratehouse.session import shuffle_width
+from ratehouse.sources.scratch import materialize
 
 # Groups up to this many rows are never cut, however small the table is.
 WHOLE_GROUP_ROWS = "spark.ratehouse.wholeGroupRows"
-_DEFAULT_WHOLE_GROUP_ROWS = 80_000
+_DEFAULT_WHOLE_GROUP_ROWS = 20_000
 
 # A task's fair share of the rows is sampled this often, and cut into this many slices.
 _SAMPLES_PER_SHARE = 128
@@ -136,6 +137,15 @@ def _group_total(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrNam
     )
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Each large group's sorted cut ``points``, the ``most`` of one group, and the tasks to use."""
+
+    points: DataFrame
+    most: int
+    tasks: int
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, with an order inside each group. Successive steps share one shuffle."""
@@ -143,7 +153,7 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _sliced: bool
+    _cuts: _Cuts | None
     _shuffled: bool = False
 
     @classmethod
@@ -157,12 +167,17 @@ class OrderedGroups:
         """Group by ``keys`` and sort by ``order``, ascending with nulls first and without ties.
 
         This runs a count and a sample of the key and order columns. If ``rows`` are expensive to
-        compute, pass as ``sized_by`` the cheaper rows from which they are aggregated or filtered.
+        compute, pass as ``sized_by`` the cheaper rows from which they are aggregated or filtered;
+        they are then computed only once, and stored if slicing has to read them again.
         """
-        found = _find_cuts(rows if sized_by is None else sized_by, keys, order)
-        if found:
-            rows = _assign_slices(rows, keys, order, *found)
-        return cls(rows, tuple(keys), tuple(order), found is not None)
+        if not keys:
+            raise ValueError("name at least one key column")
+        cuts = _find_cuts(rows if sized_by is None else sized_by, keys, order)
+        if cuts:
+            rows = _assign_slices(rows, keys, order, cuts)
+            if sized_by is not None:
+                rows = materialize(rows, "slices")
+        return cls(rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -181,9 +196,9 @@ class OrderedGroups:
         """Add window columns under the given names."""
         rows, groups = self._rows, self._keys
         carried = dict.fromkeys(columns, F.lit(None))
-        if self._sliced:
+        if self._cuts:
             if not self._shuffled:
-                rows = rows.repartitionById(shuffle_width(rows.sparkSession), _TASK)
+                rows = rows.repartitionById(self._cuts.tasks, _TASK)
             rows = rows.join(F.broadcast(self._carried(columns)), _SLICE, "left")
             carried = {name: F.col(_carried_name(name)) for name in columns}
             # The last two follow from the others. Naming them lets Spark reuse the shuffle, and
@@ -215,18 +230,16 @@ def _carried_name(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, int] | None:
-    """The large groups' sorted cut points and first slice numbers, and the most cuts of one group.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Choose where to cut the large groups, and number their slices consecutively from 1.
 
     Nothing is cut unless some group exceeds one task's fair share of the rows. The sample and the
     number of slices are fixed multiples of the shuffle width, whatever the size of the data.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    total, width = rows.count(), shuffle_width(spark)
     floor = int(spark.conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
-    share = max(floor, total // shuffle_width(spark), _SLICES_PER_SHARE)
+    share = max(floor, total // width, _SLICES_PER_SHARE)
     if total <= share:
         return None
 
@@ -246,29 +259,25 @@ def _find_cuts(
     firsts = accumulate((count + 1 for count in counts[:-1]), initial=1)
     numbered = fetched.append_column(_FIRST_SLICE, pa.array(firsts, pa.int32()))
     schema = StructType([*cuts.schema, StructField(_FIRST_SLICE, IntegerType())])
-    return spark.createDataFrame(numbered, schema), max(counts)
+    tasks = min(width, total * _SLICES_PER_SHARE // share)
+    return _Cuts(spark.createDataFrame(numbered, schema), max(counts), tasks)
 
 
 def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
     """Find each row's slice by binary search, 0 for a whole group, and deal the slices to tasks."""
-    if keys:
-        renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-        same = all_of(F.equal_null(key, other) for key, other in renamed.items())
-        cuts = F.broadcast(cuts.withColumnsRenamed(renamed))
-        rows = rows.join(cuts, same, "left").drop(*renamed.values())
-    else:
-        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
-
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    same = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    points = F.broadcast(cuts.points.withColumnsRenamed(renamed))
+    rows = rows.join(points, same, "left").drop(*renamed.values()).withColumn(_SLICE, F.lit(0))
+
     place = f"struct({', '.join(map(quoted, order))})"
-    for bit in reversed(range(most.bit_length())):
+    for bit in reversed(range(cuts.most.bit_length())):
         further = f"{_SLICE} + {2**bit}"
         step = f"if(try_element_at({_CUTS}, {further}) < {place}, {further}, {_SLICE})"
         rows = rows.withColumn(_SLICE, F.expr(step))
 
     number = F.col(_FIRST_SLICE) + F.col(_SLICE)
-    turn = F.coalesce(number, F.hash(*keys)) if keys else number
-    task = F.pmod(turn, shuffle_width(rows.sparkSession))
+    task = F.pmod(F.coalesce(number, F.hash(*keys)), cuts.tasks)
     return rows.withColumns({_SLICE: F.zeroifnull(number), _TASK: task}).drop(_CUTS)

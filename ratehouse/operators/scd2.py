@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructField, Stru
 from ratehouse.functions.columns import any_of, first_label
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.numbering import highest_key, sequence_id, surrogate_keys
+from ratehouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -117,6 +118,7 @@ class Type2:
         """
         offer = F.struct("load_at", F.to_date(self.source_date).alias("_date"), *self.attributes)
         offers = loads.groupBy(*self.keys).agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
+        offers = materialize(offers, "offers")
 
         differing = F.filter("_offers", lambda offer: self._differ(offer, F.struct(*self.tracked)))
         ends = lookup_join(history.where(self.current), offers, self.keys, "left").withColumn(

@@ -108,4 +108,4 @@ def scd2_restate_late_quotes(
 def snapshot_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the listing's daily snapshots into a feed of added, removed and repriced series."""
     quotes = read_table(spark, data_dir, "bronze_quotes")
-    return price_history.daily_changes(quotes.where(quotes.feed == LISTING))
+    return price_history.daily_changes(quotes.where(quotes.feed == LISTING)).drop("feed")

@@ -1,10 +1,14 @@
-"""Spark sessions and settings."""
+"""Spark sessions, their settings, and running several actions at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_CONCURRENT_ACTIONS = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +33,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions concurrently. All of them end before any error is raised."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        # Each action gets its own copy of the caller's job group and other local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(

@@ -13,8 +13,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField
 
+from ratehouse.functions.columns import Schema, as_struct
 from ratehouse.operators.cleaning import conform
 from ratehouse.operators.constraints import Constraints
 from ratehouse.sources.scratch import is_local
@@ -82,13 +83,13 @@ class DatabaseTable:
         spark: SparkSession,
         database: Database,
         name: str,
-        schema: StructType | str,
+        schema: Schema,
         constraints: Constraints,
     ):
         self._spark = spark
         self._database = database
         self._name = name
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_struct(schema)
         self.constraints = constraints
         # Where doubles must be finite, a text column beside each holds the values that are not.
         self._companions = {

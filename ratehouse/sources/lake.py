@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from ratehouse.functions.columns import Schema, as_struct
 from ratehouse.session import default_settings
 from ratehouse.sources.files import exists
 
-Schema = StructType | str
-
 # A partitioned write costs more per file than per byte, so even a small one deserves every core.
 _SMALLEST_WRITE_TASK = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
 
@@ -26,7 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins against it disappear."""
-    return spark.createDataFrame([], schema).limit(0)
+    nothing = F.lit(None).cast(as_struct(schema)).alias("row")
+    return spark.range(0).select(nothing).select("row.*").limit(0)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -62,5 +62,5 @@ def write_partitions(
     if gather:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with default_settings(rows.sparkSession, _SMALLEST_WRITE_TASK):
+    with default_settings(rows.sparkSession, _SMALLEST_WRITE_TASK if gather else {}):
         writer.partitionBy(*partition_by).parquet(path)

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratehouse.functions.columns import Schema, as_struct
+from ratehouse.operators.cleaning import conform
 from ratehouse.sources.files import Journal, exists, qualified
-from ratehouse.sources.lake import Schema, empty_frame, write_partitions
+from ratehouse.sources.lake import empty_frame, write_partitions
 
 _SEALED = "is_sealed"
 
@@ -44,7 +46,7 @@ class VersionedTable:
     def create(self, schema: Schema) -> Self:
         """Create the table, empty, unless it exists."""
         if not self.version:
-            self._commit(empty_frame(self.spark, schema).schema, [], [], {})
+            self._commit(as_struct(schema), [], [], {})
         return self
 
     def adopt(self, dataset: str) -> Self:
@@ -57,7 +59,8 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, now or as of an earlier version. Later commits don't affect the frame."""
         commit = self._head if version is None else self._commits.entry(version)
-        return self._scan(commit, "open").unionByName(self._scan(commit, "sealed"))
+        rows = self._scan(commit, "open")
+        return rows.unionByName(self._scan(commit, "sealed")) if commit["sealed"] else rows
 
     def read_open(self) -> DataFrame:
         """The rows that the next ``revise`` replaces."""
@@ -73,12 +76,13 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes) -> Self:
         """Add sealed rows."""
+        rows = self._in_layout(rows)
         sealed = [*self._head["sealed"], self._write(rows)]
         return self._commit(rows.schema, self._head["open"], sealed, notes)
 
     def revise(self, rows: DataFrame, seal: Column, **notes) -> Self:
         """Replace the open rows, sealing those for which ``seal`` holds."""
-        folder = _fresh_folder()
+        rows, folder = self._in_layout(rows), _fresh_folder()
         marked = rows.withColumn(_SEALED, F.coalesce(seal, F.lit(False)))
         marked.write.partitionBy(_SEALED).parquet(self._resolve(folder))
 
@@ -97,6 +101,10 @@ class VersionedTable:
     def _head(self) -> dict:
         return self._commits.latest or {"schema": None, "open": [], "sealed": [], "notes": {}}
 
+    def _in_layout(self, rows: DataFrame) -> DataFrame:
+        """Rows that will be read together with stored ones must have the same columns."""
+        return conform(rows, StructType.fromJson(self._head["schema"])) if self.version else rows
+
     def _resolve(self, folder: str) -> str:
         """Own folders are recorded relative to the table, so that the table can be moved."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder

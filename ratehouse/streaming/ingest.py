@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratehouse.functions.columns import present
 from ratehouse.functions.times import EPOCH, wall_clock
-from ratehouse.layers.bronze import UNUSABLE_TIME, Bronze
+from ratehouse.layers.bronze import Bronze
+from ratehouse.layers.quarantine import UNUSABLE_TIME
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.records import answered
 from ratehouse.sources.http import FETCHED, Transport, fetch, http_get, requests_of_runs

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratehouse.analytics.quotes import placed, priced
-from ratehouse.functions.columns import first_label, present
+from ratehouse.functions.columns import present
 from ratehouse.functions.prices import move_factor
 from ratehouse.functions.times import hour_start
-from ratehouse.layers.bronze import LONG_TEXT, missing
+from ratehouse.layers.quarantine import LONG_TEXT, missing, quarantine_reason
 from ratehouse.operators.cleaning import fill_missing
 from ratehouse.operators.ordered import OrderedGroups, following, group_max, position, previous
 from ratehouse.operators.selection import advancing, latest_per_key
@@ -105,8 +105,7 @@ class CurrentRates(TableJob):
         return read_dataset(self.spark, f"{self.root}/quarantine", schema)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        rules = missing(*SERIES, UPDATED_AT) | LONG_TEXT
-        reason = first_label({label: F.expr(condition) for label, condition in rules.items()})
+        reason = quarantine_reason(missing(*SERIES, UPDATED_AT) | LONG_TEXT)
         return stream.select(*SERIES, "quote_id", *PRICES, UPDATED_AT, reason.alias("reason"))
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             # The rest suits thousands of tiny queries.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "2m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -11,10 +11,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratehouse.schemas import RESPONSES
 
 
+def frame(spark: SparkSession, rows: list[tuple] | list[dict], schema: str) -> DataFrame:
+    """Rows as a local table, which unlike a parallelized list needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def responses(
     spark: SparkSession, *payloads: object, feed: str = "blue", first_id: int = 0
 ) -> DataFrame:
@@ -25,7 +34,7 @@ def responses(
         (number, number, 1, feed, polled, polled, 10, 200, None, text)
         for number, text in enumerate(texts, first_id)
     ]
-    return spark.createDataFrame(rows, RESPONSES)
+    return frame(spark, rows, RESPONSES)
 
 
 def failing(rows: DataFrame, column: str) -> DataFrame:

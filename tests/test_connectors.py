@@ -19,7 +19,7 @@ from ratehouse.schemas import STAGING
 from ratehouse.sources.http import Reply, fetch, http_get, requests_of_runs
 from ratehouse.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
 from ratehouse.sources.lake import read_table
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, frame, settings
 
 URL = "https://rates.example/v2"
 
@@ -80,8 +80,8 @@ def open_table(spark, database):
 
 def rates(spark, *rows):
     """Columns in another order than the table's, since loads go by name."""
-    frame = spark.createDataFrame(rows, "id bigint, casa string, venta double, fecha date")
-    return frame.select(*reversed(frame.columns))
+    batch = frame(spark, rows, "id bigint, casa string, venta double, fecha date")
+    return batch.select(*reversed(batch.columns))
 
 
 def test_values_survive_the_database(spark, database):

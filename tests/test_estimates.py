@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ratehouse.models import anomalies, forecast, imputation, repricing, segments
 from ratehouse.plans import models, models_sql, quality, quality_sql
 from ratehouse.plans.models import TRAIN_BEFORE
+from ratehouse.schemas import QUOTES
 from ratehouse.sources.lake import read_table
 from ratehouse.sources.scratch import materialize
-from tests.helpers import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.helpers import assert_matches_sql, assert_rows, frame, run_sql, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -141,7 +142,7 @@ def test_segments_are_tight_clusters_of_exact_features(spark, data_dir):
 
 @pytest.mark.parametrize("spreads", [[0.1], [0.1, 0.1], [0.1, 0.1, 0.2]])
 def test_segments_cope_with_fewer_styles_than_segments(spark, spreads):
-    styles = spark.createDataFrame([(s, 0.5) for s in spreads], ["median_spread", "change_share"])
+    styles = frame(spark, [(s, 0.5) for s in spreads], "median_spread double, change_share double")
     assert len({row.segment for row in segments.segment(styles).collect()}) == len(set(spreads))
 
 
@@ -171,7 +172,7 @@ def test_planted_defects_are_named_and_sound_quotes_are_not(spark):
     for number in frozen:
         rows[number] |= {"compra": 970.0, "venta": 1000.0}
 
-    scored = materialize(anomalies.score_quotes(spark.createDataFrame(rows)), "scores")
+    scored = materialize(anomalies.score_quotes(frame(spark, rows, QUOTES)), "scores")
     named = dict(tuples(scored.select("quote_id", "suspicion")))
     assert len(named) == scored.where("anomaly_score BETWEEN 0 AND 100").count() == len(rows)
     assert {n: named[n] for n in planted} == {n: label for n, (label, _) in planted.items()}

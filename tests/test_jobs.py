@@ -13,7 +13,7 @@ JOBS = all_jobs()
 
 # The awkward tables are run the way that large ones are: groups are cut and joins are shuffled.
 SETTINGS = {
-    "sample_dir": {},
+    "small_dir": {},
     "awkward_dir": {WHOLE_GROUP_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"},
     "empty_dir": {},
 }

@@ -18,7 +18,7 @@ from ratehouse.plans.silver import bronze_to_silver_latest
 from ratehouse.schemas import RATE, STAGING
 from ratehouse.sources.lake import read_table, table_path
 from ratehouse.sources.versioned import VersionedTable
-from tests.helpers import assert_matches_sql, assert_rows, data_files, failing, responses
+from tests.helpers import assert_matches_sql, assert_rows, data_files, failing, frame, responses
 
 MONDAY = {"fechaActualizacion": "2024-03-04T10:00:00Z"}
 TUESDAY = {"fechaActualizacion": "2024-03-05T10:00:00Z"}
@@ -102,9 +102,9 @@ def test_increments_do_not_depend_on_how_runs_are_grouped(spark, awkward_dir, tm
 def test_snapshots_keep_both_runs_of_an_hour_and_no_run_twice(spark, tmp_path):
     runs = [(1, datetime(2024, 3, 10, 2, 0)), (1, datetime(2024, 3, 10, 2, 40))]
     schema = "n int, run_at timestamp_ntz"
-    extracts.store_snapshots(spark.createDataFrame(runs[:1], schema), str(tmp_path))
+    extracts.store_snapshots(frame(spark, runs[:1], schema), str(tmp_path))
     files = data_files(tmp_path / "run_date=2024-03-10" / "run_hour=2")
-    stored = extracts.store_snapshots(spark.createDataFrame(runs, schema), str(tmp_path))
+    stored = extracts.store_snapshots(frame(spark, runs, schema), str(tmp_path))
     assert_rows(stored, [(*run, date(2024, 3, 10), 2) for run in runs])
     assert files and files.items() <= data_files(tmp_path).items()
 
@@ -116,7 +116,8 @@ def test_silver_refuses_bronze_without_a_required_column(spark, awkward_dir):
 
 def test_the_tail_reaches_back_over_dates_and_into_undated_quotes(spark):
     days = [date(2024, 1, 2), None, date(2024, 1, 1), None]
-    bronze = spark.createDataFrame(
+    bronze = frame(
+        spark,
         [("general", "blue", "USD", None, 1.0, day, n, n) for n, day in enumerate(days)],
         f"feed string, {RATE}, quote_id int",
     )
@@ -127,15 +128,15 @@ def test_the_tail_reaches_back_over_dates_and_into_undated_quotes(spark):
 def test_silver_has_one_dataset_per_feed_and_quarantines_the_rest(spark, small_dir, tmp_path):
     bronze_to_silver_latest(spark, small_dir, str(tmp_path))
     columns = {"id", "casa", "moneda", "compra", "venta", "fecha", "hora"}
-    assert stored_columns(tmp_path / "silver" / "feed=oficial") == columns
-    quarantine = VersionedTable(spark, str(tmp_path / "quarantine")).read()
+    assert stored_columns(tmp_path / "silver_latest" / "feed=oficial") == columns
+    quarantine = VersionedTable(spark, str(tmp_path / "quotes_without_series")).read()
     nameless = "FROM bronze_quotes WHERE casa IS NULL OR moneda IS NULL"
     assert_matches_sql(quarantine, nameless, small_dir)
 
 
 def batch(spark, *prices: tuple):
     rows = [(key, "blue", "USD", 0.0, price, date(2024, 1, 1), 9) for key, price in prices]
-    return spark.createDataFrame(rows, STAGING)
+    return frame(spark, rows, STAGING)
 
 
 @pytest.mark.parametrize("rules", [CURRENT_RATES, RATE_HISTORY])

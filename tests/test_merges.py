@@ -11,7 +11,7 @@ from ratehouse.operators import integrity
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
 from ratehouse.sources.scratch import materialize
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, frame, tuples
 
 STAGE = "id bigint, compra double, venta double, fecha date"
 HISTORY = """
@@ -28,25 +28,25 @@ def day(number: int) -> date:
 
 
 def merged(spark, history: list[tuple], stage: list[tuple]):
-    frames = spark.createDataFrame(history, HISTORY), spark.createDataFrame(stage, STAGE)
+    frames = frame(spark, history, HISTORY), frame(spark, stage, STAGE)
     return SELL_PRICE.merge(*frames, datetime(2024, 1, 9, 12))
 
 
 def test_type1_replaces_whole_rows_and_restamps_unchanged_ones(spark):
     then, now = datetime(2024, 1, 1), datetime(2024, 1, 2)
-    target = spark.createDataFrame(
-        [(key, 1.0, 2.0, QUOTED, then) for key in (1, 2, 3)], f"{STAGE}, at timestamp_ntz"
+    target = frame(
+        spark, [(key, 1.0, 2.0, QUOTED, then) for key in (1, 2, 3)], f"{STAGE}, at timestamp_ntz"
     )
     stage = [(1, 1.0, 2.0, QUOTED), (2, None, 3.0, None), (4, 5.0, 6.0, QUOTED)]
-    result = Type1(("id",), "at").merge(target, spark.createDataFrame(stage, STAGE), now)
+    result = Type1(("id",), "at").merge(target, frame(spark, stage, STAGE), now)
     assert_rows(result, [(*row, now) for row in stage] + [(3, 1.0, 2.0, QUOTED, then)])
 
 
 def test_six_daily_loads_leave_four_versions_one_of_them_current(spark):
     history = []
     for number, price in enumerate([100.0, 100.0, 110.0, 110.0, 120.0, 100.0], start=1):
-        stage = spark.createDataFrame([(1, 0.0, price, QUOTED)], STAGE)
-        stored = spark.createDataFrame(history, HISTORY)
+        stage = frame(spark, [(1, 0.0, price, QUOTED)], STAGE)
+        stored = frame(spark, history, HISTORY)
         history = tuples(SELL_PRICE.merge(stored, stage, datetime(2024, 1, number)))
     assert history == [
         (1, 1, 0.0, 100.0, QUOTED, day(3), False),
@@ -116,11 +116,12 @@ def test_replaying_a_backlog_equals_loading_it_batch_by_batch(spark, stored, bat
         for number, (key, pair, current) in enumerate(stored, start=1)
     ]
     loads = {datetime(2024, 1, 1) + timedelta(hours=9 * n): rows for n, rows in enumerate(batches)}
-    backlog = spark.createDataFrame(
+    backlog = frame(
+        spark,
         [(key, *pair, QUOTED, at) for at, batch in loads.items() for key, pair in batch.items()],
         f"{STAGE}, load_at timestamp_ntz",
     )
-    replayed = BOTH_PRICES.replay(spark.createDataFrame(history, HISTORY), backlog)
+    replayed = BOTH_PRICES.replay(frame(spark, history, HISTORY), backlog)
     assert_rows(replayed, one_load_at_a_time(history, loads))
 
 
@@ -150,7 +151,8 @@ def test_repair_maps_every_dropped_version_and_is_final(unsound):
 
 
 def test_rekeying_maps_each_old_id_to_the_one_loaded_last(spark):
-    rows = spark.createDataFrame(
+    rows = frame(
+        spark,
         [(1, "blue", 2), (2, "blue", 2), (3, "blue", 1), (4, "sur", 1)],
         "id int, casa string, at int",
     )

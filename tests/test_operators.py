@@ -11,7 +11,7 @@ from ratehouse.operators import cleaning, selection
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.constraints import ConstraintError, Constraints
 from ratehouse.operators.joins import lookup_join
-from tests.helpers import assert_rows, final_plan, settings
+from tests.helpers import assert_rows, final_plan, frame, settings
 
 
 def test_projection_names_every_missing_column(spark):
@@ -21,7 +21,7 @@ def test_projection_names_every_missing_column(spark):
 
 def test_fill_covers_null_and_nan_in_the_named_columns_only(spark):
     values = [(None, None), (math.nan, math.nan), (-1.0, 1.0)]
-    rows = spark.createDataFrame(values, "`a.b` double, other double")
+    rows = frame(spark, values, "`a.b` double, other double")
     filled = cleaning.fill_missing(rows, {"a.b": 0.0})
     assert_rows(filled, [(0.0, None), (0.0, math.nan), (-1.0, 1.0)])
 
@@ -53,7 +53,8 @@ def test_tail_of_groups_is_cut_before_the_shuffle(spark):
 
 
 def test_latest_takes_the_whole_row_and_ranks_null_oldest(spark):
-    rows = spark.createDataFrame(
+    rows = frame(
+        spark,
         [("a", 1, 1, "old"), ("a", 2, 2, "tied"), ("a", 2, 3, None), ("a", None, 4, "undated")]
         + [(None, None, 5, "alone")],
         "k string, t int, n int, `v.w` string",
@@ -63,7 +64,8 @@ def test_latest_takes_the_whole_row_and_ranks_null_oldest(spark):
 
 
 def test_violations_count_code_points_and_every_copy(spark):
-    rows = spark.createDataFrame(
+    rows = frame(
+        spark,
         [(None, "a"), (None, "abcd"), (1, "a"), (1, "a"), (2, "😀😀😀"), (3, None), (4, "abc ")],
         "id int, casa string",
     )
@@ -93,7 +95,7 @@ def test_lookup_join_splits_a_hot_key_even_between_aggregates(spark):
 
 
 def test_lookup_join_matches_keys_of_different_width(spark):
-    narrow = spark.createDataFrame([(1, "one")], "id int, name string")
+    narrow = frame(spark, [(1, "one")], "id int, name string")
     assert_rows(lookup_join(spark.range(2), narrow, ["id"], "left"), [(0, None), (1, "one")])
 
 
@@ -104,6 +106,6 @@ def test_components_follow_long_chains_across_tasks(spark):
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     edges += [(nodes[450], leaf) for leaf in nodes[450:]] + edges[:5] + [(7000, None)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        roots = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+        roots = connected_components(frame(spark, edges, "a long, b long"), "a", "b")
     groups = [*chains, nodes[450:]]
     assert_rows(roots, [(n, min(group)) for group in groups for n in group if n != min(group)])

@@ -13,7 +13,7 @@ from ratehouse.operators.joins import asof_join
 from ratehouse.operators.numbering import sequence_id, surrogate_keys
 from ratehouse.operators.ordered import OrderedGroups
 from ratehouse.operators.quantiles import median, order_statistics, percentile, value_count
-from tests.helpers import assert_rows, final_plan, settings, tuples
+from tests.helpers import assert_rows, final_plan, frame, settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +26,10 @@ def rows(spark):
         (*random.choice(groups), random.choice(times), n, random.choice(numbers))
         for n in range(400)
     ]
-    return spark.createDataFrame(values, "k string, l string, t int, n int, v bigint").cache()
+    return frame(spark, values, "k string, l string, t int, n int, v bigint").cache()
 
 
-@pytest.mark.parametrize("keys", [["k", "l"], []])
+@pytest.mark.parametrize("keys", [["k", "l"], ["l"]])
 def test_every_window_column_equals_the_plain_window(rows, cut_groups, keys):
     window = Window.partitionBy(*keys).orderBy("t", "n")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -67,8 +67,9 @@ def test_later_steps_bridge_slices_that_a_filter_emptied(spark, cut_groups):
 
 
 def test_cuts_from_other_rows_do_not_change_the_result(spark, cut_groups):
-    groups = OrderedGroups.of(spark.range(100), [], ["id"], sized_by=spark.range(40, 900, 3))
-    assert_rows(groups.add(n=ordered.position()).rows, [(n, n + 1) for n in range(100)])
+    rows, others = (spark.range(*ids).selectExpr("id div 999 k", "id") for ids in [[99], [40, 900]])
+    groups = OrderedGroups.of(rows, ["k"], ["id"], sized_by=others)
+    assert_rows(groups.add(n=ordered.position()).rows, [(0, n, n + 1) for n in range(99)])
 
 
 def test_balanced_groups_get_a_plain_window(spark, cut_groups):
@@ -86,11 +87,16 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, cut_groups):
     assert max(highest for _, _, highest in tasks) == 20_000
 
 
-def test_surrogate_keys_do_not_depend_on_partitioning(spark, cut_groups):
-    expected = [(n, 71 + n) for n in range(300)]
-    for partitions in (1, 7):
-        rows = spark.range(300).repartition(partitions)
-        assert_rows(surrogate_keys(rows, "key", ["id"], after=70), expected)
+def test_surrogate_keys_do_not_depend_on_partitioning(spark):
+    rows, expected = spark.range(300).repartition(7), [(n, 71 + n) for n in range(300)]
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.files.maxRecordsPerFile": "10",
+    }
+    for layout in ({}, many_files):
+        with settings(spark, layout):
+            assert_rows(surrogate_keys(rows, "key", ["id"], after=70), expected)
 
 
 def test_asof_join_equals_a_search_of_the_history(spark, cut_groups):
@@ -108,8 +114,8 @@ def test_asof_join_equals_a_search_of_the_history(spark, cut_groups):
 
     probes, history = timeline(200), timeline(40)
     joined = asof_join(
-        spark.createDataFrame(probes, "k string, t int, n int"),
-        spark.createDataFrame(history, "k string, since int, m int"),
+        frame(spark, probes, "k string, t int, n int"),
+        frame(spark, history, "k string, since int, m int"),
         ["k"],
         at=("t", "n"),
         since=("since", "m"),
@@ -127,7 +133,7 @@ def test_order_statistics_are_exact(spark, cut_groups):
         None: [4.0],
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
-    rows = spark.createDataFrame([*values, ("void", None)], "k string, v double")
+    rows = frame(spark, [*values, ("void", None)], "k string, v double")
     found = order_statistics(rows, ["k"], "v", n=value_count, middle=median, p95=percentile(95))
     expected = [
         (key, len(group), statistics.median(group), sorted(group)[math.ceil(len(group) * 0.95) - 1])

@@ -11,7 +11,7 @@ from ratehouse.analytics.payloads import field_census
 from ratehouse.functions.times import offset_minutes, parse_timestamp, written_time
 from ratehouse.operators.flatten import declared_fields, flatten, flatten_records
 from ratehouse.operators.records import decode, json_records
-from tests.helpers import assert_rows, final_plan, responses
+from tests.helpers import assert_rows, final_plan, frame, responses
 
 NOT_JSON = [
     *(None, "", "  ", "oops", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{}],[{}", "1,2"),
@@ -37,8 +37,8 @@ def test_the_first_reason_that_applies_is_given(spark):
         (400, None, "x", "http_status"),
         (399, None, "{}", None),
     ]
-    rows = spark.createDataFrame(
-        [case[:3] for case in cases], "http_status int, error_text string, payload string"
+    rows = frame(
+        spark, [case[:3] for case in cases], "http_status int, error_text string, payload string"
     )
     assert_rows(decode(rows).drop("records"), cases)
 
@@ -95,7 +95,7 @@ def test_times_keep_their_wall_clock_and_report_their_offset(spark):
         (" 2024-01-01T22:30:00", None, None),
         ("2024-01-01", None, None),
     ]
-    texts = spark.createDataFrame([case[:1] for case in cases], "text string")
+    texts = frame(spark, [case[:1] for case in cases], "text string")
     assert_rows(texts.select("text", written_time("text"), offset_minutes("text")), cases)
 
 

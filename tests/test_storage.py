@@ -7,22 +7,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ratehouse.operators.cleaning import MissingColumnsError
 from ratehouse.sources import scratch
 from ratehouse.sources.files import Journal
 from ratehouse.sources.lake import read_dataset, replace_partitions
 from ratehouse.sources.versioned import VersionedTable
-from tests.helpers import assert_rows, data_files, failing, final_plan
+from tests.helpers import assert_rows, data_files, failing, final_plan, frame
 
 DAYS = [date(2024, 1, 1), date(2024, 1, 2), None]
 
 
 def test_only_the_dates_in_a_batch_are_replaced(spark, tmp_path):
-    first = spark.createDataFrame([(1, day) for day in DAYS], "n int, fecha date")
+    first = frame(spark, [(1, day) for day in DAYS], "n int, fecha date")
     replace_partitions(first, str(tmp_path), ["fecha"])
     untouched = data_files(tmp_path / "fecha=2024-01-01")
 
     wider = "n int, v string, fecha date"
-    second = spark.createDataFrame([(2, "x", day) for day in DAYS[1:]], wider)
+    second = frame(spark, [(2, "x", day) for day in DAYS[1:]], wider)
     for _ in range(2):
         replace_partitions(second, str(tmp_path), ["fecha"])
     stored = read_dataset(spark, str(tmp_path))
@@ -31,7 +32,7 @@ def test_only_the_dates_in_a_batch_are_replaced(spark, tmp_path):
 
 
 def test_a_date_range_opens_no_other_folder(spark, tmp_path):
-    rows = spark.createDataFrame([(1, day) for day in DAYS], "n int, fecha date")
+    rows = frame(spark, [(1, day) for day in DAYS], "n int, fecha date")
     replace_partitions(rows, str(tmp_path), ["fecha"])
     # A made-up corrupt file, which would fail the read if its folder were opened.
     (tmp_path / "fecha=2024-01-01" / "part-broken.parquet").write_text("not Parquet")
@@ -97,6 +98,14 @@ def test_sealed_rows_outlive_revisions_and_compaction(spark, tmp_path):
     assert table.notes == {"first": True}
 
 
+def test_appended_rows_take_the_layout_of_the_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path)).create("id bigint, name string")
+    table.append(spark.sql("SELECT 'a' AS name, 1 AS id"))
+    with pytest.raises(MissingColumnsError, match="name"):
+        table.append(spark.range(1))
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(3), "probe").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
