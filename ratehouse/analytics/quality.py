@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.quotes import placed
-from ratehouse.functions.columns import present
+from ratehouse.functions.columns import named, present
 from ratehouse.functions.prices import is_missing, is_price
 from ratehouse.functions.text import match_key
 from ratehouse.functions.times import hour_start, seconds_between, wall_clock
@@ -53,20 +53,18 @@ def feed_disagreements(quotes: DataFrame) -> DataFrame:
     """The updates whose last sell price in the listing differs from that in a single-rate feed."""
     listed, arrival = F.col("feed") == LISTING, F.col("quote_id")
     sides = {"listing": F.when(listed, arrival), "single": F.when(~listed, arrival)}
-    disagreements = (
+    compared = {
+        "single_feed": F.max_by("feed", sides["single"]),
+        **{f"{side}_quote_id": F.max(order) for side, order in sides.items()},
+        **{f"{side}_venta": F.max_by("venta", order) for side, order in sides.items()},
+    }
+    return (
         placed(quotes)
         .where(~is_missing("venta"))
-        .groupBy(*SERIES, UPDATED_AT)
-        .agg(
-            *(F.max(order).alias(f"{side}_quote_id") for side, order in sides.items()),
-            *(F.max_by("venta", order).alias(f"{side}_venta") for side, order in sides.items()),
-        )
+        .groupBy(UPDATED_AT, *SERIES)
+        .agg(*named(compared))
         .where("listing_venta != single_venta")
-    )
-    # Text in the aggregate above would make Spark sort every quote, so the few feeds are looked up.
-    feeds = quotes.where(~listed).selectExpr("quote_id AS single_quote_id", "feed AS single_feed")
-    return disagreements.join(feeds, "single_quote_id").select(
-        *SERIES, UPDATED_AT, "single_feed", *disagreements.drop(*SERIES, UPDATED_AT).columns
+        .select(*SERIES, UPDATED_AT, *compared)
     )
 
 

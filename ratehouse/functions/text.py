@@ -16,18 +16,15 @@ def form_encode(text: ColumnOrName) -> Column:
 
 def request_url(base_url: ColumnOrName, endpoint: ColumnOrName, params: ColumnOrName) -> Column:
     """Join host and path with exactly one slash, and add the complete ``(param, val)`` pairs."""
-    slash = F.lit("/")
+    host, path = F.regexp_replace(base_url, r"/+\z", ""), F.regexp_replace(endpoint, r"\A/+", "")
     pairs = F.array_compact(
         F.transform(
             params,
             lambda pair: F.concat(form_encode(pair["param"]), F.lit("="), form_encode(pair["val"])),
         )
     )
-    return F.concat_ws(
-        "?",
-        F.concat(F.rtrim(base_url, slash), slash, F.ltrim(endpoint, slash)),
-        F.nullif(F.array_join(pairs, "&"), F.lit("")),
-    )
+    query = F.nullif(F.array_join(pairs, "&"), F.lit(""))
+    return F.concat_ws("?", F.concat(host, F.lit("/"), path), query)
 
 
 def match_key(name: ColumnOrName) -> Column:

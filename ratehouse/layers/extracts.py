@@ -37,13 +37,12 @@ def store_increment(
     ``order`` is the update time followed by its tie-breakers. Any number of runs are handled in one
     pass, with the result of applying them oldest first. Runs that were stored before add nothing.
     """
-    spark, time = rows.sparkSession, order[0]
+    time = order[0]
     rows = rows.where(present(*keys, time))
-    stored = read_dataset(spark, path, rows.schema)
-    offers = newer_than(latest_per_key(rows, [*keys, run], order), stored, keys, time)
+    table = VersionedTable(rows.sparkSession, path).create(rows.schema)
+    offers = newer_than(latest_per_key(rows, [*keys, run], order), table.read(), keys, time)
     fresh = advancing(OrderedGroups.of(offers, keys, [run], sized_by=rows), time).rows
-    fresh.write.mode("append").parquet(path)
-    return read_dataset(spark, path, rows.schema)
+    return table.append(fresh).read()
 
 
 def store_snapshots(rows: DataFrame, path: str, run: str = "run_at") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ratehouse.functions.columns import ColumnOrName, all_of, as_column, quoted
+from ratehouse.functions.columns import ColumnOrName, all_of, quoted
 from ratehouse.session import shuffle_width
 from ratehouse.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def position() -> WindowColumn:
 def last_known(value: ColumnOrName) -> WindowColumn:
     """The latest non-null value up to and including this row."""
     return WindowColumn(
-        lambda place: F.max_by(value, F.when(as_column(value).isNotNull(), place)),
+        lambda place: F.max_by(value, F.when(F.isnotnull(value), place)),
         lambda last, slices: F.last(last, True).over(_before(slices)),
         lambda window, carried: F.coalesce(F.last(value, True).over(_so_far(window)), carried),
     )
@@ -266,7 +266,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
-    """Find each row's slice by binary search, 0 for a whole group, and deal the slices to tasks."""
+    """Find each row's slice by binary search, and deal the slices out to the tasks in turn.
+
+    A group left whole gets a negative hash instead, which matches no summary and is quick to sort.
+    """
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same = all_of(F.equal_null(key, other) for key, other in renamed.items())
     points = F.broadcast(cuts.points.withColumnsRenamed(renamed))
@@ -278,6 +281,5 @@ def _assign_slices(
         step = f"if(try_element_at({_CUTS}, {further}) < {place}, {further}, {_SLICE})"
         rows = rows.withColumn(_SLICE, F.expr(step))
 
-    number = F.col(_FIRST_SLICE) + F.col(_SLICE)
-    task = F.pmod(F.coalesce(number, F.hash(*keys)), cuts.tasks)
-    return rows.withColumns({_SLICE: F.zeroifnull(number), _TASK: task}).drop(_CUTS)
+    number = F.coalesce(F.col(_FIRST_SLICE) + F.col(_SLICE), F.hash(*keys).bitwiseOR(-(2**31)))
+    return rows.withColumn(_SLICE, number).withColumn(_TASK, F.pmod(_SLICE, cuts.tasks)).drop(_CUTS)

@@ -33,7 +33,8 @@ def read_arrivals(
     ``max_bytes`` splits a backlog into batches, oldest files first. Leave it out for a job that
     needs its input in order, unless the files were written in that order.
     """
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a file that turns up with a week-old modification time.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # A plain path would have to be a folder, whereas a pattern may also match a file.

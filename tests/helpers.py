@@ -76,10 +76,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, tuples(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """A frame's physical plan as it stands."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 def data_files(folder: Path | str) -> dict[Path, int]:

@@ -1,13 +1,15 @@
 """Every job against its SQL: on sample tables, on awkward ones and on empty ones."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from ratehouse.operators.ordered import WHOLE_GROUP_ROWS
 from ratehouse.plans.catalog import all_jobs
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, plan_of, settings
 
 JOBS = all_jobs()
 
@@ -29,6 +31,7 @@ def check(spark, name: str, data_dir: str) -> None:
         assert_matches_sql(result, sql, data_dir)
     else:
         result.toArrow().validate()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
@@ -50,6 +53,27 @@ def test_job(checks, name):
     checks[name].result()
 
 
+@pytest.mark.parametrize(
+    "name, pushed, unread",
+    [
+        ("daily_candles", "GreaterThan(venta,0.0)", "compra"),
+        ("top_daily_movers", "GreaterThan(venta,0.0)", "nombre"),
+        ("convert_amounts_asof", "EqualTo(moneda,USD)", "props"),
+        ("fetch_outages", "LessThan(http_status,400)", "payload"),
+        ("scd1_scd2_reconcile", "EqualTo(es_actual,true)", "compra"),
+    ],
+)
+def test_filters_and_projections_reach_the_scan(spark, small_dir, name, pushed, unread):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = "".join(re.findall("FileScan.*", plan_of(JOBS[name](spark, small_dir))))
+    assert pushed in scans and unread not in scans
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in guide] == []
+
+
 def test_only_estimates_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_distinct_updates",
