@@ -30,8 +30,8 @@ class Dimension:
 
     Opening it creates the tables that are absent: the warehouse table starts from the Parquet
     dataset ``seed``, which is neither copied nor changed, or else empty. Each commit records the
-    loads it contains, so a load that is offered again is skipped. A type 2 load rewrites only the
-    current versions; those it closes are sealed and never written again.
+    loads it contains, so a load that is offered again is skipped. The versions that a type 2 load
+    closes are sealed, and later loads neither read nor write them.
     """
 
     def __init__(
@@ -51,7 +51,7 @@ class Dimension:
         self.rejected = VersionedTable(spark, f"{root}/rejected")
         self.table = VersionedTable(spark, f"{root}/table")
         if seed:
-            self.table.adopt(seed)
+            self.table.adopt(seed, seeded=True)
         else:
             self.table.create(rules.table_schema(StructType.fromDDL(staging_schema)))
 
@@ -65,7 +65,7 @@ class Dimension:
             return
         stage = self.staging.replace(conform(batch, self._staging_schema)).read()
         self._constraints.enforce(stage)
-        self._commit([load_at], self.rules.merge, stage, load_at)
+        self._commit(self.rules.merge(self.table.read_open(), stage, load_at), [load_at])
 
     def catch_up(self, batches: DataFrame, batches_per_commit: int = 64) -> None:
         """Apply the batches, told apart by ``load_at``, that were not handled yet, oldest first.
@@ -86,15 +86,20 @@ class Dimension:
                 rows = _of_loads(explained, invalid)
                 self.rejected.append(rows, loads=_with_loads(self.rejected, invalid))
             if valid := [verdict.load_at for verdict in group if verdict.accepted]:
-                self._commit(valid, self.rules.replay, _of_loads(batches, valid))
+                rows = self.rules.replay(self.table.read_open(), _of_loads(batches, valid))
+                self._commit(rows, valid)
 
-    def _commit(self, loads: Sequence[datetime], step: Callable[..., DataFrame], *inputs) -> None:
-        table, contained = self.table, _with_loads(self.table, loads)
-        if isinstance(self.rules, Type2):
-            versions = step(table.read_open(), *inputs, archive=table.read_sealed())
-            table.revise(versions, seal=~F.col(self.rules.current), loads=contained)
-        else:
-            table.replace(step(table.read(), *inputs), loads=contained)
+    def _commit(self, rows: DataFrame, loads: Sequence[datetime]) -> None:
+        contained = _with_loads(self.table, loads)
+        if isinstance(self.rules, Type1):
+            self.table.replace(rows, loads=contained)
+            return
+        settled = ~F.col(self.rules.current)
+        # Loads leave every key sound, so only a seed can bring closed versions that still matter.
+        if self.table.notes.get("seeded"):
+            anchors = materialize(self.rules.anchors(self.table.read_open()), "anchors")
+            settled = F.when(F.col(self.rules.surrogate).isin(anchors), False).otherwise(settled)
+        self.table.revise(rows, seal=settled, loads=contained)
 
 
 def stage_in_database(

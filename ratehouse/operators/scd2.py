@@ -1,5 +1,6 @@
 """Slowly changing dimensions of type 2: one row per version of a key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,8 +25,7 @@ class Type2:
     valid up to but excluding its end, and two changes in one day leave one of zero length.
 
     Staged keys must be filled and unique within a load; see ``Constraints``. The stored table may
-    be unsound, with several current versions of a key or none. ``archive`` holds further closed
-    versions that are consulted but not returned, so that a load need not rewrite them.
+    be unsound, with several current versions of a key or none.
     """
 
     keys: tuple[str, ...]
@@ -59,16 +59,9 @@ class Type2:
             ]
         )
 
-    def merge(
-        self,
-        history: DataFrame,
-        stage: DataFrame,
-        load_at: datetime,
-        archive: DataFrame | None = None,
-    ) -> DataFrame:
+    def merge(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
         """The table after one load."""
-        whole = history if archive is None else history.unionByName(archive)
-        opened = self._keyed(self.openings(whole, stage, load_at), self.keys, whole)
+        opened = self._keyed(self.openings(history, stage, load_at), self.keys, history)
         return self.close_changed(history, stage, load_at).unionByName(opened)
 
     def close_changed(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
@@ -108,9 +101,7 @@ class Type2:
         )
         return closings.unionByName(insertions, allowMissingColumns=True)
 
-    def replay(
-        self, history: DataFrame, loads: DataFrame, archive: DataFrame | None = None
-    ) -> DataFrame:
+    def replay(self, history: DataFrame, loads: DataFrame) -> DataFrame:
         """The table after several loads, told apart by ``load_at``, in a single pass over it.
 
         The result is that of merging them oldest first. A key's offers are gathered in an array of
@@ -124,10 +115,9 @@ class Type2:
         ends = lookup_join(history.where(self.current), offers, self.keys, "left").withColumn(
             "_ends", F.get(differing, 0)["load_at"]
         )
-        whole = history if archive is None else history.unionByName(archive)
-        opened = self._chain(self._vacant(offers, whole, ends))
+        opened = self._chain(self._vacant(offers, history, ends))
         return self._close(history, ends, F.to_date("_ends")).unionByName(
-            self._keyed(opened, ["load_at", *self.keys], whole)
+            self._keyed(opened, ["load_at", *self.keys], history)
         )
 
     def classify(self, history: DataFrame, stage: DataFrame) -> DataFrame:
@@ -173,6 +163,18 @@ class Type2:
         compared = self._against(history.where(~F.col(self.current)), stage, "inner")
         return compared.where("_differs").drop("_differs")
 
+    def anchors(self, history: DataFrame) -> DataFrame:
+        """The surrogate keys of the versions that loads depend on even when they are closed.
+
+        A load needs each key's last version, to know that the key exists and which surrogate keys
+        are taken. If that is the key's only current version, it is never closed without a successor
+        to take its place. So only the last versions of the other, unsound keys are listed.
+        """
+        key = F.col(self.surrogate)
+        sound = F.max(key).eqNullSafe(F.min(F.when(F.col(self.current), key)))
+        last = history.groupBy(*self.keys).agg(F.max(key).alias(self.surrogate), sound.alias("_ok"))
+        return last.where("NOT _ok").select(self.surrogate)
+
     def number_versions(self, history: DataFrame) -> DataFrame:
         """Add ``version_no``, which counts each key's versions from 1."""
         return sequence_id(history, "version_no", [self.surrogate], per=self.keys)
@@ -233,6 +235,6 @@ class Type2:
             end.isNull().alias(self.current),
         )
 
-    def _keyed(self, opened: DataFrame, order: list[str], history: DataFrame) -> DataFrame:
+    def _keyed(self, opened: DataFrame, order: Sequence[str], history: DataFrame) -> DataFrame:
         keyed = surrogate_keys(opened, self.surrogate, order, highest_key(history, self.surrogate))
         return keyed.select(*self.columns)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A run repeats its plans for every feed, and they are more than Spark's default code cache holds.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 _CONCURRENT_ACTIONS = 4
 
 
@@ -14,10 +16,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ratehouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ratehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

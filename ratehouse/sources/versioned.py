@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratehouse.functions.columns import Schema, as_struct
@@ -19,6 +18,7 @@ from ratehouse.sources.files import Journal, exists, qualified
 from ratehouse.sources.lake import empty_frame, write_partitions
 
 _SEALED = "is_sealed"
+_OWN = "data/"
 
 
 class VersionedTable:
@@ -49,11 +49,11 @@ class VersionedTable:
             self._commit(as_struct(schema), [], [], {})
         return self
 
-    def adopt(self, dataset: str) -> Self:
+    def adopt(self, dataset: str, **notes) -> Self:
         """Create the table from a Parquet dataset, without copying it, unless the table exists."""
         if not self.version:
             schema = self.spark.read.parquet(dataset).schema
-            self._commit(schema, [qualified(self.spark, dataset)], [], {})
+            self._commit(schema, [qualified(self.spark, dataset)], [], notes)
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ class VersionedTable:
     def revise(self, rows: DataFrame, seal: Column, **notes) -> Self:
         """Replace the open rows, sealing those for which ``seal`` holds."""
         rows, folder = self._in_layout(rows), _fresh_folder()
-        marked = rows.withColumn(_SEALED, F.coalesce(seal, F.lit(False)))
+        marked = rows.withColumn(_SEALED, seal.eqNullSafe(True))
         marked.write.partitionBy(_SEALED).parquet(self._resolve(folder))
 
         def part(flag: str) -> list[str]:
@@ -97,6 +97,18 @@ class VersionedTable:
         rows = self.read_sealed().hint("rebalance")
         return self._commit(rows.schema, self._head["open"], [self._write(rows)], {})
 
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The table's own folders that none of its last ``keep`` versions uses.
+
+        Nothing is deleted here. Expire these once no reader can still be on an older version.
+        """
+        last_use = {}
+        for version in range(1, self.version + 1):
+            commit = self._commits.entry(version)
+            last_use |= dict.fromkeys(commit["open"] + commit["sealed"], version)
+        old = [folder for folder, last in last_use.items() if last <= self.version - max(keep, 1)]
+        return [self._resolve(folder) for folder in old if folder.startswith(_OWN)]
+
     @property
     def _head(self) -> dict:
         return self._commits.latest or {"schema": None, "open": [], "sealed": [], "notes": {}}
@@ -107,7 +119,7 @@ class VersionedTable:
 
     def _resolve(self, folder: str) -> str:
         """Own folders are recorded relative to the table, so that the table can be moved."""
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+        return f"{self.path}/{folder}" if folder.startswith(_OWN) else folder
 
     def _scan(self, commit: dict, part: str) -> DataFrame:
         if commit["schema"] is None:
@@ -138,7 +150,7 @@ class VersionedTable:
 
 
 def _fresh_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
+    return _OWN + uuid.uuid4().hex
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             # The rest suits thousands of tiny queries.
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )

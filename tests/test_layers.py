@@ -162,6 +162,24 @@ def test_a_load_does_not_rewrite_closed_versions_or_run_twice(spark, tmp_path):
     assert_rows(versions, [(1, 1.0, False), (2, 2.0, False), (3, 3.0, True)])
 
 
+def test_later_loads_still_know_what_only_closed_versions_of_a_seed_tell(spark, tmp_path):
+    day = date(2023, 1, 1)
+    # Id 1 has no current version. Id 2 has two, and the one with the highest key will be closed.
+    stored = [(1, 1, 5.0, False), (2, 2, 6.0, True), (9, 2, 7.0, True)]
+    columns = "id_scd2 bigint, id bigint, venta double, es_actual boolean"
+    constants = dict(casa="blue", moneda="USD", compra=0.0, fecha_inicio=day, fecha_fin=day)
+    seed = frame(spark, stored, columns).withColumns({k: F.lit(v) for k, v in constants.items()})
+    seed.write.parquet(str(tmp_path / "seed"))
+
+    root = str(tmp_path / "history")
+    first = Dimension(spark, root, RATE_HISTORY, seed=str(tmp_path / "seed"))
+    first.load(batch(spark, (2, 6.0)), datetime(2024, 2, 1))
+    later = Dimension(spark, root, RATE_HISTORY)
+    later.load(batch(spark, (1, 5.0)), datetime(2024, 2, 2))
+    current = later.read().where("es_actual").select("id_scd2", "id", "fecha_inicio")
+    assert_rows(current, [(2, 2, day), (10, 1, date(2024, 2, 2))])
+
+
 @pytest.mark.parametrize(
     "name, rules, job, sql",
     [
@@ -177,7 +195,7 @@ def test_catching_up_resumes_after_a_stop(
     replay = type(rules).replay
 
     def replay_once(*arguments, **options):
-        if stopped.table.notes:
+        if "loads" in stopped.table.notes:
             raise InterruptedError
         return replay(*arguments, **options)
 

@@ -106,6 +106,14 @@ def test_appended_rows_take_the_layout_of_the_table(spark, tmp_path):
     assert_rows(table.read(), [(1, "a")])
 
 
+def test_superseded_folders_exclude_the_seed_and_all_that_is_in_use(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "seed"))
+    table = VersionedTable(spark, str(tmp_path / "table")).adopt(str(tmp_path / "seed"))
+    table.revise(spark.range(2), seal=F.col("id") == 0).revise(spark.range(5, 6), seal=F.lit(False))
+    assert table.superseded_folders(keep=2) == []
+    assert_rows(spark.read.parquet(*table.superseded_folders()), [(1,)])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(3), "probe").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
