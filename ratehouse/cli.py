@@ -62,7 +62,7 @@ def _poll(spark: SparkSession, options: argparse.Namespace) -> int:
     run_at = options.at or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     run = stamp(spark.range(1, numPartitions=1), "run_at", run_at)
     requests = http.requests_of_runs(run, options.base_url, dict(options.endpoints))
-    cancelled = etl.poll(requests, run_at, http.http_get, timeout=options.timeout)
+    cancelled = etl.poll(requests, run_at, http.http_get, timeout=options.timeout, tasks=1)
     if options.export:
         etl.export(Database.of(spark))
 

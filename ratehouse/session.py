@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 _CONCURRENT_ACTIONS = 4
 
+# For steps that cost far more than their bytes suggest, such as parsing JSON or creating files.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

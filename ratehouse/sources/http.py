@@ -98,8 +98,10 @@ def fetch(
 ) -> DataFrame:
     """Send every request and return one row for each. A failed call becomes its ``error_text``.
 
-    At most ``tasks * threads`` calls are in flight; without ``tasks``, the partitions of the
-    requests decide. Every action sends the requests again, so store the result before using it.
+    Requests are tiny but slow, so they are spread over ``tasks``, by default one per core. At most
+    ``tasks * threads`` calls are in flight; lower that to what the hosts tolerate.
+
+    Every action sends the requests again, so store the result before using it.
     Requests from a backlog carry their earlier ``attempts``, and so get new response ids.
     """
     schema = StructType.fromDDL(FETCHED)
@@ -127,13 +129,12 @@ def fetch(
 
     earlier = F.col("attempts") if "attempts" in requests.columns else F.lit(0)
     attempt = (F.zeroifnull(earlier) + 1).cast("int")
-    addressed = requests.withColumns(
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    addressed = requests.repartition(tasks, "request_id").withColumns(
         {
             "url": request_url("base_url", "endpoint", "params"),
             "attempt": attempt,
             "response_id": F.shiftleft("request_id", _ATTEMPT_BITS).bitwiseOR(attempt),
         }
     )
-    if tasks:
-        addressed = addressed.repartition(tasks, "request_id")
     return addressed.drop("base_url", "endpoint", "params").mapInArrow(send_all, schema)

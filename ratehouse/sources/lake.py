@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import Schema, as_struct
-from ratehouse.session import default_settings
+from ratehouse.session import SMALL_TASKS, default_settings
 from ratehouse.sources.files import exists
 
-# A partitioned write costs more per file than per byte, so even a small one deserves every core.
-_SMALLEST_WRITE_TASK = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -62,5 +59,5 @@ def write_partitions(
     if gather:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with default_settings(rows.sparkSession, _SMALLEST_WRITE_TASK if gather else {}):
+    with default_settings(rows.sparkSession, SMALL_TASKS):
         writer.partitionBy(*partition_by).parquet(path)

@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.session import default_settings
+from ratehouse.session import SMALL_TASKS, default_settings
 from ratehouse.sources.files import remove_at_exit
 
-# Without this, adaptive execution neither merges nor splits the partitions that fill a cache.
-_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Let adaptive execution size a cache's partitions, but keep enough of them for every core.
+_SIZE_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    **SMALL_TASKS,
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,7 +62,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions within a block. Lost blocks are computed again."""
     with default_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
         rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
