@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in all_jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ratehouse").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     return _run(spark, options) if options.command == "run" else _poll(spark, options)
 

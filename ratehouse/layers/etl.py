@@ -1,5 +1,6 @@
 """Whole runs: responses through bronze and silver into one warehouse table per feed."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from ratehouse.sources.jdbc import Database, DatabaseTable
 from ratehouse.sources.lake import empty_frame
 from ratehouse.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 _ARRIVAL = ("response_id", "pos")
 
 
@@ -78,6 +81,8 @@ class Etl(ABC):
         self._staging_schema = staging_schema
         self._journal = Journal(spark, f"{root}/_runs")
         self.bronze = bronze
+        if self._state["keys"] != list(keys):
+            raise ValueError(f"{root} is keyed by {', '.join(self._state['keys'])}")
 
     def poll(
         self, requests: DataFrame, run_at: datetime, transport: Transport = http_get, **options
@@ -94,18 +99,22 @@ class Etl(ABC):
     def run(self, responses: DataFrame, load_at: datetime) -> dict[str, list[str]]:
         """Load one run's responses. Return the feeds whose merge was cancelled, and why."""
         load_id = _load_id(load_at)
-        if load_id not in self._state["runs"]:
-            self.bronze.ingest(responses, load_id)
-            quotes = self._refresh_silver(load_id)
-            feeds = sorted(row.feed for row in quotes.select("feed").distinct().collect())
-            cancelled = self._merge(quotes, feeds, load_at)
-            self._journal.write(
-                {
-                    "feeds": sorted({*self._state["feeds"], *feeds}),
-                    "runs": self._state["runs"] | {load_id: cancelled},
-                }
-            )
-        return self._state["runs"][load_id]
+        if load_id in self._state["runs"]:
+            _log.info("the run of %s has already finished", load_at)
+            return self._state["runs"][load_id]
+
+        self.bronze.ingest(responses, load_id)
+        quotes = self._refresh_silver(load_id)
+        feeds = sorted(row.feed for row in quotes.select("feed").distinct().collect())
+        cancelled = self._merge(quotes, feeds, load_at)
+        self._journal.write(
+            {
+                "keys": self._state["keys"],
+                "feeds": sorted({*self._state["feeds"], *feeds}),
+                "runs": self._state["runs"] | {load_id: cancelled},
+            }
+        )
+        return cancelled
 
     def quarantined(self, load_at: datetime) -> DataFrame:
         """The responses and records that one run could not use."""
@@ -152,7 +161,7 @@ class Etl(ABC):
 
     @property
     def _state(self) -> dict:
-        return self._journal.latest or {"feeds": [], "runs": {}}
+        return self._journal.latest or {"keys": list(self._keys), "feeds": [], "runs": {}}
 
     def _merge(self, quotes: DataFrame, feeds: list[str], load_at: datetime) -> dict[str, list]:
         """Merge the feeds side by side, which their separate staging tables allow."""
@@ -161,6 +170,7 @@ class Etl(ABC):
             try:
                 self.dimension(feed).load(quotes.where(F.col("feed") == feed), load_at)
             except ConstraintError as rejection:
+                _log.warning("the merge of feed %r was cancelled: %s", feed, rejection)
                 return rejection.reasons
             return []
 

@@ -1,5 +1,6 @@
 """The warehouse layer: type 1 and type 2 tables, loaded through a validated staging table."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from itertools import batched
@@ -19,6 +20,8 @@ from ratehouse.sources.jdbc import DatabaseTable
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 # The two rate tables: the latest quote of each id, and the history of its sell price.
 CURRENT_RATES = Type1(keys=("id",))
 RATE_HISTORY = Type2(keys=("id",), attributes=(*SERIES, *PRICES), tracked=("venta",))
@@ -62,6 +65,7 @@ class Dimension:
     def load(self, batch: DataFrame, load_at: datetime) -> None:
         """Stage a batch and merge it. An invalid one raises ``ConstraintError`` instead."""
         if load_at in _loads(self.table):
+            _log.info("%s already contains the load of %s", self.table.path, load_at)
             return
         stage = self.staging.replace(conform(batch, self._staging_schema)).read()
         self._constraints.enforce(stage)
@@ -85,6 +89,7 @@ class Dimension:
             if invalid := [verdict.load_at for verdict in group if not verdict.accepted]:
                 rows = _of_loads(explained, invalid)
                 self.rejected.append(rows, loads=_with_loads(self.rejected, invalid))
+                _log.warning("%d invalid batches went to %s", len(invalid), self.rejected.path)
             if valid := [verdict.load_at for verdict in group if verdict.accepted]:
                 rows = self.rules.replay(self.table.read_open(), _of_loads(batches, valid))
                 self._commit(rows, valid)
@@ -116,6 +121,7 @@ def stage_in_database(
     verdicts = table.constraints.verdicts(batches, ["load_at"])
     for verdict in verdicts.orderBy("load_at").toLocalIterator():
         if not verdict.accepted:
+            _log.warning("the batch of %s was rejected: %s", verdict.load_at, verdict.reasons)
             rejected[verdict.load_at] = verdict.reasons
             continue
         table.reload(_of_loads(batches, [verdict.load_at]), validate=False)

@@ -5,6 +5,7 @@ whose load fails. Here every change goes to a new folder, and a small commit fil
 folders that make up the table. No file is ever changed or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import Self
@@ -17,6 +18,8 @@ from ratehouse.operators.cleaning import conform
 from ratehouse.sources.files import Journal, exists, qualified
 from ratehouse.sources.lake import empty_frame, write_partitions
 
+_log = logging.getLogger(__name__)
+
 _SEALED = "is_sealed"
 _OWN = "data/"
 
@@ -146,6 +149,7 @@ class VersionedTable:
                 "notes": self.notes | notes,
             }
         )
+        _log.info("committed version %d of %s", self.version, self.path)
         return self
 
 

@@ -61,3 +61,9 @@ def test_overlong_text_cancels_only_its_own_feeds_merge(spark, tmp_path):
     assert etl.run(log, datetime(2024, 3, 5)) == {"blue": ["casa_too_long"]}
     stored = etl.read_warehouse().select("feed", "id", "fecha_actualizacion_dwh")
     assert_rows(stored, [("general", n, datetime(2024, 3, 5)) for n in range(3, 10)])
+
+
+def test_a_root_keeps_the_keys_of_its_first_run(spark, tmp_path):
+    KeyedEtl(spark, str(tmp_path)).run(responses(spark), datetime(2024, 3, 5))
+    with pytest.raises(ValueError, match="keyed by casa, moneda"):
+        PositionalEtl(spark, str(tmp_path))

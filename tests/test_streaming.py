@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.plans import streams, streams_sql
-from ratehouse.schemas import REQUESTS, RESPONSES
+from ratehouse.schemas import QUOTES, REQUESTS, RESPONSES
 from ratehouse.sources.http import Reply
 from ratehouse.streaming.base import read_arrivals
 from ratehouse.streaming.ingest import OverdueRequests, Poller, recurring_requests, traffic
-from ratehouse.streaming.quotes import CurrentRates
+from ratehouse.streaming.quotes import CurrentRates, HourlyCandles
 from tests import awkward
 from tests.helpers import assert_matches_sql, data_files
 
@@ -68,6 +68,15 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
     assert_matches_sql(result, getattr(streams_sql, name.upper()), str(inbox))
 
 
+def test_a_backlog_can_be_split_into_several_batches(spark, tmp_path):
+    for part in in_any_order("bronze_quotes"):
+        deliver(tmp_path, "bronze_quotes", part)
+    quotes = read_arrivals(spark, f"{tmp_path}/bronze_quotes.parquet", QUOTES, max_bytes=1)
+    job = HourlyCandles(spark, str(tmp_path / "out")).drain(quotes)
+    assert job.table.notes["batch_id"] == 2
+    assert_matches_sql(job.read(), streams_sql.STREAM_HOURLY_CANDLES, str(tmp_path))
+
+
 def test_updates_that_come_again_after_a_restart_are_not_passed_on(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for _ in range(2):
