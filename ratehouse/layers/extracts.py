@@ -48,7 +48,8 @@ def store_increment(
 def store_snapshots(rows: DataFrame, path: str, run: str = "run_at") -> DataFrame:
     """Add each run's rows under its ``run_date`` and ``run_hour``; return what is stored.
 
-    Stored files are never touched, and a run that is already stored is not added again.
+    Stored files are never touched, and a run that is already stored is not added again. This is a
+    plain Parquet append, so it is only as atomic as the file system's output committer.
     """
     spark = rows.sparkSession
     rows = add_date_hour(rows, run, "run_date", "run_hour")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratehouse.session import default_settings, shuffle_width
+from ratehouse.sources.files import is_folder
 from ratehouse.sources.versioned import VersionedTable
 
 # No job drops late rows, so state only grows. RocksDB keeps it on disk instead of on the heap.
@@ -37,6 +38,8 @@ def read_arrivals(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
+    if is_folder(spark, path):
+        return reader.parquet(path)
     # A plain path would have to be a folder, whereas a pattern may also match a file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -35,6 +35,8 @@ class Poller(StreamJob):
     A batch that was cut short is sent again, but its responses become visible only once.
     """
 
+    _SCHEMA = f"{FETCHED}, run_date date"
+
     def __init__(self, spark: SparkSession, root: str, transport: Transport = http_get, **options):
         """``options`` are those of ``fetch``: the timeout and the limits on concurrency."""
         super().__init__(spark, root)
@@ -43,7 +45,11 @@ class Poller(StreamJob):
         self._options = options
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.path, f"{FETCHED}, run_date date")
+        return read_dataset(self.spark, self.path, self._SCHEMA)
+
+    def read_stream(self) -> DataFrame:
+        """The committed responses as a stream, for ``BronzeIngest``. Start the poller first."""
+        return self.spark.readStream.schema(self._SCHEMA).parquet(self.path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         responses = fetch(stream, self._transport, **self._options)

@@ -14,7 +14,13 @@ from ratehouse.plans import streams, streams_sql
 from ratehouse.schemas import QUOTES, REQUESTS, RESPONSES
 from ratehouse.sources.http import Reply
 from ratehouse.streaming.base import read_arrivals
-from ratehouse.streaming.ingest import OverdueRequests, Poller, recurring_requests, traffic
+from ratehouse.streaming.ingest import (
+    BronzeIngest,
+    OverdueRequests,
+    Poller,
+    recurring_requests,
+    traffic,
+)
 from ratehouse.streaming.quotes import CurrentRates, HourlyCandles
 from tests import awkward
 from tests.helpers import assert_matches_sql, data_files
@@ -105,6 +111,20 @@ def test_polling_sends_each_queued_request_once(spark, tmp_path):
     assert_matches_sql(landed, streams_sql.POLL_LIVE_ENDPOINTS, str(inbox))
 
 
+def test_polled_responses_stream_into_bronze_without_unfinished_files(spark, tmp_path):
+    body = '{"casa": "blue", "fechaActualizacion": "2024-03-04T10:00:00"}'
+    deliver(tmp_path, "api_requests", TABLES["api_requests"].slice(0, 5))
+    poller = Poller(spark, f"{tmp_path}/polled", lambda request, timeout: Reply(200, None, body))
+    poller.drain(read_arrivals(spark, f"{tmp_path}/api_requests.parquet", REQUESTS))
+    # A made-up remnant of a task that died while writing.
+    next(iter(data_files(poller.path))).with_name("part-dead.parquet").write_text("PAR1")
+
+    sources = {"own": poller.read_stream(), "folder": read_arrivals(spark, poller.path, RESPONSES)}
+    for name, responses in sources.items():
+        bronze = BronzeIngest(spark, str(tmp_path / name)).drain(responses).read()
+        assert bronze.where("casa = 'blue'").count() == 5
+
+
 def test_recurring_requests_poll_every_endpoint_at_each_trigger(spark, tmp_path):
     poller = Poller(spark, str(tmp_path), lambda request, timeout: Reply(200, None, "{}"))
     requests = recurring_requests(spark, "https://rates.example", {"blue": "b", "oficial": "o"})
