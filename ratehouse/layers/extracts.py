@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import present
 from ratehouse.operators.cleaning import add_date_hour
@@ -45,15 +46,18 @@ def store_increment(
     return table.append(fresh).read()
 
 
-def store_snapshots(rows: DataFrame, path: str, run: str = "run_at") -> DataFrame:
+def store_snapshots(
+    rows: DataFrame, path: str, run: str = "run_at", row_id: str | None = None
+) -> DataFrame:
     """Add each run's rows under its ``run_date`` and ``run_hour``; return what is stored.
 
-    Stored files are never touched, and a run that is already stored is not added again. This is a
-    plain Parquet append, so it is only as atomic as the file system's output committer.
+    Stored files are never touched, and a run that is already stored is not added again. If the rows
+    have a ``row_id``, a run that a crash left partly stored is completed.
     """
-    spark = rows.sparkSession
+    spark, identity = rows.sparkSession, [run, row_id] if row_id else [run]
     rows = add_date_hour(rows, run, "run_date", "run_hour")
-    stored_runs = read_dataset(spark, path, rows.schema).select(run).distinct()
-    fresh = lookup_join(rows, stored_runs, [run], "left_anti")
+    recent = F.col("run_date") >= rows.agg(F.min("run_date")).scalar()
+    stored = read_dataset(spark, path, rows.schema).where(recent).select(*identity).distinct()
+    fresh = lookup_join(rows, stored, identity, "left_anti")
     write_partitions(fresh, path, ["run_date", "run_hour"], "append")
     return read_dataset(spark, path, rows.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratehouse.layers import extracts, silver
 from ratehouse.layers.bronze import Bronze
 from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY, Dimension
-from ratehouse.operators.cleaning import MissingColumnsError
+from ratehouse.operators.cleaning import MissingColumnsError, stamp
 from ratehouse.operators.constraints import ConstraintError
 from ratehouse.operators.selection import split_at
 from ratehouse.plans import bronze_sql, loads, loads_sql, polling
@@ -109,6 +109,13 @@ def test_snapshots_keep_both_runs_of_an_hour_and_no_run_twice(spark, tmp_path):
     assert files and files.items() <= data_files(tmp_path).items()
 
 
+def test_a_partly_stored_run_is_completed(spark, tmp_path):
+    run = stamp(spark.range(4), "run_at", datetime(2024, 3, 1))
+    extracts.store_snapshots(run.where("id < 2"), str(tmp_path), row_id="id")
+    stored = extracts.store_snapshots(run, str(tmp_path), row_id="id")
+    assert_rows(stored.select("id"), [(n,) for n in range(4)])
+
+
 def test_silver_refuses_bronze_without_a_required_column(spark, awkward_dir):
     with pytest.raises(MissingColumnsError, match="venta"):
         silver.last_quotes(read_table(spark, awkward_dir, "bronze_quotes").drop("venta"), {})
