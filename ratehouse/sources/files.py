@@ -29,6 +29,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     system, location = _locate(spark, own_folder)
@@ -51,22 +71,13 @@ class Journal:
 
     def entry(self, number: int) -> dict:
         """The document with that number, counting from 1."""
-        system, location = _locate(self._spark, self._path(number))
-        stream = system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(read_bytes(self._spark, self._path(number)))
 
     def write(self, document: dict) -> None:
         """Put a new document in force."""
         system, target = _locate(self._spark, self._path(self.number + 1))
         _, draft = _locate(self._spark, f"{self._folder}/.draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft.toString(), json.dumps(document).encode())
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"{self._folder} was changed by another writer")
         self.number += 1
