@@ -86,14 +86,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_tuples(columns: list[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of some unsigned columns."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
+def hash_tuples(columns: list[np.ndarray], hashes: np.ndarray | int = 0) -> np.ndarray:
+    """A 64-bit hash of each row of some unsigned columns, continuing the ``hashes`` of earlier ones."""
     for column in columns:
-        hashes = mix(hashes + column + _GOLDEN)
+        hashes = mix(column + _GOLDEN + hashes)
     return hashes
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def octets(content: np.ndarray) -> np.ndarray:
     """The eight bytes that start at each position, as one number. Zeros follow the last byte."""
     padded = np.concatenate([content, np.zeros(8, np.uint8)])

@@ -5,19 +5,48 @@ source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``conve
 turn, role, text). ``jobs_sql`` states results in DuckDB SQL, where SQL can.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.llm.chat import format_conversations
 from ratehouse.llm.decontamination import Decontaminator
-from ratehouse.llm.documents import whole_text
+from ratehouse.llm.documents import fold_of_id, whole_text
 from ratehouse.llm.exact_dedup import exact_duplicates
+from ratehouse.llm.language_model import KneserNey
 from ratehouse.llm.line_dedup import remove_repeated_lines
 from ratehouse.llm.mixing import Mixture, cycled_weights, plainness
+from ratehouse.llm.near_dedup import NearDuplicates
+from ratehouse.llm.quality import QualityClassifier
+from ratehouse.llm.substring_dedup import remove_repeated_substrings
+from ratehouse.llm.token_files import read_tokens, write_tokens
+from ratehouse.llm.tokenization import Vocabulary
 from ratehouse.sources.lake import read_table
+from ratehouse.sources.scratch import output_folder
 
 MIXTURE = Mixture(volume=1.5, max_epochs=2)
 SOURCE_WEIGHTS = (3, 1, 2)
+QUALITY_THRESHOLD = 0.3
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+
+
+def held_out_of_quality() -> Column:
+    """The fifth of the ids whose labels the quality classifier never sees."""
+    return fold_of_id(5).eqNullSafe(0)
+
+
+def fit_quality(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """A classifier of these documents, fitted to the folder's labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return QualityClassifier.fit(docs, labels.where(~held_out_of_quality()))
+
+
+def store_tokens(docs: DataFrame, out: str | None, tokenizer_dir: str | None) -> DataFrame:
+    """Write documents as token files, and report on each from what the files give back."""
+    spark = docs.sparkSession
+    folder = output_folder(spark, out, "tokens")
+    vocabulary = Vocabulary.load(TOKENIZER_FILE, END_ID, by_word=True, folder=tokenizer_dir)
+    write_tokens(docs, folder, vocabulary)
+    return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +60,49 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 
+def token_export(
+    spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as compressed token ids, and give each one's place and checksum."""
+    return store_tokens(read_table(spark, data_dir, "documents"), out, tokenizer_dir)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being labelled good, and whether that is enough to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = fit_quality(docs, data_dir).score(docs)
+    return scored.select("doc_id", held_out_of_quality().alias("held_out"), "score", predicted)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 400 bytes are removed."""
+    sizes = F.transform("removed_spans", lambda span: span.end - span.start)
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of_id(7).eqNullSafe(2)
+    model = KneserNey.train(docs.where(~held_out), output_folder(spark, out, "language-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, in two epochs at most."""
     docs = read_table(spark, data_dir, "documents")
@@ -45,6 +117,12 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs, preference=F.length(whole_text())).drop("text_hash")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: a similarity of 0.8 or more on four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return NearDuplicates(shingle_words=4).groups(docs).drop("text_hash")
+
+
 def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that no other continues, as ChatML with the spans to train on."""
     return format_conversations(read_table(spark, data_dir, "conversations"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.columns import computed_once
 from ratehouse.llm.documents import DOC_KEY, WHITESPACE, keyed_texts
 from ratehouse.llm.joins import join_on, sparse_join
+from ratehouse.llm.spans import merge_spans
 from ratehouse.sources.scratch import materialize
 
 _DIGEST_BYTES = 16
@@ -40,12 +41,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     later = (
         join_on(windows, repeated, ["window"])
         .where(place != F.col("first_place"))
-        .groupBy(*DOC_KEY)
-        .agg(F.sort_array(F.collect_set("line")).alias("starts"))
-        .withColumn("starts", computed_once(F.col("starts")))
-        .select(*DOC_KEY, _merged(F.col("starts"), window_lines).alias("spans"))
+        .withColumns({"start": F.col("line"), "end": F.col("line") + window_lines})
     )
-    return _cut(sparse_join(texts, materialize(later, "line-spans"), DOC_KEY, "left"))
+    spans = materialize(merge_spans(later), "line-spans")
+    return _cut(sparse_join(texts, spans, DOC_KEY, "left"))
 
 
 def _lines() -> Column:
@@ -67,21 +66,6 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _merged(starts: Column, size: int) -> Column:
-    """Merge the windows at these ascending starts wherever they overlap or touch."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > size, F.lit(True))
-
-    opening = F.filter(starts, lambda start, index: apart(F.get(starts, index - 1), start))
-    closing = F.filter(starts, lambda start, index: apart(start, F.get(starts, index + 1)))
-    return F.zip_with(
-        opening,
-        closing,
-        lambda first, last: F.struct(first.alias("start"), (last + size).alias("end")),
-    )
-
-
 def _cut(marked: DataFrame) -> DataFrame:
     spans = F.coalesce("spans", F.array())
     covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
