@@ -65,6 +65,11 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
+def gather(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``table[..., positions]`` for positions known to be valid, at a third of the cost."""
+    return table.take(positions, axis=-1, mode="wrap")
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start up to its size, one range after the other."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
@@ -107,12 +112,12 @@ def octets(content: np.ndarray) -> np.ndarray:
 def hash_slices(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of some bytes, however long it is."""
     eights = octets(content)
-    hashes = (eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _GOLDEN
+    hashes = (eights[starts] & _LOW_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64) * _GOLDEN
     long = np.flatnonzero(sizes > 8)
     further = (sizes[long] - 1) // 8
     owner, shift = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    pieces = eights[starts[owner] + shift] & _LOW_BYTES[np.minimum(sizes[owner] - shift, 8)]
-    pieces = mix(pieces + shift.astype(np.uint64) * _GOLDEN)
+    pieces = eights[starts[owner] + shift] & _LOW_BYTES.take(sizes[owner] - shift, mode="clip")
+    pieces = mix(pieces + shift.view(np.uint64) * _GOLDEN)
     hashes[long] += np.add.reduceat(pieces, np.cumsum(further) - further)
     return mix(hashes)
 

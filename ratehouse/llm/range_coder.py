@@ -1,12 +1,13 @@
 """Compressing one block of token ids with an adaptive context-mixing model and a range coder.
 
 Three predictions of the next id are mixed linearly: the frequencies of all ids so far (order 0),
-the id that usually followed the last id (order 1), and the one that usually followed the last two
-(order 2). The weights are learned while coding, apart for each combination of the two confidences.
-The decoder repeats every update, so no model is stored, and each block starts from nothing.
+the id that last followed the current one (order 1), and the id that last followed the current two
+(order 2). The weights are learned while coding, apart for each way in which the two contexts' recent
+guesses fared. The decoder repeats every update, so each block starts from nothing but the set of
+ids that it uses.
 
 A block is cut into lanes of consecutive ids. Each lane has its own coder, all share the model, and
-all advance together, so that a step is a few array operations. Only integers are used.
+all advance together, so that a step is a few array operations. All arithmetic is exact.
 """
 
 import struct
@@ -14,23 +15,26 @@ import zlib
 
 import numpy as np
 
-MAX_VOCABULARY = 1 << 19
-
-_MAX_LANES = 4096
-_MIN_LANE_IDS = 256
+from ratehouse.llm.arrays import gather, narrowed
 
 # A probability is a weight times an order-0 frequency, in units of 2 ** -_TOTAL_BITS.
-_FREQUENCY_BITS, _WEIGHT_BITS = 20, 6
+_FREQUENCY_BITS, _WEIGHT_BITS = 18, 6
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
-_ORDER_2_SLOTS = 1 << 18
+MAX_VOCABULARY = 1 << _FREQUENCY_BITS
+
+_ORDER_2_BITS = 17
 _SITUATIONS = 32
+_MAX_LANES, _MIN_LANE_IDS = 8192, 192
 
-# A coder whose range has fallen below 2 ** _LEAST_BITS moves on by one word.
-_LEAST_BITS, _WORD_BITS = 30, 32
-_FULL_RANGE = 1 << _LEAST_BITS + _WORD_BITS
+# A coder whose range has fallen below 2 ** _LEAST_BITS moves on by one word. Together they stay
+# under the 53 bits of a double, in which division is exact and much faster.
+_LEAST_BITS, _WORD_BYTES = 28, 3
+_WORD_BITS = 8 * _WORD_BYTES
 _WORD_MASK = (1 << _WORD_BITS) - 1
+_FULL_RANGE = 1 << (_LEAST_BITS + _WORD_BITS)
 
-# Ids, lanes, vocabulary size, and the CRC-32 of the ids. Word counts and words of the lanes follow.
+# Ids, lanes, bytes of the deflated bitmap of used ids, and the CRC-32 of the ids. The bitmap
+# follows, then each lane's number of words, then the words.
 _HEADER = struct.Struct("<4I")
 
 
@@ -39,158 +43,171 @@ class CorruptBlock(ValueError):
 
 
 class _Mixer:
-    """The model. Each step is ``predict``, then ``interval`` and ``update`` with the true ids."""
+    """The model. Each step is ``predict``, then ``interval`` and ``update`` with the true symbols.
+
+    Arrays of two rows are for orders 1 and 2. A context's entry is its guess, followed by two bits
+    that tell whether its last two guesses were right.
+    """
 
-    def __init__(self, vocabulary: int, lanes: int):
+    def __init__(self, symbols: int, lanes: int):
         self._steps = 0
-        self._counts = np.zeros(vocabulary, np.int64)
-        self._uncounted = [np.zeros(0, np.int64)]
-        # An entry of orders 1 and 2 is an id, followed by two bits of confidence.
-        self._tables = (np.zeros(vocabulary, np.int32), np.zeros(_ORDER_2_SLOTS, np.int32))
-        self._contexts = (np.zeros(lanes, np.int64), np.zeros(lanes, np.int64))
-        self._credit = np.repeat([[1024], [256], [256]], _SITUATIONS, axis=1).astype(np.int64)
+        self._counts, self._uncounted = np.zeros(symbols, np.int64), [np.zeros(0, np.int64)]
+        self._table = np.zeros(symbols + (1 << _ORDER_2_BITS), np.int32)
+        self._contexts = np.repeat([[0], [symbols]], lanes, axis=1)
+        self._history = np.zeros(lanes, np.uint32)
+        self._credit = np.repeat([[1024], [256], [256]], _SITUATIONS, axis=1)
         self._refresh_frequencies()
         self._refresh_weights()
 
     def predict(self) -> None:
         """Look up each lane's two guesses and the weights to mix them with."""
-        first, second = self._entries = [
-            table.take(context) for table, context in zip(self._tables, self._contexts)
-        ]
-        self._guesses = (first >> 2, second >> 2)
+        self._entries = gather(self._table, self._contexts)
+        self._guesses, records = self._entries >> 2, self._entries & 3
         agree = self._guesses[0] == self._guesses[1]
-        self._situation = ((first & 3) << 3 | (second & 3) << 1 | agree).astype(np.int64)
-        self._scale, *self._spikes = (weights.take(self._situation) for weights in self._weights)
+        self._situation = (records[0] << 3 | records[1] << 1 | agree).astype(np.int64)
+        weights = gather(self._weights, self._situation)
+        self._scale, self._spikes = weights[0], weights[1:]
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed probability of all lower ids, and that of the id itself."""
-        (first, second), (one, two), narrow = self._guesses, self._spikes, ids.astype(np.int32)
-        self._hits = (first == narrow, second == narrow)
-        self._parts = (self._scale * self._sizes.take(ids), one * self._hits[0], two * self._hits[1])
-        below = self._scale * self._starts.take(ids) + one * (first < narrow) + two * (second < narrow)
-        return below, self._parts[0] + self._parts[1] + self._parts[2]
+    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed probability of all lower symbols, and that of the symbol itself."""
+        self._hits = self._guesses == symbols
+        below, self._plain = gather(self._frequencies, symbols) * self._scale
+        self._guessed, passed = self._spikes * self._hits, self._spikes * (self._guesses < symbols)
+        return below + passed[0] + passed[1], self._plain + self._guessed[0] + self._guessed[1]
 
     def find(self, points: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold these points: take out the two guesses, then ask order 0."""
-        (first, second), (one, two) = self._guesses, self._spikes
-        into_first = points - self._scale * self._starts.take(first) - two * (second < first)
-        into_second = points - self._scale * self._starts.take(second) - one * (first <= second)
-        points = points - np.minimum(np.maximum(into_first, 0), one)
-        points -= np.minimum(np.maximum(into_second, 0), two)
-        if self._id_at is None:
-            known = len(self._sizes)
-            self._id_at = np.arange(known, dtype=np.min_scalar_type(known)).repeat(self._sizes)
-        return self._id_at.take(points // self._scale, mode="clip").astype(np.int64)
-
-    def update(self, ids: np.ndarray) -> None:
-        """Learn from the true ids. Of lanes in the same context, the last one's vote counts."""
-        fresh = ids.astype(np.int32) << 2
-        for table, context, entry, hit in zip(self._tables, self._contexts, self._entries, self._hits):
-            confidence = entry & 3
-            voted = entry + (hit & (confidence < 3)) - ~hit
-            table[context] = voted + (~hit & (confidence == 0)) * (fresh - voted)
-        pair = (self._contexts[0] * 40503 + ids) * 2654435761
-        self._contexts = (ids, pair >> 14 & _ORDER_2_SLOTS - 1)
+        """The symbols whose intervals hold these points: take the guesses out, then ask order 0."""
+        inside = points - gather(self._frequencies[0], self._guesses) * self._scale
+        swapped = self._guesses[1] < self._guesses[0]
+        inside[0] -= self._spikes[1] * swapped
+        inside[1] -= self._spikes[0] * ~swapped
+        inside = np.minimum(inside, self._spikes) * (inside > 0)
+        if self._symbol_at is None:
+            self._symbol_at = narrowed(np.arange(len(self._counts))).repeat(self._frequencies[1])
+        plain = ((points - inside[0] - inside[1]) / self._scale).astype(np.int64)
+        return self._symbol_at.take(plain, mode="clip").astype(np.int32)
+
+    def update(self, symbols: np.ndarray) -> None:
+        """Learn from the true symbols. Of lanes in the same context, the last one's counts."""
+        entries = (self._entries & 1) << 1 | self._hits | symbols << 2
+        self._table[self._contexts.ravel()] = entries.ravel()
+        scrambled = symbols.view(np.uint32) * np.uint32(2654435761)
+        self._contexts[0] = symbols
+        self._contexts[1] = ((scrambled + self._history) >> (32 - _ORDER_2_BITS)) + len(self._counts)
+        self._history = scrambled * np.uint32(40503)
 
         self._steps += 1
-        self._uncounted.append(ids)
+        self._uncounted.append(symbols)
         early = self._steps.bit_count() == 1
-        if early or self._steps % 16 == 0:
+        if early or self._steps % 32 == 0:
             self._share_credit()
             self._refresh_weights()
-        if early or self._steps % 128 == 0:
+        if early or self._steps % 64 == 0:
             self._refresh_frequencies()
 
     def _share_credit(self) -> None:
-        """Credit each order with its share of the probability that the true id was given."""
-        parts = np.array(self._parts, np.int64)
-        self._credit -= self._credit >> 2
+        """Credit each order with its share of the probability that the true symbol was given."""
+        parts = np.array([self._plain, *self._guessed], np.int64)
+        self._credit -= self._credit >> 1
         for credit, share in zip(self._credit, (parts << 8) // parts.sum(axis=0)):
             np.add.at(credit, self._situation, share)
 
     def _refresh_weights(self) -> None:
-        guessed = self._credit[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
+        """Every order keeps a least weight, so that it can earn more when the text changes."""
+        guessed = 1 + self._credit[1:] * ((1 << _WEIGHT_BITS) - 3) // self._credit.sum(axis=0)
         scale = (1 << _WEIGHT_BITS) - guessed.sum(axis=0)
         self._weights = np.array([scale, *(guessed << _FREQUENCY_BITS)], np.int32)
 
     def _refresh_frequencies(self) -> None:
         known = len(self._counts)
         self._counts += np.bincount(np.concatenate(self._uncounted), minlength=known)
-        smoothed = 16 * self._counts + 1
+        smoothed = 4 * self._counts + 1
         sizes = 1 + smoothed * ((1 << _FREQUENCY_BITS) - known) // smoothed.sum()
-        self._sizes, self._starts = np.array([sizes, np.cumsum(sizes) - sizes], np.int32)
-        self._uncounted, self._id_at = [], None
+        self._frequencies = np.array([np.cumsum(sizes) - sizes, sizes], np.int32)
+        self._uncounted, self._symbol_at = [], None
 
 
-def encode(ids: np.ndarray, vocabulary: int) -> bytes:
-    """Compress ids from 0 up to but excluding ``vocabulary``."""
-    if not 0 < vocabulary <= MAX_VOCABULARY or ids.max(initial=0) >= vocabulary:
-        raise ValueError(f"ids must lie in a vocabulary of 1 to {MAX_VOCABULARY} entries")
+def encode(ids: np.ndarray) -> bytes:
+    """Compress unsigned ids below ``MAX_VOCABULARY``."""
+    if ids.max(initial=0) >= MAX_VOCABULARY:
+        raise ValueError(f"token ids must be below {MAX_VOCABULARY}")
+    used = np.bincount(ids) > 0
     lanes = min(max(len(ids) // _MIN_LANE_IDS, 1), _MAX_LANES)
-    steps = np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
-    model = _Mixer(vocabulary, lanes)
+    symbols = gather(narrowed(np.cumsum(used) - used), ids)
+    steps = np.pad(symbols, (0, -len(ids) % lanes)).reshape(lanes, -1).T
+    model = _Mixer(used.sum(), lanes)
 
-    words = np.zeros((len(steps) + 2, lanes), np.int64)
-    filled = np.zeros(lanes, np.int64)
+    # A lane writes at most one word a step, and two at the end. Its words lie ``lanes`` apart.
+    words, places = np.zeros((len(steps) + 2) * lanes, np.int32), np.arange(lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
 
     def emit(moving: np.ndarray) -> None:
-        settled, place = low[moving], filled[moving]
-        words[place, moving] = settled >> _LEAST_BITS
-        filled[moving] = place + 1
-        low[moving] = (settled & (1 << _LEAST_BITS) - 1) << _WORD_BITS
+        settled, place = gather(low, moving), gather(places, moving)
+        words[place] = (settled >> _LEAST_BITS).astype(np.int32)
+        places[moving] = place + lanes
+        low[moving] = (settled & ((1 << _LEAST_BITS) - 1)) << _WORD_BITS
 
     for step in steps:
-        step = step.astype(np.int64)
+        symbols = step.astype(np.int32)
         model.predict()
-        below, size = model.interval(step)
-        model.update(step)
+        below, size = model.interval(symbols)
+        model.update(symbols)
         unit = width >> _TOTAL_BITS
         low += unit * below
         width = unit * size
         moving = np.flatnonzero(width < 1 << _LEAST_BITS)
         emit(moving)
-        width[moving] <<= _WORD_BITS
+        width[moving] = gather(width, moving) << _WORD_BITS
+    # Two words of a point well inside the last range identify it, whatever bits come after them.
+    low += 1 << (_LEAST_BITS - 1)
     emit(np.arange(lanes))
     emit(np.arange(lanes))
 
-    # A word may have overflowed into its 33rd bit, which belongs to the word before it.
-    longest = filled.max()
-    stream = words[:longest].T[np.arange(longest) < filled[:, None]]
+    filled = places // lanes
+    written = np.arange(filled.max()) < filled[:, None]
+    stream = words[: written.size].reshape(-1, lanes).T[written]
+    # A word that has overflowed carries into the one before it.
     while (carry := stream >> _WORD_BITS).any():
         stream &= _WORD_MASK
         stream[:-1] += carry[1:]
-    header = _HEADER.pack(len(ids), lanes, vocabulary, zlib.crc32(ids.astype("<u4")))
-    return header + np.concatenate([filled, stream]).astype("<u4").tobytes()
+    content = np.concatenate([filled.astype("<i4"), stream], dtype="<i4").view(np.uint8)
+    bitmap = zlib.compress(np.packbits(used))
+    header = _HEADER.pack(len(ids), lanes, len(bitmap), zlib.crc32(ids.astype("<u4")))
+    return header + bitmap + content.reshape(-1, 4)[:, :_WORD_BYTES].tobytes()
 
 
 def decode(block: bytes) -> np.ndarray:
     """The ids of a block, as little-endian unsigned 32-bit integers."""
-    count, lanes, vocabulary, checksum = _HEADER.unpack_from(block)
-    content = np.frombuffer(block, "<u4", offset=_HEADER.size).astype(np.int64)
-    filled, stream = content[:lanes], content[lanes:]
-    # The coder looks at 62 bits, so each word that it reads straddles two stored ones.
-    spare = _WORD_BITS - _LEAST_BITS
-    ahead = (stream[:-1] << _LEAST_BITS & _WORD_MASK) | stream[1:] >> spare
-    place = np.cumsum(filled) - filled
-    code, width = (stream[place] >> spare) << _WORD_BITS | ahead[place], np.full(lanes, _FULL_RANGE)
-
-    model = _Mixer(vocabulary, lanes)
-    steps = np.empty((-(-count // lanes), lanes), "<u4")
+    count, lanes, bitmap_bytes, checksum = _HEADER.unpack_from(block)
+    bitmap = zlib.decompress(block[_HEADER.size : _HEADER.size + bitmap_bytes])
+    used = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).astype("<u4")
+    packed = block[_HEADER.size + bitmap_bytes :]
+    content = np.ndarray(len(packed) // _WORD_BYTES, "<u4", packed + b"\0", strides=(_WORD_BYTES,))
+    filled, stream = np.split(content & _WORD_MASK, [lanes])
+
+    # The coder looks a few bits further than two words, so what it reads straddles two of them.
+    extra = _LEAST_BITS - _WORD_BITS
+    ahead = ((stream << extra) & _WORD_MASK) | np.roll(stream, -1) >> (_WORD_BITS - extra)
+    places = np.cumsum(filled, dtype=np.int64) - filled + 1
+    code = stream[places - 1].astype(np.int64) << _LEAST_BITS | stream[places] << extra | ahead[places]
+    width = np.full(lanes, _FULL_RANGE)
+
+    model = _Mixer(len(used), lanes)
+    steps = np.empty((-(-count // lanes), lanes), np.min_scalar_type(len(used)))
     for step in steps:
         unit = width >> _TOTAL_BITS
         model.predict()
-        step[:] = ids = model.find((code // unit).astype(np.int32))
-        below, size = model.interval(ids)
-        model.update(ids)
+        step[:] = symbols = model.find((code / unit).astype(np.int32))
+        below, size = model.interval(symbols)
+        model.update(symbols)
         code -= unit * below
         width = unit * size
         moving = np.flatnonzero(width < 1 << _LEAST_BITS)
-        place[moving] = following = place[moving] + 1
-        code[moving] = code[moving] << _WORD_BITS | ahead.take(following, mode="clip")
-        width[moving] <<= _WORD_BITS
+        places[moving] = following = gather(places, moving) + 1
+        code[moving] = gather(code, moving) << _WORD_BITS | gather(ahead, following)
+        width[moving] = gather(width, moving) << _WORD_BITS
 
-    ids = steps.T.ravel()[:count]
+    ids = gather(used, steps.T.ravel()[:count])
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids

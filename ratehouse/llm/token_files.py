@@ -44,7 +44,7 @@ _TEXT_BYTES_AT_A_TIME = 1 << 18
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1 << 20
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1 << 21
 ) -> None:
     """Tokenize every row and store the ids in ascending ``doc_id`` order, null ids last.
 
@@ -76,9 +76,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(blocks, partial(_read_blocks, folder=qualified(spark, folder)), _DOCUMENTS)
 
 
-def pack_block(documents: np.ndarray, ids: np.ndarray, vocabulary_size: int) -> bytes:
+def pack_block(documents: np.ndarray, ids: np.ndarray) -> bytes:
     """A block's bytes, given its table of documents and all their ids."""
-    body = documents.tobytes() + range_coder.encode(ids, vocabulary_size)
+    body = documents.tobytes() + range_coder.encode(ids)
     return _HEADER.pack(_MAGIC, len(documents), len(body), zlib.crc32(body)) + body
 
 
@@ -120,7 +120,7 @@ def _write_part(batches: Batches, folder: str, vocabulary: Vocabulary, block_tok
     index, offset = [], 0
     with system.open_output_stream(f"{data}/{name}") as file:
         for documents, ids in _blocks(chain([first], batches), encoder, block_tokens):
-            size = file.write(pack_block(documents, ids, encoder.size))
+            size = file.write(pack_block(documents, ids))
             index.append((part, name, offset, size, len(documents), len(ids)))
             offset += size
     types = (pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64())

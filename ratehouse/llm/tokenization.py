@@ -9,12 +9,12 @@ from typing import Self
 import numpy as np
 from tokenizers import Tokenizer
 
-from ratehouse.llm.arrays import Ragged, hash_slices, is_whitespace, ranges, split
+from ratehouse.llm.arrays import Ragged, gather, hash_slices, is_whitespace, ranges, split
 
 # The word cache of one worker: 64 MB of slots and 32 MB of ids.
 _CACHE_SLOT_BITS = 22
 _CACHE_IDS = 1 << 23
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 
 _PROBE = " One,  two's\tthree\r\n\nfour 5 "
 
@@ -54,7 +54,6 @@ class Encoder:
         self._tokenizer = _parse(vocabulary.definition)
         self._end_id = vocabulary.end_id
         self._words = _WordCache(self._tokenizer) if vocabulary.by_word else None
-        self.size = max(*self._tokenizer.get_vocab().values(), vocabulary.end_id) + 1
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, followed by the end id."""
@@ -71,6 +70,9 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        tokens, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[tokens[token] for token in tokens if suffix and token.endswith(suffix)]] = True
         self._clear()
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -90,17 +92,33 @@ class _WordCache:
         places[missing] = learned[again]
 
         counts = places & 0xFFFFFFFF
-        return Ragged.of_sizes(self._pool.take(ranges(places >> 32, counts)), words.sums(counts))
+        return Ragged.of_sizes(gather(self._pool, ranges(places >> 32, counts)), words.sums(counts))
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """Add the ids of words to the pool. Returns for each its start there, and its count below."""
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners = np.array(encoding.word_ids, np.int64)
-            counts[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+        letters_only = np.array([word.isalpha() for word in words], bool)
+        places = np.zeros(len(words), np.int64)
+        for chosen, tokenize in ((letters_only, self._together), (~letters_only, self._apart)):
+            chosen = np.flatnonzero(chosen).tolist()
+            for first in range(0, len(chosen), _WORDS_PER_CALL):
+                some = chosen[first : first + _WORDS_PER_CALL]
+                places[some] = self._store(*tokenize([words[index] for index in some]))
+        return places
+
+    def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many belong to each."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, np.int64), np.bincount(owners, minlength=len(words))
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same at half the cost, if the tokens mark as many word ends as there are words."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int64)
+        lasts = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(lasts, prepend=-1)) if len(lasts) == len(words) else self._apart(words)
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
@@ -114,6 +132,8 @@ class _WordCache:
 
 @lru_cache(maxsize=1)
 def _shared_encoder(vocabulary: Vocabulary) -> Encoder:
+    # A task has one core, so the tokenizer is not to start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
 
