@@ -105,7 +105,7 @@ def _repeated_windows(texts: DataFrame, length: int, reach: int, bucket_bytes: i
         deeper = _repeated_windows(materialize(pieces, "pieces"), length, narrower, bucket_bytes)
         found = found.unionByName(join_on(deeper.toDF(*found.columns), whole, _KIND, "anti"))
     return join_on(shared, whole.unionByName(found), _KIND).selectExpr(
-        *DOC_KEY, "start + first AS first", "start + last AS last"
+        *DOC_KEY, "start + first AS first", "start + last + windows * (copies - 1) AS last"
     )
 
 
