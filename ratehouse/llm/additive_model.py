@@ -12,16 +12,20 @@ from typing import Self
 import numpy as np
 
 # Added to the curvature of every leaf, which shrinks the steps that few rows support.
-_RIDGE = 1.0
+_RIDGE = 0.3
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. A cut is made only if it lowers the deviance by about ``min_gain``."""
+    """How to fit.
+
+    A cut has to lower the deviance by ``min_gain`` times the mean squared error that is left. So
+    boosting stops early on noisy labels, and goes on where a few examples are all explained.
+    """
 
     rounds: int = 60
-    learning_rate: float = 0.15
-    min_gain: float = 6.0
+    learning_rate: float = 0.1
+    min_gain: float = 40.0
     bins: int = 128
     pairs: int = 8
     pair_bins: int = 24
@@ -70,7 +74,7 @@ class AdditiveModel:
         edges = [_edges(column, boosting.pair_bins) for column in values.T]
         errors = _errors(labels, logits)
         pairs = [Term.blank(pair, edges) for pair in combinations(features, 2)]
-        pairs.sort(key=lambda term: -_tree(_by_cell(errors, term.cells(values), term), 2, 0)[1])
+        pairs.sort(key=lambda term: -_quadrants(_by_cell(errors, term.cells(values), term), 0)[1])
         del pairs[boosting.pairs :]
         _boost(pairs, values, labels, logits, boosting)
         return cls(intercept, tuple(term for term in (*singles, *pairs) if term.table.any()))
@@ -113,7 +117,11 @@ def _boost(
     for _ in range(how.rounds):
         gained = 0.0
         for term, own in zip(terms, cells):
-            step, gain = _tree(_by_cell(_errors(labels, logits), own, term), 2, how.min_gain)
+            tree = _intervals if len(term.features) == 1 else _quadrants
+            errors = _errors(labels, logits)
+            step, gain = tree(_by_cell(errors, own, term), how.min_gain * np.mean(errors[0] ** 2))
+            if not gain:
+                continue
             term.table[...] += how.learning_rate * step
             logits += how.learning_rate * step.take(own)
             gained += gain
@@ -121,22 +129,34 @@ def _boost(
             return
 
 
-def _tree(sums: np.ndarray, depth: int, min_gain: float) -> tuple[np.ndarray, float]:
-    """Fit a tree to a grid of summed slopes and curvatures. Returns each cell's step, and the gain."""
-    slope, curvature = sums.reshape(2, -1).sum(axis=1)
-    best_gain, best_cut = min_gain, None
-    for axis in range(1, sums.ndim if depth else 0):
-        along = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2)
-        left, left_curvature = along.cumsum(axis=1)[:, :-1]
-        gains = (
-            left**2 / (left_curvature + _RIDGE)
-            + (slope - left) ** 2 / (curvature - left_curvature + _RIDGE)
-            - slope**2 / (curvature + _RIDGE)
-        )
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), (axis, gains.argmax() + 1)
-    if best_cut is None:
-        return np.full(sums.shape[1:], slope / (curvature + _RIDGE)), 0.0
-    axis, position = best_cut
-    steps, gains = zip(*(_tree(side, depth - 1, min_gain) for side in np.split(sums, [position], axis)))
-    return np.concatenate(steps, axis - 1), best_gain + sum(gains)
+def _step(sums: np.ndarray) -> np.ndarray:
+    """The Newton step of leaves, given their summed slopes and curvatures."""
+    return sums[0] / (sums[1] + _RIDGE)
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    return sums[0] * _step(sums)
+
+
+def _intervals(sums: np.ndarray, min_gain: float, depth: int = 2) -> tuple[np.ndarray, float]:
+    """Grow a tree over one feature's bins. Returns each bin's step, and the tree's gain."""
+    left, total = sums.cumsum(axis=1), sums.sum(axis=1, keepdims=True)
+    gains = _worth(left) + _worth(total - left) - _worth(total)
+    if not depth or gains[:-1].max(initial=0) <= min_gain:
+        return _step(total).repeat(len(gains)), 0.0
+    sides = np.split(sums, [gains.argmax() + 1], axis=1)
+    steps, deeper = zip(*(_intervals(side, min_gain, depth - 1) for side in sides))
+    return np.concatenate(steps), gains.max() + sum(deeper)
+
+
+def _quadrants(sums: np.ndarray, min_gain: float) -> tuple[np.ndarray, float]:
+    """The same for a pair. Both cuts are chosen together, since neither need help on its own."""
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
+    leaves = [corner, rows - corner, columns - corner, total - rows - columns + corner]
+    gains = sum(map(_worth, leaves)) - _worth(total)
+    if gains.max() <= (len(leaves) - 1) * min_gain:
+        return np.zeros(gains.shape), 0.0
+    cut, (row, column) = np.unravel_index(gains.argmax(), gains.shape), np.indices(gains.shape)
+    steps = np.array([_step(leaf)[cut] for leaf in leaves])
+    return steps[2 * (row > cut[0]) + (column > cut[1])], gains.max()
