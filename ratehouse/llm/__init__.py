@@ -7,5 +7,5 @@ says otherwise:
 * a row is known by its id and its text together, so a null or repeated id mixes up no results;
 * further columns are ignored by reports and passed on unchanged by filters, whatever their names.
 
-Intermediate tables go to ``spark.checkpoint.dir``. Nothing else in the library imports this package.
+Intermediate tables go to ``spark.checkpoint.dir``. No other package imports this one.
 """

@@ -92,7 +92,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_tuples(columns: list[np.ndarray], hashes: np.ndarray | int = 0) -> np.ndarray:
-    """A 64-bit hash of each row of some unsigned columns, continuing the ``hashes`` of earlier ones."""
+    """A 64-bit hash of each row of unsigned columns, continuing the ``hashes`` of earlier ones."""
     for column in columns:
         hashes = mix(column + _GOLDEN + hashes)
     return hashes
@@ -112,7 +112,8 @@ def octets(content: np.ndarray) -> np.ndarray:
 def hash_slices(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of some bytes, however long it is."""
     eights = octets(content)
-    hashes = (eights[starts] & _LOW_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64) * _GOLDEN
+    hashes = eights[starts] & _LOW_BYTES.take(sizes, mode="clip")
+    hashes += sizes.view(np.uint64) * _GOLDEN
     long = np.flatnonzero(sizes > 8)
     further = (sizes[long] - 1) // 8
     owner, shift = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
@@ -149,7 +150,7 @@ def word_hashes(texts: Ragged) -> Ragged:
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
-    """A hash of every ``width`` words in a row. Fewer words make one shingle, and none make none."""
+    """A hash of every ``width`` words in a row. Fewer words, if any, make one shingle."""
     counts = words.sizes
     firsts = words.offsets[:-1] + (width - 1) * np.arange(len(words))
     padded = np.zeros(len(words.values) + (width - 1) * (len(words) + 1), np.uint64)

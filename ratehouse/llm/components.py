@@ -12,11 +12,10 @@ from ratehouse.sources.scratch import materialize
 
 
 def stars(links: DataFrame) -> DataFrame:
-    """Turn links, any two id columns, into one from each ``high`` id to its component's ``low`` one."""
+    """Turn pairs of ids into one link from each ``high`` id to its component's ``low`` one."""
     ends = links.toDF("one", "other").where("one != other")
-    links = materialize(
-        ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct(), "links"
-    )
+    links = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    links = materialize(links.distinct(), "links")
     while not _settled(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links

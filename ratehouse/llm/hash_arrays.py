@@ -99,7 +99,7 @@ def _slots_and_keys(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarr
 def _search(
     directory: np.ndarray, keys: np.ndarray, hashes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Search each hash's slot by halving, all at once. Returns its place and whether it is there."""
+    """Search all hashes' slots by halving. Returns each one's place and whether it is there."""
     slots, wanted = _slots_and_keys(hashes, len(directory).bit_length() - 1)
     first = directory.take(slots).astype(np.int64)
     last = directory.take(slots + 1).astype(np.int64) - 1

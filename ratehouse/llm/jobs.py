@@ -104,7 +104,7 @@ def perplexity_scores(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, in two epochs at most."""
+    """The words that a mix of 150% of the corpus takes from each document, in up to two epochs."""
     docs = read_table(spark, data_dir, "documents")
     plan = MIXTURE.plan(docs, cycled_weights(docs, SOURCE_WEIGHTS), plainness())
     taken = (F.col("size") * F.col("copies")).alias("taken")

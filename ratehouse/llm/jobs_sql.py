@@ -46,7 +46,9 @@ WITH split AS (
     FROM marked WHERE gone
 ), spans AS (
     SELECT doc_id, list(span ORDER BY span) AS removed_spans
-    FROM (SELECT doc_id, {'start': min(n), 'end': max(n) + 1} AS span FROM runs GROUP BY doc_id, run)
+    FROM (
+        SELECT doc_id, {'start': min(n), 'end': max(n) + 1} AS span FROM runs GROUP BY doc_id, run
+    )
     GROUP BY doc_id
 ), rest AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (gone) AS n_removed,
@@ -130,7 +132,8 @@ WITH RECURSIVE crc(doc_id, digits, step, state) AS (
         xor(state >> 1, (xor(state, ascii(digits[step // 8 + 1]) >> (step % 8)) & 1) * 3988292384)
     FROM crc WHERE step < 8 * length(digits)
 ), folds AS (
-    SELECT doc_id, xor(state, 4294967295) % 7 = 2 AS held_out FROM crc WHERE step = 8 * length(digits)
+    SELECT doc_id, xor(state, 4294967295) % 7 = 2 AS held_out
+    FROM crc WHERE step = 8 * length(digits)
 ), tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

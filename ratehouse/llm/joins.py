@@ -11,7 +11,9 @@ from ratehouse.functions.columns import ColumnOrName, all_of
 _FILTER_WORDS = 1 << 19
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on columns of the same names, with null equal to null.
 
     Such a join shares its shuffles with no aggregate beside it, which is what adaptive execution

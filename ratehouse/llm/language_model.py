@@ -98,7 +98,9 @@ class KneserNey:
         scores = map_batches(texts, partial(self._score, words=words, ngrams=ngrams), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-    def _score(self, batches: Batches, words: Callable[[], str], ngrams: Callable[[], str]) -> Batches:
+    def _score(
+        self, batches: Batches, words: Callable[[], str], ngrams: Callable[[], str]
+    ) -> Batches:
         vocabulary = MappedTable(words(), self.words.layout)
         tables = [MappedTable(ngrams(), order.layout) for order in self.orders]
         smoothed_total = self.words.total + self.words.distinct + 1

@@ -36,7 +36,7 @@ _SIGNATURE_RISK = 1e-7
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Links documents whose sets of word shingles reach a Jaccard similarity of ``threshold``.
 
     Words end at ASCII whitespace, and A to Z are lower-cased. Fewer than ``shingle_words`` words
     are one shingle. No link is ever false. One of similarity ``s`` is missed with a chance of
@@ -134,9 +134,10 @@ class NearDuplicates:
         return sparse_join(banded, materialize(shared, "shared-buckets"), ["bucket"])
 
     def _confirm(self, pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs (``one``, ``other``) that pass on sizes and signatures, and then on their sets."""
+        """The pairs (``one``, ``other``) that pass on sizes and signatures, then on their sets."""
         sizes = ("a.n_shingles", "b.n_shingles")
-        agreeing = F.array_remove(F.zip_with("a.signature", "b.signature", lambda a, b: a == b), False)
+        equal = F.zip_with("a.signature", "b.signature", lambda a, b: a == b)
+        agreeing = F.array_remove(equal, False)
         likely = _with_both(pairs, sketches, "n_shingles", "signature").where(
             reaches(F.least(*sizes), F.greatest(*sizes), self.threshold)
             & (F.size(agreeing) >= self._least_agreement())
@@ -215,12 +216,13 @@ def _copies(signed: DataFrame) -> DataFrame:
 def _spokes(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Each bucket's members with its ``hub``: the one whose own buckets are the fullest."""
     rank = F.struct(-F.col("centrality"), "doc_id")
-    hubs = join_on(members, sketches, DOC_KEY).groupBy("bucket").agg(F.min(rank).doc_id.alias("hub"))
+    ranked = join_on(members, sketches, DOC_KEY)
+    hubs = ranked.groupBy("bucket").agg(F.min(rank).doc_id.alias("hub"))
     return join_on(members, hubs, ["bucket"]).where("doc_id != hub").drop("text_hash")
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the two documents as ``a`` and ``b``. Those of ``other`` are not shuffled on."""
+    """Add both documents' columns as ``a`` and ``b``. Those of ``other`` are not shuffled on."""
     for side, name in (("one", "a"), ("other", "b")):
         own = documents.select(F.col("doc_id").alias(side), F.struct(*columns).alias(name))
         pairs = join_on(pairs, own, [side])

@@ -1,6 +1,6 @@
 """Counting a corpus's words and n-grams into hash arrays, with what Kneser-Ney smoothing needs.
 
-Each task adds up what it reads, and Spark shuffles the partial sums by the hash of the whole n-gram.
+Each task adds up what it reads, and Spark shuffles the sums by the hash of the whole n-gram.
 So a frequent n-gram is one row per batch, and the successors of a frequent word spread evenly. The
 rows for one shard travel as a parcel of compressed columns, a few bytes each.
 
@@ -135,7 +135,9 @@ def count_ngrams(
         TableLayout(f"order-{size}", _GRAM_WIDTH if size < order else 1, shards)
         for size in range(1, order + 1)
     ]
-    step = partial(_tally_ngrams, mapped=mapped, words=words.layout, order=order, layout=layouts[-1])
+    step = partial(
+        _tally_ngrams, mapped=mapped, words=words.layout, order=order, layout=layouts[-1]
+    )
     rows = map_batches(texts, step, _ROWS)
     for size, layout in reversed(list(enumerate(layouts, 1))):
         rows = _by_shard(rows, layout, partial(_store_ngrams, folder=folder, layout=layout), size)
@@ -187,7 +189,7 @@ def _tally_ngrams(
 
 
 def _store_ngrams(shard: int, tally: _Tally, folder: str, layout: TableLayout) -> Batches:
-    """An n-gram that begins with two start ids stands for a shorter one, and hands its count down."""
+    """An n-gram that begins with two start ids only hands its count down to a shorter one."""
     ids, counts = tally.keys, tally.amounts[0]
     real = ids[1] != START_ID if len(ids) > 1 else np.ones(len(counts), bool)
     own = tally.take(real)

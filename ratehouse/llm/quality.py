@@ -103,7 +103,8 @@ class QualityClassifier:
             .orderBy(*drawn)
             .limit(max_examples)
         )
-        texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        texts = texts.join(F.broadcast(sample), "doc_id")
         examples = (
             map_batches(texts, _examples, "label double, values array<double>")
             .orderBy(F.xxhash64("values"), "label")
@@ -132,7 +133,7 @@ class QualityClassifier:
 
 
 def _values(batch: pa.RecordBatch) -> np.ndarray:
-    """One row of features per text, rounded so that no summation order can move it to another bin."""
+    """One row of features per text, rounded so that no order of summing can change a bin."""
     return np.column_stack(list(measure(Ragged.of_bytes(batch["text"])).values())).round(9)
 
 

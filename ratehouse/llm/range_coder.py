@@ -2,7 +2,7 @@
 
 Three predictions of the next id are mixed linearly: the frequencies of all ids so far (order 0),
 the id that last followed the current one (order 1), and the id that last followed the current two
-(order 2). The weights are learned while coding, apart for each way in which the two contexts' recent
+(order 2). The weights are learned while coding, apart for each way in which the contexts' recent
 guesses fared. The decoder repeats every update, so each block starts from nothing but the set of
 ids that it uses.
 
@@ -92,8 +92,8 @@ class _Mixer:
         entries = (self._entries & 1) << 1 | self._hits | symbols << 2
         self._table[self._contexts.ravel()] = entries.ravel()
         scrambled = symbols.view(np.uint32) * np.uint32(2654435761)
-        self._contexts[0] = symbols
-        self._contexts[1] = ((scrambled + self._history) >> (32 - _ORDER_2_BITS)) + len(self._counts)
+        pairs = (scrambled + self._history) >> (32 - _ORDER_2_BITS)
+        self._contexts[0], self._contexts[1] = symbols, pairs + len(self._counts)
         self._history = scrambled * np.uint32(40503)
 
         self._steps += 1
@@ -189,7 +189,8 @@ def decode(block: bytes) -> np.ndarray:
     extra = _LEAST_BITS - _WORD_BITS
     ahead = ((stream << extra) & _WORD_MASK) | np.roll(stream, -1) >> (_WORD_BITS - extra)
     places = np.cumsum(filled, dtype=np.int64) - filled + 1
-    code = stream[places - 1].astype(np.int64) << _LEAST_BITS | stream[places] << extra | ahead[places]
+    code = stream[places - 1].astype(np.int64) << _LEAST_BITS
+    code |= stream[places] << extra | ahead[places]
     width = np.full(lanes, _FULL_RANGE)
 
     model = _Mixer(len(used), lanes)

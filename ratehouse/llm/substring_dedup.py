@@ -110,7 +110,7 @@ def _repeated_windows(texts: DataFrame, length: int, reach: int, bucket_bytes: i
 
 
 def _kinds(segments: DataFrame, length: int) -> DataFrame:
-    """Each distinct segment with its number of copies, one of its places and its bucket's totals."""
+    """Each distinct segment with its copies, one of its places and its bucket's totals."""
     place = F.struct(*DOC_KEY, "start", "windows")
     kinds = (
         segments.groupBy(*_KIND)
@@ -130,7 +130,9 @@ def _fetch(texts: DataFrame, kinds: DataFrame) -> DataFrame:
     """The bytes of some distinct segments."""
     segment = F.struct(*_KIND, "copies", "start", "size")
     wanted = kinds.groupBy(*DOC_KEY).agg(F.collect_list(segment).alias("wanted"))
-    pieces = F.transform("wanted", lambda one: one.withField("text", _slice(one.start, one["size"])))
+    pieces = F.transform(
+        "wanted", lambda one: one.withField("text", _slice(one.start, one["size"]))
+    )
     fetched = sparse_join(texts, wanted, DOC_KEY).select(F.inline(pieces))
     return fetched.select(*_KIND, "copies", "text")
 

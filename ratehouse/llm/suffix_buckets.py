@@ -13,7 +13,7 @@ _GRAM_BYTES = 8
 
 
 def anchors(content: np.ndarray, length: int, reach: int) -> np.ndarray:
-    """For each window of ``length`` bytes, that of its first ``reach`` positions which hashes lowest.
+    """For each window of ``length`` bytes, the lowest-hashing of its first ``reach`` positions.
 
     The choice depends on the window's bytes alone, and neighbouring windows mostly agree on it.
     """

@@ -1,7 +1,6 @@
 """Running this package's NumPy steps on executors, and the files that they share."""
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -28,7 +27,7 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on all executors, later ones too. Once is enough for a session."""
+    """Make the library importable on all executors, later ones too, unless that is done."""
     context = spark.sparkContext
     if any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return

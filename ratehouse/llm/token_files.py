@@ -110,7 +110,9 @@ def _blocks(
         yield np.array(documents, _DOCUMENT), np.concatenate(ids)
 
 
-def _write_part(batches: Batches, folder: str, vocabulary: Vocabulary, block_tokens: int) -> Batches:
+def _write_part(
+    batches: Batches, folder: str, vocabulary: Vocabulary, block_tokens: int
+) -> Batches:
     if (first := next(batches, None)) is None:
         return
     encoder, part = vocabulary.encoder(), TaskContext.get().partitionId()

@@ -66,13 +66,14 @@ class Encoder:
 
 
 class _WordCache:
-    """The ids of recent words. A slot holds a word's 64-bit hash and where its ids lie in a pool."""
+    """The ids of recent words. A slot holds a word's 64-bit hash and its place in a pool."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         tokens, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[tokens[token] for token in tokens if suffix and token.endswith(suffix)]] = True
+        for token, number in tokens.items():
+            self._ends_word[number] = bool(suffix) and token.endswith(suffix)
         self._clear()
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -95,7 +96,7 @@ class _WordCache:
         return Ragged.of_sizes(gather(self._pool, ranges(places >> 32, counts)), words.sums(counts))
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        """Add the ids of words to the pool. Returns for each its start there, and its count below."""
+        """Add the ids of words to the pool. A place is a start, followed by a 32-bit count."""
         letters_only = np.array([word.isalpha() for word in words], bool)
         places = np.zeros(len(words), np.int64)
         for chosen, tokenize in ((letters_only, self._together), (~letters_only, self._apart)):

@@ -25,7 +25,9 @@ _SYLLABLES = ("an", "be", "ció", "do", "er", "fu", "gä", "hi", "ko", "lu", "m
 def prose(seed: object, words: int) -> str:
     """So many invented words, the same for the same seed."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

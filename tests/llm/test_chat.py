@@ -35,7 +35,9 @@ def test_only_maximal_conversations_are_rendered(spark):
 
 
 def test_spans_cover_what_the_assistant_says(spark):
-    said = [("user", "¿qué? \U0001f600"), ("assistant", "sí"), ("user", ""), ("assistant", "x" * 99_999)]
+    said = [
+        ("user", "¿qué? \U0001f600"), ("assistant", "sí"), ("user", ""), ("assistant", "x" * 99_999)
+    ]
     rows = [(1, turn, *message) for turn, message in enumerate(said)]
     (found,) = format_conversations(table(spark, rows, TURNS)).collect()
     assert found.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)
@@ -44,12 +46,18 @@ def test_spans_cover_what_the_assistant_says(spark):
 
 
 def test_nulls_ties_and_a_conversation_of_many_parts(spark):
-    rows = [(1, None, "a", "last"), (1, 5, None, "first"), (1, 6, "u", None), (None, 0, "u", "alone")]
+    rows = [
+        (1, None, "a", "last"), (1, 5, None, "first"), (1, 6, "u", None), (None, 0, "u", "alone")
+    ]
     rows += [(2, 0, "u", "tie"), (2, 0, "a", "tie"), (3, 0, "ab", "c"), (4, 0, "a", "bc")]
-    rows += [(n, turn, "u", str(turn)) for n, size in ((5, 9000), (6, 8999)) for turn in range(size)]
+    rows += [
+        (n, turn, "u", str(turn)) for n, size in ((5, 9000), (6, 8999)) for turn in range(size)
+    ]
     found = format_conversations(table(spark, rows, TURNS), TERSE, turns_per_part=4000)
     texts = {(row.conv_id, row.part): row.text for row in found.collect()}
-    assert "".join(texts.pop((5, part)) for part in range(3)) == "".join(f"u:{n};" for n in range(9000))
+    assert "".join(texts.pop((5, part)) for part in range(3)) == "".join(
+        f"u:{n};" for n in range(9000)
+    )
     assert texts.pop((2, 0)) in ("u:tie;a:tie;", "a:tie;u:tie;")
     assert texts == {
         (1, 0): "unknown:first;u:;a:last;",

@@ -13,7 +13,9 @@ ITEMS = "item_id bigint, text string"
 
 def by_all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     def sets(rows: list[tuple]) -> list[tuple]:
-        words = (regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for _, text in set(rows))
+        words = (
+            regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for _, text in set(rows)
+        )
         return [(row[0], shingles_of(own, 5)) for row, own in zip(set(rows), words)]
 
     wanted = sets(items)
@@ -36,7 +38,9 @@ def test_items_of_every_size_match_exactly_down_to_the_threshold(spark):
         docs.append(text.upper().replace(" ", ",\n"))
     docs.append(f"{prose('before', 20_000)} {items[4][1]} {items[9][1]} {prose('after', 20_000)}")
     docs = list(enumerate(docs)) + odd_rows()
-    items += [items[4], (None, prose("nameless", 30)), (1, None), (2, "?!"), (4, prose("repeated", 40))]
+    items += [
+        items[4], (None, prose("nameless", 30)), (1, None), (2, "?!"), (4, prose("repeated", 40))
+    ]
 
     found = Decontaminator().matches(table(spark, docs), table(spark, items, ITEMS))
     expected = by_all_pairs(docs, items)

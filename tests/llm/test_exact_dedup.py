@@ -15,9 +15,10 @@ from tests.llm.corpus import CLASHING, odd_rows, prose, table
 def by_dictionary(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub(r"[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        content = re.sub(r"[ \t-\r]", "", text or "").encode()
+        groups[content].append((-len(text or ""), doc_id is None, doc_id))
     return [
-        (member[-1], min(group)[-1], len(group), rank == 0, hashlib.sha256(content.encode()).hexdigest())
+        (member[-1], min(group)[-1], len(group), rank == 0, hashlib.sha256(content).hexdigest())
         for content, group in groups.items()
         for rank, member in enumerate(sorted(group))
     ]

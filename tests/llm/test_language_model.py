@@ -77,7 +77,9 @@ def test_scores_match_the_textbook(spark, tmp_path, order):
     found = KneserNey.load(spark, str(tmp_path)).score(table(spark, training + unseen))
 
     textbook = Textbook([text for _, text in training], order)
-    expected = [(doc_id, len(words_of(text)) + 1, textbook.score(text)) for doc_id, text in training + unseen]
+    expected = [
+        (doc_id, len(words_of(text)) + 1, textbook.score(text)) for doc_id, text in training + unseen
+    ]
     assert_rows(
         found.select("doc_id", "n_tokens", "score", "perplexity"),
         [(doc_id, size, score, 10 ** (-score / size)) for doc_id, size, score in expected],

@@ -32,7 +32,8 @@ def test_later_windows_go_and_overlapping_ones_merge(spark):
         (None, "a\nb\nc"),
     ]
     found = {row.doc_id: row for row in remove_repeated_lines(table(spark, rows)).collect()}
-    assert {doc_id: row.text for doc_id, row in found.items()} == dict(rows) | {2: "new\nmore", None: ""}
+    texts = {doc_id: row.text for doc_id, row in found.items()}
+    assert texts == dict(rows) | {2: "new\nmore", None: ""}
     assert list(map(tuple, found[2].removed_spans)) == [(1, 5), (6, 9)]
 
 

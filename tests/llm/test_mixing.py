@@ -64,10 +64,14 @@ def test_odd_rows_are_planned_and_repeated_with_all_their_columns(spark):
 
     mixed = tuples(mixture.apply(docs, weights, plainness()))
     assert set(mixed) <= {(*row, *CLASHING) for row in rows}
-    assert Counter(row[0] for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row[0] for row in mixed) == Counter(
+        row.doc_id for row in plan for _ in range(row.copies)
+    )
 
 
 def test_running_sums_continue_from_slice_to_slice(spark):
-    rows = frame(spark, [(key, n) for key in ("a", None) for n in range(50)], "key string, n bigint")
+    rows = frame(
+        spark, [(key, n) for key in ("a", None) for n in range(50)], "key string, n bigint"
+    )
     found = running_sums(rows, ["key"], ["n"], F.floor(F.sqrt("n")), total=F.col("n"))
     assert_rows(found, [(key, n, n * (n + 1) // 2) for key in ("a", None) for n in range(50)])

@@ -17,7 +17,9 @@ def by_all_pairs(rows: list[tuple], width: int) -> list[tuple]:
         shared = len(first & second)
         if None not in (one, other) and shared and 5 * shared >= 4 * len(first | second):
             group |= dict.fromkeys(joined := group[one] | group[other], joined)
-    return [(doc_id, len(own), min(group[doc_id]), doc_id == min(group[doc_id])) for doc_id, own in sets]
+    return [
+        (doc_id, len(own), min(group[doc_id]), doc_id == min(group[doc_id])) for doc_id, own in sets
+    ]
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -42,7 +42,9 @@ def test_held_out_documents_are_classified_as_labelled(spark, sample_dir):
     for row in found:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    judged = [(labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels]
+    judged = [
+        (labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels
+    ]
     for label in (0, 1):
         assert np.mean([predicted == label for own, predicted in judged if own == label]) > 0.8
 
@@ -53,7 +55,9 @@ def test_held_out_labels_and_other_columns_have_no_influence(spark, small_dir, t
     docs = read_table(spark, small_dir, "documents").select("doc_id", "text").repartition(3)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert_rows(jobs.quality_scores(spark, str(tmp_path)), tuples(jobs.quality_scores(spark, small_dir)))
+    assert_rows(
+        jobs.quality_scores(spark, str(tmp_path)), tuples(jobs.quality_scores(spark, small_dir))
+    )
 
 
 def test_odd_rows_are_scored_and_good_ones_keep_their_columns(spark):

@@ -16,7 +16,9 @@ from tests.llm.corpus import odd_rows, prose, stored_rows, table
 def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
     """Each row's id, bytes, number of removed spans, and the bytes that stay."""
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     results = []
     for (doc_id, _), text in zip(rows, texts):
         gone = np.zeros(len(text), bool)

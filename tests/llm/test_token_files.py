@@ -79,7 +79,9 @@ def test_the_job_reports_from_compressed_files_that_reveal_damage(spark, small_d
     block = files[0].read_bytes()
     unpack_block(block)
     # Deliberately corrupted: a flipped bit in a document's id, one in the ids, and a cut.
-    flipped = (block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in (21, len(block) - 99))
+    flipped = (
+        block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in (21, len(block) - 99)
+    )
     for damaged in (*flipped, block[:-1], block[:5]):
         with pytest.raises(CorruptBlock):
             unpack_block(damaged)
