@@ -78,7 +78,8 @@ def test_scores_match_the_textbook(spark, tmp_path, order):
 
     textbook = Textbook([text for _, text in training], order)
     expected = [
-        (doc_id, len(words_of(text)) + 1, textbook.score(text)) for doc_id, text in training + unseen
+        (doc_id, len(words_of(text)) + 1, textbook.score(text))
+        for doc_id, text in training + unseen
     ]
     assert_rows(
         found.select("doc_id", "n_tokens", "score", "perplexity"),

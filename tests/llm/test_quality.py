@@ -43,7 +43,9 @@ def test_held_out_documents_are_classified_as_labelled(spark, sample_dir):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     judged = [
-        (labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels
+        (labels[row.doc_id], row.predicted)
+        for row in found
+        if row.held_out and row.doc_id in labels
     ]
     for label in (0, 1):
         assert np.mean([predicted == label for own, predicted in judged if own == label]) > 0.8
