@@ -18,7 +18,7 @@ from ratehouse.functions.columns import present
 from ratehouse.functions.prices import move_factor, spread
 from ratehouse.functions.times import MICROS_PER_SECOND, day_start, hour_start, micros_between
 from ratehouse.operators.joins import asof_join
-from ratehouse.operators.ordered import following, previous
+from ratehouse.operators.ordered import OrderedGroups, following, last_known, previous
 from ratehouse.operators.quantiles import median, order_statistics, value_count
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.schemas import OFFICIAL, PARALLEL, PRICES, QUOTE_ORDER, SERIES, UPDATED_AT
@@ -191,15 +191,19 @@ def spread_cube(quotes: DataFrame) -> DataFrame:
 
 def gap_to_official(quotes: DataFrame) -> DataFrame:
     """Each other house's quote against the official rate of its currency at that moment."""
-    quotes, official = priced(quotes), F.col("casa") == OFFICIAL
-    return asof_join(
-        quotes.where(~official).select("quote_id", *SERIES, UPDATED_AT, "venta"),
-        quotes.where(official),
-        ["moneda"],
-        at=QUOTE_ORDER,
-        since=QUOTE_ORDER,
-        values={"oficial_at": F.col(UPDATED_AT), "oficial_venta": F.col("venta")},
-    ).withColumn("gap_ratio", F.col("venta") / F.col("oficial_venta"))
+    quotes = priced(quotes).select("quote_id", *SERIES, UPDATED_AT, "venta")
+    # Both sides come from one scan. At the same moment, the official quotes come first.
+    timeline = quotes.withColumn("other", F.col("casa") != OFFICIAL)
+    return (
+        OrderedGroups.of(timeline, ["moneda"], [UPDATED_AT, "other", "quote_id"])
+        .add(
+            oficial_at=last_known(F.when(~F.col("other"), F.col(UPDATED_AT))),
+            oficial_venta=last_known(F.when(~F.col("other"), F.col("venta"))),
+        )
+        .rows.where("other")
+        .drop("other")
+        .withColumn("gap_ratio", F.col("venta") / F.col("oficial_venta"))
+    )
 
 
 def convert_amounts(

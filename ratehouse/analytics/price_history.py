@@ -47,17 +47,18 @@ def is_late(allowed: timedelta = timedelta(hours=24)) -> Column:
     return F.col("run_at") - F.col(UPDATED_AT) > F.lit(allowed)
 
 
-def restate(history: VersionedTable, quotes: DataFrame, late: DataFrame) -> DataFrame:
-    """Fold ``late`` quotes into stored price versions, and return the versions that this changes.
+def restate(history: VersionedTable, base: int, quotes: DataFrame, late: DataFrame) -> DataFrame:
+    """Fold ``late`` quotes into version ``base`` of a history; return the versions that change.
 
-    ``quotes`` is all of bronze, the late quotes included. Only their series are rebuilt.
+    ``quotes`` is all of bronze, the late quotes included. Only their series are rebuilt. Since the
+    base stays readable, a repeated call gives the same table and the same report.
     """
     affected = materialize(placed(late).select(*SERIES).distinct(), "late-series")
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, affected, SERIES, "left_semi")
 
-    before = history.read()
+    before = history.read(base)
     untouched = lookup_join(before, affected, SERIES, "left_anti")
     after = history.replace(untouched.unionByName(price_versions(of_affected(quotes)))).read()
     return version_changes(of_affected(before), of_affected(after))

@@ -3,13 +3,17 @@
 import argparse
 import inspect
 import logging
+import time
+import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
+from itertools import count, islice
 
 from pyspark.sql import SparkSession
 
-from ratehouse.layers.etl import KeyedEtl, PositionalEtl
+from ratehouse.functions.times import utc_now
+from ratehouse.layers.etl import Etl, KeyedEtl, PositionalEtl
 from ratehouse.operators.cleaning import stamp
 from ratehouse.plans.catalog import all_jobs
 from ratehouse.session import build_session
@@ -18,6 +22,7 @@ from ratehouse.sources.jdbc import SETTINGS_PREFIX, Database
 
 _TRANSPORTS = {"live": http.http_get, "recorded": http.play_back}
 _PARSERS: dict[object, Callable[[str], object]] = {
+    bool: {"true": True, "false": False}.__getitem__,
     int: int,
     float: float,
     date: date.fromisoformat,
@@ -42,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    values = {}
+    values = {"load_at": utc_now()} if "load_at" in parameters else {}
     for name, text in options.parameters:
         if name not in parameters:
             raise SystemExit(f"{options.job} takes {', '.join(parameters) or 'no parameters'}")
@@ -62,7 +67,15 @@ def _poll(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.export and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         raise SystemExit(f"--export needs the setting {SETTINGS_PREFIX}url")
     etl = (PositionalEtl if options.positional else KeyedEtl)(spark, options.root)
-    run_at = options.at or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    status, started = 0, time.monotonic()
+    for number in islice(count(), options.runs if options.every else 1):
+        time.sleep(max(started + number * options.every - time.monotonic(), 0))
+        run_at = options.at if options.at and not number else utc_now()
+        status |= _poll_once(spark, etl, run_at, options)
+    return status
+
+
+def _poll_once(spark: SparkSession, etl: Etl, run_at: datetime, options: argparse.Namespace) -> int:
     run = stamp(spark.range(1, numPartitions=1), "run_at", run_at)
     requests = http.requests_of_runs(run, options.base_url, dict(options.endpoints))
     cancelled = etl.poll(requests, run_at, http.http_get, timeout=options.timeout, tasks=1)
@@ -79,6 +92,8 @@ def _poll(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _convert(text: str, annotation: object) -> object:
+    if isinstance(annotation, types.UnionType):
+        return _convert(text, typing.get_args(annotation)[0])
     if typing.get_origin(annotation) is tuple:
         return tuple(_convert(part, typing.get_args(annotation)[0]) for part in text.split(","))
     return _PARSERS.get(annotation, str)(text)
@@ -107,11 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", type=_pair, nargs="*", metavar="NAME=VALUE")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
 
-    poll = commands.add_parser("poll", parents=[session], help="poll endpoints once and load them")
+    poll = commands.add_parser("poll", parents=[session], help="poll endpoints and load the quotes")
     poll.add_argument("root", help="the folder of the lake and warehouse")
     poll.add_argument("base_url")
     poll.add_argument("endpoints", type=_pair, nargs="+", metavar="FEED=PATH")
     poll.add_argument("--at", type=datetime.fromisoformat, help="the time of a run to resume")
+    poll.add_argument("--every", type=float, default=0.0, help="seconds from one run to the next")
+    poll.add_argument("--runs", type=int, help="with --every, stop after so many runs")
     poll.add_argument("--timeout", type=float, default=30.0, help="seconds to wait for a host")
     poll.add_argument("--positional", action="store_true", help="key by position, not by series")
     poll.add_argument("--export", action="store_true", help="mirror the tables over JDBC")

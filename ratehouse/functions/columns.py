@@ -56,6 +56,12 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def fingerprint(*names: str) -> Column:
+    """A hash of some columns, wide enough that its sum identifies a set of rows in any order."""
+    columns = [F.col(quoted(name)) for name in names]
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+
+
 def first_label(rules: Mapping[str, Column]) -> Column:
     """The label of the first condition that holds, or null."""
     matches = [F.when(condition, label) for label, condition in rules.items()]

@@ -4,7 +4,7 @@ Several built-ins, ``date_trunc`` and ``unix_micros`` among them, pass a ``times
 the session's zone and so shift times around a daylight-saving change. These functions avoid them.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ _ISO_TIME = (
 )
 
 
+def utc_now() -> datetime:
+    """The present moment on the wall clock of UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_clock(moment: date | datetime) -> Column:
     """A literal ``timestamp_ntz``; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -8,14 +8,15 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.layers import silver
-from ratehouse.layers.bronze import Bronze
-from ratehouse.layers.feeds import restore_feed, store_by_feed
+from ratehouse.layers.bronze import Bronze, batch_name
+from ratehouse.layers.feeds import overwrite_by_feed, restore_feed
 from ratehouse.layers.quarantine import LONG_TEXT, UNUSABLE_TIME, missing
 from ratehouse.layers.warehouse import Dimension
+from ratehouse.operators.cleaning import conform
 from ratehouse.operators.constraints import ConstraintError, Constraints
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
@@ -25,7 +26,7 @@ from ratehouse.session import side_by_side
 from ratehouse.sources.files import Journal
 from ratehouse.sources.http import Transport, fetch, http_get
 from ratehouse.sources.jdbc import Database, DatabaseTable
-from ratehouse.sources.lake import empty_frame
+from ratehouse.sources.lake import empty_frame, publish
 from ratehouse.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ class Etl(ABC):
     """The lake and warehouse under one storage ``root``.
 
     Every step of a run is safe to repeat, so a run that stopped anywhere is simply started again
-    with the same responses and load time. A run that finished is skipped.
+    with the same responses and load time. Runs go forward in time: one from before the newest is
+    skipped if it has been done with these responses, and is an error otherwise.
     """
 
     def __init__(
@@ -98,27 +100,29 @@ class Etl(ABC):
 
     def run(self, responses: DataFrame, load_at: datetime) -> dict[str, list[str]]:
         """Load one run's responses. Return the feeds whose merge was cancelled, and why."""
-        load_id = _load_id(load_at)
-        if load_id in self._state["runs"]:
-            _log.info("the run of %s has already finished", load_at)
-            return self._state["runs"][load_id]
-
-        self.bronze.ingest(responses, load_id)
-        quotes = self._refresh_silver(load_id)
-        feeds = sorted(row.feed for row in quotes.select("feed").distinct().collect())
-        cancelled = self._merge(quotes, feeds, load_at)
+        run, batch = _load_id(load_at), batch_name(responses)
+        if run < self._state["run"]:
+            done = self._journal.last_where(lambda entry: entry["run"] <= run) or {}
+            if (done.get("run"), done.get("batch")) == (run, batch):
+                _log.info("the run of %s has already finished", load_at)
+                return done["cancelled"]
+            if responses.isEmpty():
+                return {}
+            raise ValueError(f"{self._root} has moved past {load_at}; load these responses later")
+
+        with self.bronze.landing(responses, f"{run}-{batch}") as landed:
+            quotes = self._refresh_silver(landed)
+        outcomes = self._merge(quotes, load_at)
+        cancelled = {feed: reasons for feed, reasons in outcomes.items() if reasons}
+        feeds = sorted({*self._state["feeds"], *outcomes})
         self._journal.write(
-            {
-                "keys": self._state["keys"],
-                "feeds": sorted({*self._state["feeds"], *feeds}),
-                "runs": self._state["runs"] | {load_id: cancelled},
-            }
+            self._state | dict(feeds=feeds, run=run, batch=batch, cancelled=cancelled)
         )
         return cancelled
 
     def quarantined(self, load_at: datetime) -> DataFrame:
         """The responses and records that one run could not use."""
-        return self.bronze.read_quarantine().where(F.col("load_id") == _load_id(load_at))
+        return self.bronze.read_quarantine().where(F.col("load_id").startswith(_load_id(load_at)))
 
     def dimension(self, feed: str) -> Dimension:
         """The warehouse table of one feed."""
@@ -156,26 +160,29 @@ class Etl(ABC):
             mirror.reload(rows)
 
     @abstractmethod
-    def _refresh_silver(self, load_id: str) -> DataFrame:
-        """Overwrite silver after a load has landed in bronze, and return it for all feeds."""
+    def _refresh_silver(self, landed: DataFrame) -> DataFrame:
+        """Overwrite silver after these rows have landed in bronze, and return it for all feeds."""
 
     @property
     def _state(self) -> dict:
-        return self._journal.latest or {"keys": list(self._keys), "feeds": [], "runs": {}}
+        return self._journal.latest or {"keys": list(self._keys), "feeds": [], "run": ""}
 
-    def _merge(self, quotes: DataFrame, feeds: list[str], load_at: datetime) -> dict[str, list]:
-        """Merge the feeds side by side, which their separate staging tables allow."""
+    def _merge(self, quotes: DataFrame, load_at: datetime) -> dict[str, list[str]]:
+        """Stage and validate all feeds at once, then merge each. Returns each one's faults."""
+        staged = conform(quotes, f"feed string, {self._staging_schema}")
+        staged = publish(staged, f"{self._root}/warehouse/staging")
+        verdicts = Constraints(self._keys, TEXT_LIMITS).verdicts(staged, per=["feed"]).collect()
 
-        def merge_feed(feed: str) -> list[str]:
+        def merge_feed(verdict: Row) -> tuple[str, list[str]]:
+            stage = staged.where(F.col("feed") == verdict.feed).drop("feed")
             try:
-                self.dimension(feed).load(quotes.where(F.col("feed") == feed), load_at)
+                self.dimension(verdict.feed).merge(stage, verdict, load_at)
             except ConstraintError as rejection:
-                _log.warning("the merge of feed %r was cancelled: %s", feed, rejection)
-                return rejection.reasons
-            return []
+                _log.warning("the merge of feed %r was cancelled: %s", verdict.feed, rejection)
+                return verdict.feed, rejection.reasons
+            return verdict.feed, []
 
-        outcomes = side_by_side(self._spark, *(partial(merge_feed, feed) for feed in feeds))
-        return {feed: reasons for feed, reasons in zip(feeds, outcomes) if reasons}
+        return dict(side_by_side(self._spark, *(partial(merge_feed, each) for each in verdicts)))
 
 
 class KeyedEtl(Etl):
@@ -195,9 +202,9 @@ class KeyedEtl(Etl):
         bronze = Bronze(spark, root, quarantine_if=UNUSABLE_TIME | missing(*keys) | LONG_TEXT)
         super().__init__(spark, root, feeds, keys, RATE, bronze)
 
-    def _refresh_silver(self, load_id: str) -> DataFrame:
+    def _refresh_silver(self, landed: DataFrame) -> DataFrame:
         order = [UPDATED_AT, *_ARRIVAL]
-        landed = silver.clean(self.bronze.read().where(F.col("load_id") == load_id), *order)
+        landed = silver.clean(landed, *order)
         table = VersionedTable(self._spark, f"{self._root}/silver").create(landed.schema)
         candidates = landed.unionByName(restore_feed(table.read()))
         table.replace(latest_per_key(candidates, ["feed", *self._keys], order), ["feed"])
@@ -215,6 +222,6 @@ class PositionalEtl(Etl):
         bronze = Bronze(spark, root, quarantine_if=UNUSABLE_TIME, replace_dates=True)
         super().__init__(spark, root, feeds, ["id"], STAGING, bronze)
 
-    def _refresh_silver(self, load_id: str) -> DataFrame:
+    def _refresh_silver(self, landed: DataFrame) -> DataFrame:
         quotes = silver.last_quotes(self.bronze.read(), tail_sizes(self._feeds), _ARRIVAL)
-        return store_by_feed(quotes, f"{self._root}/silver")
+        return overwrite_by_feed(quotes, f"{self._root}/silver")

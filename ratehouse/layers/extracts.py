@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import present
 from ratehouse.operators.cleaning import add_date_hour
@@ -11,19 +10,19 @@ from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.ordered import OrderedGroups
 from ratehouse.operators.selection import advancing, latest_per_key, newer_than
 from ratehouse.schemas import QUOTE_ORDER, SERIES
-from ratehouse.sources.lake import read_dataset, write_partitions
+from ratehouse.sources.files import exists
+from ratehouse.sources.lake import publish, read_dataset, read_dates, write_partitions
 from ratehouse.sources.versioned import VersionedTable
 
 
 def store_full(extract: DataFrame, path: str) -> DataFrame:
-    """Replace the dataset by the extract and return what is stored.
+    """Replace a plain Parquet dataset by the extract and return what is stored.
 
     An empty extract, as after a failed poll, changes nothing, and neither does a failed write.
     """
-    table = VersionedTable(extract.sparkSession, path).create(extract.schema)
-    if not extract.isEmpty():
-        table.replace(extract)
-    return table.read()
+    if exists(extract.sparkSession, path) and extract.isEmpty():
+        return read_dataset(extract.sparkSession, path, extract.schema)
+    return publish(extract, path)
 
 
 def store_increment(
@@ -37,13 +36,14 @@ def store_increment(
 
     ``order`` is the update time followed by its tie-breakers. Any number of runs are handled in one
     pass, with the result of applying them oldest first. Runs that were stored before add nothing.
+    Each key's newest row is committed with the append, and a load reads nothing else.
     """
     time = order[0]
     rows = rows.where(present(*keys, time))
     table = VersionedTable(rows.sparkSession, path).create(rows.schema)
-    offers = newer_than(latest_per_key(rows, [*keys, run], order), table.read(), keys, time)
+    offers = newer_than(latest_per_key(rows, [*keys, run], order), table.read_open(), keys, time)
     fresh = advancing(OrderedGroups.of(offers, keys, [run], sized_by=rows), time).rows
-    return table.append(fresh).read()
+    return table.append(fresh, lambda known: latest_per_key(known, keys, order)).read_sealed()
 
 
 def store_snapshots(
@@ -51,13 +51,18 @@ def store_snapshots(
 ) -> DataFrame:
     """Add each run's rows under its ``run_date`` and ``run_hour``; return what is stored.
 
-    Stored files are never touched, and a run that is already stored is not added again. If the rows
-    have a ``row_id``, a run that a crash left partly stored is completed.
+    Stored files are never touched. Only the rows that a run still lacks are added, so a repeated
+    run adds nothing and one that a crash left partly stored is completed. Rows are compared by
+    ``row_id``, or else whole, counting their copies.
     """
-    spark, identity = rows.sparkSession, [run, row_id] if row_id else [run]
-    rows = add_date_hour(rows, run, "run_date", "run_hour")
-    recent = F.col("run_date") >= rows.agg(F.min("run_date")).scalar()
-    stored = read_dataset(spark, path, rows.schema).where(recent).select(*identity).distinct()
-    fresh = lookup_join(rows, stored, identity, "left_anti")
-    write_partitions(fresh, path, ["run_date", "run_hour"], "append")
-    return read_dataset(spark, path, rows.schema)
+    partition_by = ["run_date", "run_hour"]
+    rows = add_date_hour(rows, run, *partition_by)
+    stored = read_dates(path, rows, partition_by, "run_date")
+    if not stored.inputFiles():
+        fresh = rows
+    elif row_id:
+        fresh = lookup_join(rows, stored.select(run, row_id).distinct(), [run, row_id], "left_anti")
+    else:
+        fresh = rows.exceptAll(stored.select(*rows.columns))
+    write_partitions(fresh, path, partition_by, "append")
+    return read_dataset(rows.sparkSession, path, rows.schema)

@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from ratehouse.sources.lake import read_dataset, replace_partitions
+from ratehouse.sources.lake import publish, read_dataset, replace_partitions
 
 
-def store_by_feed(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the feeds, or their partitions, that occur in ``rows``; return all that is stored."""
-    replace_partitions(rows, path, ["feed", *partition_by], gather=bool(partition_by))
+def store_by_feed(rows: DataFrame, path: str, date: str) -> DataFrame:
+    """Replace the dates that ``rows`` carry for each feed; return all that is stored."""
+    replace_partitions(rows, path, ["feed", date])
     return restore_feed(read_dataset(rows.sparkSession, path, rows.schema)).select(*rows.columns)
 
 
+def overwrite_by_feed(rows: DataFrame, path: str) -> DataFrame:
+    """Replace all feeds at once, so that one without rows is left with none, and read them back."""
+    return restore_feed(publish(rows, path, ["feed"], gather=False))
+
+
 def restore_feed(stored: DataFrame) -> DataFrame:
     """Spark reads the folder of an empty partition value as null, but a feed is never null."""
     return stored.fillna({"feed": ""})

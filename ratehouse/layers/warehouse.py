@@ -1,23 +1,24 @@
 """The warehouse layer: type 1 and type 2 tables, loaded through a validated staging table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratehouse.functions.columns import all_labels
 from ratehouse.functions.times import wall_clock
 from ratehouse.operators.cleaning import conform
-from ratehouse.operators.constraints import Constraints
+from ratehouse.operators.constraints import ConstraintError, Constraints
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
 from ratehouse.schemas import PRICES, SERIES, STAGING, TEXT_LIMITS
 from ratehouse.sources.jdbc import DatabaseTable
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, scratch_scope
 from ratehouse.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -27,14 +28,42 @@ CURRENT_RATES = Type1(keys=("id",))
 RATE_HISTORY = Type2(keys=("id",), attributes=(*SERIES, *PRICES), tracked=("venta",))
 STAGING_CONSTRAINTS = Constraints(key=("id",), text_limits=TEXT_LIMITS)
 
+# The reason to reject a batch whose load time lies before one that was applied.
+TOO_LATE = "older_than_table"
+
+
+class RejectedBatches:
+    """The rows of the batches that were refused, each batch once, with its ``reasons``."""
+
+    def __init__(self, spark: SparkSession, path: str, staging_schema: str = STAGING):
+        self._table = VersionedTable(spark, path)
+        verdict = "reasons array<string>, digest string"
+        self._schema = f"{staging_schema}, load_at timestamp_ntz, {verdict}"
+
+    def read(self) -> DataFrame:
+        """All rejected rows."""
+        return self._table.create(self._schema).read()
+
+    def others(self, verdicts: DataFrame) -> DataFrame:
+        """The verdicts on batches that are not kept here."""
+        batch = ["load_at", "digest"]
+        return verdicts.join(self.read().select(*batch).distinct(), batch, "left_anti")
+
+    def add(self, batches: DataFrame, verdicts: DataFrame) -> None:
+        """Keep the batches that these verdicts are about."""
+        reasons = verdicts.select("load_at", "reasons", "digest")
+        self._table.create(self._schema).append(lookup_join(batches, reasons, ["load_at"]))
+        _log.warning("rejected batches went to %s", self._table.path)
+
 
 class Dimension:
     """A warehouse table under ``root``, with its staging table and its rejected batches.
 
     Opening it creates the tables that are absent: the warehouse table starts from the Parquet
     dataset ``seed``, which is neither copied nor changed, or else empty. Each commit records the
-    loads it contains, so a load that is offered again is skipped. The versions that a type 2 load
-    closes are sealed, and later loads neither read nor write them.
+    time and a digest of the loads that it adds. A batch that is offered again is skipped, another
+    batch under the newest load time is merged, and any other batch from before then is rejected.
+    The versions that a type 2 load closes are sealed, and later loads neither read nor write them.
     """
 
     def __init__(
@@ -48,10 +77,12 @@ class Dimension:
         seed: str | None = None,
     ):
         self.rules = rules
+        self._spark = spark
+        self._root = root
         self._constraints = Constraints(rules.keys, text_limits)
         self._staging_schema = staging_schema
-        self.staging = VersionedTable(spark, f"{root}/staging").create(staging_schema)
-        self.rejected = VersionedTable(spark, f"{root}/rejected")
+        self.staging = VersionedTable(spark, f"{root}/staging")
+        self.rejected = RejectedBatches(spark, f"{root}/rejected", staging_schema)
         self.table = VersionedTable(spark, f"{root}/table")
         if seed:
             self.table.adopt(seed, seeded=True)
@@ -62,49 +93,86 @@ class Dimension:
         """The whole warehouse table."""
         return self.table.read()
 
+    def loads(self) -> list[datetime]:
+        """The times of the loads that the table contains."""
+        times = {time for notes in self.table.past_notes() for time in notes.get("loads", ())}
+        return sorted(map(datetime.fromisoformat, times))
+
     def load(self, batch: DataFrame, load_at: datetime) -> None:
-        """Stage a batch and merge it. An invalid one raises ``ConstraintError`` instead."""
-        if load_at in _loads(self.table):
-            _log.info("%s already contains the load of %s", self.table.path, load_at)
-            return
+        """Stage a batch and merge it. An invalid or late one raises ``ConstraintError`` instead."""
         stage = self.staging.replace(conform(batch, self._staging_schema)).read()
-        self._constraints.enforce(stage)
-        self._commit(self.rules.merge(self.table.read_open(), stage, load_at), [load_at])
+        self.merge(stage, self._constraints.verdicts(stage).first(), load_at)
+
+    def merge(self, stage: DataFrame, verdict: Row, load_at: datetime) -> None:
+        """The second half of ``load``, for a batch that has been staged and given its verdict."""
+        if self._contains(load_at, verdict.digest):
+            _log.info("%s already contains this load of %s", self.table.path, load_at)
+        elif reasons := verdict.reasons + [TOO_LATE] * (load_at < self._newest_load()):
+            raise ConstraintError(reasons)
+        else:
+            with scratch_scope(self._spark):
+                merged = self.rules.merge(self.table.read_open(), stage, load_at)
+                self._commit(merged, {load_at: verdict.digest})
 
     def catch_up(self, batches: DataFrame, batches_per_commit: int = 64) -> None:
         """Apply the batches, told apart by ``load_at``, that were not handled yet, oldest first.
 
-        Invalid batches go to the ``rejected`` table with their ``reasons``. The others are merged
-        several to a commit, which gives the same table as one by one for a fraction of the work.
+        Invalid and late batches go to the ``rejected`` table. The others are merged several to a
+        commit, which gives the same table as one by one for a fraction of the work.
         """
         batches = conform(batches, f"{self._staging_schema}, load_at timestamp_ntz")
-        verdicts = materialize(self._constraints.verdicts(batches, ["load_at"]), "verdicts")
-        explained = lookup_join(batches, verdicts.select("load_at", "reasons"), ["load_at"])
-        self.rejected.create(explained.schema)
-
-        handled = _loads(self.table) | _loads(self.rejected)
-        in_order = verdicts.select("load_at", "accepted").orderBy("load_at").toLocalIterator()
-        pending = (verdict for verdict in in_order if verdict.load_at not in handled)
-        for group in batched(pending, batches_per_commit):
-            if invalid := [verdict.load_at for verdict in group if not verdict.accepted]:
-                rows = _of_loads(explained, invalid)
-                self.rejected.append(rows, loads=_with_loads(self.rejected, invalid))
-                _log.warning("%d invalid batches went to %s", len(invalid), self.rejected.path)
-            if valid := [verdict.load_at for verdict in group if verdict.accepted]:
-                rows = self.rules.replay(self.table.read_open(), _of_loads(batches, valid))
-                self._commit(rows, valid)
-
-    def _commit(self, rows: DataFrame, loads: Sequence[datetime]) -> None:
-        contained = _with_loads(self.table, loads)
+        late = all_labels({TOO_LATE: F.col("load_at") < wall_clock(self._newest_load())})
+        verdicts = self._constraints.verdicts(batches, ["load_at"])
+        verdicts = self.rejected.others(verdicts.withColumn("reasons", F.concat("reasons", late)))
+        with scratch_scope(self._spark):
+            verdicts = materialize(verdicts, "verdicts")
+            in_order = verdicts.orderBy("load_at").toLocalIterator()
+            pending = (each for each in in_order if not self._contains(each.load_at, each.digest))
+            for group in batched(pending, batches_per_commit):
+                if invalid := [each.load_at for each in group if each.reasons]:
+                    self.rejected.add(_of_loads(batches, invalid), verdicts)
+                if valid := {each.load_at: each.digest for each in group if not each.reasons}:
+                    rows = self.rules.replay(self.table.read_open(), _of_loads(batches, valid))
+                    self._commit(rows, valid)
+
+    def _newest_load(self) -> datetime:
+        return max(_loads(self.table.notes), default=datetime.min)
+
+    def _contains(self, load_at: datetime, digest: str) -> bool:
+        if load_at > self._newest_load():
+            return False
+        notes = self.table.last_notes_where(
+            lambda its: min(_loads(its), default=load_at) <= load_at
+        )
+        return _loads(notes).get(load_at) == digest
+
+    def _commit(self, rows: DataFrame, digests: Mapping[datetime, str]) -> None:
+        loads = {load_at.isoformat(): digest for load_at, digest in digests.items()}
         if isinstance(self.rules, Type1):
-            self.table.replace(rows, loads=contained)
+            self.table.replace(rows, loads=loads)
             return
         settled = ~F.col(self.rules.current)
         # Loads leave every key sound, so only a seed can bring closed versions that still matter.
+        # They are found once and stored.
         if self.table.notes.get("seeded"):
-            anchors = materialize(self.rules.anchors(self.table.read_open()), "anchors")
-            settled = F.when(F.col(self.rules.surrogate).isin(anchors), False).otherwise(settled)
-        self.table.revise(rows, seal=settled, loads=contained)
+            anchors = VersionedTable(self._spark, f"{self._root}/anchors")
+            if not anchors.version:
+                anchors.replace(self.rules.anchors(self.table.read_open()))
+            is_anchor = F.col(self.rules.surrogate).isin(anchors.read())
+            settled = F.when(is_anchor, False).otherwise(settled)
+        self.table.revise(rows, seal=settled, loads=loads)
+
+
+def stage_newest(staging: VersionedTable, rejected: RejectedBatches, batches: DataFrame) -> None:
+    """Replace the staged rows by the newest valid batch, if any, and keep the invalid ones."""
+    batches = conform(batches, f"{STAGING}, load_at timestamp_ntz")
+    with scratch_scope(staging.spark):
+        verdicts = materialize(STAGING_CONSTRAINTS.verdicts(batches, ["load_at"]), "verdicts")
+        invalid = rejected.others(verdicts.where("NOT accepted"))
+        if not invalid.isEmpty():
+            rejected.add(batches, invalid)
+        if newest := verdicts.where("accepted").agg(F.max("load_at")).first()[0]:
+            staging.replace(conform(_of_loads(batches, [newest]), staging.read().schema))
 
 
 def stage_in_database(
@@ -130,13 +198,9 @@ def stage_in_database(
     return rejected
 
 
-def _loads(table: VersionedTable) -> set[datetime]:
-    return set(map(datetime.fromisoformat, table.notes.get("loads", [])))
-
-
-def _with_loads(table: VersionedTable, loads: Sequence[datetime]) -> list[str]:
-    return [*table.notes.get("loads", []), *(load_at.isoformat() for load_at in loads)]
+def _loads(notes: dict) -> dict[datetime, str]:
+    return {datetime.fromisoformat(time): digest for time, digest in notes.get("loads", {}).items()}
 
 
-def _of_loads(batches: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+def _of_loads(batches: DataFrame, loads: Iterable[datetime]) -> DataFrame:
     return batches.where(F.col("load_at").isin(*map(wall_clock, loads)))

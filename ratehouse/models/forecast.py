@@ -2,8 +2,8 @@
 
 Rates are close to a random walk and houses ignore small moves of the market, so the last close is
 hard to beat. The exception is a series that stayed silent through a large move, such as a
-devaluation: its next close catches up. The model learns how much of such a move to add, and how
-wide the interval must be after that and after quiet silences of different lengths.
+devaluation: its next close catches up. The model learns from what size on a move counts, how much
+of it to add, and how wide the interval must be after that and after quiet silences.
 """
 
 import math
@@ -23,11 +23,14 @@ from ratehouse.sources.scratch import materialize
 # Cases 0 to 3 are quiet silences of 1, 2-3, 4-7 and more days; the last is a missed large move.
 _MISSED_MOVE = 4
 _CATCH_UP_SHARES = [0.0, 0.25, 0.5, 0.75, 1.0]
-_MIN_EXAMPLES = 30
+_LARGE_MOVES = [0.01, 0.02, 0.04, 0.08, 0.16]
+
+# The fit of all cases together counts for this many examples in the fit of each.
+_POOLED_WEIGHT = 10
 
 # Moves are logarithms. One that halves or doubles a price overnight is a slipped decimal point.
-_LARGE_MOVE = 0.05
 _LARGEST_REAL_MOVE = math.log(2)
+_UNTRAINED_HALF_WIDTH = 0.015
 
 
 class CaseFit(NamedTuple):
@@ -37,12 +40,11 @@ class CaseFit(NamedTuple):
     half_width: float
 
 
-_UNTRAINED = CaseFit(catch_up=0.0, half_width=0.015)
-
-
 def backtest(quotes: DataFrame, train_before: date, coverage: int = 80) -> DataFrame:
     """Train on the closes before a date, and forecast every later one with an interval."""
     examples, is_past = close_examples(quotes), F.col("fecha") < train_before
+    examples = materialize(examples, "examples")
+    examples = with_cases(examples, large_move(examples.where(is_past)))
     return predict(examples.where(~is_past), fit(examples.where(is_past), coverage))
 
 
@@ -62,24 +64,35 @@ def close_examples(quotes: DataFrame) -> DataFrame:
     steps = lookup_join(steps, market.select("moneda", "fecha", "opening"), ["moneda", "fecha"])
     then = market.selectExpr("moneda", "fecha AS since", "closing")
 
-    market_move = F.col("opening") - F.col("closing")
-    quiet_case = F.least(F.length(F.bin("silence")), F.lit(_MISSED_MOVE)) - 1
-    case = F.when(F.abs(market_move) > _LARGE_MOVE, _MISSED_MOVE).otherwise(quiet_case)
+    market_move = (F.col("opening") - F.col("closing")).alias("market_move")
     return lookup_join(steps, then, ["moneda", "since"]).select(
-        *SERIES,
-        "fecha",
-        "close_venta",
-        "previous_venta",
-        "move",
-        market_move.alias("market_move"),
-        case.alias("case_no"),
+        *SERIES, "fecha", "close_venta", "previous_venta", "move", "silence", market_move
     )
 
 
+def large_move(examples: DataFrame) -> float:
+    """The size of a market move from which on following it would have erred least."""
+
+    def total_error(size: float) -> Column:
+        followed = F.when(F.abs("market_move") > size, F.col("market_move")).otherwise(0.0)
+        return F.sum(F.least(F.abs(F.col("move") - followed), F.lit(_LARGEST_REAL_MOVE)))
+
+    errors = examples.agg(*(F.round(F.zeroifnull(total_error(size)), 6) for size in _LARGE_MOVES))
+    return min(zip(errors.first(), _LARGE_MOVES), key=lambda trial: (trial[0], -trial[1]))[1]
+
+
+def with_cases(examples: DataFrame, large: float) -> DataFrame:
+    """Add each example's ``case_no``, given the size from which on a market move is large."""
+    quiet_case = F.least(F.length(F.bin("silence")), F.lit(_MISSED_MOVE)) - 1
+    case = F.when(F.abs("market_move") > large, _MISSED_MOVE).otherwise(quiet_case)
+    return examples.withColumn("case_no", case)
+
+
 def fit(examples: DataFrame, coverage: int = 80) -> list[CaseFit]:
     """Per case, the share with the least median error and the width that covers its errors.
 
-    A case with too few examples takes the fit of the one before it.
+    Each is blended by weight with no catching up and the mean width of all cases, so a case counts
+    for as much as its examples support.
     """
     shares = F.when(F.col("case_no") == _MISSED_MOVE, F.lit(_CATCH_UP_SHARES))
     errors = examples.withColumn("share", F.explode(shares.otherwise(F.lit([0.0])))).withColumn(
@@ -88,14 +101,17 @@ def fit(examples: DataFrame, coverage: int = 80) -> list[CaseFit]:
     statistics = {"n": value_count, "usual": median, "wide": percentile(coverage)}
     best = (
         order_statistics(errors, ["case_no", "share"], "error", **statistics)
-        .where(F.col("n") >= _MIN_EXAMPLES)
         .groupBy("case_no")
-        .agg(F.min(F.struct("usual", "share", "wide")))
+        .agg(F.min(F.struct("usual", "share", "wide", "n")))
     )
-    learned = {case: CaseFit(trial.share, trial.wide) for case, trial in best.collect()}
+    trials = {case: trial[1:] for case, trial in best.collect()}
+    widths = sum(wide * n for _, wide, n in trials.values()) + _UNTRAINED_HALF_WIDTH
+    pooled = widths / (sum(n for _, _, n in trials.values()) + 1)
     fits = []
     for case in range(_MISSED_MOVE + 1):
-        fits.append(learned.get(case, fits[-1] if fits else _UNTRAINED))
+        share, wide, n = trials.get(case, (0.0, 0.0, 0))
+        own = n / (n + _POOLED_WEIGHT)
+        fits.append(CaseFit(own * share, own * wide + (1 - own) * pooled))
     return fits
 
 

@@ -25,24 +25,25 @@ def surrogate_keys(
 ) -> DataFrame:
     """Give rows the consecutive keys that follow ``after``, as a database sequence would.
 
-    The rows are sorted in parallel and stored. A key is then a row's place in its file plus the
-    sizes of the files before, so a retried task or a repeated run assigns the same one. Only the
-    sizes, one per task of the sort, are collected and broadcast.
+    The rows are sorted in parallel and stored with their task's number and their place in it. A key
+    is then that place plus the sizes of the tasks before, so a retried task or a repeated run
+    assigns the same one. Only the sizes, one per task of the sort, are collected and broadcast.
     """
-    stored = materialize(rows.orderBy(*order), "sorted-rows").selectExpr(
-        "*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"
+    placed = rows.orderBy(*order).withColumns(
+        {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    sizes = dict(stored.groupBy("_file").count().collect())
-    # Spark names a file ``part-<task number>-...``, and the sort's tasks hold ascending ranges.
-    files = sorted(sizes, key=lambda file: (int(file.split("-")[1]), file))
-    firsts = accumulate((sizes[file] for file in files), initial=1)
+    stored = materialize(placed, "sorted-rows")
+    tasks = sorted(stored.groupBy("_task").agg(F.min("_place"), F.count("*")).collect())
+    firsts = accumulate((size for _, _, size in tasks), initial=1)
+    shifts = {task: first - lowest for (task, lowest, _), first in zip(tasks, firsts)}
     offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_file": files, "_first": list(firsts)[:-1]}), "_file string, _first bigint"
+        pa.table({"_task": list(shifts), "_shift": list(shifts.values())}),
+        "_task int, _shift bigint",
     )
     return (
-        stored.join(F.broadcast(offsets), "_file")
-        .withColumn(name, F.col("_first") + F.col("_index") + after)
-        .drop("_file", "_first", "_index")
+        stored.join(F.broadcast(offsets), "_task")
+        .withColumn(name, F.col("_place") + F.col("_shift") + after)
+        .drop("_task", "_place", "_shift")
     )
 
 

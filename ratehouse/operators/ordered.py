@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratehouse.functions.columns import ColumnOrName, all_of, quoted
 from ratehouse.session import shuffle_width
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import cached, materialize
 
 # Groups up to this many rows are never cut, however small the table is.
 WHOLE_GROUP_ROWS = "spark.ratehouse.wholeGroupRows"
@@ -29,6 +29,9 @@ _DEFAULT_WHOLE_GROUP_ROWS = 20_000
 _SAMPLES_PER_SHARE = 128
 _SLICES_PER_SHARE = 4
 
+# The pass that sizes the groups keeps this many rows of each task, and ever fewer of the rest.
+_FULLY_SAMPLED_ROWS = 2048
+
 _SLICE, _FIRST_SLICE, _TASK, _CUTS = "_slice", "_first_slice", "_task", "_cuts"
 
 
@@ -166,9 +169,9 @@ class OrderedGroups:
     ) -> Self:
         """Group by ``keys`` and sort by ``order``, ascending with nulls first and without ties.
 
-        This runs a count and a sample of the key and order columns. If ``rows`` are expensive to
-        compute, pass as ``sized_by`` the cheaper rows from which they are aggregated or filtered;
-        they are then computed only once, and stored if slicing has to read them again.
+        This samples the key and order columns, in one pass. If ``rows`` are expensive to compute,
+        pass as ``sized_by`` the cheaper rows from which they are aggregated or filtered; they are
+        then computed only once, and stored if slicing has to read them again.
         """
         if not keys:
             raise ValueError("name at least one key column")
@@ -233,26 +236,31 @@ def _carried_name(name: str) -> str:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Choose where to cut the large groups, and number their slices consecutively from 1.
 
-    Nothing is cut unless some group exceeds one task's fair share of the rows. The sample and the
-    number of slices are fixed multiples of the shuffle width, whatever the size of the data.
+    Nothing is cut unless some group exceeds one task's fair share of the rows. Their number is not
+    known beforehand, so each sampled row carries the number of rows that it stands for. What is
+    sorted, and the number of slices, are fixed multiples of the shuffle width.
     """
-    spark = rows.sparkSession
-    total, width = rows.count(), shuffle_width(spark)
+    spark, width = rows.sparkSession, shuffle_width(rows.sparkSession)
     floor = int(spark.conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
-    share = max(floor, total // width, _SLICES_PER_SHARE)
-    if total <= share:
-        return None
-
-    samples = min(_SAMPLES_PER_SHARE, share)
-    cuts = (
-        rows.select(*keys, *order)
-        .sample(samples / share, seed=0)
-        .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"_n % {samples // _SLICES_PER_SHARE} = 0")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
-    )
-    fetched = cuts.toArrow()
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    weight = F.greatest(place_in_task / _FULLY_SAMPLED_ROWS, F.lit(1.0)).alias("_weight")
+    with cached(rows.select(*keys, *order, weight).where("rand(0) * _weight < 1")) as sample:
+        total = round(sample.agg(F.sum("_weight")).first()[0] or 0)
+        share = max(floor, total // width, _SLICES_PER_SHARE)
+        if total <= share:
+            return None
+
+        least_weight, slice_rows = share / _SAMPLES_PER_SHARE, share / _SLICES_PER_SHARE
+        so_far = F.sum("_weight").over(_so_far(Window.partitionBy(*keys).orderBy(*order)))
+        cuts = (
+            sample.where(F.rand(2**32) * least_weight < F.col("_weight"))
+            .withColumn("_weight", F.greatest("_weight", F.lit(least_weight)))
+            .withColumn("_so_far", so_far)
+            .where(F.col("_so_far") % slice_rows < F.col("_weight"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
+        )
+        fetched = cuts.toArrow()
     counts = [len(points) for points in fetched[_CUTS]]
     if max(counts, default=0) < _SLICES_PER_SHARE:
         return None

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import computed_once, first_label
+from ratehouse.session import REPEATED_MEMBERS
 
 
 def answered() -> Column:
@@ -21,9 +22,11 @@ def decode(responses: DataFrame) -> DataFrame:
 
     The reason is the first that applies of ``connection``, ``http_status``, ``not_json`` (anything
     but exactly one valid JSON value) and ``bad_shape`` (not an object or an array of objects).
-    Repeated member names are valid JSON, so this lets the session accept them; the last one wins.
+    Of repeated member names the last one wins. ``build_session`` allows them; any other session
+    that has made no choice is set to, because Spark reads the setting only when it runs the plan.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if responses.sparkSession.conf.get(REPEATED_MEMBERS, None) is None:
+        responses.sparkSession.conf.set(REPEATED_MEMBERS, "true")
 
     # Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
     # array, ahead of its own hash: the hash is the second element only if nothing else is between.

@@ -60,28 +60,20 @@ class Type2:
         )
 
     def merge(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
-        """The table after one load."""
-        opened = self._keyed(self.openings(history, stage, load_at), self.keys, history)
-        return self.close_changed(history, stage, load_at).unionByName(opened)
+        """The table after one load. Closings and openings follow from one comparison."""
+        ends = self._ends(history, stage, load_at)
+        if history.inputFiles():
+            ends = materialize(ends, "compared")
+        opened = self._keyed(self._opened(history, stage, ends, load_at), self.keys, history)
+        return self._close(history, ends, F.col("_ends")).unionByName(opened)
 
     def close_changed(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
         """The stored versions, with the outdated ones closed. Closed ones bypass the join."""
-        compared = self._against(history.where(self.current), stage, "left")
-        return self._close(history, compared, F.when(F.col("_differs"), load_at.date()))
+        return self._close(history, self._ends(history, stage, load_at), F.col("_ends"))
 
     def openings(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
         """The versions that a load opens, not yet keyed. ``is_first`` marks those of new keys."""
-        compared = self._against(history.where(self.current), stage, "inner")
-        ends = compared.withColumn("_ends", F.when(F.col("_differs"), load_at.date()))
-        start = F.when(F.col("is_first"), F.to_date(self.source_date)).otherwise(load_at.date())
-        return self._vacant(stage, history, ends).select(
-            *self.keys,
-            *self.attributes,
-            start.alias(self.valid_from),
-            F.lit(None).cast("date").alias(self.valid_to),
-            F.lit(True).alias(self.current),
-            "is_first",
-        )
+        return self._opened(history, stage, self._ends(history, stage, load_at), load_at)
 
     def change_set(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
         """Only what a load changes, with a ``change_type`` of close, new or successor."""
@@ -188,6 +180,26 @@ class Type2:
         differs = self._differ(F.col("staged"), F.struct(*self.tracked))
         return lookup_join(versions, staged, self.keys, how).withColumn("_differs", differs)
 
+    def _ends(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
+        """The current versions, with the date ``_ends`` on those that the load closes."""
+        compared = self._against(history.where(self.current), stage, "left")
+        return compared.select(
+            *self.columns, F.when(F.col("_differs"), load_at.date()).alias("_ends")
+        )
+
+    def _opened(
+        self, history: DataFrame, stage: DataFrame, ends: DataFrame, load_at: datetime
+    ) -> DataFrame:
+        start = F.when(F.col("is_first"), F.to_date(self.source_date)).otherwise(load_at.date())
+        return self._vacant(stage, history, ends).select(
+            *self.keys,
+            *self.attributes,
+            start.alias(self.valid_from),
+            F.lit(None).cast("date").alias(self.valid_to),
+            F.lit(True).alias(self.current),
+            "is_first",
+        )
+
     def _close(self, history: DataFrame, currents: DataFrame, end: Column) -> DataFrame:
         """The history, with its current versions closed wherever ``end`` is not null."""
         updated = currents.withColumns(

@@ -14,6 +14,7 @@ from ratehouse.functions.columns import present
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import latest_per_key
+from ratehouse.sources.scratch import materialize
 
 
 def covers(table: Type2, day: Column) -> Column:
@@ -41,9 +42,9 @@ def attach_versions(
 ) -> DataFrame:
     """Add to each fact the surrogate key of the version valid on its ``day``, or null.
 
-    ``values`` maps further columns of the version to the names that they get. The range test sees
-    only distinct dates and distinct periods of a key, so the calendar bounds its cost, however many
-    facts and versions the key has.
+    ``values`` maps further columns of the version to the names that they get. A key's distinct
+    dates meet its distinct periods month by month, so the cost grows in proportion to the length of
+    its history, however many facts and versions it has.
     """
     period = [*keys, table.valid_from, table.valid_to]
     periods = latest_per_key(
@@ -53,10 +54,18 @@ def attach_versions(
         period,
         [table.surrogate],
     )
+    dates = materialize(facts.where(present(day)).select(*keys, day).distinct(), "fact-dates")
+    asked = dates.groupBy(*keys).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    by_month = (
+        lookup_join(periods, asked, keys)
+        .withColumn("_from", F.greatest(table.valid_from, "_first"))
+        .withColumn("_through", F.least(F.date_sub(table.valid_to, 1), "_last"))
+        .where("_from <= _through")
+        .withColumn("_month", F.explode(F.sequence(_month("_from"), _month("_through"))))
+    )
     winners = (
-        facts.select(*keys, day)
-        .distinct()
-        .join(periods, list(keys))
+        dates.withColumn("_month", _month(day))
+        .join(by_month, [*keys, "_month"])
         .where(covers(table, F.col(day)))
         .groupBy(*keys, day)
         .agg(
@@ -109,3 +118,7 @@ def days_in_force(
         .select(*table.keys, "month_start", value, "day_bits")
         .withColumn("days", F.bit_count("day_bits"))
     )
+
+
+def _month(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)

@@ -1,6 +1,6 @@
 """What the bronze jobs return, in DuckDB SQL."""
 
-from ratehouse.plans.common_sql import DECODED, PRICED
+from ratehouse.plans.common_sql import DECODED, PRICED, RECORDS, json_string
 
 INGEST_API_TO_BRONZE = f"""
 WITH {DECODED}
@@ -83,3 +83,79 @@ SELECT quote_id, run_at::DATE AS run_date, hour(run_at)::INT AS run_hour, run_at
        compra, venta, fecha_actualizacion
 FROM bronze_quotes WHERE feed = 'general'
 """
+
+INGEST_INFERRED_SCHEMA = f"""
+WITH RECURSIVE {RECORDS},
+nodes AS (
+    SELECT response_id, pos, feed, '' AS path, '' AS field, record AS item FROM records
+    UNION ALL
+    SELECT response_id, pos, feed, path || child.step, field || child.plain, child.item
+    FROM (
+        SELECT * EXCLUDE (item), unnest(CASE json_type(item)
+            WHEN 'OBJECT' THEN [
+                {{'step': '.' || pair.key, 'plain': '.' || pair.key, 'item': pair.value}}
+                FOR pair IN map_entries(item::MAP(VARCHAR, JSON))
+            ]
+            WHEN 'ARRAY' THEN list_transform(json_extract(item, '$[*]'), lambda one, place: {{
+                'step': '[' || (place - 1) || ']', 'plain': '[]', 'item': one
+            }})
+        END) AS child
+        FROM nodes
+    )
+),
+leaves AS (
+    SELECT *, item ->> '$' AS content, CASE
+        WHEN json_type(item) = 'VARCHAR' THEN 'string'
+        WHEN json_type(item) = 'BOOLEAN' THEN 'boolean'
+        WHEN json_type(item) != 'DOUBLE' AND try_cast(content AS BIGINT) IS NOT NULL THEN 'bigint'
+        ELSE 'double'
+    END AS own_type
+    FROM nodes WHERE json_type(item) NOT IN ('OBJECT', 'ARRAY', 'NULL')
+),
+widened AS (
+    SELECT *, if(
+        own_type = 'bigint' AND bool_or(own_type = 'double') OVER (PARTITION BY feed, field),
+        'double', own_type
+    ) AS value_type
+    FROM leaves
+)
+SELECT response_id, pos, feed, path[2:] AS value_path, value_type,
+       CASE value_type WHEN 'string' THEN content END AS string_value,
+       CASE value_type WHEN 'boolean' THEN content::BOOLEAN END AS boolean_value,
+       CASE value_type WHEN 'bigint' THEN content::BIGINT END AS bigint_value,
+       CASE value_type WHEN 'double' THEN content::DOUBLE END AS double_value
+FROM widened
+"""
+
+
+def _recovered_price(name: str) -> str:
+    text = json_string(name)
+    return rf"""coalesce({name}, CASE
+        WHEN regexp_full_match({text}, '\d+(\.\d+)?') THEN {text}
+        WHEN regexp_full_match({text}, '(\d+|\d{{1,3}}(\.\d{{3}})+),\d+')
+            THEN replace(replace({text}, '.', ''), ',', '.')
+    END::DOUBLE)"""
+
+
+QUARANTINE_RECOVERY = rf"""
+WITH {DECODED},
+recovered AS (
+    SELECT *, {_recovered_price("compra")} AS new_compra, {_recovered_price("venta")} AS new_venta,
+        coalesce(fecha_actualizacion, CASE
+            WHEN regexp_full_match(fechaActualizacion, '\d\d/\d\d/\d{{4}} \d\d:\d\d')
+                THEN try_strptime(fechaActualizacion, '%m/%d/%Y %H:%M')
+            WHEN regexp_full_match((record -> '$.fechaActualizacion')::VARCHAR, '\d{{10}}')
+                THEN make_timestamp((record ->> '$.fechaActualizacion')::BIGINT * 1000000)
+        END) AS new_time,
+        len([
+            1 FOR kind IN json_type(record, ['$.compra', '$.venta', '$.fechaActualizacion'])
+            IF kind != 'NULL'
+        ]) AS given
+    FROM decoded
+)
+SELECT response_id, pos, feed, new_compra AS compra, new_venta AS venta,
+       new_time AS fecha_actualizacion,
+       list_count([new_compra, new_venta, epoch(new_time)]) = given AS released
+FROM recovered
+WHERE list_count([recovered.compra, recovered.venta, epoch(recovered.fecha_actualizacion)]) < given
+"""

@@ -3,15 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratehouse.analytics import price_history, warehouse
-from ratehouse.functions.columns import present
+from ratehouse.functions.columns import fingerprint, present
 from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY
 from ratehouse.operators import integrity, validity
-from ratehouse.schemas import LISTING, PRICES, SERIES
-from ratehouse.sources.lake import read_table
+from ratehouse.schemas import LISTING, PRICES, QUOTE_ORDER, SERIES
+from ratehouse.sources.lake import publish, read_table
 from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import VersionedTable, publish
+from ratehouse.sources.versioned import VersionedTable
 
 
 def scd2_as_of_date(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 31)) -> DataFrame:
@@ -100,9 +101,12 @@ def scd2_restate_late_quotes(
     """Fold late quotes into the history of the punctual ones, and report what that changes."""
     quotes, late = read_table(spark, data_dir, "bronze_quotes"), price_history.is_late()
     history = VersionedTable(spark, output_folder(spark, out, "price_versions"))
-    if not history.version:
-        history.replace(price_history.price_versions(quotes.where(~late)))
-    return price_history.restate(history, quotes, quotes.where(late))
+    punctual = quotes.where(~late)
+    digest = str(punctual.agg(F.sum(fingerprint(*SERIES, *PRICES, *QUOTE_ORDER))).first()[0])
+    if history.notes.get("punctual") != digest:
+        old = price_history.price_versions(punctual)
+        history.replace(old, punctual=digest, base=history.version + 1)
+    return price_history.restate(history, history.notes["base"], quotes, quotes.where(late))
 
 
 def snapshot_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs that load the warehouse, and those that preview or log its loads."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.analytics.warehouse import load_outcomes
+from ratehouse.layers import provisioning
 from ratehouse.layers.etl import Etl, KeyedEtl, PositionalEtl
+from ratehouse.layers.mart import Mart
 from ratehouse.layers.warehouse import (
     CURRENT_RATES,
     RATE_HISTORY,
@@ -16,11 +18,12 @@ from ratehouse.layers.warehouse import (
 from ratehouse.operators.scd1 import Type1
 from ratehouse.operators.scd2 import Type2
 from ratehouse.operators.selection import split_at
-from ratehouse.schemas import PRICES, SERIES, STAGING
+from ratehouse.schemas import PRICES, SERIES, STAGING, UPDATED_AT
+from ratehouse.sources.files import exists
 from ratehouse.sources.jdbc import Database, DatabaseTable
-from ratehouse.sources.lake import read_table, table_path
-from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import publish
+from ratehouse.sources.lake import publish, read_table, table_path
+from ratehouse.sources.scratch import new_folder, output_folder
+from ratehouse.sources.versioned import VersionedTable
 
 # The load time of the staged batch, and the times of the two runs over the response log.
 STAGED_AT = datetime(2024, 3, 1, 12)
@@ -28,6 +31,9 @@ RUN_TIMES = (datetime(2024, 3, 6), datetime(2024, 3, 11))
 
 _VALIDITY = ("fecha_fin", "es_actual")
 
+# The input table from which each of these warehouse tables starts.
+_SEEDS = {"scd1": "rates_scd1", "scd2_blue": "rates_scd2"}
+
 
 def etl_run_all_feeds(
     spark: SparkSession,
@@ -53,6 +59,27 @@ def etl_run_by_series(
     return rows.select("feed", *SERIES, "version_no", *PRICES, "fecha", *_VALIDITY)
 
 
+def warehouse_provision(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Create the warehouse's missing tables, empty and typed, and list every column that it has."""
+    return provisioning.describe(warehouse_tables(spark, data_dir, out))
+
+
+def load_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    split: date = date(2024, 2, 15),
+    load_at: datetime | None = None,
+) -> DataFrame:
+    """Load the earlier and then the later quotes into a fact table with its two dimensions."""
+    mart = Mart(spark, output_folder(spark, out, "mart"))
+    loads = split_at(read_table(spark, data_dir, "bronze_quotes"), "run_at", split)
+    for number, quotes in enumerate(loads, start=1):
+        mart.load(quotes, number, load_at)
+    dimensions = ["series_key", *SERIES, "series_load", "date_key", "fecha"]
+    return mart.read().select(*dimensions, "hora", UPDATED_AT, "quote_id", *PRICES)
+
+
 def load_scd1(
     spark: SparkSession, data_dir: str, out: str | None = None, load_at: datetime = STAGED_AT
 ) -> DataFrame:
@@ -148,6 +175,19 @@ def history_and_stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, data_dir, "rates_scd2"), read_table(spark, data_dir, "staging_rates")
 
 
+def warehouse_tables(
+    spark: SparkSession, data_dir: str, out: str | None
+) -> dict[str, VersionedTable]:
+    """All tables of the warehouse under ``out``, started from the folder's where it has them."""
+    root = out or new_folder(spark, "warehouse")
+    paths = {name: table_path(data_dir, source) for name, source in _SEEDS.items()}
+    seeds = {name: path for name, path in paths.items() if exists(spark, path)}
+    return {
+        name: provisioning.ensure(spark, root, name, seeds.get(name))
+        for name in provisioning.TABLES
+    }
+
+
 def _run_all(etl: Etl, responses: DataFrame, run_times: tuple[datetime, ...]) -> DataFrame:
     """Give each run the responses polled before it; the last run takes all that remain."""
     for batch, load_at in zip(split_at(responses, "run_at", *run_times[:-1]), run_times):

@@ -1,6 +1,6 @@
 """What the warehouse loads return, in DuckDB SQL."""
 
-from ratehouse.plans.common_sql import ACCEPTED, DECODED
+from ratehouse.plans.common_sql import ACCEPTED, DECODED, FILLED
 
 # ``landed``: the records with a usable time, each with the number of the run that loads it.
 _LANDED = f"""{DECODED},
@@ -215,3 +215,55 @@ SELECT 'successor', NULL, id, casa, moneda, compra, venta, DATE '2024-03-01', NU
 FROM staging_rates
 WHERE id IN (SELECT id FROM rates_scd2) AND id NOT IN (SELECT id FROM compared WHERE NOT outdated)
 """
+
+WAREHOUSE_PROVISION = """
+WITH rate(head) AS (
+    SELECT ['id bigint', 'casa string', 'moneda string', 'compra double', 'venta double']
+),
+layouts(table_name, layout) AS (
+    SELECT 'staging', head || ['fecha date', 'hora int'] FROM rate
+    UNION ALL
+    SELECT 'scd1', head || ['fecha date', 'hora int', 'fecha_actualizacion_dwh timestamp_ntz']
+    FROM rate
+    UNION ALL
+    SELECT unnest(['scd2_blue', 'scd2_oficial']), ['id_scd2 bigint'] || head
+           || ['fecha_inicio date', 'fecha_fin date', 'es_actual boolean']
+    FROM rate
+),
+defined AS (
+    SELECT table_name, split_part(item, ' ', 1) AS column_name, column_no,
+           split_part(item, ' ', 2) AS data_type
+    FROM (
+        SELECT table_name, unnest(layout) AS item, generate_subscripts(layout, 1)::INT AS column_no
+        FROM layouts
+    )
+),
+counts AS (
+    SELECT 'scd1' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM rates_scd1
+    UNION ALL BY NAME
+    SELECT 'scd2_blue' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM rates_scd2
+),
+filled AS (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, table_rows)) INTO NAME column_name VALUE given
+)
+SELECT defined.*, column_no = 1 AS primary_key,
+       CASE WHEN column_name IN ('casa', 'moneda') THEN 50 END AS max_length,
+       coalesce(filled.table_rows, 0) AS table_rows,
+       coalesce(filled.table_rows - given, 0) AS null_values
+FROM defined LEFT JOIN filled USING (table_name, column_name)
+"""
+
+LOAD_STAR_SCHEMA = f"""
+WITH {FILLED},
+loaded AS (
+    SELECT *,
+           min(if(run_at < DATE '2024-02-15', 1, 2)) OVER (PARTITION BY casa, moneda) AS series_load
+    FROM usable
+)
+SELECT dense_rank() OVER (ORDER BY series_load, casa, moneda) AS series_key, casa, moneda,
+       series_load, (fecha_actualizacion::DATE - DATE '1970-01-01')::INT AS date_key,
+       fecha_actualizacion::DATE AS fecha, hour(fecha_actualizacion)::INT AS hora,
+       fecha_actualizacion, quote_id, compra, venta
+FROM loaded
+QUALIFY quote_id = max(quote_id) OVER (PARTITION BY casa, moneda, fecha_actualizacion)
+"""

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.analytics import market
-from ratehouse.sources.lake import read_table
+from ratehouse.sources.lake import publish, read_table
 from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import publish
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:

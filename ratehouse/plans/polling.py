@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from ratehouse.analytics import payloads, polling
 from ratehouse.functions import times
 from ratehouse.operators import records
-from ratehouse.operators.flatten import declared_fields, flatten_records
+from ratehouse.operators.flatten import declared_fields, fields_for, flatten_records, member_types
 from ratehouse.schemas import RECORD, UPDATED_AT
 from ratehouse.sources.http import Transport, fetch, play_back, with_recorded_replies
-from ratehouse.sources.lake import read_dataset, read_table, replace_partitions
+from ratehouse.sources.lake import publish, read_table
 from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import publish
 
 _NESTED_RECORD = """
     casa string, moneda string, venta double, etiquetas array<string>,
@@ -39,8 +38,7 @@ def fetch_failures(spark: SparkSession, data_dir: str, out: str | None = None) -
     outcome = F.when(F.isnull("reason"), "usable").otherwise("rejected")
     sifted = records.decode(responses).drop("records").withColumn("outcome", outcome)
     path = output_folder(spark, out, "sifted_responses")
-    replace_partitions(sifted, path, ["outcome"], gather=False)
-    rejected = read_dataset(spark, path, sifted.schema).where("outcome = 'rejected'")
+    rejected = publish(sifted, path, ["outcome"], gather=False).where("outcome = 'rejected'")
     return rejected.select("response_id", "request_id", "feed", "attempt", "http_status", "reason")
 
 
@@ -70,13 +68,18 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each usable payload, a lone object or a list of them, into typed quote rows."""
-    return _records_as(spark, data_dir, RECORD)
+    """Turn each usable payload, one object or a list, into rows with every field that occurs."""
+    found, declared = _records(spark, data_dir), declared_fields(RECORD)
+    fields = fields_for(member_types(found), declared, reserved=found.columns)
+    further = [field for field in fields if field not in declared]
+    return flatten_records(found, declared + further).drop("record")
 
 
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the records' nested source details up into columns, keeping their tags as a list."""
-    flat = _records_as(spark, data_dir, _NESTED_RECORD)
+    flat = flatten_records(_records(spark, data_dir), declared_fields(_NESTED_RECORD))
+    only_strings = F.when(F.forall("etiquetas", F.isnotnull), F.col("etiquetas"))
+    flat = flat.withColumn("etiquetas", only_strings).drop("record")
     return flat.toDF(*(name.replace(".", "_") for name in flat.columns))
 
 
@@ -100,6 +103,5 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "api_responses")
 
 
-def _records_as(spark: SparkSession, data_dir: str, schema: str) -> DataFrame:
-    found = records.json_records(read_table(spark, data_dir, "api_responses"), "response_id")
-    return flatten_records(found, declared_fields(schema)).drop("record")
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.json_records(read_table(spark, data_dir, "api_responses"), "response_id")

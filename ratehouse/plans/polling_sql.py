@@ -68,7 +68,8 @@ SELECT base_url, min(run_at) AS first_run_at, max(run_at) AS last_run_at, count(
 FROM down GROUP BY base_url, recovered_at
 """
 
-JSON_RECORDS = f"""
+# The columns that every table of records begins with. The others depend on the payloads.
+DECLARED_RECORD_FIELDS = f"""
 WITH {DECODED}
 SELECT response_id, pos, casa, moneda, nombre, compra, venta, fechaActualizacion, variacion
 FROM decoded

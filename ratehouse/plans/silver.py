@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.functions.columns import present
 from ratehouse.layers import silver
 from ratehouse.layers.etl import FEEDS, tail_sizes
-from ratehouse.layers.feeds import store_by_feed
+from ratehouse.layers.feeds import overwrite_by_feed, store_by_feed
 from ratehouse.schemas import SERIES
-from ratehouse.sources.lake import read_table
+from ratehouse.sources.lake import publish, read_table
 from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import publish
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -17,7 +16,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, out: str | None = None)
     quotes = read_table(spark, data_dir, "bronze_quotes")
     bronze = store_by_feed(quotes, output_folder(spark, out, "bronze"), "fecha")
     last = silver.last_quotes(bronze, tail_sizes(FEEDS))
-    return store_by_feed(last, output_folder(spark, out, "silver"))
+    return overwrite_by_feed(last, output_folder(spark, out, "silver"))
 
 
 def bronze_to_silver_latest(
@@ -27,10 +26,10 @@ def bronze_to_silver_latest(
     bronze = read_table(spark, data_dir, "bronze_quotes")
     latest = silver.latest_quotes(bronze)
     publish(bronze.where(~present(*SERIES)), output_folder(spark, out, "quotes_without_series"))
-    return store_by_feed(latest, output_folder(spark, out, "silver_latest"))
+    return overwrite_by_feed(latest, output_folder(spark, out, "silver_latest"))
 
 
 def silver_full_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store all of bronze, cleaned and numbered per feed, for backfills and analysis."""
     history = silver.full_history(read_table(spark, data_dir, "bronze_quotes"))
-    return store_by_feed(history, output_folder(spark, out, "silver_history"))
+    return overwrite_by_feed(history, output_folder(spark, out, "silver_history"))

@@ -1,21 +1,21 @@
 """Single steps of a load as jobs of their own, to inspect or time one without the others."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.layers import extracts, silver
+from ratehouse.layers import extracts, provisioning, silver
 from ratehouse.layers.feeds import store_by_feed
-from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY
+from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY, RejectedBatches, stage_newest
 from ratehouse.operators import cleaning, numbering, selection
 from ratehouse.operators.constraints import Constraints
-from ratehouse.plans.loads import STAGED_AT, history_and_stage
+from ratehouse.plans.loads import STAGED_AT, history_and_stage, warehouse_tables
 from ratehouse.schemas import PRICE_FILL, PRICES, QUOTE_ORDER, SERIES, STAGING, UPDATED_AT
 from ratehouse.sources.jdbc import Database, DatabaseTable
 from ratehouse.sources.lake import read_dataset, read_table, replace_partitions, table_path
-from ratehouse.sources.scratch import output_folder
-from ratehouse.sources.versioned import VersionedTable
+from ratehouse.sources.scratch import new_folder, output_folder
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,18 +125,26 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Create the warehouse's type 1 table from the given one, unless it exists, and read it."""
-    table = VersionedTable(spark, output_folder(spark, out, "rates_scd1/table"))
-    return table.adopt(table_path(data_dir, "rates_scd1")).read()
+    """Create the warehouse tables that are absent, and give each table's layout and row count."""
+    tables = {name: table.read() for name, table in warehouse_tables(spark, data_dir, out).items()}
+    summaries = [
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(", ".join(map(" ".join, rows.dtypes))).alias("layout"),
+            F.count("*").alias("table_rows"),
+        )
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def truncate_reload(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replace the staged batch by the newest silver batch, keeping the table's layout."""
-    staging = VersionedTable(spark, output_folder(spark, out, "staging"))
-    staging.adopt(table_path(data_dir, "staging_rates"))
-    batches = read_table(spark, data_dir, "silver_batches")
-    newest = batches.where(F.col("load_at") == batches.agg(F.max("load_at")).scalar())
-    return staging.replace(cleaning.conform(newest, staging.read().schema)).read()
+    """Replace the staged rows by the newest valid silver batch, and set the invalid ones aside."""
+    root = out or new_folder(spark, "warehouse")
+    staging = provisioning.ensure(spark, root, "staging", table_path(data_dir, "staging_rates"))
+    rejected = RejectedBatches(spark, f"{root}/staging_rejected")
+    stage_newest(staging, rejected, read_table(spark, data_dir, "silver_batches"))
+    return staging.read()
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, load_at: datetime = STAGED_AT) -> DataFrame:

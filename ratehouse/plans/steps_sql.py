@@ -1,8 +1,8 @@
 """What the single load steps return, in DuckDB SQL."""
 
 from ratehouse.plans.bronze_sql import ADVANCING
-from ratehouse.plans.common_sql import FILLED
-from ratehouse.plans.loads_sql import LOAD_SCD1, MERGED
+from ratehouse.plans.common_sql import ACCEPTED, FILLED
+from ratehouse.plans.loads_sql import LOAD_SCD1, MERGED, WAREHOUSE_PROVISION
 
 PARQUET_SCAN = "SELECT * FROM silver_batches"
 
@@ -60,11 +60,17 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-ENSURE_TABLE = "SELECT * FROM rates_scd1"
+ENSURE_TABLE = f"""
+SELECT table_name, string_agg(column_name || ' ' || data_type, ', ' ORDER BY column_no) AS layout,
+       table_rows
+FROM ({WAREHOUSE_PROVISION}) GROUP BY table_name, table_rows
+"""
 
-TRUNCATE_RELOAD = """
-SELECT id, casa, moneda, compra, venta, fecha::DATE AS fecha, hora FROM silver_batches
-QUALIFY load_at = max(load_at) OVER ()
+TRUNCATE_RELOAD = f"""
+WITH {ACCEPTED}
+SELECT * EXCLUDE (load_at) FROM accepted QUALIFY load_at = max(load_at) OVER ()
+UNION ALL
+SELECT * FROM staging_rates WHERE NOT EXISTS (FROM accepted)
 """
 
 JDBC_APPEND = "SELECT *, TIMESTAMP '2024-03-01 12:00:00' AS load_at FROM staging_rates"

@@ -10,7 +10,13 @@ from ratehouse.sources.http import Transport, play_back, with_recorded_replies
 from ratehouse.sources.lake import read_table, table_path
 from ratehouse.sources.scratch import output_folder
 from ratehouse.streaming.base import batch_bytes, read_arrivals
-from ratehouse.streaming.ingest import BronzeIngest, OverdueRequests, Poller, traffic
+from ratehouse.streaming.ingest import (
+    BronzeIngest,
+    OverdueRequests,
+    Poller,
+    recurring_requests,
+    traffic,
+)
 from ratehouse.streaming.quotes import (
     CurrentRates,
     DistinctUpdates,
@@ -23,17 +29,30 @@ _SCHEMAS = {"api_requests": REQUESTS, "api_responses": RESPONSES, "bronze_quotes
 
 
 def poll_live_endpoints(
-    spark: SparkSession, data_dir: str, out: str | None = None, transport: Transport = play_back
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    transport: Transport = play_back,
+    every: str | None = None,
+    seconds: float | None = None,
+    base_url: str = "",
+    endpoints: tuple[str, ...] = (),
 ) -> DataFrame:
     """Send the requests queued since the last call, and land the raw responses by run date.
 
-    By default the response log answers in place of the network; pass ``http_get`` to go live.
-    To keep polling at an interval instead of returning, use ``Poller.start``.
+    With ``every``, such as ``"1 hour"``, it goes on at that interval, for ``seconds`` or for good.
+    With ``endpoints``, each ``feed=path`` under ``base_url``, every run polls those instead of the
+    queue. The response log answers in place of the network unless ``http_get`` is passed.
     """
-    requests = _arrivals(spark, data_dir, "api_requests")
+    if endpoints:
+        paths = dict(endpoint.split("=", 1) for endpoint in endpoints)
+        requests = recurring_requests(spark, base_url, paths)
+    else:
+        requests = _arrivals(spark, data_dir, "api_requests")
     if transport is play_back:
         requests = with_recorded_replies(requests, read_table(spark, data_dir, "api_responses"))
-    landed = Poller(spark, output_folder(spark, out, "polling"), transport).drain(requests).read()
+    poller = Poller(spark, output_folder(spark, out, "polling"), transport)
+    landed = (poller.follow(requests, every, seconds) if every else poller.drain(requests)).read()
     return landed.select(
         "run_date", "run_at", "request_id", "feed", "url", "http_status", "error_text", "payload"
     )
@@ -47,13 +66,18 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def stream_overdue_requests(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, ended: bool = False
 ) -> DataFrame:
-    """Report the requests without a success within ten minutes, taking both logs as complete."""
+    """List the requests for which the logs so far hold no success within ten minutes.
+
+    They stay pending under ``out``, so a timely response that is delivered later still clears its
+    request. Pass ``ended`` once nothing more can come; the list is then reported for good.
+    """
     requests = _arrivals(spark, data_dir, "api_requests")
     responses = _arrivals(spark, data_dir, "api_responses")
     job = OverdueRequests(spark, output_folder(spark, out, "overdue"))
-    return job.drain(traffic(requests, responses)).finish().read()
+    job.drain(traffic(requests, responses))
+    return job.finish().read() if ended else job.read().unionByName(job.read_waiting())
 
 
 def stream_distinct_updates(

@@ -1,19 +1,32 @@
 """Spark sessions, their settings, and running several actions at once."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# A run repeats its plans for every feed, and they are more than Spark's default code cache holds.
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+# An object that repeats a member's name is valid JSON, but Spark needs this setting to accept it.
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A run repeats its plans for every feed, and they are more than the default code cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    REPEATED_MEMBERS: "true",
+}
 _CONCURRENT_ACTIONS = 4
 
 # For steps that cost far more than their bytes suggest, such as parsing JSON or creating files.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
 
+# For each session and setting, the number of blocks that rely on its temporary value.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,15 +40,26 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings within a block, except those for which the user has chosen a value."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings within a block, except those for which the user has chosen a value.
+
+    Blocks in several threads may overlap; a setting is withdrawn when the last of them ends.
+    """
+    session, held = spark._jsparkSession.sessionUUID(), []
+    with _holders_lock:
+        for key, value in settings.items():
+            if _holders[session, key] or spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _holders[session, key] += 1
+                held.append(key)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"{source} could not be moved to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     system, location = _locate(spark, path)
@@ -49,6 +65,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has created."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     system, location = _locate(spark, own_folder)
@@ -73,6 +96,12 @@ class Journal:
         """The document with that number, counting from 1."""
         return json.loads(read_bytes(self._spark, self._path(number)))
 
+    def last_where(self, holds: Callable[[dict], bool]) -> dict | None:
+        """Find by halving the last document with a property that all before it have as well."""
+        numbers = range(1, self.number + 1)
+        number = bisect_left(numbers, True, key=lambda each: not holds(self.entry(each)))
+        return self.entry(number) if number else None
+
     def write(self, document: dict) -> None:
         """Put a new document in force."""
         system, target = _locate(self._spark, self._path(self.number + 1))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,9 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCHED = f"{RESPONSES}, url string"
 
-# A response's id is its request's id followed by the attempt's number in this many bits.
 _ATTEMPT_BITS = 10
 
+# A longer body counts as a failed call, so that no host can fill a worker's memory.
+_MAX_BODY_BYTES = 32 * 1024 * 1024
+
 # The most replies that a task holds in memory before handing them to Spark.
 _REPLIES_PER_BATCH = 512
 
@@ -56,7 +58,10 @@ def http_get(request: dict, timeout: float) -> Reply:
     except urllib.error.HTTPError as refusal:
         answer = refusal
     with answer:
-        body = answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+        content = answer.read(_MAX_BODY_BYTES + 1)
+        if len(content) > _MAX_BODY_BYTES:
+            return Reply(answer.status, f"body exceeds {_MAX_BODY_BYTES} bytes", None)
+        body = content.decode(answer.headers.get_content_charset("utf-8"), "replace")
         return Reply(answer.status, None, body.removeprefix("\N{BYTE ORDER MARK}"))
 
 
@@ -134,7 +139,15 @@ def fetch(
         {
             "url": request_url("base_url", "endpoint", "params"),
             "attempt": attempt,
-            "response_id": F.shiftleft("request_id", _ATTEMPT_BITS).bitwiseOR(attempt),
+            "response_id": _response_id(F.col("request_id"), attempt),
         }
     )
     return addressed.drop("base_url", "endpoint", "params").mapInArrow(send_all, schema)
+
+
+def _response_id(request_id: Column, attempt: Column) -> Column:
+    """The two numbers side by side where they fit, so that ids ascend; else a negative hash."""
+    request_id = request_id.cast("bigint")
+    fits = request_id.between(0, 2 ** (63 - _ATTEMPT_BITS) - 1) & (attempt < 2**_ATTEMPT_BITS)
+    packed = F.shiftleft(request_id, _ATTEMPT_BITS).bitwiseOR(attempt)
+    return F.when(fits, packed).otherwise(F.xxhash64(request_id, attempt).bitwiseOR(-(2**63)))

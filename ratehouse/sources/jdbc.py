@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ class Database:
         }
         if "url" not in settings:
             return cls.embedded(spark)
-        return cls(settings.pop("url"), settings.pop("schema", None), settings)
+        connections = int(settings.pop("connections", cls.connections))
+        return cls(settings.pop("url"), settings.pop("schema", None), settings, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
@@ -115,15 +117,11 @@ class DatabaseTable:
         self._load(rows, validate, f"DELETE FROM {self._full(self._name)}")
 
     def read(self) -> DataFrame:
-        """The table's rows, read over several connections if its key starts with an integer."""
-        key, parts = self.constraints.key[0], self._database.connections
-        predicates = None
-        if self._schema[key].dataType.simpleString() in ("int", "bigint"):
-            predicates = [f"ABS(MOD({_quote(key)}, {parts})) = {part}" for part in range(parts)]
+        """The table's rows, read in ranges side by side if its key starts with an integer."""
         rows = self._spark.read.jdbc(
             self._database.url,
             self._full(self._name),
-            predicates=predicates,
+            predicates=self._key_ranges(),
             properties={
                 "fetchsize": str(self._database.batch_size),
                 "preferTimestampNTZ": "true",
@@ -136,6 +134,21 @@ class DatabaseTable:
         }
         return conform(rows.withColumns(restored), self._schema)
 
+    def _key_ranges(self) -> list[str] | None:
+        """One condition for each connection, which the primary key's index can serve."""
+        name, parts = self.constraints.key[0], self._database.connections
+        if parts < 2 or self._schema[name].dataType.simpleString() not in ("int", "bigint"):
+            return None
+        key = _quote(name)
+        with self._transaction() as connection:
+            query = f"SELECT MIN({key}), MAX({key}) FROM {self._full(self._name)}"
+            extremes = connection.createStatement().executeQuery(query)
+            extremes.next()
+            low, high = extremes.getLong(1), extremes.getLong(2)
+        cuts = [low + (high - low) * part // parts for part in range(1, parts)]
+        between = [f"{key} > {start} AND {key} <= {end}" for start, end in pairwise(cuts)]
+        return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}"]
+
     def _load(self, rows: DataFrame, validate: bool, *first: str) -> None:
         rows = conform(rows, self._schema)
         if validate:

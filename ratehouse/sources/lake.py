@@ -1,13 +1,21 @@
 """Plain Parquet folders, readable by any tool."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.columns import Schema, as_struct
+from ratehouse.functions.columns import Schema, as_struct, quoted
 from ratehouse.session import SMALL_TASKS, default_settings
-from ratehouse.sources.files import exists
+from ratehouse.sources import files
+
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A file in every published dataset, naming the application that wrote it. Readers skip it.
+_PUBLISHER = "_PUBLISHED_BY"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,11 +42,59 @@ def read_dataset(spark: SparkSession, path: str, schema: Schema | None = None) -
     """
     if schema is None:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    if not exists(spark, path):
+    if not files.exists(spark, path):
         return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_dates(path: str, like: DataFrame, partition_by: Sequence[str], date: str) -> DataFrame:
+    """The stored rows of the dates that occur in ``like``, without listing any other date's files.
+
+    ``date`` is one of the partition columns and holds dates or day numbers, so the calendar bounds
+    the number of its values.
+    """
+    spark = like.sparkSession
+    values = like.select(F.col(date).cast("string")).distinct().collect()
+    names = ",".join(value or _NULL_PARTITION for (value,) in values)
+    pattern = f"{path}/{'*=*/' * list(partition_by).index(date)}{date}={{{names}}}"
+    if not files.matches(spark, pattern):
+        return empty_frame(spark, like.schema.toNullable())
+    return spark.read.schema(like.schema).option("basePath", path).parquet(pattern)
+
+
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> DataFrame:
+    """Make ``rows`` the whole dataset at ``path``, and read them back.
+
+    They are written beside it and swapped in when complete, so they may be computed from the old
+    dataset, and a failed write leaves that as it was. The old one moves to ``_retired`` in the same
+    parent folder. It is removed only if this application wrote it, and a folder that ``publish``
+    did not write is never replaced.
+    """
+    spark, application = rows.sparkSession, rows.sparkSession.sparkContext.applicationId.encode()
+    published = files.exists(spark, f"{path}/{_PUBLISHER}")
+    occupied = files.matches(spark, f"{path}/*") or not files.is_folder(spark, path)
+    if files.exists(spark, path) and occupied and not published:
+        raise FileExistsError(f"{path} holds data that was not published there")
+
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    copy = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft, retired = f"{parent}/_drafts/{copy}", f"{parent}/_retired/{copy}"
+    if partition_by:
+        write_partitions(rows, draft, partition_by, "error", gather)
+    else:
+        rows.write.parquet(draft)
+    files.write_bytes(spark, f"{draft}/{_PUBLISHER}", application)
+
+    if files.exists(spark, path):
+        files.move(spark, path, retired)
+    files.move(spark, draft, path)
+    if published and files.read_bytes(spark, f"{retired}/{_PUBLISHER}") == application:
+        files.remove(spark, retired)
+    return read_dataset(spark, path, rows.schema).select(*map(quoted, rows.columns))
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], gather: bool = True
 ) -> None:

@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.session import SMALL_TASKS, default_settings
-from ratehouse.sources.files import remove_at_exit
+from ratehouse.sources.files import remove, remove_at_exit
 
 # Let adaptive execution size a cache's partitions, but keep enough of them for every core.
 _SIZE_CACHED_PARTITIONS = {
@@ -16,6 +17,8 @@ _SIZE_CACHED_PARTITIONS = {
     **SMALL_TASKS,
 }
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -47,16 +50,30 @@ def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder, where they stay until the application ends.
+    """Compute rows once into the shared folder, for as long as the application or its scope lasts.
 
     This cuts their lineage, and gives Spark their true size for choosing joins.
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.mode("errorifexists").parquet(path)
     remove_at_exit(rows.sparkSession, path)
+    _materialized.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block whatever this thread has materialized within it."""
+    folders = []
+    outer = _materialized.set(folders)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in folders:
+            remove(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions within a block. Lost blocks are computed again."""

@@ -7,7 +7,7 @@ folders that make up the table. No file is ever changed or deleted.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ _log = logging.getLogger(__name__)
 _SEALED = "is_sealed"
 _OWN = "data/"
 
+# A commit lists this many sealed folders at most, and refers to an earlier commit for the others.
+_LISTED_FOLDERS = 16
+
 
 class VersionedTable:
     """A table with *open* rows, which each commit rewrites, and *sealed* rows, which only grow.
@@ -46,17 +49,30 @@ class VersionedTable:
         """The latest value of every note."""
         return self._head["notes"]
 
+    def past_notes(self) -> Iterator[dict]:
+        """The notes of every version, oldest first."""
+        return (self._commits.entry(number + 1)["notes"] for number in range(self.version))
+
+    def last_notes_where(self, holds: Callable[[dict], bool]) -> dict:
+        """The last notes with a property that those of all earlier versions have as well."""
+        commit = self._commits.last_where(lambda each: holds(each["notes"]))
+        return commit["notes"] if commit else {}
+
+    def note(self, **notes) -> Self:
+        """Commit notes and leave the rows as they are."""
+        return self._commit(notes)
+
     def create(self, schema: Schema) -> Self:
         """Create the table, empty, unless it exists."""
         if not self.version:
-            self._commit(as_struct(schema), [], [], {})
+            self._commit({}, as_struct(schema))
         return self
 
     def adopt(self, dataset: str, **notes) -> Self:
         """Create the table from a Parquet dataset, without copying it, unless the table exists."""
         if not self.version:
             schema = self.spark.read.parquet(dataset).schema
-            self._commit(schema, [qualified(self.spark, dataset)], [], notes)
+            self._commit(notes, schema, open=[qualified(self.spark, dataset)])
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -75,13 +91,19 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> Self:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._commit(rows.schema, [self._write(rows, partition_by)], [], notes)
+        folder = self._write(rows, partition_by)
+        return self._commit(notes, rows.schema, open=[folder], sealed=[], earlier=None)
 
-    def append(self, rows: DataFrame, **notes) -> Self:
-        """Add sealed rows."""
+    def append(
+        self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame] | None = None, **notes
+    ) -> Self:
+        """Add sealed rows. ``summary`` turns them and the open rows into the new open rows."""
         rows = self._in_layout(rows)
-        sealed = [*self._head["sealed"], self._write(rows)]
-        return self._commit(rows.schema, self._head["open"], sealed, notes)
+        folder, opened = self._write(rows), self._head["open"]
+        if summary:
+            both = self._scan(self._head | {"open": [*opened, folder]}, "open")
+            opened = [self._write(self._in_layout(summary(both)))]
+        return self._commit(notes, rows.schema, open=opened, **self._sealing([folder]))
 
     def revise(self, rows: DataFrame, seal: Column, **notes) -> Self:
         """Replace the open rows, sealing those for which ``seal`` holds."""
@@ -93,12 +115,12 @@ class VersionedTable:
             name = f"{folder}/{_SEALED}={flag}"
             return [name] if exists(self.spark, self._resolve(name)) else []
 
-        return self._commit(rows.schema, part("false"), self._head["sealed"] + part("true"), notes)
+        return self._commit(notes, rows.schema, open=part("false"), **self._sealing(part("true")))
 
     def compact(self) -> Self:
         """Gather the sealed rows of many small commits into one folder of well-sized files."""
         rows = self.read_sealed().hint("rebalance")
-        return self._commit(rows.schema, self._head["open"], [self._write(rows)], {})
+        return self._commit({}, sealed=[self._write(rows)], earlier=None)
 
     def superseded_folders(self, keep: int = 1) -> list[str]:
         """The table's own folders that none of its last ``keep`` versions uses.
@@ -108,7 +130,7 @@ class VersionedTable:
         last_use = {}
         for version in range(1, self.version + 1):
             commit = self._commits.entry(version)
-            last_use |= dict.fromkeys(commit["open"] + commit["sealed"], version)
+            last_use |= dict.fromkeys(commit["open"] + self._folders(commit, "sealed"), version)
         old = [folder for folder, last in last_use.items() if last <= self.version - max(keep, 1)]
         return [self._resolve(folder) for folder in old if folder.startswith(_OWN)]
 
@@ -130,7 +152,21 @@ class VersionedTable:
         schema = StructType.fromJson(commit["schema"])
         if not commit[part]:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, commit[part])).to(schema)
+        folders = map(self._resolve, self._folders(commit, part))
+        return self.spark.read.schema(schema).parquet(*folders).to(schema)
+
+    def _folders(self, commit: dict, part: str) -> list[str]:
+        folders = list(commit[part])
+        while part == "sealed" and commit.get("earlier"):
+            commit = self._commits.entry(commit["earlier"])
+            folders += commit["sealed"]
+        return folders
+
+    def _sealing(self, folders: list[str]) -> dict:
+        """What a commit has to say in order to seal these folders as well."""
+        if folders and len(self._head["sealed"]) >= _LISTED_FOLDERS:
+            return {"sealed": folders, "earlier": self.version}
+        return {"sealed": self._head["sealed"] + folders}
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = _fresh_folder()
@@ -140,23 +176,13 @@ class VersionedTable:
             rows.write.parquet(self._resolve(folder))
         return folder
 
-    def _commit(self, schema: StructType, opened: list, sealed: list, notes: dict) -> Self:
-        self._commits.write(
-            {
-                "schema": schema.toNullable().jsonValue(),
-                "open": opened,
-                "sealed": sealed,
-                "notes": self.notes | notes,
-            }
-        )
+    def _commit(self, notes: dict, schema: StructType | None = None, **changes) -> Self:
+        if schema is not None:
+            changes["schema"] = schema.toNullable().jsonValue()
+        self._commits.write(self._head | changes | {"notes": self.notes | notes})
         _log.info("committed version %d of %s", self.version, self.path)
         return self
 
 
 def _fresh_folder() -> str:
     return _OWN + uuid.uuid4().hex
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the contents of the versioned table at ``path``, and read them back."""
-    return VersionedTable(rows.sparkSession, path).replace(rows, partition_by).read()

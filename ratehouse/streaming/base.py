@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratehouse.session import default_settings, shuffle_width
 from ratehouse.sources.files import is_folder
+from ratehouse.sources.scratch import scratch_scope
 from ratehouse.sources.versioned import VersionedTable
 
 # No job drops late rows, so state only grows. RocksDB keeps it on disk instead of on the heap.
@@ -20,6 +22,10 @@ _STATE_STORE = {
 }
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
+# About how many rows a job that needs its input in order commits at a time.
+ROWS_PER_COMMIT = "spark.ratehouse.rowsPerCommit"
+_ROWS_PER_TASK = 2_000_000
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """A size of micro-batch that keeps every task of the session busy, but not for long."""
@@ -64,6 +70,17 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def follow(self, stream: DataFrame, every: str, seconds: float | None = None) -> Self:
+        """Run a batch at an interval, for so many seconds after the first or else for good."""
+        query = self.start(stream, every)
+        try:
+            while not query.lastProgress and not query.awaitTermination(0.2):
+                pass
+            query.awaitTermination(seconds)
+        finally:
+            query.stop()
+        return self
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The output so far."""
@@ -77,7 +94,6 @@ class TableJob(StreamJob):
     """A stream into a versioned table, whose commits name their batch so that none counts twice."""
 
     schema: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -92,12 +108,47 @@ class TableJob(StreamJob):
         """Apply a batch to the table in one commit, with ``batch_id`` as a note."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._prepare(stream).writeStream
-        return writer.outputMode(self.output_mode).foreachBatch(self._apply)
+        return self._prepare(stream).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.notes.get("batch_id", -1):
-            self._commit(batch, batch_id)
-        else:
-            # Stateful operators save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+            with scratch_scope(self.spark):
+                self._commit(batch, batch_id)
+
+
+class OrderedJob(TableJob):
+    """A job that needs its rows in the order of one column.
+
+    Waiting files are in no known order, so they make up one batch. A large batch is committed in
+    ascending ranges of that column, and after a failure continues with the first range not done.
+    """
+
+    ordered_by: str
+
+    @abstractmethod
+    def _merge(self, rows: DataFrame, **notes) -> None:
+        """Apply rows that follow all earlier ones to the table, in one commit with these notes."""
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        def after(bound: str) -> Column:
+            return F.col(self.ordered_by) > F.lit(bound).cast(
+                batch.schema[self.ordered_by].dataType
+            )
+
+        begun, reached = self.table.notes.get("reached", (None, None))
+        if begun == batch_id:
+            batch = batch.where(after(reached))
+        for bound in self._bounds(batch):
+            with scratch_scope(self.spark):
+                self._merge(batch.where(~after(bound)), reached=(batch_id, bound))
+            batch = batch.where(after(bound))
+        self._merge(batch, batch_id=batch_id)
+
+    def _bounds(self, batch: DataFrame) -> list[str]:
+        """Where every range but the last ends."""
+        default = shuffle_width(self.spark) * _ROWS_PER_TASK
+        ranges = -(-batch.count() // int(self.spark.conf.get(ROWS_PER_COMMIT, str(default))))
+        if ranges < 2:
+            return []
+        bounds = F.percentile_approx(self.ordered_by, [step / ranges for step in range(1, ranges)])
+        return batch.agg(F.array_distinct(bounds).cast("array<string>")).first()[0]

@@ -120,6 +120,10 @@ class OverdueRequests(TableJob):
     def read(self) -> DataFrame:
         return self.table.read_sealed().drop("received_at")
 
+    def read_waiting(self) -> DataFrame:
+        """The requests that will be reported too, unless a timely response still turns up."""
+        return self.table.read_open().where(present("deadline")).drop("received_at")
+
     def finish(self) -> Self:
         """Declare that both streams have ended, which makes every waiting request overdue."""
         self.table.revise(self.table.read_open().where(present("deadline")), seal=F.lit(True))

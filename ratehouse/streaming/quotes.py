@@ -17,62 +17,59 @@ from ratehouse.operators.cleaning import fill_missing
 from ratehouse.operators.ordered import OrderedGroups, following, group_max, position, previous
 from ratehouse.operators.selection import advancing, latest_per_key
 from ratehouse.schemas import PRICE_FILL, PRICES, QUOTE_ORDER, SERIES, UPDATED_AT
-from ratehouse.sources.lake import read_dataset, replace_partitions
-from ratehouse.sources.scratch import cached
-from ratehouse.streaming.base import StreamJob, TableJob
+from ratehouse.sources.dated import upsert_dates
+from ratehouse.sources.lake import read_dataset, read_dates, replace_partitions
+from ratehouse.sources.scratch import cached, materialize, scratch_scope
+from ratehouse.streaming.base import OrderedJob, StreamJob, TableJob
 
 
 class DistinctUpdates(StreamJob):
     """Appends each combination of series, update time and prices to a folder, once.
 
-    ``dropDuplicates`` would shuffle every copy of an update to one task, whereas an aggregate
-    combines them first. Its state is the start time of the first and of the last batch that held
-    the update, so the update is new while the two are the same.
+    The output is also the memory: a batch is compared with what earlier batches stored for the
+    dates that it carries. A repeated batch replaces its own folders.
     """
 
     _SCHEMA = f"casa string, moneda string, {UPDATED_AT} timestamp_ntz, compra double, venta double"
+    _PARTITION_BY = ("fecha", "batch_id")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.path = f"{root}/updates"
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.path, self._SCHEMA).drop("batch_id")
+        return read_dataset(self.spark, self.path, self._SCHEMA).drop(*self._PARTITION_BY)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_sightings = (
-            fill_missing(placed(stream), PRICE_FILL)
-            .withColumn("batch_start", F.current_timestamp())
-            .groupBy(*SERIES, UPDATED_AT, *PRICES)
-            .agg(F.expr("min(batch_start) = max(batch_start) AS is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        return first_sightings.writeStream.outputMode("update").foreachBatch(self._append)
+        updates = fill_missing(placed(stream), PRICE_FILL).select(*SERIES, UPDATED_AT, *PRICES)
+        return updates.writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(numbered, self.path, ["batch_id"], gather=False)
-
+        place = {"fecha": F.to_date(UPDATED_AT), "batch_id": F.lit(batch_id)}
+        offered = batch.distinct().withColumns(place)
+        stored = read_dates(self.path, batch.withColumns(place), self._PARTITION_BY, "fecha")
+        new = offered.join(stored.where(F.col("batch_id") < batch_id), batch.columns, "left_anti")
+        replace_partitions(new, self.path, self._PARTITION_BY)
 
-class HourlyCandles(TableJob):
-    """Publishes a series' candle for a clock hour again whenever a quote changes it.
 
-    The table is the log of those revisions, so a batch writes only the candles that it touched.
-    """
+class HourlyCandles(StreamJob):
+    """Keeps each series' candle per clock hour, rewriting only the dates that a batch changes."""
 
-    schema = """
+    _SCHEMA = """
         casa string, moneda string, hour_start timestamp_ntz, open_venta double, high_venta double,
         low_venta double, close_venta double, quotes bigint
     """
-    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.path = f"{root}/candles"
 
     def read(self) -> DataFrame:
-        return latest_per_key(self.table.read(), [*SERIES, "hour_start"], ["quotes"])
+        return read_dataset(self.spark, self.path, self._SCHEMA).drop("fecha")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         order = F.struct(*QUOTE_ORDER)
-        return (
+        candles = (
             priced(stream)
             .groupBy(*SERIES, hour_start(UPDATED_AT).alias("hour_start"))
             .agg(
@@ -83,9 +80,13 @@ class HourlyCandles(TableJob):
                 F.count("*").alias("quotes"),
             )
         )
+        return candles.writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id=batch_id)
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """A batch holds whole candles, so applying it twice does no harm."""
+        with scratch_scope(self.spark):
+            dated = materialize(changed.withColumn("fecha", F.to_date("hour_start")), "candles")
+            upsert_dates(dated, self.path, ["fecha"], [*SERIES, "hour_start"])
 
 
 class CurrentRates(TableJob):
@@ -116,7 +117,7 @@ class CurrentRates(TableJob):
         self.table.replace(latest_per_key(candidates, SERIES, QUOTE_ORDER), batch_id=batch_id)
 
 
-class PriceHistory(TableJob):
+class PriceHistory(OrderedJob):
     """Keeps a type 2 history of sell prices, treating each polling run as one load.
 
     Runs must arrive whole and in order; a batch may hold any number of them. A run's offer for a
@@ -128,6 +129,7 @@ class PriceHistory(TableJob):
         casa string, moneda string, version_no bigint, quote_id bigint, compra double, venta double,
         fecha_inicio date, fecha_fin date, es_actual boolean, latest_offer timestamp_ntz
     """
+    ordered_by = "run_at"
 
     def read(self) -> DataFrame:
         return self.table.read().drop("latest_offer")
@@ -136,10 +138,10 @@ class PriceHistory(TableJob):
         quotes = fill_missing(placed(stream), PRICE_FILL)
         return quotes.select(*SERIES, "run_at", *QUOTE_ORDER, *PRICES)
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+    def _merge(self, rows: DataFrame, **notes) -> None:
         # A stored version has no run, which sorts it ahead of the batch's offers.
         stored = self.table.read_open().withColumnRenamed("latest_offer", UPDATED_AT)
-        offers = latest_per_key(batch, [*SERIES, "run_at"], QUOTE_ORDER)
+        offers = latest_per_key(rows, [*SERIES, "run_at"], QUOTE_ORDER)
         with cached(stored.unionByName(offers, allowMissingColumns=True)) as steps:
             versions = (
                 advancing(OrderedGroups.of(steps, SERIES, ["run_at"]), UPDATED_AT)
@@ -161,10 +163,10 @@ class PriceHistory(TableJob):
                     "latest_offer",
                 )
             )
-            self.table.revise(versions, seal=~F.col("es_actual"), batch_id=batch_id)
+            self.table.revise(versions, seal=~F.col("es_actual"), **notes)
 
 
-class JumpAlerts(TableJob):
+class JumpAlerts(OrderedJob):
     """Raises an alert when a fresh quote moves a series' sell price by more than ``factor``.
 
     Quotes must arrive in ``quote_id`` order. One is fresh if its update time is the latest of its
@@ -176,6 +178,7 @@ class JumpAlerts(TableJob):
         quote_id bigint, casa string, moneda string, {UPDATED_AT} timestamp_ntz,
         previous_venta double, venta double
     """
+    ordered_by = "quote_id"
 
     def __init__(self, spark: SparkSession, root: str, factor: float = 1.05):
         super().__init__(spark, root)
@@ -187,8 +190,8 @@ class JumpAlerts(TableJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return priced(stream).select("quote_id", *SERIES, UPDATED_AT, "venta")
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = self.table.read_open().drop("previous_venta").unionByName(batch)
+    def _merge(self, rows: DataFrame, **notes) -> None:
+        quotes = self.table.read_open().drop("previous_venta").unionByName(rows)
         fresh = advancing(OrderedGroups.of(quotes, SERIES, ["quote_id"]), UPDATED_AT).add(
             venta_before=previous("venta"), next_id=following("quote_id")
         )
@@ -200,4 +203,4 @@ class JumpAlerts(TableJob):
             .where("kept")
             .drop("kept")
         )
-        self.table.revise(rows, seal=present("previous_venta"), batch_id=batch_id)
+        self.table.revise(rows, seal=present("previous_venta"), **notes)

@@ -10,6 +10,11 @@ from tests import awkward
 from tests.helpers import settings
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose zone skips an hour on 2024-03-10, which no result may depend on."""

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,6 +93,11 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def stored_columns(folder: Path | str) -> set[str]:
+    """The columns that the Parquet files under a folder hold."""
+    return {name for path in data_files(folder) for name in pq.read_schema(path).names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings within a block."""

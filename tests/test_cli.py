@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from ratehouse import cli
+from ratehouse.functions.times import utc_now
 from ratehouse.layers.etl import KeyedEtl
 from ratehouse.sources import http
 from tests.helpers import assert_rows
@@ -27,6 +29,12 @@ def test_run_passes_typed_parameters_and_saves_the_result(spark, small_dir, tmp_
     assert (tmp_path / "daily_rates").is_dir()
 
 
+def test_the_load_time_is_now_unless_it_is_given(spark, small_dir, tmp_path):
+    cli.main(["run", "audit_stamp", small_dir, "--save", f"{tmp_path}/saved"])
+    stamped = spark.read.parquet(f"{tmp_path}/saved").first().fecha_actualizacion_dwh
+    assert abs(utc_now() - stamped) < timedelta(minutes=30)
+
+
 @pytest.mark.parametrize("parameter, complaint", [("m=1", "takes n"), ("n=x", "not a valid value")])
 def test_run_explains_a_bad_parameter(small_dir, parameter, complaint):
     with pytest.raises(SystemExit, match=complaint):
@@ -44,3 +52,10 @@ def test_poll_loads_what_answers_and_reports_what_does_not(spark, tmp_path, monk
     assert "oficial: no usable response (http_status)" in capsys.readouterr().out
     stored = KeyedEtl(spark, str(tmp_path)).read_warehouse()
     assert_rows(stored.select("feed", "compra", "venta", "es_actual"), [("blue", 0.0, 9.0, True)])
+
+
+def test_poll_repeats_at_an_interval(tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(http, "http_get", lambda request, timeout: http.Reply(200, None, "[]"))
+    command = ["poll", str(tmp_path), "https://rates.example", "blue=/blue"]
+    assert cli.main([*command, "--every", "0.5", "--runs", "2"]) == 0
+    assert capsys.readouterr().out.count("finished") == len(list((tmp_path / "raw").iterdir())) == 2

@@ -15,7 +15,8 @@ from ratehouse.analytics.polling import backlog
 from ratehouse.layers.warehouse import STAGING_CONSTRAINTS, stage_in_database
 from ratehouse.operators.cleaning import stamp
 from ratehouse.operators.constraints import ConstraintError, Constraints
-from ratehouse.schemas import STAGING
+from ratehouse.schemas import REQUESTS, STAGING
+from ratehouse.sources import http
 from ratehouse.sources.http import Reply, fetch, http_get, requests_of_runs
 from ratehouse.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
 from ratehouse.sources.lake import read_table
@@ -44,6 +45,23 @@ def test_a_failed_call_becomes_a_row_and_can_be_sent_again(spark):
     assert fetched.union(retried).select("response_id").distinct().count() == 3
 
 
+def test_requests_with_large_ids_or_many_attempts_get_distinct_response_ids(spark):
+    tried = [(1, 0), (2**54 + 1, 0), (-(2**63) + 1, 0), (0, 1024), (1, 1024)]
+    rows = [dict(request_id=n, attempts=k, base_url=URL, endpoint="a") for n, k in tried]
+    requests = frame(spark, rows, f"{REQUESTS}, attempts int")
+    fetched = fetch(requests, lambda request, timeout: Reply(200, None, "{}"), tasks=1)
+    assert len({row.response_id for row in fetched.collect()}) == len(tried)
+
+
+def test_an_oversized_body_is_a_failure_and_is_not_cut(monkeypatch):
+    def urlopen(request, timeout):
+        return urllib.response.addinfourl(io.BytesIO(b"[1, 2]"), message_from_string(""), URL, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(http, "_MAX_BODY_BYTES", 5)
+    assert http_get({"url": URL}, 3) == Reply(200, "body exceeds 5 bytes", None)
+
+
 def test_the_network_transport_decodes_by_the_declared_charset(monkeypatch):
     def urlopen(request, timeout):
         assert (request.full_url, request.get_method(), timeout) == (URL, "GET", 3)

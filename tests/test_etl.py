@@ -17,15 +17,15 @@ def quote(casa: str | None, compra: float, venta: float, hour: int = 10) -> dict
 
 
 def test_a_run_stopped_between_two_merges_ends_the_same(spark, small_dir, tmp_path, monkeypatch):
-    load = Dimension.load
+    merge = Dimension.merge
 
-    def stop_at_one_feed(dimension, batch, load_at):
+    def stop_at_one_feed(dimension, stage, verdict, load_at):
         if "rates_blue" in dimension.table.path and load_at == loads.RUN_TIMES[1]:
             raise InterruptedError
-        load(dimension, batch, load_at)
+        merge(dimension, stage, verdict, load_at)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Dimension, "load", stop_at_one_feed)
+        patch.setattr(Dimension, "merge", stop_at_one_feed)
         loads.etl_run_by_series(spark, small_dir, str(tmp_path))
     resumed = loads.etl_run_by_series(spark, small_dir, str(tmp_path))
     assert_matches_sql(resumed, loads_sql.ETL_RUN_BY_SERIES, small_dir)

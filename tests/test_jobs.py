@@ -74,12 +74,13 @@ def test_every_job_is_documented():
     assert [name for name in JOBS if f"| `{name}` |" not in guide] == []
 
 
-def test_only_estimates_lack_sql():
+def test_only_estimates_and_discovered_columns_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_distinct_updates",
         "approx_spread_quantiles",
         "forecast_next_close",
         "impute_buy_price",
+        "json_records",
         "predict_price_change",
         "quote_anomaly_scores",
         "series_segments",

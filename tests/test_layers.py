@@ -17,17 +17,20 @@ from ratehouse.plans import bronze_sql, loads, loads_sql, polling
 from ratehouse.plans.silver import bronze_to_silver_latest
 from ratehouse.schemas import RATE, STAGING
 from ratehouse.sources.lake import read_table, table_path
-from ratehouse.sources.versioned import VersionedTable
-from tests.helpers import assert_matches_sql, assert_rows, data_files, failing, frame, responses
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    failing,
+    frame,
+    responses,
+    stored_columns,
+)
 
 MONDAY = {"fechaActualizacion": "2024-03-04T10:00:00Z"}
 TUESDAY = {"fechaActualizacion": "2024-03-05T10:00:00Z"}
 
 
-def stored_columns(folder) -> set[str]:
-    return {name for path in data_files(folder) for name in pq.read_schema(path).names}
-
-
 @pytest.mark.parametrize("replace_dates, kept", [(True, [1.0, 3.0]), (False, [1.0, 2.0, 3.0])])
 def test_a_load_replaces_its_dates_or_adds_to_them(spark, tmp_path, replace_dates, kept):
     bronze = Bronze(spark, str(tmp_path), replace_dates=replace_dates)
@@ -47,20 +50,12 @@ def test_new_and_retyped_fields_keep_bronze_readable(spark, tmp_path):
 
     assert data_files(folder / "load_id=1") == first_files
     assert not {"venta", "cupo.a.b"} & stored_columns(folder / "load_id=1")
-    names = ["zona", "zona__number", "Zona__boolean", "venta__string", "pos__number", "`cupo.a.b`"]
+    names = [
+        "zona", "zona__integer", "Zona__boolean", "venta__string", "pos__integer", "`cupo.a.b`"
+    ]
     assert_rows(
         Bronze(spark, str(tmp_path)).read().select("pos", *names),
-        [(0, "sur", None, None, None, None, None), (0, None, 4.0, True, "s/d", 9.0, ["1", "x"])],
-    )
-
-
-def test_fields_beyond_the_limit_survive_in_the_raw_record(spark, tmp_path):
-    bronze = Bronze(spark, str(tmp_path), max_fields=8)
-    bronze.ingest(responses(spark, [{"common": 1}, {"common": 2, "rare": 3}]), "1")
-    assert "rare" not in bronze.read().columns
-    assert_rows(
-        bronze.read().select("common", "raw_record"),
-        [(1.0, '{"common":1}'), (2.0, '{"common":2,"rare":3}')],
+        [(0, "sur", None, None, None, None, None), (0, None, 4, True, "s/d", 9, '[1,"x"]')],
     )
 
 
@@ -82,10 +77,12 @@ def test_usable_and_rejected_responses_together_hold_each_one_once(spark, awkwar
 
 
 def test_an_empty_or_failed_full_extract_leaves_the_previous_one(spark, tmp_path):
-    extracts.store_full(spark.range(2), str(tmp_path))
+    path = str(tmp_path / "extract")
+    extracts.store_full(spark.range(2), path)
     with pytest.raises(PySparkException, match="disk full"):
-        extracts.store_full(failing(spark.range(9), "id"), str(tmp_path))
-    assert_rows(extracts.store_full(spark.range(0), str(tmp_path)), [(0,), (1,)])
+        extracts.store_full(failing(spark.range(9), "id"), path)
+    assert_rows(pq.read_table(path), [(0,), (1,)])
+    assert_rows(extracts.store_full(spark.range(0), path), [(0,), (1,)])
 
 
 def test_increments_do_not_depend_on_how_runs_are_grouped(spark, awkward_dir, tmp_path):
@@ -136,7 +133,7 @@ def test_silver_has_one_dataset_per_feed_and_quarantines_the_rest(spark, small_d
     bronze_to_silver_latest(spark, small_dir, str(tmp_path))
     columns = {"id", "casa", "moneda", "compra", "venta", "fecha", "hora"}
     assert stored_columns(tmp_path / "silver_latest" / "feed=oficial") == columns
-    quarantine = VersionedTable(spark, str(tmp_path / "quotes_without_series")).read()
+    quarantine = spark.read.parquet(str(tmp_path / "quotes_without_series"))
     nameless = "FROM bronze_quotes WHERE casa IS NULL OR moneda IS NULL"
     assert_matches_sql(quarantine, nameless, small_dir)
 
@@ -209,11 +206,11 @@ def test_catching_up_resumes_after_a_stop(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(type(rules), "replay", replay_once)
         stopped.catch_up(read_table(spark, awkward_dir, "silver_batches"), batches_per_commit=2)
-    assert len(stopped.table.notes["loads"]) == 2
+    assert len(stopped.loads()) == 2
 
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
     resumed = Dimension(spark, str(tmp_path / name), rules)
-    assert len(resumed.table.notes["loads"]) == 5
+    assert len(resumed.loads()) == 5
     rejected = resumed.rejected.read().groupBy("reasons").agg(F.count("*") <= 51)
     assert_rows(rejected, [([why], True) for why in ("null_id", "duplicate_id", "moneda_too_long")])
 

@@ -1,7 +1,7 @@
 """Decoding payloads. The malformed ones are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,9 +79,20 @@ def test_struct_columns_flatten_after_the_top_level_ones(spark):
     assert_rows(flat, [([3, 4], 1, 2)])
 
 
-def test_a_declared_schema_must_use_json_types(spark):
-    with pytest.raises(TypeError, match="a.b must be"):
-        declared_fields("a struct<b date>")
+def test_any_nested_schema_can_be_declared_and_is_held_to_its_types(spark):
+    schema = """
+        a struct<n bigint, day date, m map<string, int>>, items array<struct<x array<double>>>
+    """
+    sound = {"a": {"n": 2**53 + 1, "day": "2024-03-04", "m": {"k": 1}}, "items": [{"x": [1.5, 2]}]}
+    mistyped = {"a": {"n": 1.5, "day": 7, "m": {"k": "1"}}, "items": [{"x": ["1.5"]}]}
+    flat = flatten_records(
+        json_records(responses(spark, [sound, mistyped])), declared_fields(schema)
+    )
+    assert flat.columns == ["pos", "record", "items", "a.n", "a.day", "a.m"]
+    assert sorted(map(tuple, flat.drop("record").collect())) == [
+        (0, [([1.5, 2.0],)], 2**53 + 1, date(2024, 3, 4), {"k": 1}),
+        (1, None, None, None, None),
+    ]
 
 
 def test_times_keep_their_wall_clock_and_report_their_offset(spark):

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ratehouse.operators.cleaning import MissingColumnsError
-from ratehouse.sources import scratch
+from ratehouse.session import default_settings
+from ratehouse.sources import dated, scratch
 from ratehouse.sources.files import Journal
-from ratehouse.sources.lake import read_dataset, replace_partitions
+from ratehouse.sources.lake import publish, read_dataset, replace_partitions
 from ratehouse.sources.versioned import VersionedTable
 from tests.helpers import assert_rows, data_files, failing, final_plan, frame
 
@@ -46,6 +47,42 @@ def test_replacing_partitions_never_replaces_a_whole_folder(spark, tmp_path):
         replace_partitions(spark.range(1), str(tmp_path), [])
 
 
+def test_publishing_replaces_only_what_was_published_and_keeps_others_copies(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "input"))
+    with pytest.raises(FileExistsError, match="not published"):
+        publish(spark.range(5), str(tmp_path / "input"))
+    assert_rows(spark.read.parquet(str(tmp_path / "input")), [(0,)])
+
+    stored = publish(spark.range(1), str(tmp_path / "result"))
+    (tmp_path / "result" / "._PUBLISHED_BY.crc").unlink()
+    (tmp_path / "result" / "_PUBLISHED_BY").write_text("an earlier application")
+    for _ in range(2):
+        stored = publish(stored.selectExpr("id + 1 AS id"), str(tmp_path / "result"))
+    assert_rows(stored, [(2,)])
+    assert_rows(spark.read.parquet(*map(str, (tmp_path / "_retired").iterdir())), [(0,)])
+
+
+def test_an_interrupted_upsert_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    def upsert(*row: object) -> None:
+        rows = frame(spark, [row], "n int, fecha date")
+        dated.upsert_dates(rows, str(tmp_path), ["fecha"], ["n"])
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(dated, "replace_partitions", None)
+        upsert(1, DAYS[0])
+    upsert(2, DAYS[1])
+    assert_rows(spark.read.parquet(str(tmp_path)), [(1, DAYS[0]), (2, DAYS[1])])
+
+
+def test_a_default_setting_lasts_until_its_last_block_ends(spark):
+    first, second = (default_settings(spark, {"spark.ratehouse.probe": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.ratehouse.probe") == "on"
+    assert spark.conf.get("spark.ratehouse.probe", None) is None
+
+
 def test_a_journal_finds_its_last_entry(spark, tmp_path):
     for number in range(1, 20):
         Journal(spark, str(tmp_path)).write({"n": number, "text": "ñ"})

@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 from ratehouse.plans import streams, streams_sql
 from ratehouse.schemas import QUOTES, REQUESTS, RESPONSES
 from ratehouse.sources.http import Reply
-from ratehouse.streaming.base import read_arrivals
-from ratehouse.streaming.ingest import (
-    BronzeIngest,
-    OverdueRequests,
-    Poller,
-    recurring_requests,
-    traffic,
-)
-from ratehouse.streaming.quotes import CurrentRates, HourlyCandles
+from ratehouse.streaming.base import ROWS_PER_COMMIT, read_arrivals
+from ratehouse.streaming.ingest import BronzeIngest, OverdueRequests, Poller, traffic
+from ratehouse.streaming.quotes import CurrentRates, HourlyCandles, JumpAlerts, PriceHistory
 from tests import awkward
-from tests.helpers import assert_matches_sql, data_files
+from tests.helpers import assert_matches_sql, data_files, settings
 
 TABLES = awkward.tables(seed=2)
 
@@ -79,10 +73,31 @@ def test_a_backlog_can_be_split_into_several_batches(spark, tmp_path):
         deliver(tmp_path, "bronze_quotes", part)
     quotes = read_arrivals(spark, f"{tmp_path}/bronze_quotes.parquet", QUOTES, max_bytes=1)
     job = HourlyCandles(spark, str(tmp_path / "out")).drain(quotes)
-    assert job.table.notes["batch_id"] == 2
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == 3
     assert_matches_sql(job.read(), streams_sql.STREAM_HOURLY_CANDLES, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "name, job", [("stream_scd2_history", PriceHistory), ("stream_price_jump_alerts", JumpAlerts)]
+)
+def test_an_ordered_backlog_resumes_after_its_last_range(spark, tmp_path, monkeypatch, name, job):
+    for part in in_any_order("bronze_quotes"):
+        deliver(tmp_path, "bronze_quotes", part)
+    merge = job._merge
+
+    def merge_once(self, rows, **notes):
+        if "reached" in self.table.notes:
+            raise InterruptedError("stopped after one range")
+        merge(self, rows, **notes)
+
+    with settings(spark, {ROWS_PER_COMMIT: str(TABLES["bronze_quotes"].num_rows // 4)}):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="after one range"):
+            patch.setattr(job, "_merge", merge_once)
+            getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "out"))
+        result = getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), str(tmp_path))
+
+
 def test_updates_that_come_again_after_a_restart_are_not_passed_on(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for _ in range(2):
@@ -126,16 +141,17 @@ def test_polled_responses_stream_into_bronze_without_unfinished_files(spark, tmp
 
 
 def test_recurring_requests_poll_every_endpoint_at_each_trigger(spark, tmp_path):
-    poller = Poller(spark, str(tmp_path), lambda request, timeout: Reply(200, None, "{}"))
-    requests = recurring_requests(spark, "https://rates.example", {"blue": "b", "oficial": "o"})
-    query = poller.start(requests, every="1 second")
-    try:
-        while len(query.recentProgress) < 2:
-            query.awaitTermination(1)
-    finally:
-        query.stop()
-
-    runs = poller.read().groupBy("run_at").agg(F.count_distinct("response_id")).collect()
+    landed = streams.poll_live_endpoints(
+        spark,
+        str(tmp_path),
+        str(tmp_path / "out"),
+        transport=lambda request, timeout: Reply(200, None, "{}"),
+        every="1 second",
+        seconds=12,
+        base_url="https://rates.example",
+        endpoints=("blue=b", "oficial=o"),
+    )
+    runs = landed.groupBy("run_at").agg(F.count_distinct("request_id")).collect()
     now = datetime.now(UTC).replace(tzinfo=None)
     assert len(runs) >= 2
     assert all(sent == 2 and abs(now - run_at) < timedelta(minutes=30) for run_at, sent in runs)
