@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -74,6 +74,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             remove(spark, folder)
 
 
+def materialize_alone(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` gives, and remove whatever it materialized on the way."""
+    with scratch_scope(spark):
+        rows = materialize(build(), label)
+        path = _materialized.get().pop()
+    _materialized.get([]).append(path)
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions within a block. Lost blocks are computed again."""
