@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.llm.documents import DOC_KEY, key_columns, keyed_rows, whole_text, word_count
+from ratehouse.llm.documents import DOC_KEY, key_columns, whole_text, word_count
 from ratehouse.llm.joins import join_on, running_sums
 from ratehouse.sources.scratch import materialize
 
@@ -18,6 +18,7 @@ from ratehouse.sources.scratch import materialize
 # most, whatever the qualities are.
 _SLICES_PER_DOUBLING = 256
 
+_DRAW = ("key", *DOC_KEY)
 _QUALITY_RANGE = (1e-12, 1e12)
 _RANDOM_BITS = 52
 
@@ -42,7 +43,7 @@ class Mixture:
     What a source cannot give is shared among the others by weight. A null source is a source like
     any other, and one without a positive weight gives nothing. A document with a null, NaN or
     non-positive quality is drawn last. Identical rows draw the same key and are taken together.
-    The draw depends only on ``seed``, ids and texts, so reruns agree.
+    The draw depends only on ``seed``, ids, texts and qualities, so reruns agree.
     """
 
     volume: float = 1.0
@@ -59,50 +60,47 @@ class Mixture:
         Returns for every row its key, ``source``, ``size``, ``source_size``, the source's
         ``target``, and ``copies``. A source misses its target by half a document at most.
         """
-        drawn = materialize(
-            docs.select(
-                *key_columns(),
-                "source",
-                word_count(whole_text()).alias("size"),
-                self._key(quality).alias("key"),
-            ),
-            "mix-keys",
-        )
-        targets = materialize(self._targets(drawn, weights), "mix-targets")
-        units = drawn.groupBy(*DOC_KEY, "source", "size").agg(
-            F.min("key").alias("key"), F.count("*").alias("rows")
-        )
-        words = F.col("size") * F.col("rows")
-        slice_number = F.floor(F.log2("key") * _SLICES_PER_DOUBLING)
-        summed = running_sums(units, ["source"], ["key", *DOC_KEY], slice_number, so_far=words)
+        drawn = self._draw(docs, quality)
+        planned = _with_copies(drawn, self._shares(drawn, weights))
+        return planned.select(*DOC_KEY, "source", "size", "source_size", "target", "copies")
+
+    def apply(self, docs: DataFrame, weights: DataFrame, quality: Column) -> DataFrame:
+        """The mix itself: every row, with all its columns, as often as ``plan`` takes it.
+
+        A row only has to draw its key again and meet its source's share, so no text is sorted.
+        """
+        shares = self._shares(self._draw(docs, quality), weights)
+        rows = docs.select(*key_columns(), "source", self._key(quality), F.struct("*").alias("row"))
+        repeats = F.array_repeat("row", F.col("copies").cast("int"))
+        return _with_copies(rows, shares).select(F.inline(repeats))
+
+    def _draw(self, docs: DataFrame, quality: Column) -> DataFrame:
+        size = word_count(whole_text()).alias("size")
+        return materialize(docs.select(*key_columns(), "source", size, self._key(quality)), "keys")
 
+    def _shares(self, drawn: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each source's target, its complete ``epochs``, and the ``last`` draw of its sample."""
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-        remainder = F.col("target") - epochs * F.col("source_size")
-        sampled = F.col("so_far") - words / 2 < remainder
-        return (
-            join_on(summed, targets, ["source"])
-            .withColumn("copies", epochs + sampled.cast("bigint"))
-            .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-            .select(*DOC_KEY, "source", "size", "source_size", "target", "copies")
-        )
+        targets = self._targets(drawn, weights).withColumn("epochs", epochs)
+        targets = materialize(targets, "targets")
 
-    def apply(self, docs: DataFrame, weights: DataFrame, quality: Column) -> DataFrame:
-        """The mix itself: every row, with all its columns, as often as ``plan`` takes it."""
-        keys = [*DOC_KEY, "source"]
-        taken = self.plan(docs, weights, quality).where("copies > 0").select(*keys, "copies")
-        rows = keyed_rows(docs).withColumn("source", F.col("row.source"))
-        return (
-            join_on(rows, taken.distinct(), keys)
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("row.*")
+        draws = drawn.groupBy("source", *_DRAW).agg(F.sum("size").alias("words"))
+        slice_number = F.floor(F.log2("key") * _SLICES_PER_DOUBLING)
+        summed = running_sums(draws, ["source"], _DRAW, slice_number, so_far=F.col("words"))
+        sample_ends = (
+            join_on(summed, targets, ["source"])
+            .where("so_far - words / 2 < target - epochs * source_size")
+            .groupBy("source")
+            .agg(F.max(F.struct(*_DRAW)).alias("last"))
         )
+        return materialize(join_on(targets, sample_ends, ["source"], "left"), "shares")
 
     def _key(self, quality: Column) -> Column:
         bits = F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("bigint"), whole_text())
         uniform = (F.shiftrightunsigned(bits, 64 - _RANDOM_BITS) + 0.5) / 2**_RANDOM_BITS
         lowest, highest = map(F.lit, _QUALITY_RANGE)
         rate = F.least(F.greatest(F.nanvl(quality.cast("double"), lowest), lowest), highest)
-        return -F.log(uniform) / rate
+        return (-F.log(uniform) / rate).alias("key")
 
     def _targets(self, drawn: DataFrame, weights: DataFrame) -> DataFrame:
         """Share the budget out. The windows here see one row per source.
@@ -129,3 +127,9 @@ class Mixture:
         return sources.withColumn("level", F.try_divide(budget - given, weight_left)).select(
             "source", "source_size", F.least(limit, share).alias("target")
         )
+
+
+def _with_copies(drawn: DataFrame, shares: DataFrame) -> DataFrame:
+    sampled = (F.struct(*_DRAW) <= F.col("last")).eqNullSafe(True)
+    copies = F.col("epochs") + sampled.cast("bigint")
+    return join_on(drawn, shares, ["source"]).withColumn("copies", copies)
