@@ -12,7 +12,7 @@ from ratehouse.functions.columns import computed_once
 from ratehouse.llm.documents import DOC_KEY, WHITESPACE, keyed_texts
 from ratehouse.llm.joins import join_on, sparse_join
 from ratehouse.llm.spans import merge_spans
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, materialize_alone
 
 _DIGEST_BYTES = 16
 
@@ -31,20 +31,21 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     texts = keyed_texts(docs)
-    windows = materialize(_windows(texts, window_lines), "line-windows")
+    spans = materialize_alone(docs.sparkSession, "line-spans", lambda: _spans(texts, window_lines))
+    return _cut(sparse_join(texts, spans, DOC_KEY, "left"))
+
+
+def _spans(texts: DataFrame, size: int) -> DataFrame:
+    """The lines that later windows cover, for the documents that have any."""
+    windows = materialize(_windows(texts, size), "line-windows")
     place = F.struct(F.isnull("doc_id").alias("nameless"), *DOC_KEY, "line")
     repeated = (
         windows.groupBy("window")
         .agg(F.min(place).alias("first_place"), F.count("*").alias("places"))
         .where("places > 1")
     )
-    later = (
-        join_on(windows, repeated, ["window"])
-        .where(place != F.col("first_place"))
-        .withColumns({"start": F.col("line"), "end": F.col("line") + window_lines})
-    )
-    spans = materialize(merge_spans(later), "line-spans")
-    return _cut(sparse_join(texts, spans, DOC_KEY, "left"))
+    later = join_on(windows, repeated, ["window"]).where(place != F.col("first_place"))
+    return merge_spans(later.withColumns({"start": F.col("line"), "end": F.col("line") + size}))
 
 
 def _lines() -> Column:
