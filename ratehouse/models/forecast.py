@@ -71,14 +71,11 @@ def close_examples(quotes: DataFrame) -> DataFrame:
 
 
 def large_move(examples: DataFrame) -> float:
-    """The size of a market move from which on following it would have erred least."""
-
-    def total_error(size: float) -> Column:
-        followed = F.when(F.abs("market_move") > size, F.col("market_move")).otherwise(0.0)
-        return F.sum(F.least(F.abs(F.col("move") - followed), F.lit(_LARGEST_REAL_MOVE)))
-
-    errors = examples.agg(*(F.round(F.zeroifnull(total_error(size)), 6) for size in _LARGE_MOVES))
-    return min(zip(errors.first(), _LARGE_MOVES), key=lambda trial: (trial[0], -trial[1]))[1]
+    """The size from which on following the market gives the least median error."""
+    trials = examples.withColumn("size", F.explode(F.lit(_LARGE_MOVES)))
+    errors = trials.withColumn("error", _error((F.abs("market_move") > F.col("size")).cast("int")))
+    usual = dict(order_statistics(errors, ["size"], "error", usual=median).collect())
+    return min(reversed(_LARGE_MOVES), key=lambda size: usual.get(size, 0.0))
 
 
 def with_cases(examples: DataFrame, large: float) -> DataFrame:
@@ -95,9 +92,8 @@ def fit(examples: DataFrame, coverage: int = 80) -> list[CaseFit]:
     for as much as its examples support.
     """
     shares = F.when(F.col("case_no") == _MISSED_MOVE, F.lit(_CATCH_UP_SHARES))
-    errors = examples.withColumn("share", F.explode(shares.otherwise(F.lit([0.0])))).withColumn(
-        "error", F.expr("ceil(abs(move - share * market_move) * 1e5) / 1e5")
-    )
+    trials = examples.withColumn("share", F.explode(shares.otherwise(F.lit([0.0]))))
+    errors = trials.withColumn("error", _error(F.col("share")))
     statistics = {"n": value_count, "usual": median, "wide": percentile(coverage)}
     best = (
         order_statistics(errors, ["case_no", "share"], "error", **statistics)
@@ -135,6 +131,11 @@ def predict(examples: DataFrame, fits: list[CaseFit]) -> DataFrame:
     )
 
 
+def _error(share: Column) -> Column:
+    """The error of adding that share of the market's move, rounded so that equal ones combine."""
+    return F.ceil(F.abs(F.col("move") - share * F.col("market_move")) * 1e5) / 1e5
+
+
 def _market_index(steps: DataFrame) -> DataFrame:
     """Each currency's level at the ``opening`` and ``closing`` of a date, as a logarithm.
 
