@@ -41,7 +41,9 @@ def sparse_join(
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     possible = F.col("_bits").bitwiseAND(mask) != 0
 
-    joined = join_on(probed.where(possible).drop("_word", "_bits"), other, keys, how)
+    # A key that depends on the filter stops Spark from moving a semi or anti join ahead of it.
+    passed = probed.where(possible).withColumn(keys[0], F.when(possible, F.col(keys[0])))
+    joined = join_on(passed.drop("_word", "_bits"), other, keys, how)
     if how in ("inner", "semi"):
         return joined
     unmatched = probed.where(~possible.eqNullSafe(True)).drop("_word", "_bits")

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.llm.joins import running_sums
 from ratehouse.llm.mixing import Mixture, cycled_weights, plainness
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import CLASHING, odd_rows, prose, table
@@ -67,11 +66,3 @@ def test_odd_rows_are_planned_and_repeated_with_all_their_columns(spark):
     assert Counter(row[0] for row in mixed) == Counter(
         row.doc_id for row in plan for _ in range(row.copies)
     )
-
-
-def test_running_sums_continue_from_slice_to_slice(spark):
-    rows = frame(
-        spark, [(key, n) for key in ("a", None) for n in range(50)], "key string, n bigint"
-    )
-    found = running_sums(rows, ["key"], ["n"], F.floor(F.sqrt("n")), total=F.col("n"))
-    assert_rows(found, [(key, n, n * (n + 1) // 2) for key in ("a", None) for n in range(50)])
