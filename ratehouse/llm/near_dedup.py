@@ -8,6 +8,7 @@ finds is lost.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from math import comb
 
@@ -22,14 +23,18 @@ from ratehouse.llm.components import stars
 from ratehouse.llm.documents import DOC_KEY, exact_share, keyed_texts, reaches, survivors
 from ratehouse.llm.joins import join_on, sparse_join
 from ratehouse.llm.tasks import Batches, bounded, map_batches
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, materialize_alone
 
 _SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature array<int>"
-_SETS = "doc_id bigint, shingles array<bigint>"
+_WITH_SETS = f"{_SIGNED}, shingles array<bigint>"
 
 _TEXT_BYTES_AT_A_TIME = 1 << 18
 _MEMBERS_PER_TILE = 1024
 
+# A set folded into 1,024 bits, each the parity of the shingles that hash to it. Two sets differ in
+# at least as many shingles as their folds differ in bits.
+_FOLD = [f"fold_{word}" for word in range(16)]
+
 # The chance that the signatures reject a pair which lies exactly at the threshold.
 _SIGNATURE_RISK = 1e-7
 
@@ -63,51 +68,42 @@ class NearDuplicates:
         The component is named by the smallest id that links lead to, and that document is kept.
         """
         texts = keyed_texts(docs)
+        return materialize_alone(docs.sparkSession, "groups", lambda: self._group(texts))
+
+    def drop(self, docs: DataFrame) -> DataFrame:
+        """One document of each group, with all its columns. Of identical rows one stays."""
+        return survivors(docs, self.groups(docs))
+
+    def _group(self, texts: DataFrame) -> DataFrame:
         signed = materialize(map_batches(texts, self._sign, _SIGNED), "signatures")
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = materialize(_copies(linkable), "identical-sets")
         originals = sparse_join(linkable, copies, DOC_KEY, "anti")
         members = materialize(self._bucket_members(originals), "bucket-members")
 
-        # Only documents that share a bucket need their signatures and sets from here on.
-        involved = members.groupBy(*DOC_KEY).agg(F.sum("members").alias("centrality"))
-        sketches = sparse_join(linkable.drop("digest"), involved, DOC_KEY).dropDuplicates(DOC_KEY)
-        sketches = materialize(sketches, "sketches")
-        wanted = sparse_join(texts, sketches, DOC_KEY, "semi").distinct()
-        sets = materialize(map_batches(wanted, self._list_shingles, _SETS), "shingle-sets")
+        # Only the documents that share a bucket need their whole sets.
+        involved = sparse_join(texts, members.select(*DOC_KEY).distinct(), DOC_KEY, "semi")
+        sets = map_batches(involved.distinct(), partial(self._sign, with_sets=True), _WITH_SETS)
+        sets = materialize(sets, "shingle-sets")
 
-        spokes = materialize(_spokes(members, sketches), "spokes")
+        spokes = materialize(_spokes(members), "spokes")
         pairs = spokes.select(F.col("doc_id").alias("one"), F.col("hub").alias("other")).distinct()
-        links = stars(self._confirm(pairs, sketches, sets).union(copies.drop("text_hash")))
-        further = self._confirm(self._open_pairs(spokes, links, sets), sketches, sets)
+        links = stars(self._confirm(pairs, sets).union(copies.drop("text_hash")))
+        further = self._confirm(self._open_pairs(spokes, links, sets), sets)
         further = materialize(further, "further-links")
         if not further.isEmpty():
             links = stars(links.union(further))
-        return _with_component(signed.select(*DOC_KEY, "n_shingles"), links).withColumn(
-            "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-        )
-
-    def drop(self, docs: DataFrame) -> DataFrame:
-        """One document of each group, with all its columns. Of identical rows one stays."""
-        return survivors(docs, self.groups(docs))
+        grouped = _with_component(signed.select(*DOC_KEY, "n_shingles"), links)
+        return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
-    def _sets(self, batch: pa.RecordBatch) -> Ragged:
-        words = word_hashes(Ragged.of_bytes(batch["text"]))
-        return distinct(shingle_hashes(words, self.shingle_words))[0]
-
-    def _list_shingles(self, batches: Batches) -> Batches:
-        for batch in bounded(batches, _TEXT_BYTES_AT_A_TIME):
-            sets = self._sets(batch)
-            shingles = Ragged(sets.values.view(np.int64), sets.offsets)
-            yield batch.select(["doc_id"]).append_column("shingles", shingles.to_arrow())
-
-    def _sign(self, batches: Batches) -> Batches:
+    def _sign(self, batches: Batches, with_sets: bool = False) -> Batches:
         """Each set's minima under multiply-add-shift hashes, a strongly universal family."""
         count = self.bands * self.band_rows
         numbers = np.arange(2 * count, dtype=np.uint64)
         factors, terms = hash_tuples([numbers, np.full_like(numbers, self.seed)]).reshape(2, -1)
         for batch in bounded(batches, _TEXT_BYTES_AT_A_TIME):
-            sets = self._sets(batch)
+            words = word_hashes(Ragged.of_bytes(batch["text"]))
+            sets, _ = distinct(shingle_hashes(words, self.shingle_words))
             keys, filled = sets.values >> 32, sets.sizes > 0
             starts, hashed = sets.offsets[:-1][filled], np.empty_like(keys)
             minima = np.empty((count, len(starts)), np.uint64)
@@ -116,12 +112,14 @@ class NearDuplicates:
                 hashed += term
                 np.minimum.reduceat(hashed, starts, out=least)
             signatures = Ragged.of_sizes((minima.T >> 32).astype(np.int32).ravel(), filled * count)
-            yield (
+            signed = (
                 batch.select(DOC_KEY)
                 .append_column("n_shingles", pa.array(sets.sizes))
                 .append_column("digest", pa.array(map(xxh3_128_digest, sets.rows()), pa.binary()))
                 .append_column("signature", signatures.to_arrow())
             )
+            shingles = Ragged(sets.values.view(np.int64), sets.offsets)
+            yield signed.append_column("shingles", shingles.to_arrow()) if with_sets else signed
 
     def _bucket_members(self, signed: DataFrame) -> DataFrame:
         """The documents in each bucket that has several ``members``."""
@@ -133,12 +131,12 @@ class NearDuplicates:
         shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         return sparse_join(banded, materialize(shared, "shared-buckets"), ["bucket"])
 
-    def _confirm(self, pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    def _confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs (``one``, ``other``) that pass on sizes and signatures, then on their sets."""
         sizes = ("a.n_shingles", "b.n_shingles")
         equal = F.zip_with("a.signature", "b.signature", lambda a, b: a == b)
         agreeing = F.array_remove(equal, False)
-        likely = _with_both(pairs, sketches, "n_shingles", "signature").where(
+        likely = _with_both(pairs, sets, "n_shingles", "signature").where(
             reaches(F.least(*sizes), F.greatest(*sizes), self.threshold)
             & (F.size(agreeing) >= self._least_agreement())
         )
@@ -154,38 +152,33 @@ class NearDuplicates:
 
         Such a pair includes a member outside the hub's component. And each of the two must have
         enough shingles that occur in some other component, which rules out in linear work the many
-        documents that merely share a passage. A large bucket is compared in tiles.
+        documents that merely share a passage. The rest meet in tiles, where folds of those shingles
+        bound their overlap so closely that little but true links comes out.
         """
         placed = _with_component(spokes, links)
         divided = _across_components(placed, "bucket")
         unsettled = materialize(join_on(placed, divided, ["bucket"], "semi"), "unsettled-members")
 
-        shingles = join_on(unsettled.select("doc_id", "component_id").distinct(), sets, ["doc_id"])
-        shingles = shingles.withColumn("size", F.size("shingles")).select(
-            "doc_id", "component_id", "size", F.explode("shingles").alias("shingle")
-        )
-        hopeful = (
-            join_on(shingles, _across_components(shingles, "shingle"), ["shingle"], "semi")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("common"), F.min("size").alias("size"))
-            .where(reaches(F.col("common"), F.col("size"), self.threshold))
-        )
-        contenders = join_on(unsettled, hopeful, ["doc_id"])
+        hopeful = _common_shingles(unsettled, sets)
+        hopeful = hopeful.where(reaches(F.col("common"), F.col("n_shingles"), self.threshold))
+        contenders = join_on(unsettled, hopeful, DOC_KEY)
         contenders = materialize(_with_component(contenders, links, "hub", "home"), "contenders")
 
         tiles = F.ceil(F.col("members") / _MEMBERS_PER_TILE)
         outside = F.col("component_id") != F.col("home")
-        member = F.struct("doc_id", "component_id", "common", "size", outside.alias("outside"))
+        member = F.struct(*hopeful.columns, "component_id", outside.alias("outside"))
         outsiders = contenders.where(outside).select(
             "bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), member.alias("a")
         )
         everyone = contenders.select(
             "bucket", F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"), member.alias("b")
         )
+        differing = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _FOLD)
+        most = F.least("a.common", "b.common", (F.expr("a.common + b.common") - differing) / 2)
         return (
             join_on(outsiders, everyone, ["bucket", "tile"])
             .where("a.component_id != b.component_id AND (a.doc_id > b.doc_id OR NOT b.outside)")
-            .where(self._similar(F.least("a.common", "b.common"), F.col("a.size"), F.col("b.size")))
+            .where(self._similar(most, F.col("a.n_shingles"), F.col("b.n_shingles")))
             .selectExpr("b.doc_id AS one", "a.doc_id AS other")
             .distinct()
         )
@@ -213,12 +206,31 @@ def _copies(signed: DataFrame) -> DataFrame:
     return copies.select(*DOC_KEY, "original")
 
 
-def _spokes(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _spokes(members: DataFrame) -> DataFrame:
     """Each bucket's members with its ``hub``: the one whose own buckets are the fullest."""
     rank = F.struct(-F.col("centrality"), "doc_id")
-    ranked = join_on(members, sketches, DOC_KEY)
+    centrality = members.groupBy("doc_id").agg(F.sum("members").alias("centrality"))
+    ranked = join_on(members, centrality, ["doc_id"])
     hubs = ranked.groupBy("bucket").agg(F.min(rank).doc_id.alias("hub"))
-    return join_on(members, hubs, ["bucket"]).where("doc_id != hub").drop("text_hash")
+    return join_on(members, hubs, ["bucket"]).where("doc_id != hub")
+
+
+def _common_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count and fold those shingles of each member that some other component has too."""
+    shingles = join_on(members.select(*DOC_KEY, "component_id").distinct(), sets, DOC_KEY).select(
+        *DOC_KEY, "component_id", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    word = F.expr(f"pmod(shingle >> 6, {len(_FOLD)})")
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    fold = [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_FOLD)
+    ]
+    return (
+        join_on(shingles, _across_components(shingles, "shingle"), ["shingle"], "semi")
+        .groupBy(*DOC_KEY, "n_shingles")
+        .agg(F.count("*").alias("common"), *fold)
+    )
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
