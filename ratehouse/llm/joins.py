@@ -34,22 +34,28 @@ def sparse_join(
     everything through, and the result is the same. ``other`` is read twice, so store it if it is
     costly; the keys must have the same types on both sides.
     """
-    slot = F.xxhash64(*keys)
-    word, bit = F.shiftright(slot, 6).bitwiseAND(_FILTER_WORDS - 1), slot.bitwiseAND(63).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    possible = F.col("_bits").bitwiseAND(mask) != 0
-
-    # A key that depends on the filter stops Spark from moving a semi or anti join ahead of it.
-    passed = probed.where(possible).withColumn(keys[0], F.when(possible, F.col(keys[0])))
-    joined = join_on(passed.drop("_word", "_bits"), other, keys, how)
+    joined = join_on(possible_matches(rows, other, keys), other, keys, how)
     if how in ("inner", "semi"):
         return joined
-    unmatched = probed.where(~possible.eqNullSafe(True)).drop("_word", "_bits")
+    unmatched = _probed(rows, other, keys).where("_possible IS NOT TRUE").drop("_possible")
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def possible_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that pass the Bloom filter of ``sparse_join``: all that match, and some more."""
+    # A key that depends on the filter stops Spark from moving a semi or anti join ahead of it.
+    guarded = F.when(F.col("_possible"), F.col(keys[0]))
+    passed = _probed(rows, other, keys).where("_possible")
+    return passed.withColumn(keys[0], guarded).drop("_possible")
+
+
+def join_each_once(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row of each key and join it, null equal to null, in a single shuffle of ``rows``."""
+    key = F.struct(*keys).cast(rows.select(*keys).schema.toNullable())
+    left, right = (side.withColumn("_key", key).drop(*keys) for side in (rows, other))
+    return left.dropDuplicates(["_key"]).join(right, "_key").select("_key.*", "*").drop("_key")
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -76,3 +82,13 @@ def running_sums(
         name: F.col("_before")[name] + F.sum(value).over(so_far) for name, value in values.items()
     }
     return join_on(sliced, carried, place).withColumns(sums).drop("_slice", "_before")
+
+
+def _probed(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slot = F.xxhash64(*keys)
+    word, bit = F.shiftright(slot, 6).bitwiseAND(_FILTER_WORDS - 1), slot.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    possible = F.col("_bits").bitwiseAND(mask) != 0
+    return probed.withColumn("_possible", possible).drop("_word", "_bits")

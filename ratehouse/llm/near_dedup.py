@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from ratehouse.llm.arrays import Ragged, distinct, hash_tuples, shingle_hashes, word_hashes
 from ratehouse.llm.components import stars
 from ratehouse.llm.documents import DOC_KEY, exact_share, keyed_texts, reaches, survivors
-from ratehouse.llm.joins import join_on, sparse_join
+from ratehouse.llm.joins import join_each_once, join_on, possible_matches, sparse_join
 from ratehouse.llm.tasks import Batches, bounded, map_batches
 from ratehouse.sources.scratch import materialize, materialize_alone
 
@@ -82,9 +82,8 @@ class NearDuplicates:
         members = materialize(self._bucket_members(originals), "bucket-members")
 
         # Only the documents that share a bucket need their whole sets.
-        involved = sparse_join(texts, members.select(*DOC_KEY).distinct(), DOC_KEY, "semi")
-        sets = map_batches(involved.distinct(), partial(self._sign, with_sets=True), _WITH_SETS)
-        sets = materialize(sets, "shingle-sets")
+        step = partial(self._sign, with_sets=True)
+        sets = materialize(map_batches(_texts_of(members, texts), step, _WITH_SETS), "shingle-sets")
 
         spokes = materialize(_spokes(members), "spokes")
         pairs = spokes.select(F.col("doc_id").alias("one"), F.col("hub").alias("other")).distinct()
@@ -206,6 +205,11 @@ def _copies(signed: DataFrame) -> DataFrame:
     return copies.select(*DOC_KEY, "original")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = members.select(*DOC_KEY).distinct()
+    return join_each_once(possible_matches(texts, members, DOC_KEY), wanted, DOC_KEY)
+
+
 def _spokes(members: DataFrame) -> DataFrame:
     """Each bucket's members with its ``hub``: the one whose own buckets are the fullest."""
     rank = F.struct(-F.col("centrality"), "doc_id")
@@ -217,9 +221,9 @@ def _spokes(members: DataFrame) -> DataFrame:
 
 def _common_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Count and fold those shingles of each member that some other component has too."""
-    shingles = join_on(members.select(*DOC_KEY, "component_id").distinct(), sets, DOC_KEY).select(
-        *DOC_KEY, "component_id", "n_shingles", F.explode("shingles").alias("shingle")
-    )
+    placed = members.select(*DOC_KEY, "component_id").distinct()
+    own = sparse_join(sets.select(*DOC_KEY, "n_shingles", "shingles"), placed, DOC_KEY)
+    shingles = materialize(own, "unsettled-sets").withColumn("shingle", F.explode("shingles"))
     word = F.expr(f"pmod(shingle >> 6, {len(_FOLD)})")
     bit = F.expr("shiftleft(1L, int(shingle & 63))")
     fold = [
