@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.documents import whole_text
-from ratehouse.llm.joins import join_on, running_sums
+from ratehouse.llm.joins import join_each_once, join_on, running_sums
 from ratehouse.sources.scratch import materialize
 
 _MESSAGE = ("conv_id", "turn", "digest")
@@ -63,11 +63,7 @@ def format_conversations(
     numbered = materialize(numbered, "chat-positions")
     kept = join_on(numbered, _maximal(numbered), ["conv_id"], "semi")
     part = F.expr(f"(position - 1) div {turns_per_part:d}")
-    # This join reuses the shuffle that removes the repeated rows, so the texts move once for both.
-    message = F.struct(*_MESSAGE).alias("message")
-    texts = messages.select(message, "role", "text").dropDuplicates(["message"])
-    places = kept.select(message, "conv_id", "position", part.alias("part"))
-    return _render(texts.join(places, "message"), template)
+    return _render(join_each_once(messages, kept.withColumn("part", part), _MESSAGE), template)
 
 
 def _along_turns(messages: DataFrame, **values: Column) -> DataFrame:
