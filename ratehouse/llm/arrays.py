@@ -133,10 +133,14 @@ def is_whitespace(content: np.ndarray) -> np.ndarray:
     return (content == ord(" ")) | is_between(content, "\t", "\r")
 
 
-def split(texts: Ragged, separators: np.ndarray) -> tuple[Ragged, np.ndarray]:
+def split(
+    texts: Ragged, separators: np.ndarray, also_before: np.ndarray | None = None
+) -> tuple[Ragged, np.ndarray]:
     """Where the non-empty pieces between separator bytes start, text by text, and their sizes."""
     cut = np.concatenate([[True], separators[1:] | separators[:-1], [True]])[: len(separators) + 1]
     cut[texts.offsets] = True
+    if also_before is not None:
+        cut[also_before] = True
     starts = np.flatnonzero(cut[:-1] & ~separators)
     lasts = np.flatnonzero(cut[1:] & ~separators)
     return Ragged(starts, np.searchsorted(starts, texts.offsets)), lasts - starts + 1

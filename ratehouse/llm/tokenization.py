@@ -9,22 +9,35 @@ from typing import Self
 import numpy as np
 from tokenizers import Tokenizer
 
-from ratehouse.llm.arrays import Ragged, gather, hash_slices, is_whitespace, ranges, split
+from ratehouse.llm.arrays import (
+    Ragged,
+    gather,
+    hash_slices,
+    is_between,
+    is_whitespace,
+    ranges,
+    split,
+)
 
 # The word cache of one worker: 64 MB of slots and 32 MB of ids.
 _CACHE_SLOT_BITS = 22
 _CACHE_IDS = 1 << 23
 _WORDS_PER_CALL = 128
 
-_PROBE = " One,  two's\tthree\r\n\nfour 5 "
+# Punctuation that is cached apart from the letters before it, which makes for far fewer words.
+_MARKS = ".,;:!?#$%&*"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+
+_PROBE = " One,  two's\tthree\r\n\nfour 5 " + " ".join(f"a{mark}b{mark * 3}" for mark in _MARKS)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, which travels with the tasks, and the id that ends a text.
 
-    ``by_word`` promises that the tokenizer drops ASCII whitespace and never looks across it. Each
-    distinct word is then tokenized once and remembered, which gives the same ids many times faster.
+    ``by_word`` promises that the tokenizer drops ASCII whitespace and looks neither across it nor
+    from a letter to punctuation. Each distinct word is then tokenized once and remembered, which
+    gives the same ids many times faster.
     """
 
     definition: str = field(repr=False)
@@ -37,9 +50,9 @@ class Vocabulary:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
         if by_word:
             tokenizer = _parse(definition)
-            words = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
-            if words != _ids(tokenizer, _PROBE):
-                raise ValueError(f"{name} depends on whitespace and cannot be applied word by word")
+            probe = Ragged.of_sizes(np.frombuffer(_PROBE.encode(), np.uint8), [len(_PROBE)])
+            if _WordCache(tokenizer).encode(probe).values.tolist() != _ids(tokenizer, _PROBE):
+                raise ValueError(f"{name} looks across words and cannot be applied word by word")
         return cls(definition, end_id, by_word)
 
     def encoder(self) -> "Encoder":
@@ -79,7 +92,10 @@ class _WordCache:
     def encode(self, texts: Ragged) -> Ragged:
         if self._used > _CACHE_IDS:
             self._clear()
-        words, sizes = split(texts, is_whitespace(texts.values))
+        letters = is_between(texts.values | np.uint8(32), "a", "z")
+        after_letters = np.flatnonzero(letters[:-1] & ~letters[1:]) + 1
+        marks = after_letters[gather(_IS_MARK, gather(texts.values, after_letters))]
+        words, sizes = split(texts, is_whitespace(texts.values), also_before=marks)
         hashes = hash_slices(texts.values, words.values, sizes).view(np.int64)
         slots = hashes & (1 << _CACHE_SLOT_BITS) - 1
         cached, places = self._slots.take(slots, axis=0).T

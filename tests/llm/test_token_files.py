@@ -1,6 +1,7 @@
 """Token files: exact round trips against the tokenizer itself."""
 
 import os
+import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -47,6 +48,15 @@ def test_the_encoder_gives_the_tokenizers_ids_even_with_a_tiny_cache(monkeypatch
         assert [row.tobytes() for row in found.rows()] == plainly_encoded(some, name)
 
 
+def test_word_by_word_gives_the_same_ids_for_any_jumble():
+    chance = random.Random(0)
+    pieces = [*"abZé İßΣ.,!?&*'|<=7\n\u0301\u0338\u00a0\u2028漢", "'s", "'ll", "<|endoftext|>"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
+    encoder = Encoder(Vocabulary.load(jobs.TOKENIZER_FILE, 1, by_word=True))
+    found = encoder.encode(Ragged.of_bytes(pa.array(texts)))
+    assert [row.tobytes() for row in found.rows()] == plainly_encoded(texts)
+
+
 def test_a_tokenizer_that_keeps_whitespace_is_not_applied_by_word():
     with pytest.raises(ValueError):
         Vocabulary.load(BYTE_LEVEL, 1, by_word=True)
