@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,7 +87,8 @@ class Dimension:
         if seed:
             self.table.adopt(seed, seeded=True)
         else:
-            self.table.create(rules.table_schema(StructType.fromDDL(staging_schema)))
+            layout = rules.table_schema(StructType.fromDDL(staging_schema))
+            self.table.create(layout, known={"last_key": 0} if isinstance(rules, Type2) else {})
 
     def read(self) -> DataFrame:
         """The whole warehouse table."""
@@ -111,7 +112,7 @@ class Dimension:
             raise ConstraintError(reasons)
         else:
             with scratch_scope(self._spark):
-                merged = self.rules.merge(self.table.read_open(), stage, load_at)
+                merged = self.rules.merge(self.table.read_open(), stage, load_at, **self._known)
                 self._commit(merged, {load_at: verdict.digest})
 
     def catch_up(self, batches: DataFrame, batches_per_commit: int = 64) -> None:
@@ -132,8 +133,13 @@ class Dimension:
                 if invalid := [each.load_at for each in group if each.reasons]:
                     self.rejected.add(_of_loads(batches, invalid), verdicts)
                 if valid := {each.load_at: each.digest for each in group if not each.reasons}:
-                    rows = self.rules.replay(self.table.read_open(), _of_loads(batches, valid))
-                    self._commit(rows, valid)
+                    stored, offered = self.table.read_open(), _of_loads(batches, valid)
+                    self._commit(self.rules.replay(stored, offered, **self._known), valid)
+
+    @property
+    def _known(self) -> dict:
+        """What the last commit noted about the table to spare the next merge a scan."""
+        return self.table.notes.get("known", {})
 
     def _newest_load(self) -> datetime:
         return max(_loads(self.table.notes), default=datetime.min)
@@ -160,7 +166,9 @@ class Dimension:
                 anchors.replace(self.rules.anchors(self.table.read_open()))
             is_anchor = F.col(self.rules.surrogate).isin(anchors.read())
             settled = F.when(is_anchor, False).otherwise(settled)
-        self.table.revise(rows, seal=settled, loads=loads)
+        written = Observation()
+        rows = rows.observe(written, F.zeroifnull(F.max(self.rules.surrogate)).alias("last_key"))
+        self.table.revise(rows, seal=settled, loads=loads, known=lambda: written.get)
 
 
 def stage_newest(staging: VersionedTable, rejected: RejectedBatches, batches: DataFrame) -> None:

@@ -1,9 +1,9 @@
 """Gap-free row numbers and surrogate keys."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +27,16 @@ def surrogate_keys(
 
     The rows are sorted in parallel and stored with their task's number and their place in it. A key
     is then that place plus the sizes of the tasks before, so a retried task or a repeated run
-    assigns the same one. Only the sizes, one per task of the sort, are collected and broadcast.
+    assigns the same one. Only the sizes, one per task of the sort, are collected.
     """
-    placed = rows.orderBy(*order).withColumns(
-        {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    stored = materialize(placed, "sorted-rows")
-    tasks = sorted(stored.groupBy("_task").agg(F.min("_place"), F.count("*")).collect())
-    firsts = accumulate((size for _, _, size in tasks), initial=1)
-    shifts = {task: first - lowest for (task, lowest, _), first in zip(tasks, firsts)}
-    offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_task": list(shifts), "_shift": list(shifts.values())}),
-        "_task int, _shift bigint",
-    )
-    return (
-        stored.join(F.broadcast(offsets), "_task")
-        .withColumn(name, F.col("_place") + F.col("_shift") + after)
-        .drop("_task", "_place", "_shift")
-    )
+    place = F.monotonically_increasing_id() % 2**33 + 1
+    placed = rows.orderBy(*order).withColumns({"_task": F.spark_partition_id(), name: place})
+    stored, before = materialize(placed, "sorted-rows"), F.lit(0)
+    if len(stored.inputFiles()) > 1:
+        sizes = Counter(dict(stored.groupBy("_task").count().collect()))
+        offsets = accumulate((sizes[task] for task in range(max(sizes, default=0))), initial=0)
+        before = F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_task")
+    return stored.withColumn(name, F.col(name) + before + after).drop("_task")
 
 
 def highest_key(rows: DataFrame, name: str) -> Column:

@@ -59,13 +59,19 @@ class Type2:
             ]
         )
 
-    def merge(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
-        """The table after one load. Closings and openings follow from one comparison."""
+    def merge(
+        self, history: DataFrame, stage: DataFrame, load_at: datetime, last_key: int | None = None
+    ) -> DataFrame:
+        """The table after one load. Closings and openings follow from one comparison.
+
+        Pass the highest surrogate key as ``last_key`` if it is known, which saves looking for it.
+        """
         ends = self._ends(history, stage, load_at)
         if history.inputFiles():
             ends = materialize(ends, "compared")
-        opened = self._keyed(self._opened(history, stage, ends, load_at), self.keys, history)
-        return self._close(history, ends, F.col("_ends")).unionByName(opened)
+        opened = self._opened(history, stage, ends, load_at)
+        keyed = self._keyed(opened, self.keys, history, last_key)
+        return self._close(history, ends, F.col("_ends")).unionByName(keyed)
 
     def close_changed(self, history: DataFrame, stage: DataFrame, load_at: datetime) -> DataFrame:
         """The stored versions, with the outdated ones closed. Closed ones bypass the join."""
@@ -93,7 +99,9 @@ class Type2:
         )
         return closings.unionByName(insertions, allowMissingColumns=True)
 
-    def replay(self, history: DataFrame, loads: DataFrame) -> DataFrame:
+    def replay(
+        self, history: DataFrame, loads: DataFrame, last_key: int | None = None
+    ) -> DataFrame:
         """The table after several loads, told apart by ``load_at``, in a single pass over it.
 
         The result is that of merging them oldest first. A key's offers are gathered in an array of
@@ -109,7 +117,7 @@ class Type2:
         )
         opened = self._chain(self._vacant(offers, history, ends))
         return self._close(history, ends, F.to_date("_ends")).unionByName(
-            self._keyed(opened, ["load_at", *self.keys], history)
+            self._keyed(opened, ["load_at", *self.keys], history, last_key)
         )
 
     def classify(self, history: DataFrame, stage: DataFrame) -> DataFrame:
@@ -247,6 +255,8 @@ class Type2:
             end.isNull().alias(self.current),
         )
 
-    def _keyed(self, opened: DataFrame, order: Sequence[str], history: DataFrame) -> DataFrame:
-        keyed = surrogate_keys(opened, self.surrogate, order, highest_key(history, self.surrogate))
-        return keyed.select(*self.columns)
+    def _keyed(
+        self, opened: DataFrame, order: Sequence[str], history: DataFrame, last_key: int | None
+    ) -> DataFrame:
+        after = highest_key(history, self.surrogate) if last_key is None else last_key
+        return surrogate_keys(opened, self.surrogate, order, after).select(*self.columns)

@@ -31,7 +31,8 @@ class VersionedTable:
     """A table with *open* rows, which each commit rewrites, and *sealed* rows, which only grow.
 
     Keyword arguments of the writing methods are JSON notes, such as the loads applied so far. They
-    are committed together with the rows, which is what lets a stopped job resume exactly.
+    are committed together with the rows, which is what lets a stopped job resume exactly. A note
+    that depends on the write can be given as a function.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,10 +63,10 @@ class VersionedTable:
         """Commit notes and leave the rows as they are."""
         return self._commit(notes)
 
-    def create(self, schema: Schema) -> Self:
+    def create(self, schema: Schema, **notes) -> Self:
         """Create the table, empty, unless it exists."""
         if not self.version:
-            self._commit({}, as_struct(schema))
+            self._commit(notes, as_struct(schema))
         return self
 
     def adopt(self, dataset: str, **notes) -> Self:
@@ -179,6 +180,7 @@ class VersionedTable:
     def _commit(self, notes: dict, schema: StructType | None = None, **changes) -> Self:
         if schema is not None:
             changes["schema"] = schema.toNullable().jsonValue()
+        notes = {name: note() if callable(note) else note for name, note in notes.items()}
         self._commits.write(self._head | changes | {"notes": self.notes | notes})
         _log.info("committed version %d of %s", self.version, self.path)
         return self
