@@ -1,6 +1,7 @@
 """The session and the input folders that the tests share."""
 
 import os
+from threading import Event, Thread
 
 import pytest
 
@@ -65,3 +66,21 @@ def cut_groups(spark):
     """Make even tiny groups count as oversized."""
     with settings(spark, {WHOLE_GROUP_ROWS: "1"}):
         yield
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle outputs twice a second, a dozen times over."""
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def lose_outputs():
+        for _ in range(12):
+            if finished.wait(0.5):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose_outputs)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

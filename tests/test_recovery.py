@@ -1,31 +1,11 @@
 """Jobs give the same result when shuffle outputs vanish, as they do with a lost executor."""
 
-from threading import Event, Thread
-
 import pytest
 
 from ratehouse.plans import history, history_sql, loads, loads_sql
 from tests.helpers import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle outputs twice a second, a dozen times over."""
-    environment, finished = spark._jsc.sc().env(), Event()
-
-    def lose_outputs():
-        for _ in range(12):
-            if finished.wait(0.5):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=lose_outputs)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
     "job, sql",
     [
