@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -18,6 +19,7 @@ from ratehouse.sources.scratch import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "ratehouse-tasks.zip"
+_shipping = Lock()
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -28,20 +30,15 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, later ones too, unless that is done."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was loaded from an archive, which spark-submit has distributed.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = new_folder(spark, "library")
-    write_bytes(spark, f"{folder}/{_ARCHIVE}", content.getvalue())
-    remove_at_exit(spark, folder)
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        # A package that is no folder came from an archive, which spark-submit has distributed.
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        folder = new_folder(spark, "library")
+        write_bytes(spark, f"{folder}/{_ARCHIVE}", _zipped(package))
+        remove_at_exit(spark, folder)
+        context.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
@@ -63,3 +60,11 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a shared file and its path there, for use inside a task."""
     path = mounted_path(uri)
     return (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(uri)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
