@@ -31,7 +31,7 @@ from ratehouse.llm.spans import merge_spans
 from ratehouse.llm.suffix_buckets import anchors, repeated_suffixes
 from ratehouse.llm.tasks import Batches, bounded, map_batches
 from ratehouse.session import shuffle_width
-from ratehouse.sources.scratch import materialize
+from ratehouse.sources.scratch import materialize, materialize_alone
 
 _KIND = ("bucket", "content")
 _SEGMENT_COLUMNS = (*_KIND, "start", "windows", "copies")
@@ -60,10 +60,14 @@ def remove_repeated_substrings(
     if not (0 < min_bytes <= _LONGEST_MINIMUM and 0 < bucket_bytes <= _LARGEST_BUCKET):
         raise ValueError(f"sizes must be positive, up to {_LONGEST_MINIMUM} and {_LARGEST_BUCKET}")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    windows = _repeated_windows(texts, min_bytes, (min_bytes + 1) // 2, bucket_bytes)
-    covered = windows.withColumns({"start": F.col("first"), "end": F.col("last") + min_bytes})
-    marked = sparse_join(texts, materialize(merge_spans(covered), "byte-spans"), DOC_KEY, "left")
 
+    def find_spans() -> DataFrame:
+        windows = _repeated_windows(texts, min_bytes, (min_bytes + 1) // 2, bucket_bytes)
+        covered = {"start": F.col("first"), "end": F.col("last") + min_bytes}
+        return merge_spans(windows.withColumns(covered))
+
+    found = materialize_alone(docs.sparkSession, "byte-spans", find_spans)
+    marked = sparse_join(texts, found, DOC_KEY, "left")
     size, spans = F.octet_length("text").cast("bigint"), F.coalesce("spans", F.array())
     between = F.zip_with(
         F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
