@@ -3,14 +3,19 @@
 A stage is called as ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
 tables. All but the last return the columns that they were given, extra ones included. Null texts
 count as empty, and an empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.llm import jobs
 from ratehouse.llm.decontamination import Decontaminator
 from ratehouse.llm.mixing import cycled_weights, plainness
 from ratehouse.llm.near_dedup import NearDuplicates
+from ratehouse.session import build_session
 from ratehouse.sources.lake import read_table
 from ratehouse.sources.scratch import materialize
 
@@ -61,3 +66,10 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     for name, stage in selections:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return materialize(export(spark, docs, sf_dir, out), last_name)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    exported = run(build_session(), *sys.argv[1:])
+    exported.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
