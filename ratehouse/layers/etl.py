@@ -63,8 +63,8 @@ class Etl(ABC):
     """The lake and warehouse under one storage ``root``.
 
     Every step of a run is safe to repeat, so a run that stopped anywhere is simply started again
-    with the same responses and load time. Runs go forward in time: one from before the newest is
-    skipped if it has been done with these responses, and is an error otherwise.
+    with the same responses and load time. A run that finished with these responses is skipped.
+    Otherwise runs go forward in time, and one from before the newest is an error.
     """
 
     def __init__(
@@ -101,15 +101,17 @@ class Etl(ABC):
     def run(self, responses: DataFrame, load_at: datetime) -> dict[str, list[str]]:
         """Load one run's responses. Return the feeds whose merge was cancelled, and why."""
         run, batch = _load_id(load_at), batch_name(responses)
+        done = self._journal.last_where(lambda entry: entry["run"] <= run) or {}
+        if (done.get("run"), done.get("batch")) == (run, batch):
+            _log.info("the run of %s has already finished", load_at)
+            return done["cancelled"]
         if run < self._state["run"]:
-            done = self._journal.last_where(lambda entry: entry["run"] <= run) or {}
-            if (done.get("run"), done.get("batch")) == (run, batch):
-                _log.info("the run of %s has already finished", load_at)
-                return done["cancelled"]
             if responses.isEmpty():
                 return {}
             raise ValueError(f"{self._root} has moved past {load_at}; load these responses later")
 
+        # From here on silver may hold this run's quotes, so no earlier run must merge it.
+        self._journal.write(self._state | dict(run=run, batch=None, cancelled={}))
         with self.bronze.landing(responses, f"{run}-{batch}") as landed:
             quotes = self._refresh_silver(landed)
         outcomes = self._merge(quotes, load_at)
