@@ -22,7 +22,7 @@ from ratehouse.llm.arrays import Ragged, distinct, hash_tuples, shingle_hashes,
 from ratehouse.llm.components import stars
 from ratehouse.llm.documents import DOC_KEY, exact_share, keyed_texts, reaches, survivors
 from ratehouse.llm.joins import join_each_once, join_on, possible_matches, sparse_join
-from ratehouse.llm.tasks import Batches, bounded, map_batches
+from ratehouse.llm.tasks import Batches, bounded, map_batches, small_batches
 from ratehouse.sources.scratch import materialize, materialize_alone
 
 _SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature array<int>"
@@ -68,7 +68,8 @@ class NearDuplicates:
         The component is named by the smallest id that links lead to, and that document is kept.
         """
         texts = keyed_texts(docs)
-        return materialize_alone(docs.sparkSession, "groups", lambda: self._group(texts))
+        with small_batches(docs.sparkSession):
+            return materialize_alone(docs.sparkSession, "groups", lambda: self._group(texts))
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One document of each group, with all its columns. Of identical rows one stays."""

@@ -24,8 +24,10 @@ from ratehouse.llm.arrays import (
     shingle_hashes,
     split,
 )
-from ratehouse.llm.documents import whole_text
-from ratehouse.llm.tasks import Batches, bounded, map_batches, ship_library
+from ratehouse.llm.documents import DOC_KEY, keyed_rows, keyed_texts, whole_text
+from ratehouse.llm.joins import sparse_join
+from ratehouse.llm.tasks import Batches, bounded, map_batches, ship_library, small_batches
+from ratehouse.sources.scratch import materialize
 
 _TEXT_BYTES_AT_A_TIME = 1 << 18
 
@@ -105,12 +107,9 @@ class QualityClassifier:
         )
         texts = docs.select("doc_id", whole_text().alias("text"))
         texts = texts.join(F.broadcast(sample), "doc_id")
-        examples = (
-            map_batches(texts, _examples, "label double, values array<double>")
-            .orderBy(F.xxhash64("values"), "label")
-            .limit(max_examples)
-            .toArrow()
-        )
+        measured = map_batches(texts, _examples, "label double, values array<double>")
+        with small_batches(docs.sparkSession):
+            examples = measured.orderBy(F.xxhash64("values"), "label").limit(max_examples).toArrow()
         values = examples["values"].combine_chunks().flatten().to_numpy()
         values = values.reshape(len(examples), len(values) // max(len(examples), 1))
         return cls(AdditiveModel.fit(values, examples["label"].to_numpy(), boosting))
@@ -128,8 +127,15 @@ class QualityClassifier:
 
     def keep(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score at least ``threshold``, with all their columns."""
-        scored = self.score(docs.select("text", F.struct("*").alias("row")))
-        return scored.where(F.col("score") >= threshold).select("row.*")
+
+        def rejected_keys(batches: Batches) -> Batches:
+            for batch in bounded(batches, _TEXT_BYTES_AT_A_TIME):
+                yield batch.select(DOC_KEY).filter(self.model.predict(_values(batch)) < threshold)
+
+        rejected = map_batches(keyed_texts(docs), rejected_keys, "doc_id bigint, text_hash bigint")
+        with small_batches(docs.sparkSession):
+            rejected = materialize(rejected.distinct(), "rejected")
+        return sparse_join(keyed_rows(docs), rejected, DOC_KEY, "anti").select("row.*")
 
 
 def _values(batch: pa.RecordBatch) -> np.ndarray:

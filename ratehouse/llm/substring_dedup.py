@@ -29,7 +29,7 @@ from ratehouse.llm.documents import DOC_KEY, keyed_texts
 from ratehouse.llm.joins import join_on, sparse_join
 from ratehouse.llm.spans import merge_spans
 from ratehouse.llm.suffix_buckets import anchors, repeated_suffixes
-from ratehouse.llm.tasks import Batches, bounded, map_batches
+from ratehouse.llm.tasks import Batches, bounded, map_batches, small_batches
 from ratehouse.session import shuffle_width
 from ratehouse.sources.scratch import materialize, materialize_alone
 
@@ -66,7 +66,8 @@ def remove_repeated_substrings(
         covered = {"start": F.col("first"), "end": F.col("last") + min_bytes}
         return merge_spans(windows.withColumns(covered))
 
-    found = materialize_alone(docs.sparkSession, "byte-spans", find_spans)
+    with small_batches(docs.sparkSession):
+        found = materialize_alone(docs.sparkSession, "byte-spans", find_spans)
     marked = sparse_join(texts, found, DOC_KEY, "left")
     size, spans = F.octet_length("text").cast("bigint"), F.coalesce("spans", F.array())
     between = F.zip_with(

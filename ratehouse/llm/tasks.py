@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 from threading import Lock
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.session import default_settings
 from ratehouse.sources.files import remove_at_exit, write_bytes
 from ratehouse.sources.scratch import new_folder
 
@@ -28,6 +30,14 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(step, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, send texts to Python 4 MB at a time.
+
+    Spark holds several copies of a batch outside the heap, and by default one may reach 64 MB.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)})
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, later ones too, unless that is done."""
     context, package = spark.sparkContext, Path(__file__).parents[1]

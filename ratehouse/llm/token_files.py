@@ -28,7 +28,7 @@ from ratehouse.llm import range_coder
 from ratehouse.llm.arrays import Ragged
 from ratehouse.llm.documents import keyed_texts
 from ratehouse.llm.joins import running_sums
-from ratehouse.llm.tasks import Batches, bounded, locate, map_batches
+from ratehouse.llm.tasks import Batches, bounded, locate, map_batches, small_batches
 from ratehouse.llm.tokenization import Encoder, Vocabulary
 from ratehouse.session import shuffle_width
 from ratehouse.sources.files import qualified
@@ -56,7 +56,8 @@ def write_tokens(
     order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
     ordered = keyed_texts(docs).orderBy(*order).select("doc_id", "text")
     step = partial(_write_part, folder=folder, vocabulary=vocabulary, block_tokens=block_tokens)
-    map_batches(ordered, step, _INDEX).write.parquet(f"{folder}/index")
+    with small_batches(docs.sparkSession):
+        map_batches(ordered, step, _INDEX).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ from ratehouse.llm.arrays import (
     split,
 )
 
-# The word cache of one worker: 64 MB of slots and 32 MB of ids.
-_CACHE_SLOT_BITS = 22
+# The word cache of one worker: 32 MB of slots and, for most vocabularies, 16 MB of ids.
+_CACHE_SLOT_BITS = 21
 _CACHE_IDS = 1 << 23
 _WORDS_PER_CALL = 128
 
@@ -109,7 +109,8 @@ class _WordCache:
         places[missing] = learned[again]
 
         counts = places & 0xFFFFFFFF
-        return Ragged.of_sizes(gather(self._pool, ranges(places >> 32, counts)), words.sums(counts))
+        ids = gather(self._pool, ranges(places >> 32, counts)).astype(np.uint32)
+        return Ragged.of_sizes(ids, words.sums(counts))
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """Add the ids of words to the pool. A place is a start, followed by a 32-bit count."""
@@ -138,13 +139,13 @@ class _WordCache:
     def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
-            self._pool = np.resize(self._pool, self._used)
+            self._pool = np.pad(self._pool, (0, self._used - len(self._pool) + _CACHE_IDS // 16))
         self._pool[start : self._used] = ids
         return (start + np.cumsum(counts) - counts) << 32 | counts
 
     def _clear(self) -> None:
         self._slots = np.zeros((1 << _CACHE_SLOT_BITS, 2), np.int64)
-        self._pool, self._used = np.zeros(_CACHE_IDS, np.uint32), 0
+        self._pool, self._used = np.zeros(_CACHE_IDS, np.min_scalar_type(len(self._ends_word))), 0
 
 
 @lru_cache(maxsize=1)
