@@ -48,11 +48,6 @@ class Vocabulary:
     def load(cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None) -> Self:
         """Read a definition from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-        if by_word:
-            tokenizer = _parse(definition)
-            probe = Ragged.of_sizes(np.frombuffer(_PROBE.encode(), np.uint8), [len(_PROBE)])
-            if _WordCache(tokenizer).encode(probe).values.tolist() != _ids(tokenizer, _PROBE):
-                raise ValueError(f"{name} looks across words and cannot be applied word by word")
         return cls(definition, end_id, by_word)
 
     def encoder(self) -> "Encoder":
@@ -67,6 +62,9 @@ class Encoder:
         self._tokenizer = _parse(vocabulary.definition)
         self._end_id = vocabulary.end_id
         self._words = _WordCache(self._tokenizer) if vocabulary.by_word else None
+        probe = Ragged.of_sizes(np.frombuffer(_PROBE.encode(), np.uint8), [len(_PROBE)])
+        if self.encode(probe).values[:-1].tolist() != _ids(self._tokenizer, _PROBE):
+            raise ValueError("this tokenizer looks across words and cannot be applied word by word")
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, followed by the end id."""

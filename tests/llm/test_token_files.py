@@ -59,7 +59,7 @@ def test_word_by_word_gives_the_same_ids_for_any_jumble():
 
 def test_a_tokenizer_that_keeps_whitespace_is_not_applied_by_word():
     with pytest.raises(ValueError):
-        Vocabulary.load(BYTE_LEVEL, 1, by_word=True)
+        Encoder(Vocabulary.load(BYTE_LEVEL, 1, by_word=True))
 
 
 def test_many_files_and_blocks_come_back_in_id_order(spark, tmp_path):
