@@ -16,12 +16,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ratehouse.llm.arrays import Ragged, hash_tuples, narrowed, run_heads, word_hashes
 from ratehouse.llm.hash_arrays import MappedTable, TableLayout, write_shard
 from ratehouse.llm.tasks import Batches, bounded, map_batches
-from ratehouse.session import shuffle_width
+from ratehouse.session import default_settings, shuffle_width
 
 # Word ids: 0 is an unknown word, 1 stands before each text, and the vocabulary follows.
 START_ID = 1
@@ -31,9 +31,12 @@ _END_HASH = np.uint64(1)
 # of those of its continuations, and how many of these have 1, 2, and 3 or more.
 _VOCABULARY_WIDTH, _GRAM_WIDTH = 2, 5
 
-_TEXT_BYTES_AT_A_TIME = 6 << 20
+_TEXT_BYTES_AT_A_TIME = 10 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
+# Parcels are of no use once their tables are stored, and Spark would keep them for half an hour.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A row is either a parcel for a shard, or the note that a finished shard leaves about itself.
 _ROWS = "shard int, size int, planes array<array<binary>>, table string, note array<bigint>"
 _ARROW_ROWS = pa.schema(
@@ -123,7 +126,7 @@ def count_words(texts: DataFrame, folder: str) -> Counted:
     layout = TableLayout("words", _VOCABULARY_WIDTH, shuffle_width(texts.sparkSession))
     parcels = map_batches(texts, partial(_tally_words, layout=layout), _ROWS)
     notes = _by_shard(parcels, layout, partial(_store_words, folder=folder, layout=layout), keys=1)
-    return _summarize(layout, notes.collect())
+    return _summarize(layout, _run(notes))
 
 
 def count_ngrams(
@@ -141,10 +144,17 @@ def count_ngrams(
     rows = map_batches(texts, step, _ROWS)
     for size, layout in reversed(list(enumerate(layouts, 1))):
         rows = _by_shard(rows, layout, partial(_store_ngrams, folder=folder, layout=layout), size)
-    notes = rows.collect()
+    notes = _run(rows)
     return [_summarize(layout, notes) for layout in layouts]
 
 
+def _run(notes: DataFrame) -> list[Row]:
+    """Count and store. All that comes back is one note per shard."""
+    with default_settings(notes.sparkSession, _FREE_SHUFFLES):
+        # The setting applies only to frames that are made while it is on.
+        return notes.select("shard", "table", "note").collect()
+
+
 def _by_shard(
     rows: DataFrame, layout: TableLayout, finish: Callable[[int, _Tally], Batches], keys: int
 ) -> DataFrame:
@@ -218,7 +228,7 @@ def _note(layout: TableLayout, shard: int, counts: np.ndarray) -> pa.RecordBatch
     return pa.RecordBatch.from_pylist([row], _ARROW_ROWS)
 
 
-def _summarize(layout: TableLayout, notes: list) -> Counted:
+def _summarize(layout: TableLayout, notes: list[Row]) -> Counted:
     own = [row for row in notes if row["table"] == layout.name]
     total, distinct, *rarest = (sum(row["note"][place] for row in own) for place in range(6))
     filled = tuple(sorted(row["shard"] for row in own))
