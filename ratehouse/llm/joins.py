@@ -1,8 +1,9 @@
 """Joins and running sums that leave most of a corpus unshuffled and split its hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import ColumnOrName, all_of
@@ -10,6 +11,22 @@ from ratehouse.functions.columns import ColumnOrName, all_of
 # The size of a key filter in 64-bit words, and so the most rows that it ever broadcasts.
 _FILTER_WORDS = 1 << 19
 
+_BROADCAST_BELOW = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@contextmanager
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Within a block, broadcast only where asked to.
+
+    A broadcast holds megabytes until it is collected, which adds up over dozens of joins.
+    """
+    chosen = spark.conf.get(_BROADCAST_BELOW)
+    spark.conf.set(_BROADCAST_BELOW, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BROADCAST_BELOW, chosen)
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
