@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.llm import jobs
 from ratehouse.llm.decontamination import Decontaminator
+from ratehouse.llm.joins import shuffled_joins
 from ratehouse.llm.mixing import cycled_weights, plainness
 from ratehouse.llm.near_dedup import NearDuplicates
 from ratehouse.session import build_session
@@ -27,7 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
-    return NearDuplicates().drop(docs)
+    with shuffled_joins(spark):
+        return NearDuplicates().drop(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
