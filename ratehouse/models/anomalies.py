@@ -14,14 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.analytics.quotes import priced, timelines
 from ratehouse.functions.columns import first_label, present
 from ratehouse.functions.prices import is_price
 from ratehouse.functions.times import SECONDS_PER_DAY, seconds_between
 from ratehouse.operators.joins import lookup_join
-from ratehouse.operators.ordered import group_max, group_sum, last_known, position, previous
+from ratehouse.operators.ordered import OrderedGroups, group_sum, last_known, max_before, sum_before
 from ratehouse.operators.quantiles import median, order_statistics
-from ratehouse.schemas import SERIES, UPDATED_AT
+from ratehouse.schemas import PRICES, SERIES, UPDATED_AT
 from ratehouse.sources.scratch import materialize
 
 # The score of what cannot be right at all, such as a negative price or an update after its poll.
@@ -33,6 +32,9 @@ _OLDEST_REAL_AGE_SECONDS = 60 * SECONDS_PER_DAY
 # A series' deviation starts from the measure's ``usual`` one, weighted as this many quotes.
 _PRIOR_QUOTES = 10
 
+# The kinds of quotes, in the order that they take under one update time.
+_PRICED, _PRICED_WITHOUT_ID, _UNPRICED = range(3)
+
 
 class _Measure(NamedTuple):
     """Only values from ``low`` to ``high`` teach what is normal, so errors cannot hide."""
@@ -52,10 +54,11 @@ _MEASURES = {
 
 def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Score each quote that has a series, and name a ``suspicion`` from ``threshold`` up."""
-    quotes = quotes.where(present(*SERIES))
-    measured = _measure(quotes)
-    rows = lookup_join(measured, materialize(_profiles(measured), "profiles"), SERIES)
-    rows = lookup_join(rows, _frozen_scores(quotes), [*SERIES, UPDATED_AT], "left")
+    columns = ("quote_id", *SERIES, *PRICES, UPDATED_AT, "run_at")
+    quotes = quotes.where(present(*SERIES)).select(*columns)
+    market = materialize(_market_levels(quotes), "market-levels")
+    profiles = materialize(_profiles(_measure(quotes, market)), "profiles")
+    rows = _measure(_along_series(quotes, profiles), market)
 
     impossible = {
         "price": ~is_price("venta") & ~F.isnan("venta"),
@@ -85,17 +88,27 @@ def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
-def _measure(quotes: DataFrame) -> DataFrame:
-    """Add the three measures. A quote with an implausible time meets the market of its poll."""
-    age = F.col("age")
-    sell, buy = (F.when(is_price(name), F.log(name)) for name in ("venta", "compra"))
-    moment = F.when(age.between(0, _OLDEST_REAL_AGE_SECONDS), F.col(UPDATED_AT))
-    rows = quotes.withColumn("age", seconds_between(UPDATED_AT, "run_at")).withColumns(
-        {"day": F.to_date(F.coalesce(moment, "run_at")), "level": F.rint(sell * 1000) / 1000}
-    )
-    market = order_statistics(rows, ["moneda", "day"], "level", market=median)
-    market = materialize(market, "market-levels")
-    return lookup_join(rows, market, ["moneda", "day"], "left").withColumns(
+def _log_price(name: str) -> Column:
+    return F.when(is_price(name), F.log(name))
+
+
+def _dated(quotes: DataFrame) -> DataFrame:
+    """Add ``age`` and ``day``. A quote with an implausible time meets the market of its poll."""
+    moment = F.when(F.col("age").between(0, _OLDEST_REAL_AGE_SECONDS), F.col(UPDATED_AT))
+    rows = quotes.withColumn("age", seconds_between(UPDATED_AT, "run_at"))
+    return rows.withColumn("day", F.to_date(F.coalesce(moment, "run_at")))
+
+
+def _market_levels(quotes: DataFrame) -> DataFrame:
+    """The median logarithm of the sell price for each currency and day."""
+    rows = _dated(quotes).withColumn("level", F.rint(_log_price("venta") * 1000) / 1000)
+    return order_statistics(rows, ["moneda", "day"], "level", market=median)
+
+
+def _measure(quotes: DataFrame, market: DataFrame) -> DataFrame:
+    """Add the three measures."""
+    age, sell, buy = F.col("age"), _log_price("venta"), _log_price("compra")
+    return lookup_join(_dated(quotes), market, ["moneda", "day"], "left").withColumns(
         {
             "price": sell - F.col("market"),
             "spread": sell - buy,
@@ -124,18 +137,42 @@ def _deviation(name: str) -> Column:
     return F.least(distance, F.lit(IMPOSSIBLE))
 
 
-def _frozen_scores(quotes: DataFrame) -> DataFrame:
-    """Score the updates that repeat a price, as the normal deviate that is about as unlikely."""
-    repriced = F.expr("venta IS DISTINCT FROM venta_before")
+def _along_series(quotes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the series' profile and ``frozen_score`` to the quotes, which are shuffled only once.
+
+    A profile sorts ahead of its series, and an update's last priced quote ahead of the others of
+    its time, so both can be filled forward. Ids travel complemented, which puts the last first.
+    """
+    reverse_ids = {"quote_id": F.bitwise_not("quote_id")}
+    priced = F.when(present("quote_id"), _PRICED).otherwise(_PRICED_WITHOUT_ID)
+    kind = F.when(present(UPDATED_AT) & is_price("venta"), priced).otherwise(_UNPRICED)
+    profile = F.struct(*profiles.drop(*SERIES).columns).alias("profile")
+    timeline = quotes.withColumns({"kind": kind, **reverse_ids}).unionByName(
+        profiles.select(*SERIES, profile), allowMissingColumns=True
+    )
+
+    is_priced = F.col("kind") != _UNPRICED
+    price = F.when(F.col("kind") == _PRICED, F.col("venta"))
+    quote = F.struct(UPDATED_AT, F.bitwise_not("quote_id").alias("id"), price.alias("venta"))
+    follows_update = F.col(f"before.{UPDATED_AT}") == F.col(UPDATED_AT)
+    is_update = is_priced & ~follows_update.eqNullSafe(True)
+    repriced = is_update & ~price.eqNullSafe(F.col("before.venta"))
+    number = F.col("updates_before") + is_update.cast("int")
     steps = (
-        timelines(priced(quotes), "venta")
-        .add(venta_before=previous("venta"), number=position())
+        OrderedGroups.of(timeline, SERIES, [UPDATED_AT, "kind", "quote_id"])
+        .add(before=max_before(F.when(is_priced, quote)))
+        .add(updates_before=sum_before(is_update.cast("int")))
         .add(
-            repriced_at=last_known(F.when(repriced, F.col("number"))),
+            repriced_at=last_known(F.when(repriced, number)),
             prices=group_sum(repriced.cast("int")),
-            updates=group_max("number"),
+            updates=group_sum(is_update.cast("int")),
+            profile=last_known("profile"),
         )
     )
-    surprise = F.expr("(number - repriced_at) * -log1p(-prices / (updates + 1))")
-    score = F.least(F.sqrt(2 * surprise), F.lit(IMPOSSIBLE))
-    return steps.rows.where(~repriced).select(*SERIES, UPDATED_AT, score.alias("frozen_score"))
+    surprise = (number - F.col("repriced_at")) * F.expr("-log1p(-prices / (updates + 1))")
+    score = F.when(is_update | follows_update, F.least(F.sqrt(2 * surprise), F.lit(IMPOSSIBLE)))
+    return (
+        steps.rows.where(present("kind"))
+        .select(*quotes.columns, "profile.*", score.alias("frozen_score"))
+        .withColumns(reverse_ids)
+    )

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out data."""
 
 import math
+import re
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.models import anomalies, forecast, imputation, repricing, segments
+from ratehouse.operators.ordered import WHOLE_GROUP_ROWS
 from ratehouse.plans import models, models_sql, quality, quality_sql
 from ratehouse.plans.models import TRAIN_BEFORE
 from ratehouse.schemas import QUOTES
 from ratehouse.sources.lake import read_table
 from ratehouse.sources.scratch import materialize
-from tests.helpers import assert_matches_sql, assert_rows, frame, run_sql, tuples
+from tests.helpers import assert_matches_sql, assert_rows, frame, plan_of, run_sql, settings, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -178,3 +180,51 @@ def test_planted_defects_are_named_and_sound_quotes_are_not(spark):
     assert {n: named[n] for n in planted} == {n: label for n, (label, _) in planted.items()}
     assert named[frozen[1]] is None and named[frozen[-1]] == "frozen_price"
     assert not any(label for n, label in named.items() if n not in planted and n not in frozen)
+
+
+def test_quotes_are_shuffled_once_when_the_profiles_are_too_many_to_broadcast(spark):
+    random, polled = Random(5), datetime(2024, 1, 2, 12)
+    rows = [
+        dict(quote_id=number, casa=f"c{number // 2}", moneda="USD", run_at=polled)
+        | dict(compra=random.uniform(900, 950), venta=random.uniform(950, 1000))
+        | dict(fecha_actualizacion=polled - timedelta(seconds=number))
+        for number in range(4000)
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16KB"}):
+        scored = anomalies.score_quotes(frame(spark, rows, QUOTES))
+        assert len(re.findall(r"\bExchange ", plan_of(scored))) == 1
+        assert_rows(scored.select("quote_id"), [(number,) for number in range(4000)])
+
+
+@pytest.mark.parametrize("whole_group_rows", ["1", "20000"])
+def test_every_quote_of_an_update_gets_its_frozen_score(spark, whole_group_rows):
+    random, start = Random(7), datetime(2024, 1, 1)
+    times = [None, *(start + timedelta(hours=hour) for hour in range(70))]
+    prices = [10.0] * 8 + [11.0, 0.0, math.nan, None]
+    rows = [
+        dict(quote_id=number, casa=random.choice("aaab"), moneda="USD", run_at=times[-1])
+        | dict(venta=random.choice(prices), fecha_actualizacion=random.choice(times))
+        for number in range(-150, 150)
+    ]
+    rows += rows[::7]
+
+    expected = {}
+    for casa in "ab":
+        priced = [row for row in rows if row["casa"] == casa and row["venta"] in (10.0, 11.0)]
+        arrivals = sorted(priced, key=lambda row: row["quote_id"])
+        last = {row["fecha_actualizacion"]: row["venta"] for row in arrivals}
+        repeats, before = {}, None
+        for time in sorted(filter(None, last)):
+            repeats[time] = repeats[before] + 1 if before and last[before] == last[time] else 0
+            before = time
+        rate = -math.log1p(-list(repeats.values()).count(0) / (len(repeats) + 1))
+        expected |= {(casa, time): math.sqrt(2 * n * rate) for time, n in repeats.items()}
+
+    with settings(spark, {WHOLE_GROUP_ROWS: whole_group_rows}):
+        assert_rows(
+            anomalies.score_quotes(frame(spark, rows, QUOTES)).select("quote_id", "frozen_score"),
+            [
+                (row["quote_id"], expected.get((row["casa"], row["fecha_actualizacion"]), 0.0))
+                for row in rows
+            ],
+        )
