@@ -9,9 +9,10 @@ from ratehouse.layers.bronze import Bronze
 from ratehouse.layers.etl import KeyedEtl
 from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY, Dimension
 from ratehouse.operators import validity
+from ratehouse.plans.bronze import bronze_compact
 from ratehouse.schemas import STAGING
 from ratehouse.sources.dated import upsert_dates
-from tests.helpers import assert_rows, data_files, final_plan, frame, responses
+from tests.helpers import assert_rows, data_files, final_plan, frame, responses, settings
 
 DAYS = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(20)]
 
@@ -86,3 +87,36 @@ def test_dates_meet_only_the_versions_of_their_month(spark):
     ]
     assert any("_month" in line for line in range_tests)
     assert_rows(found.select("n", "id_scd2"), [(number, number) for number in range(4000)])
+
+
+def test_compacting_more_quotes_takes_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    spark.range(0, 12_000, 1, 1).selectExpr(
+        "id AS quote_id",
+        "'blue' AS feed",
+        "md5(string(id div 2)) AS casa",
+        "'USD' AS moneda",
+        "1D AS compra",
+        "2D AS venta",
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS fecha_actualizacion",
+        "TIMESTAMP_NTZ '2024-01-01 11:00:00' AS run_at",
+        "DATE '2024-01-01' AS fecha",
+    ).write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "bronze_quotes.parquet"))
+    small_scale = {
+        "spark.ratehouse.rowsPerTask": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    }
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "compaction")
+    try:
+        with settings(spark, small_scale):
+            compacted = bronze_compact(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    write = tracker.getJobInfo(max(tracker.getJobIdsForGroup("compaction")))
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in write.stageIds]
+    assert len(tasks) == 3 and min(tasks) >= 100
+    assert_rows(compacted.select("quote_id", "sightings"), [(n, 2) for n in range(0, 12_000, 2)])
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
