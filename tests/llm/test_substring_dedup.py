@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ratehouse.llm import jobs
+from ratehouse.llm import jobs, substring_dedup
 from ratehouse.llm.substring_dedup import remove_repeated_substrings
 from tests.helpers import assert_rows
 from tests.llm.corpus import odd_rows, prose, stored_rows, table
@@ -36,6 +36,14 @@ def check(spark, rows: list[tuple], length: int, **options) -> None:
     assert_rows(found, by_counting_windows(rows, length))
 
 
+def allocated_bytes(spark) -> int:
+    """All the heap that Spark's process has asked for so far, whether freed since or not."""
+    java = spark._jvm.java.lang
+    threads = java.Class.forName("com.sun.management.ThreadMXBean")
+    total = threads.getMethod("getTotalThreadAllocatedBytes", None)
+    return total.invoke(java.management.ManagementFactory.getThreadMXBean(), None)
+
+
 def test_repeats_at_the_very_limit_within_a_text_and_across_texts(spark):
     exact, short, halves = (random.Random(n).randbytes(200).hex() for n in range(3))
     rows = [
@@ -66,6 +74,33 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     check(spark, rows, 64, bucket_bytes=150)
 
 
+def test_a_long_text_is_not_copied_for_each_of_its_segments_and_spans(spark):
+    passages = [random.Random(n).randbytes(25).hex() for n in range(20_000)]
+    rows = [(1, "<".join(passages)), (2, ">".join(passages))]
+    before = allocated_bytes(spark)
+    found = remove_repeated_substrings(table(spark, rows), 40)
+    assert_rows(
+        found.selectExpr("doc_id", "size(removed_spans)", "kept"),
+        [(1, 20_000, b"<" * 19_999), (2, 20_000, b">" * 19_999)],
+    )
+    one_copy_per_span = sum(len(text) for _, text in rows) * len(passages)
+    assert allocated_bytes(spark) - before < one_copy_per_span / 4
+
+
+def test_texts_are_decoded_a_few_at_a_time_while_they_are_searched(spark, monkeypatch):
+    setting, sizes = "spark.sql.parquet.columnarReaderBatchSize", []
+    store, usual = substring_dedup.materialize, spark.conf.get(setting)
+
+    def watched(rows, label):
+        sizes.append(int(spark.conf.get(setting)))
+        return store(rows, label)
+
+    monkeypatch.setattr(substring_dedup, "materialize", watched)
+    check(spark, [(1, prose(1, 90)), (2, prose(1, 90))], 400)
+    assert max(sizes) <= 128
+    assert spark.conf.get(setting) == usual
+
+
 def test_the_job_digests_what_stays(spark, small_dir):
     expected = by_counting_windows(stored_rows(small_dir, "documents", "doc_id", "text"), 400)
     assert any(spans for _, _, spans, _ in expected)
