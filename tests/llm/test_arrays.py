@@ -9,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratehouse.llm import range_coder
-from ratehouse.llm.arrays import Ragged, distinct, mix, shingle_hashes, word_hashes
+from ratehouse.llm.arrays import (
+    Ragged,
+    distinct,
+    hash_tuples,
+    mix,
+    shingle_hashes,
+    sort_order,
+    word_hashes,
+)
 from ratehouse.llm.hash_arrays import MappedTable, TableLayout, write_shard
 from ratehouse.llm.suffix_buckets import anchors, repeated_suffixes
 from ratehouse.llm.tasks import bounded
@@ -17,6 +25,7 @@ from tests.llm.corpus import shingles_of, words_of
 
 PIECES = st.sampled_from([" ", "\n", "\x0b", "a", "A", "é", "É", "\x00", " ", "abcdefgh"])
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=30).map("".join), min_size=1, max_size=6)
+NUMBERS = st.sampled_from([0, 1, 255, 2**63, 2**63 + 1, 2**64 - 1]) | st.integers(0, 2**64 - 1)
 quickly = settings(deadline=None, max_examples=60, database=None)
 
 
@@ -41,6 +50,25 @@ def test_shingle_sets_have_the_right_sizes(texts, width):
     assert sets.sizes.tolist() == [len(shingles_of(words_of(text), width)) for text in texts]
 
 
+@quickly
+@given(
+    st.lists(st.tuples(NUMBERS, NUMBERS, NUMBERS), max_size=40),
+    st.lists(st.sampled_from(["u1", "u2", "u4", "u8"]), min_size=1, max_size=3),
+)
+def test_rows_of_any_width_are_put_in_stable_order(rows, types):
+    numbers = np.array(rows * 2, np.uint64).reshape(-1, 3).T
+    columns = [column.astype(kind) for column, kind in zip(numbers, types)]
+    keys = list(zip(*(column.tolist() for column in columns)))
+    assert sort_order(*columns).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_a_rows_hash_does_not_depend_on_its_place_in_a_long_column():
+    first, second = np.arange(100_000, dtype=np.uint32).reshape(2, -1)
+    backwards = hash_tuples([second[::-1]], hash_tuples([first[::-1]]))
+    assert np.array_equal(hash_tuples([first, second]), backwards[::-1])
+    assert len(set(backwards.tolist())) == len(first)
+
+
 @quickly
 @given(TEXTS, st.integers(1, 40))
 def test_bounded_batches_keep_every_row_in_order(texts, limit):

@@ -3,9 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ratehouse.llm import jobs, jobs_sql, language_model
+from ratehouse.llm.hash_arrays import MappedTable
 from ratehouse.llm.language_model import KneserNey, discounts
 from tests.helpers import assert_matches_sql, assert_rows, tuples
 from tests.llm.corpus import odd_rows, prose, table, words_of
@@ -97,6 +99,30 @@ def test_a_model_on_unmounted_storage_is_copied_to_the_workers(spark, tmp_path,
         KneserNey.train(docs, str(tmp_path))
 
 
+def test_a_word_is_looked_up_once_however_often_a_batch_repeats_it(spark, tmp_path, monkeypatch):
+    # Each word occurs 255 times, the most that a count stored in one byte can hold.
+    rows = [(1, "to and fro " * 255)]
+    model, asked = KneserNey.train(table(spark, rows), str(tmp_path)), Counter()
+
+    class Watched(MappedTable):
+        def lookup(self, hashes):
+            asked[self._layout.name] += len(hashes)
+            return super().lookup(hashes)
+
+    def in_this_process(texts, step, schema):
+        batches = step(texts.toArrow().to_batches())
+        return spark.createDataFrame(pa.Table.from_batches(batches), schema)
+
+    monkeypatch.setattr(language_model, "MappedTable", Watched)
+    monkeypatch.setattr(language_model, "map_batches", in_this_process)
+    baseline = 765 * math.log10(256 / 771) + math.log10(2 / 771)
+    assert_rows(
+        model.score(table(spark, rows)).drop("perplexity"),
+        [(1, 766, 766, baseline, Textbook([text], 3).score(text)) for _, text in rows],
+    )
+    assert (asked["words"], asked["order-1"]) == (4, 5)
+
+
 def test_a_model_of_nothing_gives_certainty(spark, tmp_path):
     model = KneserNey.train(table(spark, []), str(tmp_path))
     assert_rows(model.score(table(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0, 1.0)])
