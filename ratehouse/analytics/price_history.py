scd2_restate_late_quotes: stop repeating passes over bronze

Symptom: Folding late quotes in read ten rows for every quote in bronze.
Evidence: Bronze was scanned six times, once through a whole join only to sample it, and the rebuilt versions were found again by another join.
Fix: One sample sizes both histories, one aggregate gives the digest and the late series, and the rebuilt versions are stored apart and read back directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1235 -> 1054 s, shuffle 5.70 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 4.02 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6742 -> 5011 s, shuffle 53.04 -> 45.87 GB, spill 0.29 -> 0.29 GB, read 41.82 -> 23.78 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1418 -> 1142 s, shuffle 5.99 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.51 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -6,21 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.quotes import placed, timelines
-from ratehouse.functions.columns import first_label, present
+from ratehouse.functions.columns import fingerprint, first_label, present
 from ratehouse.operators.cleaning import fill_missing
 from ratehouse.operators.joins import lookup_join
 from ratehouse.operators.numbering import surrogate_keys
-from ratehouse.operators.ordered import following, position, previous
+from ratehouse.operators.ordered import GroupSizes, following, position, previous
 from ratehouse.operators.selection import latest_per_key
-from ratehouse.schemas import PRICE_FILL, PRICES, SERIES, UPDATED_AT
+from ratehouse.schemas import PRICE_FILL, PRICES, QUOTE_ORDER, SERIES, UPDATED_AT
 from ratehouse.sources.scratch import materialize
 from ratehouse.sources.versioned import VersionedTable
 
 
-def price_versions(quotes: DataFrame) -> DataFrame:
+def price_versions(quotes: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """One version per stretch of a series' updates at one sell price, chained by exact times."""
     versions = (
-        timelines(fill_missing(placed(quotes), PRICE_FILL), *PRICES)
+        timelines(fill_missing(placed(quotes), PRICE_FILL), *PRICES, sizes=sizes)
         .add(venta_before=previous("venta"))
         .where("venta IS DISTINCT FROM venta_before")
         .add(version_no=position(), valid_to=following(UPDATED_AT))
@@ -47,7 +47,25 @@ def is_late(allowed: timedelta = timedelta(hours=24)) -> Column:
     return F.col("run_at") - F.col(UPDATED_AT) > F.lit(allowed)
 
 
-def restate(history: VersionedTable, base: int, quotes: DataFrame, late: DataFrame) -> DataFrame:
+def late_and_digest(quotes: DataFrame, late: Column) -> tuple[DataFrame, str]:
+    """Each series' earliest ``late`` update, and a digest of the punctual quotes, from one pass."""
+    came_late = F.col("_late")
+    late_series = [F.when(came_late, F.col(name)).alias(name) for name in SERIES]
+    punctual = F.when(~came_late, fingerprint(*SERIES, *PRICES, *QUOTE_ORDER))
+    # The punctual quotes share one group, which every task sums up before the shuffle.
+    groups = quotes.withColumn("_late", late).groupBy(*late_series)
+    totals = groups.agg(F.min(UPDATED_AT).alias(UPDATED_AT), F.sum(punctual).alias("digest"))
+    totals = materialize(totals, "late-totals")
+    return placed(totals).drop("digest"), str(totals.agg(F.sum("digest")).first()[0])
+
+
+def restate(
+    history: VersionedTable,
+    base: int,
+    quotes: DataFrame,
+    late: DataFrame,
+    sizes: GroupSizes | None = None,
+) -> DataFrame:
     """Fold ``late`` quotes into version ``base`` of a history; return the versions that change.
 
     ``quotes`` is all of bronze, the late quotes included. Only their series are rebuilt. Since the
@@ -60,8 +78,8 @@ def restate(history: VersionedTable, base: int, quotes: DataFrame, late: DataFra
 
     before = history.read(base)
     untouched = lookup_join(before, affected, SERIES, "left_anti")
-    after = history.replace(untouched.unionByName(price_versions(of_affected(quotes)))).read()
-    return version_changes(of_affected(before), of_affected(after))
+    history.replace_parts(price_versions(of_affected(quotes), sizes), sealed=untouched)
+    return version_changes(of_affected(before), history.read_open())
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import present
 from ratehouse.functions.prices import is_price
-from ratehouse.operators.ordered import OrderedGroups
+from ratehouse.operators.ordered import GroupSizes, OrderedGroups
 from ratehouse.operators.selection import latest_per_key
 from ratehouse.schemas import QUOTE_ORDER, SERIES, UPDATED_AT
 
@@ -36,9 +36,15 @@ def updates(quotes: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def timelines(quotes: DataFrame, *values: str) -> OrderedGroups:
+def series_sizes(quotes: DataFrame) -> GroupSizes:
+    """How busy the series are, for several ``timelines`` of these quotes or of some of them."""
+    return GroupSizes.of(placed(quotes), SERIES, [UPDATED_AT])
+
+
+def timelines(quotes: DataFrame, *values: str, sizes: GroupSizes | None = None) -> OrderedGroups:
     """Each series' updates in time order, ready for window columns however busy the series is."""
-    return OrderedGroups.of(updates(quotes, *values), SERIES, [UPDATED_AT], sized_by=quotes)
+    rows = updates(quotes, *values)
+    return OrderedGroups.of(rows, SERIES, [UPDATED_AT], sized_by=sizes or quotes)
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:

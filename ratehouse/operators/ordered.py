@@ -149,6 +149,18 @@ class _Cuts:
     tasks: int
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """Where a table's large groups are cut. One sample serves all rows drawn from that table."""
+
+    cuts: _Cuts | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Sample the key and order columns, in one pass."""
+        return cls(_find_cuts(rows, keys, order))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, with an order inside each group. Successive steps share one shuffle."""
@@ -165,17 +177,21 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        sized_by: DataFrame | GroupSizes | None = None,
     ) -> Self:
         """Group by ``keys`` and sort by ``order``, ascending with nulls first and without ties.
 
         This samples the key and order columns, in one pass. If ``rows`` are expensive to compute,
         pass as ``sized_by`` the cheaper rows from which they are aggregated or filtered; they are
-        then computed only once, and stored if slicing has to read them again.
+        then computed only once, and stored if slicing has to read them again. Their ``GroupSizes``,
+        for the same keys and order, do as well and need no further pass.
         """
         if not keys:
             raise ValueError("name at least one key column")
-        cuts = _find_cuts(rows if sized_by is None else sized_by, keys, order)
+        if isinstance(sized_by, GroupSizes):
+            cuts = sized_by.cuts
+        else:
+            cuts = _find_cuts(rows if sized_by is None else sized_by, keys, order)
         if cuts:
             rows = _assign_slices(rows, keys, order, cuts)
             if sized_by is not None:

@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse.analytics import price_history, warehouse
-from ratehouse.functions.columns import fingerprint, present
+from ratehouse.analytics.quotes import series_sizes
+from ratehouse.functions.columns import present
 from ratehouse.layers.warehouse import CURRENT_RATES, RATE_HISTORY
 from ratehouse.operators import integrity, validity
-from ratehouse.schemas import LISTING, PRICES, QUOTE_ORDER, SERIES
+from ratehouse.schemas import LISTING, PRICES, SERIES
 from ratehouse.sources.lake import publish, read_table
 from ratehouse.sources.scratch import output_folder
 from ratehouse.sources.versioned import VersionedTable
@@ -102,11 +102,12 @@ def scd2_restate_late_quotes(
     quotes, late = read_table(spark, data_dir, "bronze_quotes"), price_history.is_late()
     history = VersionedTable(spark, output_folder(spark, out, "price_versions"))
     punctual = quotes.where(~late)
-    digest = str(punctual.agg(F.sum(fingerprint(*SERIES, *PRICES, *QUOTE_ORDER))).first()[0])
+    late_quotes, digest = price_history.late_and_digest(quotes, late)
+    sizes = series_sizes(quotes)
     if history.notes.get("punctual") != digest:
-        old = price_history.price_versions(punctual)
+        old = price_history.price_versions(punctual, sizes)
         history.replace(old, punctual=digest, base=history.version + 1)
-    return price_history.restate(history, history.notes["base"], quotes, quotes.where(late))
+    return price_history.restate(history, history.notes["base"], quotes, late_quotes, sizes)
 
 
 def snapshot_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,12 @@ class VersionedTable:
         folder = self._write(rows, partition_by)
         return self._commit(notes, rows.schema, open=[folder], sealed=[], earlier=None)
 
+    def replace_parts(self, rows: DataFrame, sealed: DataFrame, **notes) -> Self:
+        """Replace the open and the sealed rows in one commit. Each part can then be read alone."""
+        rows, sealed = self._in_layout(rows), self._in_layout(sealed)
+        folders = {"open": [self._write(rows)], "sealed": [self._write(sealed)]}
+        return self._commit(notes, rows.schema, **folders, earlier=None)
+
     def append(
         self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame] | None = None, **notes
     ) -> Self:

@@ -61,6 +61,23 @@ def empty_dir(tmp_path_factory):
     return awkward.write(tables, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def busy_dir(spark, tmp_path_factory):
+    """Made-up quotes: a third are of one series, prices seldom move, and a few come late."""
+    folder = tmp_path_factory.mktemp("busy")
+    spark.range(0, 6000, 1, 1).selectExpr(
+        "id AS quote_id",
+        "'general' AS feed",
+        "if(id % 500 = 1, NULL, if(id % 3 = 0, 'busy', string(id % 50))) AS casa",
+        "'USD' AS moneda",
+        "double(id) AS compra",
+        "double(id div 700 % 3) AS venta",
+        "timestampadd(MINUTE, id * 15, TIMESTAMP_NTZ '2024-01-01') AS fecha_actualizacion",
+        "timestampadd(HOUR, if(id % 70 = 0, 30, 1), fecha_actualizacion) AS run_at",
+    ).write.parquet(str(folder / "bronze_quotes.parquet"))
+    return str(folder)
+
+
 @pytest.fixture
 def cut_groups(spark):
     """Make even tiny groups count as oversized."""

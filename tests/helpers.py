@@ -2,10 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,13 @@ from pyspark.sql.types import StructType
 from ratehouse.schemas import RESPONSES
 
 
+class StageRows(NamedTuple):
+    """The rows that a stage read from files and from shuffles."""
+
+    scanned: int
+    shuffled: int
+
+
 def frame(spark: SparkSession, rows: list[tuple] | list[dict], schema: str) -> DataFrame:
     """Rows as a local table, which unlike a parallelized list needs no Python workers."""
     struct = StructType.fromDDL(schema)
@@ -88,6 +97,23 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def stage_rows(spark: SparkSession, work: Callable[[], object]) -> list[StageRows]:
+    """Do some work and return the rows that each of its stages read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(store.lastStageAttempt, known)
+    return [StageRows(stage.inputRecords(), stage.shuffleReadRecords()) for stage in stages]
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files under a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
