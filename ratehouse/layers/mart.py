@@ -71,19 +71,25 @@ class Mart:
                 self._spark,
                 lambda: self._add_series(offered, number),
                 lambda: self._add_dates(offered),
-                lambda: upsert_dates(
-                    refused, f"{self._root}/quarantine", ["run_date"], ["quote_id"]
-                ),
+                lambda: self._quarantine(refused),
             )
             keys = self.table("dim_series").select(*SERIES, "series_key")
+            # Every series has its key by now. Unlike an inner join, a left one is skipped by
+            # Spark when the upsert only asks which dates there are.
             upsert_dates(
-                conform(lookup_join(offered, keys, SERIES), _LAYOUTS["fact_quotes"]),
+                conform(lookup_join(offered, keys, SERIES, "left"), _LAYOUTS["fact_quotes"]),
                 f"{self._root}/fact_quotes",
                 partition_by=["date_key"],
                 keys=["series_key", UPDATED_AT],
                 order=["quote_id"],
             )
 
+    def _quarantine(self, refused: DataFrame) -> None:
+        """An upsert reads its rows twice, so they are picked out of the load beforehand."""
+        with scratch_scope(self._spark):
+            rows = materialize(refused, "refused")
+            upsert_dates(rows, f"{self._root}/quarantine", ["run_date"], ["quote_id"])
+
     def _add_series(self, offered: DataFrame, number: int) -> None:
         new = self._unknown(offered, "dim_series", *SERIES).withColumn("series_load", F.lit(number))
         last = highest_key(self.table("dim_series"), "series_key")
