scd2_backfill: find price versions in one pass over the updates

Symptom: Rebuilding the price history read five rows for every quote in bronze.
Evidence: With a busy series, all updates were stored and scanned three times, and the sort for the surrogate keys ran both windows a second time to sample them.
Fix: Versions are found once within each slice of a series and stored; those at the cuts are joined up from one summary row per slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 768 s, shuffle 3.31 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.83 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3554 -> 2705 s, shuffle 20.28 -> 19.95 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 16.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 874 -> 734 s, shuffle 3.45 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,12 +20,14 @@ from ratehouse.sources.versioned import VersionedTable
 def price_versions(quotes: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """One version per stretch of a series' updates at one sell price, chained by exact times."""
     versions = (
-        timelines(fill_missing(placed(quotes), PRICE_FILL), *PRICES, sizes=sizes)
+        timelines(fill_missing(placed(quotes), PRICE_FILL), *PRICES, sizes=sizes, by_slice=True)
         .add(venta_before=previous("venta"))
         .where("venta IS DISTINCT FROM venta_before")
+        .drop("venta_before")
         .add(version_no=position(), valid_to=following(UPDATED_AT))
+        .join_stretches("venta", number="version_no", until="valid_to")
     )
-    return versions.rows.selectExpr(
+    return versions.selectExpr(
         *SERIES,
         "version_no",
         *PRICES,

@@ -41,9 +41,13 @@ def series_sizes(quotes: DataFrame) -> GroupSizes:
     return GroupSizes.of(placed(quotes), SERIES, [UPDATED_AT])
 
 
-def timelines(quotes: DataFrame, *values: str, sizes: GroupSizes | None = None) -> OrderedGroups:
+def timelines(
+    quotes: DataFrame, *values: str, sizes: GroupSizes | None = None, by_slice: bool = False
+) -> OrderedGroups:
     """Each series' updates in time order, ready for window columns however busy the series is."""
     rows = updates(quotes, *values)
+    if by_slice:
+        return OrderedGroups.by_slice(rows, SERIES, [UPDATED_AT], sizes or series_sizes(quotes))
     return OrderedGroups.of(rows, SERIES, [UPDATED_AT], sized_by=sizes or quotes)
 
 

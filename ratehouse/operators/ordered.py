@@ -140,6 +140,31 @@ def _group_total(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrNam
     )
 
 
+def _joint(value: str, start: str, until: str) -> WindowColumn:
+    """How the stretches of equal ``value`` in a slice fit to those of the other slices.
+
+    Its first stretch ``continues`` the one before or not, its numbers ``shift`` by so much, and its
+    last stretch lasts until the ``next_start`` of a new one.
+    """
+
+    def summarize(place: Column) -> Column:
+        first = (F.min_by(name, place).alias(name) for name in (value, start, until))
+        return F.struct(*first, F.max_by(value, place).alias("_last"), F.count("*").alias("_size"))
+
+    def carry(summary: Column, slices: WindowSpec) -> Column:
+        before = F.lag(summary).over(slices)
+        continues = before.isNotNull() & before["_last"].eqNullSafe(summary[value])
+        opened = F.sum(summary["_size"] - continues.cast("int")).over(_so_far(slices))
+        opening = F.when(continues, summary[until]).otherwise(summary[start])
+        return F.struct(
+            continues.alias("continues"),
+            (opened - summary["_size"]).alias("shift"),
+            F.min(opening).over(_before(slices.orderBy(F.desc(_SLICE)))).alias("next_start"),
+        )
+
+    return WindowColumn(summarize, carry, lambda window, carried: carried)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Each large group's sorted cut ``points``, the ``most`` of one group, and the tasks to use."""
@@ -198,6 +223,19 @@ class OrderedGroups:
                 rows = materialize(rows, "slices")
         return cls(rows, tuple(keys), tuple(order), cuts)
 
+    @classmethod
+    def by_slice(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes
+    ) -> Self:
+        """Like ``of``, but each slice counts as a group of its own until ``join_stretches``.
+
+        No slice then needs anything from another, so the rows are read once and not stored.
+        """
+        if cuts := sizes.cuts:
+            rows = _assign_slices(rows, keys, order, cuts).repartitionById(cuts.tasks, _TASK)
+            keys = (_SLICE, *keys, _TASK, _FIRST_SLICE)
+        return cls.of(rows, keys, order, sized_by=GroupSizes(cuts=None))
+
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
@@ -228,6 +266,30 @@ class OrderedGroups:
         rows = rows.withColumns(results).drop(*map(_carried_name, columns))
         return replace(self, _rows=rows, _shuffled=True)
 
+    def join_stretches(self, value: str, number: str, until: str) -> DataFrame:
+        """Join up the stretches of equal ``value`` that were found ``by_slice``.
+
+        Each row opens a stretch, and has its ``number`` and the next one's start, ``until``, within
+        its slice. The rows are stored and then corrected from one summary per slice, with no sort
+        or shuffle of the whole table. The order must be one column without nulls.
+        """
+        if _SLICE not in self._keys:
+            return self.rows
+        (start,) = self._order
+        stored = replace(self, _rows=materialize(self._rows.drop(_TASK), "stretches"))
+        joints = stored._carried({"joint": _joint(value, start, until)})
+        joint = F.col(_carried_name("joint"))
+        corrected = {
+            number: F.col(number) + F.zeroifnull(joint["shift"]),
+            until: F.coalesce(until, joint["next_start"]),
+        }
+        return (
+            stored._rows.join(F.broadcast(joints), _SLICE, "left")
+            .where((F.col(number) > 1) | ~joint["continues"].eqNullSafe(True))
+            .withColumns(corrected)
+            .select(*map(quoted, self.rows.columns))
+        )
+
     def _carried(self, columns: dict[str, WindowColumn]) -> DataFrame:
         """One row per slice of a cut group, with what the slice needs from its neighbours."""
         named = {_carried_name(name): column for name, column in columns.items()}

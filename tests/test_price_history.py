@@ -76,3 +76,29 @@ def test_the_digest_covers_exactly_the_punctual_quotes(spark, rows):
     found, digest = price_history.late_and_digest(quotes, late)
     assert digest == str(total.first()[0])
     assert_rows(found, tuples(placed(quotes).where(late).groupBy(*SERIES).agg(F.min(UPDATED_AT))))
+
+
+def test_a_backfill_goes_over_the_updates_once(spark, busy_dir, cut_groups):
+    def backfill() -> None:
+        stored = history.scd2_backfill(spark, busy_dir)
+        assert_matches_sql(stored, history_sql.SCD2_BACKFILL, busy_dir)
+
+    updates = placed(spark.read.parquet(f"{busy_dir}/bronze_quotes.parquet")).count()
+    stages = stage_rows(spark, backfill)
+    # The sample and the aggregate scan bronze; the aggregate and the windows read a shuffle.
+    assert sum(stage.scanned >= updates for stage in stages) == 2
+    assert sum(stage.shuffled >= updates for stage in stages) == 2
+
+
+def test_versions_join_up_wherever_a_series_is_cut(spark, tmp_path, cut_groups):
+    # Made-up prices that stand for many slices, move every time, return, or only look different.
+    prices = [1.0] * 40 + [2.0, 1.0] * 20 + [0.0, None, -0.0, float("nan")] * 8
+    prices += [3.0, 3.0, 3.0, 4.0, 4.0] * 12 + [5.0] * 30
+    times = (HOURS[0] + timedelta(minutes=number) for number in range(len(prices)))
+    busy = [
+        quote(number, "busy", 0, price) | {UPDATED_AT: time, "compra": float(number)}
+        for number, (time, price) in enumerate(zip(times, prices), start=100)
+    ]
+    frame(spark, ODD_QUOTES + busy, QUOTES).write.parquet(f"{tmp_path}/bronze_quotes.parquet")
+    stored = history.scd2_backfill(spark, str(tmp_path))
+    assert_matches_sql(stored, history_sql.SCD2_BACKFILL, str(tmp_path))
